@@ -70,6 +70,8 @@ WITH {VALID_FEEDS} SELECT * FROM prices UNION ALL SELECT date, price, instrument
 
 LOAD_TRADES_SQL = f"WITH {VALID_FEEDS} SELECT * FROM trades UNION ALL SELECT {TRADE_COLUMNS} FROM inserted_trades"
 
+RESUME_TRADE_LOAD_SQL = LOAD_TRADES_SQL
+
 LOAD_TRADES_FULL_KEY_SQL = f"""
 WITH {VALID_FEEDS}
 SELECT min(row_id) AS row_id, {TRADE_COLUMNS} FROM (FROM valid_trades UNION ALL BY NAME FROM trades)

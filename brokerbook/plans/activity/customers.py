@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerbook.functions.dates import day_number, month_number, month_start
@@ -46,20 +46,20 @@ def customer_segments(trades: DataFrame) -> DataFrame:
     ranked = OrderedGroups.of(values, ["measure"], ["value"]).scan(
         worse=before(F.sum, F.col("count")), everyone=overall(F.sum, F.col("count"))
     )
-    band = F.floor(TOP_SCORE * or_zero(F.col("worse")) / F.col("everyone"))
-    thresholds = ranked.rows().groupBy("measure", band).agg(F.min("value").alias("value")).collect()
+    score = 1 + F.floor(TOP_SCORE * or_zero(F.col("worse")) / F.col("everyone"))
+    thresholds = ranked.rows().groupBy("measure", score.alias("score")).agg(F.min("value").alias("value")).collect()
+
+    def score_of(measure: str) -> Column:
+        reached = [F.when(F.col(measure) >= row.value, row.score) for row in thresholds if row.measure == measure]
+        return F.array_max(F.array(F.lit(1), *reached))
 
-    scores = [
-        sum(((F.col(measure) >= row.value).cast("int") for row in thresholds if row.measure == measure), F.lit(0))
-        for measure in measures.values()
-    ]
     recency = customers.agg(F.max("last_day")).scalar() - F.col("last_day")
     return customers.select(
         "customer_id",
         recency.alias("recency_days"),
         "active_days",
         "turnover",
-        *(score.alias(name) for name, score in zip(measures, scores)),
+        *(score_of(measure).alias(name) for name, measure in measures.items()),
     )
 
 

@@ -47,7 +47,9 @@ def write_lines(lines: DataFrame, folder: Location) -> Location:
     Each file becomes a folder `file=<escaped name>` of consecutive parts. So many tasks can write one long file, and
     no name in the data can point outside the folder.
     """
-    named = lines.withColumn(_PARTS_FOLDER, F.url_encode("file_name"))
+    broken = F.raise_error(F.format_string("%s, line %d: a line cannot contain a line end", "file_name", "line_no"))
+    text = F.when(F.col("line_text").contains("\n"), broken).otherwise(F.col("line_text"))
+    named = lines.select(F.url_encode("file_name").alias(_PARTS_FOLDER), "line_no", text.alias("line_text"))
     in_order = named.repartitionByRange(_PARTS_FOLDER, "line_no").sortWithinPartitions(_PARTS_FOLDER, "line_no")
     in_order.select(_PARTS_FOLDER, "line_text").write.partitionBy(_PARTS_FOLDER).text(folder.path, lineSep="\r\n")
     return folder

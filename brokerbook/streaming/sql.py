@@ -1,6 +1,7 @@
 """What each stream has produced once all its input has arrived, as plain SQL."""
 
 from brokerbook.ingest.sql import LOAD_FX_RATES_SQL
+from brokerbook.plans.portfolio.sql import PORTFOLIO_REPORT_SQL
 from brokerbook.plans.sql import PRICED_TRADES, QUOTES, VALID_FEEDS
 
 STREAM_LOAD_TRADES_SQL = f"WITH {VALID_FEEDS} SELECT * FROM inserted_trades"
@@ -15,6 +16,8 @@ SELECT instrument_id, date, price AS latest_price, row_id AS source_row_id
 FROM (FROM prices UNION ALL BY NAME FROM valid_prices)
 QUALIFY row_number() OVER (PARTITION BY instrument_id ORDER BY date DESC, row_id NULLS FIRST) = 1"""
 
+STREAM_PORTFOLIO_REPORT_SQL = PORTFOLIO_REPORT_SQL
+
 STREAM_HOURLY_VOLUME_SQL = f"""
 WITH {PRICED_TRADES}
 SELECT date_trunc('hour', executed_at) AS hour_start, instrument_type, count(*) AS n_trades,
