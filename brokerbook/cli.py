@@ -57,7 +57,7 @@ def _add_function(subparsers, name: str, function: Callable) -> argparse.Argumen
     readers = {date: date.fromisoformat, Table: market_table, str | None: str}
     parser = subparsers.add_parser(name.replace("_", "-"), help=function.__doc__, description=function.__doc__)
     parser.set_defaults(function=function)
-    _session, *parameters = inspect.signature(function).parameters.values()
+    _session, *parameters = inspect.signature(function, eval_str=True).parameters.values()
     for parameter in parameters:
         read, flag = readers.get(parameter.annotation, parameter.annotation), f"--{parameter.name.replace('_', '-')}"
         if parameter.default is parameter.empty:

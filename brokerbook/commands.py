@@ -1,4 +1,4 @@
-"""The commands that change a store in place. Each takes the store from `store`, or else from the environment."""
+"""The commands that work on a store in place. Each takes the store from `store`, or else from the environment."""
 
 from datetime import date
 
@@ -91,7 +91,15 @@ def import_database(spark: SparkSession, store: str | None = None) -> DataFrame:
     return migration.profile_store(target)
 
 
-def watch_feed(spark: SparkSession, table: Table, inbox: str, store: str | None = None, every: str | None = None) -> None:
+def sql(spark: SparkSession, query: str, store: str | None = None) -> DataFrame:
+    """Answer a question in Spark SQL over the five tables."""
+    Store.at(spark, store).create_views(*STORED_TABLES)
+    return spark.sql(query)
+
+
+def watch_feed(
+    spark: SparkSession, table: Table, inbox: str, store: str | None = None, every: str | None = None
+) -> None:
     """Load the feed files that have arrived in a folder; with --every "30 seconds", keep doing so."""
     start_feed_load(Location(spark, inbox), Store.at(spark, store), table, every).awaitTermination()
 
@@ -112,6 +120,7 @@ COMMANDS = (
     correct_prices,
     replay_quarantine,
     import_database,
+    sql,
     watch_feed,
     watch_rates,
 )

@@ -38,6 +38,11 @@ def worth(quantity: Column, price: Column) -> Column:
     return F.when(narrow.isNotNull(), narrow * price).otherwise(in_two_parts)
 
 
+def convert(money: Column, rate: Column) -> Column:
+    """Money times an exchange rate, as a double; the exact product would need more than 38 digits."""
+    return money.cast("double") * rate.cast("double")
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient as a double, null where the denominator is 0. Decimal division would keep only six places."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -22,7 +22,8 @@ def upsert_prices(store: Store, price_feed: DataFrame) -> DataFrame:
     judged = judge_feed(store, PRICES, price_feed)
     delivered = latest_per_key(accepted(judged), key, "row_id").select(*key, "price")
     stored = store.read(PRICES).withColumnRenamed("price", "old_price")
-    merged = stored.join(delivered, key, "full").select(*key, F.coalesce("price", "old_price").alias("price"), "old_price")
+    price = F.coalesce("price", "old_price").alias("price")
+    merged = stored.join(delivered, key, "full").select(*key, price, "old_price")
     _, written = concurrently(
         store.spark,
         lambda: set_aside(store, PRICE_FEED.name, rejected(judged)),

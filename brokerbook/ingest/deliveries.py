@@ -11,9 +11,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerbook.functions.money import or_zero
 from brokerbook.ingest.loading import Load, load_judged_feed, working_copy
 from brokerbook.operators.constraints import UNKNOWN_INSTRUMENT, add_reason, judge
+from brokerbook.operators.joins import look_up
 from brokerbook.operators.series import running
 from brokerbook.session import concurrently
 from brokerbook.sources.parquet_table import ParquetTable
@@ -70,7 +70,7 @@ def _load_run(store: Store, feeds: Store, run: str, days: dict[str, list[str]])
     def load_dependent(table: Table) -> Load:
         judged = judge(delivered(table), table, store.read(INSTRUMENTS))
         too_early = F.col("delivered_on") < F.col("known_from")
-        dated = add_reason(judged.join(arrivals, "instrument_id", "left"), too_early, UNKNOWN_INSTRUMENT)
+        dated = add_reason(look_up(judged, arrivals, "instrument_id"), too_early, UNKNOWN_INSTRUMENT)
         return load_judged_feed(store, table, dated.select(*judged.columns), run, _ARRIVAL)
 
     dependents = concurrently(store.spark, partial(load_dependent, PRICES), partial(load_dependent, TRADES))
@@ -81,7 +81,7 @@ def _load_run(store: Store, feeds: Store, run: str, days: dict[str, list[str]])
 def _log_entries(store: Store, load: Load) -> DataFrame:
     size_before_run = store.read(load.table).agg(F.count("*")).scalar() - load.inserted.agg(F.count("*")).scalar()
     inserted_to_date = F.sum("n_inserted").over(running(["table_name"], "delivered_on"))
-    return load.counts("delivered_on").withColumn("n_stored", size_before_run + or_zero(inserted_to_date))
+    return load.counts("delivered_on").withColumn("n_stored", size_before_run + inserted_to_date)
 
 
 def run_load_daily_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.operators.constraints import accepted, judge, rejected
-from brokerbook.operators.keyed import absent_rows, join_null_safe
+from brokerbook.operators.joins import join_null_safe
+from brokerbook.operators.keyed import absent_rows
 from brokerbook.session import concurrently
 from brokerbook.sources.store import Store
 from brokerbook.sources.workspace import output_folder

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from brokerbook.ingest.loading import load_feed
 from brokerbook.operators.batches import id_ranges
 from brokerbook.plans.basics import with_labels
-from brokerbook.plans.portfolio.positions import latest_prices, position_totals, summed_totals, value_positions
+from brokerbook.plans.portfolio.positions import TOTALS, is_oversold, latest_prices, position_totals, with_market_value
 from brokerbook.plans.portfolio.report import REPORT_KEY, summarize
 from brokerbook.session import concurrently
-from brokerbook.sources.keyed_table import KeyedTable
+from brokerbook.sources.keyed_table import MergedTable, SummedTable
 from brokerbook.sources.location import Location
 from brokerbook.sources.store import Store
-from brokerbook.sources.workspace import output_folder
+from brokerbook.sources.workspace import materialize, output_folder
 from brokerbook.tables import INSTRUMENTS, POSITION, PRICE_FEED, PRICES, TRADE_FEED, TRADES
 
 
@@ -40,46 +40,44 @@ class SavedReport:
 
     def start(self, trades: DataFrame, prices: DataFrame, instruments: DataFrame) -> None:
         """Save the report for the history so far as step 0, unless that has been done."""
+        if self._report.has_step(0):
+            return
         totals, latest = concurrently(
             self.location.spark,
-            lambda: self._positions.merge(0, position_totals(trades)),
+            lambda: self._positions.add(0, position_totals(trades)),
             lambda: self._prices.merge(0, latest_prices(prices)),
         )
-        typed = with_labels(totals, instruments, "instrument_type")
-        self._report.merge(0, summarize(value_positions(typed, latest), *REPORT_KEY))
+        self._merge_rows(0, totals, latest, instruments)
 
     def apply(self, step: int, new_trades: DataFrame, new_prices: DataFrame | None, instruments: DataFrame) -> None:
         """Merge in newly stored rows. Steps count up from 1, and repeating one only completes what it left undone.
 
         Only customers who traded, or who have a position in a repriced instrument, get new rows.
         """
-
-        def traders() -> DataFrame:
-            totals = self._positions.lookup(new_trades.select(*POSITION)).unionByName(position_totals(new_trades))
-            return self._positions.merge(step, totals.groupBy(*POSITION).agg(*summed_totals())).select("customer_id")
-
-        def holders() -> DataFrame:
+        affected = self._positions.add(step, position_totals(new_trades))
+        if new_prices is not None:
             repriced = self._prices.merge(step, newer_prices(latest_prices(new_prices), self._prices.read()))
-            return self._positions.lookup(repriced.select("instrument_id")).select("customer_id")
+            affected = affected.unionByName(self._positions.matching(repriced.select("instrument_id")))
+        customers = materialize(affected.select("customer_id").distinct())
+        self._merge_rows(step, self._positions.matching(customers), self._prices.read(), instruments)
 
-        if new_prices is None:
-            affected = traders()
-        else:
-            affected = DataFrame.union(*concurrently(self.location.spark, traders, holders))
-        typed = with_labels(self._positions.lookup(affected), instruments, "instrument_type")
-        self._report.merge(step, summarize(value_positions(typed, self._prices.read()), *REPORT_KEY), covering=typed)
+    def _merge_rows(self, step: int, totals: DataFrame, latest: DataFrame, instruments: DataFrame) -> None:
+        """Recompute the report rows of these positions, and delete those whose positions are now all oversold."""
+        counted = totals.withColumns({name: F.when(~is_oversold(), F.col(name)) for name in TOTALS})
+        typed = with_labels(with_market_value(counted, latest), instruments, "instrument_type")
+        self._report.merge(step, summarize(typed, *REPORT_KEY), delete=F.isnull("qty_buys"))
 
     @property
-    def _positions(self) -> KeyedTable:
-        return KeyedTable(self.location / "positions", POSITION)
+    def _positions(self) -> SummedTable:
+        return SummedTable(self.location / "positions", POSITION)
 
     @property
-    def _prices(self) -> KeyedTable:
-        return KeyedTable(self.location / "latest_prices", ["instrument_id"])
+    def _prices(self) -> MergedTable:
+        return MergedTable(self.location / "latest_prices", ["instrument_id"])
 
     @property
-    def _report(self) -> KeyedTable:
-        return KeyedTable(self.location / "report", REPORT_KEY)
+    def _report(self) -> MergedTable:
+        return MergedTable(self.location / "report", REPORT_KEY)
 
 
 def refresh_report(report: SavedReport, store: Store, step: int, trade_feed: DataFrame, price_feed: DataFrame) -> None:
@@ -103,6 +101,6 @@ def run_refresh_portfolio_report(
 
     feeds = store.read(TRADE_FEED), store.read(PRICE_FEED)
     for step, ranges in enumerate(zip_longest(*(id_ranges(feed, batches) for feed in feeds)), start=1):
-        parts = (ids.of(feed) if ids else feed.limit(0) for ids, feed in zip(ranges, feeds))
+        parts = (ids.of(feed) if ids else feed.filter(F.lit(False)) for ids, feed in zip(ranges, feeds))
         refresh_report(report, store, step, *parts)
     return report.read()

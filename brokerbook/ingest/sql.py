@@ -43,7 +43,7 @@ SELECT file_name,
        CASE WHEN file_name > failed_file THEN 'not_run' WHEN file_name = failed_file THEN 'failed' ELSE 'loaded' END
            AS status,
        CASE WHEN status = 'failed' THEN failed_line END AS first_bad_line,
-       if(status = 'loaded', (SELECT count(*) FROM firsts WHERE firsts.file_name = csv_files.file_name), 0) AS n_inserted
+       if(status = 'loaded', (SELECT count(*) FROM firsts f WHERE f.file_name = csv_files.file_name), 0) AS n_inserted
 FROM csv_files, stop"""
 
 LOAD_FX_RATES_SQL = f"""
@@ -90,7 +90,8 @@ FROM trade_feed LEFT JOIN instruments USING (instrument_id) WHERE reasons <> ''"
 CREATE_STORE_SQL = "\nUNION ALL".join(
     f"""
 SELECT '{table.name}' AS table_name, '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_null,
-       count(*) FILTER (text = '') AS n_empty, count(DISTINCT {name}) AS n_distinct, max(length(text))::INT AS max_length
+       count(*) FILTER (text = '') AS n_empty, count(DISTINCT {name}) AS n_distinct,
+       max(length(text))::INT AS max_length
 FROM (SELECT {name}, {name if kind == TEXT else "NULL::VARCHAR"} AS text FROM {table.name})"""
     for table in STORED_TABLES
     for name, kind in table.types.items()

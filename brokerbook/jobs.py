@@ -14,7 +14,8 @@ _PREFIX = "run_"
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """A job reads the store at `data_dir` without changing it. Whatever it writes goes to its `output`."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(brokerbook.__path__, "brokerbook."))
+    found = pkgutil.walk_packages(brokerbook.__path__, "brokerbook.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name.removeprefix(_PREFIX): function
         for module in modules

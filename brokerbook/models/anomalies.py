@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.functions.dates import leading_date
 from brokerbook.functions.money import AMOUNT
-from brokerbook.operators.keyed import join_null_safe
+from brokerbook.operators.joins import join_null_safe
 from brokerbook.plans.basics import with_labels
 from brokerbook.plans.quality.trades import with_market_price
 from brokerbook.sources.location import Location
@@ -120,12 +120,13 @@ def _profiles(described: DataFrame, subject: str, peers: str, measures: Sequence
 
     counts = (F.count(name).alias(f"n_{name}") for name in measures)
     subjects = described.groupBy(subject, peers).agg(*quartiles("own_"), *counts)
+    peer_groups = described.groupBy(peers).agg(*quartiles("peer_"))
     columns = []
     for name in measures:
         spread = (blended(name, 2) - blended(name, 0)) / _QUARTILES_IN_DEVIATIONS
         columns.append(blended(name, 1).alias(f"{name}_centre"))
         columns.append(F.greatest(spread, F.lit(_LEAST_SPREAD[name])).alias(f"{name}_spread"))
-    return join_null_safe(subjects, described.groupBy(peers).agg(*quartiles("peer_")), [peers]).select(subject, *columns)
+    return join_null_safe(subjects, peer_groups, [peers]).select(subject, *columns)
 
 
 def run_trade_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -44,7 +44,9 @@ def fit_clusters(customers: DataFrame, clusters: int = CLUSTERS) -> PipelineMode
     scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
     scaling = Pipeline(stages=[assembler, scaler]).fit(customers)
     scaled = scaling.transform(customers)
-    starts = (KMeans(k=clusters, seed=seed, predictionCol="cluster", maxIter=50, tol=0.01) for seed in range(_STARTS))
+    # The row solver, unlike the default one, copes with fewer distinct customers than clusters.
+    options = {"k": clusters, "predictionCol": "cluster", "maxIter": 50, "tol": 0.01, "solver": "row"}
+    starts = (KMeans(seed=seed, **options) for seed in range(_STARTS))
     fitted = concurrently(customers.sparkSession, *(partial(start.fit, scaled) for start in starts))
     return PipelineModel([*scaling.stages, min(fitted, key=lambda model: model.summary.trainingCost)])
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.functions.money import or_zero
 from brokerbook.functions.trades import is_buy
+from brokerbook.operators.joins import look_up
 from brokerbook.operators.keyed import top_per_key
 from brokerbook.operators.ordered import OrderedGroups, so_far
 from brokerbook.plans.basics import dated_trades
@@ -49,10 +50,10 @@ class TasteModel:
             # Customers with overlapping purchases tend to share their least hash, which makes it a good first guess.
             F.pmod(F.min(F.xxhash64("instrument_id")), len(_TASTES)).alias("guess"),
         )
-        weighted = materialize(purchases.join(widths, "customer_id"))
+        weighted = materialize(look_up(purchases, widths, "customer_id"))
         shares = _instrument_shares(_with_sole_taste(weighted, F.lit(_TASTES)[F.col("guess").cast("int")]))
         for _ in range(_ITERATIONS - 1):
-            shares = _instrument_shares(weighted.join(_memberships(weighted, shares), "customer_id"))
+            shares = _instrument_shares(look_up(weighted, _memberships(weighted, shares), "customer_id"))
 
         likeliest = F.greatest(*(F.struct(F.col(name).alias("share"), F.lit(name).alias("name")) for name in _TASTES))
         customers = materialize(_memberships(weighted, shares).select("customer_id", likeliest["name"].alias("taste")))

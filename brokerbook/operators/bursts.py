@@ -10,7 +10,7 @@ from brokerbook.operators.ordered import OrderedGroups, before, so_far
 
 
 def with_burst_start(events: DataFrame, key: Sequence[str], time: str, gap: timedelta, name: str) -> DataFrame:
-    """Add the column `name`: the time of the first event in each event's burst.
+    """Add `opens_burst`, and the column `name` with the time of the first event in each event's burst.
 
     An event opens a burst if it is its key's first, or comes more than `gap` after the previous one. Unlike Spark's
     session windows, this spreads a very active key over many tasks.
@@ -22,5 +22,6 @@ def with_burst_start(events: DataFrame, key: Sequence[str], time: str, gap: time
         .scan(_previous=before(F.max, F.col(time)))
         .scan(**{name: so_far(F.max, F.when(opens_burst, F.col(time)))})
         .rows()
+        .withColumn("opens_burst", opens_burst)
         .drop("_previous")
     )

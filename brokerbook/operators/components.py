@@ -7,6 +7,7 @@ with the logarithm of a component's size rather than with the length of its long
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brokerbook.operators.joins import look_up
 from brokerbook.sources.workspace import materialize
 
 
@@ -29,13 +30,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _skip_to_lowest(edges: DataFrame) -> DataFrame:
     """Large star: point each edge at its lower end's lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    return look_up(edges, onward, "root").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _join_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Small star: point each node, and its other smaller neighbours, at the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_lowest_neighbours(edges), "node").select(moved, "lowest").toDF("node", "root").distinct()
+    return look_up(edges, _lowest_neighbours(edges), "node").select(moved, "lowest").toDF("node", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

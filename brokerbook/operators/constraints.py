@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brokerbook.functions.money import or_zero, sum_where
+from brokerbook.operators.joins import look_up
+from brokerbook.operators.keyed import has_null
 from brokerbook.tables import Table
 
 UNKNOWN_INSTRUMENT = "unknown_instrument"
@@ -78,6 +81,21 @@ def count_failures(rows: DataFrame, table: Table, instruments: DataFrame, locato
     return rows.agg(F.array(*map(outcome, checks)).alias("checks")).select(F.inline("checks"))
 
 
+def count_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row that `count_failures` would give for a unique key: all but one row of each complete key fail."""
+    surplus = sum_where(~has_null(key), F.col("count") - 1)
+    return (
+        rows.groupBy(*key)
+        .count()
+        .agg(
+            F.lit(",".join(key)).alias("column_name"),
+            F.lit("unique").alias("rule"),
+            or_zero(F.sum("count")).alias("n_rows"),
+            surplus.alias("n_failed"),
+        )
+    )
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str], values: Sequence[str], locator: str) -> DataFrame:
     """The complete keys that occur more than once, with how many rows and how many different versions each has."""
     first, last = f"first_{locator}", f"last_{locator}"
@@ -98,4 +116,4 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], values: Sequence[str], lo
 def _look_up_instruments(rows: DataFrame, instruments: DataFrame) -> tuple[DataFrame, Check]:
     known = instruments.select("instrument_id", F.lit(True).alias("_known"))
     fails = F.isnotnull("instrument_id") & F.isnull("_known")
-    return rows.join(known, "instrument_id", "left"), Check("instrument_id", "reference", UNKNOWN_INSTRUMENT, fails)
+    return look_up(rows, known, "instrument_id"), Check("instrument_id", "reference", UNKNOWN_INSTRUMENT, fails)

@@ -7,13 +7,8 @@ cost far more than the arithmetic. In blocks, one joined row does the work of `B
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.session import BROADCAST_BYTES, setting
-
 BLOCK_DAYS = 16
 
-_BYTES_PER_COLUMN = 8
-_BYTES_PER_ENTRY = 48
-
 
 def in_blocks(spans: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """Repeat each row for every `block` that its span of day numbers touches."""
@@ -24,9 +19,3 @@ def in_blocks(spans: DataFrame, first_day: Column, last_day: Column) -> DataFram
 def day_at(slot: int) -> Column:
     """The day number at a position in the row's block."""
     return F.col("block") * BLOCK_DAYS + slot
-
-
-def broadcast_if_small(numbers: DataFrame) -> DataFrame:
-    """Count a table of fixed-width columns, and mark it for broadcast only if it is within the configured size."""
-    size = numbers.count() * (len(numbers.columns) * _BYTES_PER_COLUMN + _BYTES_PER_ENTRY)
-    return F.broadcast(numbers) if size <= setting(numbers.sparkSession, BROADCAST_BYTES) else numbers

@@ -5,10 +5,19 @@ its own best rows of a key, however many it holds.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brokerbook.operators.joins import join_null_safe, possibly_matching_rows
+
+
+def has_null(key: Sequence[str]) -> Column:
+    """Whether the row's key is incomplete."""
+    return reduce(or_, map(F.isnull, key))
+
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
     """The first `places` rows of each key, numbered from 1 in a column `place`."""
@@ -26,28 +35,25 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
     return first_per_key(rows, key, [F.desc(by)])
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which null equals null. The key columns are the left side's."""
-    renamed = {name: f"_right_{name}" for name in key}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
 def absent_rows(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], nulls_conflict: bool = False
 ) -> DataFrame:
     """The incoming rows that an insert which skips conflicts would add.
 
-    A stored row always wins, and otherwise the first incoming row in `order` does, whatever the losers' values. As
-    under a unique constraint, a row with a null in its key conflicts with nothing, unless `nulls_conflict` is set.
+    A stored row always wins, and otherwise the first incoming row does, whatever the losers' values; `order` must tell
+    all incoming rows apart. As under a unique constraint, a row with a null in its key conflicts with nothing, unless
+    `nulls_conflict` is set.
 
-    The stored keys are first narrowed to the incoming ones, so a delivery that is small enough to broadcast costs
-    one scan of the stored key columns and no shuffle of them.
+    The stored key columns are scanned once, and only those that may conflict are shuffled.
     """
-    key = list(key)
-    keyed = incoming if nulls_conflict else incoming.dropna(subset=key)
-    taken = join_null_safe(stored.select(*key), keyed.select(*key).distinct(), key, "left_semi").distinct()
-    winners = join_null_safe(first_per_key(keyed, key, order), taken, key, "left_anti")
+    taken = possibly_matching_rows(stored.select(*key), incoming.select(*key))
     if nulls_conflict:
-        return winners
-    return winners.unionByName(incoming.filter(F.array_contains(F.array(*map(F.isnull, key)), True)))
+        return join_null_safe(first_per_key(incoming, key, order), taken.distinct(), key, "left_anti")
+
+    # An incomplete key is extended by the row's own place, so that such rows all stay and spread over all tasks.
+    def extended(rows: DataFrame, place: Column) -> DataFrame:
+        return rows.withColumn("_place", F.when(has_null(key), place).otherwise(""))
+
+    full_key = [*key, "_place"]
+    firsts = first_per_key(extended(incoming, F.to_json(F.struct(*order))), full_key, order)
+    return firsts.join(extended(taken, F.lit("stored")).distinct(), full_key, "left_anti").select(*incoming.columns)

@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from brokerbook.operators.keyed import join_null_safe
+from brokerbook.operators.joins import join_null_safe
 from brokerbook.session import SLICE_ROWS, setting, shuffle_partitions
 from brokerbook.sources.workspace import materialize
 
 Aggregate = Callable[[Column], Column]
 
+_GROUP = "_group"
 _TIE = "_tie"
 _SLICE = "_slice"
 # Group sizes are estimated; a group right at the limit is expected to show this many rows.
@@ -64,28 +65,28 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
         """Find the oversized groups, which takes one pass over the key columns, and slice them."""
-        order = [*order, _TIE]
-        group = F.xxhash64(*key)
-        oversized = _oversized_groups(rows, group)
+        rows, order = rows.withColumn(_GROUP, F.xxhash64(*key)), [*order, _TIE]
+        oversized = _oversized_groups(rows)
         if not oversized:
-            return cls(key, order, _numbered(rows), None)
+            return cls(key, order, _numbered(rows.repartition(*key)), None)
 
-        is_oversized = group.isin(list(oversized))
+        is_oversized = F.col(_GROUP).isin(list(oversized))
         slices = min(math.ceil(sum(oversized.values())), _MAX_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
         # Tie numbers and range bounds could differ on a retry, so each is written down before anything relies on it.
         ranges = materialize(_numbered(rows.filter(is_oversized))).repartitionByRange(slices, *key, *order)
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(key, order, _numbered(rows.filter(~is_oversized)), sliced)
+        return cls(key, order, _numbered(rows.filter(~is_oversized).repartition(*key)), sliced)
 
     def scan(self, **folds: Fold) -> OrderedGroups:
         """Add one column per fold. A later scan may use the columns of an earlier one."""
-        ordinary = self._windowed(self.ordinary, self.key, folds)
+        # Sorting is fastest when its first column already tells most rows apart, as the hash of the whole key does.
+        ordinary = self._windowed(self.ordinary, [_GROUP, *self.key], folds)
         return replace(self, ordinary=ordinary, sliced=None if self.sliced is None else self._scan_slices(folds))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns that the scans added."""
         rows = self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE))
-        return rows.drop(_TIE)
+        return rows.drop(_GROUP, _TIE)
 
     def _windowed(self, rows: DataFrame, partition: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*self.order)
@@ -116,7 +117,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_TIE, F.monotonically_increasing_id())
 
 
-def _oversized_groups(rows: DataFrame, group: Column) -> dict[int, float]:
+def _oversized_groups(rows: DataFrame) -> dict[int, float]:
     """The estimated size, in slices, of each group that needs more than one.
 
     The estimate only picks a route; both routes give the same result. At most one group per shuffle partition is
@@ -124,7 +125,7 @@ def _oversized_groups(rows: DataFrame, group: Column) -> dict[int, float]:
     """
     slice_rows = setting(rows.sparkSession, SLICE_ROWS)
     fraction = min(1.0, _PROBES_PER_SLICE / slice_rows)
-    probes = rows.sample(fraction, seed=0).groupBy(group.alias("group"))
+    probes = rows.sample(fraction, seed=0).groupBy(_GROUP)
     sizes = probes.agg((F.count("*") / (fraction * slice_rows)).alias("slices")).filter(F.col("slices") > 1)
     return dict(sizes.orderBy(F.desc("slices")).take(shuffle_partitions(rows.sparkSession)))
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.functions.trades import is_buy
+from brokerbook.operators.joins import WORD_BITS, look_up, single_bit
 from brokerbook.operators.ordered import OrderedGroups, so_far
 from brokerbook.operators.tiles import tiled_join
 from brokerbook.plans.basics import holdings
@@ -21,7 +22,6 @@ MIN_PORTFOLIO_SIZE = 5
 MIN_SIMILARITY = Fraction(7, 10)
 
 _SIGNATURE_WORDS = 2
-_WORD_BITS = 64
 
 
 def co_held_instruments(trades: DataFrame, min_holders: int = MIN_SHARED_HOLDERS) -> DataFrame:
@@ -104,9 +104,9 @@ def _portfolio_members(bought: DataFrame, min_size: int) -> DataFrame:
 
     In `bits` every instrument flips one bit, so two sets differ in at least as many instruments as they do in bits.
     """
-    bit = F.pmod(F.hash("instrument_id"), _SIGNATURE_WORDS * _WORD_BITS)
-    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % _WORD_BITS)
-    words = [F.bit_xor(F.when(F.floor(bit / _WORD_BITS) == word, flag).otherwise(0)) for word in range(_SIGNATURE_WORDS)]
+    bit = F.pmod(F.hash("instrument_id"), _SIGNATURE_WORDS * WORD_BITS)
+    word_no = F.floor(bit / WORD_BITS)
+    words = [F.bit_xor(F.when(word_no == word, single_bit(bit)).otherwise(0)) for word in range(_SIGNATURE_WORDS)]
     customers = (
         bought.groupBy("customer_id")
         .agg(
@@ -119,7 +119,7 @@ def _portfolio_members(bought: DataFrame, min_size: int) -> DataFrame:
     portfolios = customers.groupBy("size", "bits", "fingerprint").agg(
         F.min("customer_id").alias("portfolio"), F.count("*").alias("copies")
     )
-    return customers.join(portfolios, ["size", "bits", "fingerprint"]).drop("fingerprint")
+    return look_up(customers, portfolios, ["size", "bits", "fingerprint"]).drop("fingerprint")
 
 
 def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
@@ -129,7 +129,8 @@ def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     (Bayardo, Ma and Srikant, 2007). So the instruments that everybody buys are hardly ever joined on.
     """
     frequencies = items.groupBy("instrument_id").agg(F.count("*").alias("frequency"))
-    by_rarity = OrderedGroups.of(items.join(frequencies, "instrument_id"), ["portfolio"], ["frequency", "instrument_id"])
+    counted = look_up(items, frequencies, "instrument_id")
+    by_rarity = OrderedGroups.of(counted, ["portfolio"], ["frequency", "instrument_id"])
 
     def rare_enough(share_needed: Fraction) -> Column:
         return F.col("rank") <= F.col("size") - _at_least(share_needed, F.col("size")) + 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.functions.money import MONEY
 from brokerbook.functions.trades import is_buy_or_sell, notional
-from brokerbook.operators.keyed import join_null_safe
+from brokerbook.operators.joins import join_null_safe
 from brokerbook.plans.basics import dated_trades, with_labels
 from brokerbook.sources.store import publish, read_tables
 from brokerbook.sources.workspace import materialize

@@ -53,7 +53,9 @@ FROM customers"""
 
 COHORT_RETENTION_SQL = f"""
 WITH {PRICED_TRADES},
-members AS (SELECT customer_id, date_trunc('month', min(trade_date))::DATE AS cohort_month FROM dated_trades GROUP BY 1),
+members AS (
+    SELECT customer_id, date_trunc('month', min(trade_date))::DATE AS cohort_month FROM dated_trades GROUP BY 1
+),
 cohorts AS (SELECT cohort_month, count(*) AS cohort_size FROM members GROUP BY ALL)
 SELECT cohort_month, date_diff('month', cohort_month, trade_date)::INT AS months_since, cohort_size,
        count(DISTINCT customer_id) AS n_active, n_active / cohort_size AS retention, sum(amount) AS turnover
@@ -90,4 +92,5 @@ WITH sets AS (
 SELECT a.customer_id AS customer_a, b.customer_id AS customer_b, count(*) AS n_shared,
        a.size + b.size - n_shared AS n_union, n_shared / n_union AS similarity
 FROM sets a JOIN sets b USING (instrument_id)
-WHERE a.customer_id < b.customer_id GROUP BY customer_a, customer_b, a.size, b.size HAVING 10 * n_shared >= 7 * n_union"""
+WHERE a.customer_id < b.customer_id GROUP BY customer_a, customer_b, a.size, b.size
+HAVING 10 * n_shared >= 7 * n_union"""

@@ -1,29 +1,36 @@
 """The readings of trades and prices that many reports share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerbook.functions.dates import compact_date, leading_date, standard_instant
 from brokerbook.functions.money import AMOUNT, ratio
 from brokerbook.functions.trades import is_buy_or_sell, signed_size
+from brokerbook.operators.joins import look_up
 from brokerbook.tables import POSITION
 
 
 def with_labels(rows: DataFrame, instruments: DataFrame, *labels: str) -> DataFrame:
     """Add labels of each row's instrument; they are null for an unknown one."""
-    return rows.join(instruments.select("instrument_id", *labels), "instrument_id", "left")
+    return look_up(rows, instruments.select("instrument_id", *labels), "instrument_id")
+
+
+def where_readable(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a parsed column, and keep the rows for which it is not null.
+
+    Spark would move a plain filter below the projection and parse every row twice. It moves none below an explode.
+    """
+    return rows.withColumn(name, F.explode(F.array(parsed))).filter(F.isnotnull(name))
 
 
 def dated_trades(trades: DataFrame) -> DataFrame:
     """The purchases and sales whose execution time starts with a real date, which becomes `trade_date`."""
-    dated = trades.filter(is_buy_or_sell()).withColumn("trade_date", leading_date(F.col("execution_time")))
-    return dated.filter(F.isnotnull("trade_date"))
+    return where_readable(trades.filter(is_buy_or_sell()), "trade_date", leading_date(F.col("execution_time")))
 
 
 def timed_trades(trades: DataFrame) -> DataFrame:
     """The trades, of any direction, whose execution time is in the standard form; it becomes `executed_at`."""
-    timed = trades.withColumn("executed_at", standard_instant(F.col("execution_time")))
-    return timed.filter(F.isnotnull("executed_at")).drop("execution_time")
+    return where_readable(trades, "executed_at", standard_instant(F.col("execution_time"))).drop("execution_time")
 
 
 def balances(trades: DataFrame) -> DataFrame:
@@ -38,8 +45,8 @@ def holdings(trades: DataFrame) -> DataFrame:
 
 def quotes(prices: DataFrame) -> DataFrame:
     """The prices above 0 that carry a real date, which becomes `quote_date`."""
-    dated = prices.select("instrument_id", compact_date(F.col("date")).alias("quote_date"), "price")
-    return dated.filter(F.isnotnull("quote_date") & (F.col("price") > 0))
+    dated = where_readable(prices.filter(F.col("price") > 0), "quote_date", compact_date(F.col("date")))
+    return dated.select("instrument_id", "quote_date", "price")
 
 
 def quote_returns(prices: DataFrame) -> DataFrame:

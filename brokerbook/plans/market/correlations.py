@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from brokerbook.functions.dates import day_number
 from brokerbook.functions.numeric import correlate, lowest_linked
 from brokerbook.operators.components import component_roots
+from brokerbook.operators.joins import look_up
 from brokerbook.operators.tiles import LEFT_BLOCK, RIGHT_BLOCK, cut_into_tiles
 from brokerbook.plans.market.prices import member_returns
 from brokerbook.sources.store import read_tables
@@ -64,12 +65,10 @@ def correlated_instrument_groups(
     links = _map_tiles(prices, instruments, min_days, spanning_links, "instrument_id bigint, linked_to bigint")
     roots = component_roots(links).withColumnRenamed("node", "instrument_id")
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    return (
-        instruments.join(roots, "instrument_id", "left")
-        .select("instrument_id", F.coalesce("root", "instrument_id").alias("group_id"))
-        .join(sizes, "group_id", "left")
-        .select("instrument_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    group_id = F.coalesce("root", "instrument_id")
+    grouped = instruments.join(roots, "instrument_id", "left").withColumn("group_id", group_id)
+    group_size = F.coalesce("group_size", F.lit(1)).alias("group_size")
+    return look_up(grouped, sizes, "group_id").select("instrument_id", "group_id", group_size)
 
 
 def _map_tiles(

@@ -13,7 +13,9 @@ weekdays AS (
     SELECT range::DATE AS price_date FROM range(DATE '2020-01-02', DATE '2020-12-31', INTERVAL 1 DAY)
     WHERE isodow(range) <= 5
 ),
-lifetimes AS (SELECT instrument_id, min(quote_date) AS first_date, max(quote_date) AS last_date FROM quotes GROUP BY ALL),
+lifetimes AS (
+    SELECT instrument_id, min(quote_date) AS first_date, max(quote_date) AS last_date FROM quotes GROUP BY ALL
+),
 wanted AS (SELECT * FROM lifetimes JOIN weekdays ON price_date BETWEEN first_date AND last_date)
 SELECT wanted.instrument_id, price_date, price, quote_date, (price_date - quote_date)::INT AS age_days
 FROM wanted ASOF JOIN quotes ON wanted.instrument_id = quotes.instrument_id AND price_date >= quote_date"""
@@ -45,7 +47,8 @@ WHERE a.instrument_id < b.instrument_id GROUP BY ALL HAVING n_days >= 20"""
 CORRELATED_INSTRUMENT_GROUPS_SQL = f"""
 WITH RECURSIVE strong AS MATERIALIZED (FROM ({INSTRUMENT_CORRELATIONS_SQL}) WHERE abs(correlation) >= 0.8),
 links AS (
-    SELECT unnest([instrument_a, instrument_b]) AS reached, unnest([instrument_b, instrument_a]) AS neighbour FROM strong
+    SELECT unnest([instrument_a, instrument_b]) AS reached, unnest([instrument_b, instrument_a]) AS neighbour
+    FROM strong
 ),
 reach(instrument_id, reached) AS (
     SELECT instrument_id, instrument_id FROM instruments

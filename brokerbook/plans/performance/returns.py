@@ -11,7 +11,8 @@ from brokerbook.functions.dates import day_number
 from brokerbook.functions.money import minus, sum_where, worth
 from brokerbook.functions.numeric import solve_growth
 from brokerbook.functions.trades import cash_paid, signed_size
-from brokerbook.operators.day_blocks import BLOCK_DAYS, broadcast_if_small, day_at, in_blocks
+from brokerbook.operators.day_blocks import BLOCK_DAYS, day_at, in_blocks
+from brokerbook.operators.joins import broadcast_if_small, look_up
 from brokerbook.operators.series import with_last_step
 from brokerbook.plans.basics import dated_trades, quotes
 from brokerbook.plans.performance.valuation import daily_changes, with_quantity
@@ -87,8 +88,7 @@ def money_weighted_return(trades: DataFrame, prices: DataFrame, last_day: date)
         .withColumn("final_quantity", F.sum("change").over(Window.partitionBy(*POSITION)))
     )
     customer_days = (
-        position_days.filter(F.col("final_quantity") >= 0)
-        .join(latest_prices(prices), "instrument_id")
+        look_up(position_days.filter(F.col("final_quantity") >= 0), latest_prices(prices), "instrument_id", "inner")
         .groupBy("customer_id", (F.datediff(F.lit(last_day), "trade_date") / DAYS_PER_YEAR).alias("years"))
         .agg(
             F.sum("n_trades").alias("n_trades"),

@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.functions.dates import day_number
 from brokerbook.functions.money import or_zero, worth
-from brokerbook.operators.day_blocks import BLOCK_DAYS, broadcast_if_small, day_at, in_blocks
-from brokerbook.plans.basics import holdings, quote_returns, quotes
+from brokerbook.operators.day_blocks import BLOCK_DAYS, day_at, in_blocks
+from brokerbook.operators.joins import broadcast_if_small, look_up
+from brokerbook.plans.basics import holdings, quote_returns
 from brokerbook.session import shuffle_partitions
 from brokerbook.sources.store import read_tables
 from brokerbook.sources.workspace import materialize
@@ -24,39 +25,42 @@ def portfolio_value_at_risk(trades: DataFrame, prices: DataFrame, confidence: in
         raise ValueError("confidence must be a percentage from 0 to 99")
     slots = {slot: f"return_{slot}" for slot in range(BLOCK_DAYS)}
     day = day_number(F.col("quote_date"))
-    return_blocks = materialize(
+    returns = (F.max(F.when(day == day_at(slot), F.col("daily_return"))).alias(name) for slot, name in slots.items())
+    blocks = materialize(
         in_blocks(quote_returns(prices), day, day)
         .groupBy("instrument_id", "block")
-        .agg(*(F.max(F.when(day == day_at(slot), F.col("daily_return"))).alias(name) for slot, name in slots.items()))
+        .agg(F.max_by("price", "quote_date").alias("price"), *returns)
     )
     days_in_block = sum((F.count(name) > 0).cast("int") for name in slots.values())
-    [scenarios] = return_blocks.groupBy("block").agg(days_in_block.alias("days")).agg(or_zero(F.sum("days"))).first()
+    [scenarios] = blocks.groupBy("block").agg(days_in_block.alias("days")).agg(or_zero(F.sum("days"))).first()
     rank = math.ceil(scenarios * (100 - confidence) / 100)
 
-    latest = quotes(prices).groupBy("instrument_id").agg(F.max_by("price", "quote_date").alias("price"))
-    value = worth(F.col("quantity"), F.col("price"))
-    valued = materialize(holdings(trades).join(latest, "instrument_id").select(*POSITION, value.alias("value")))
+    latest = blocks.groupBy("instrument_id").agg(F.max_by("price", "block").alias("price"))
+    priced = look_up(holdings(trades), latest, "instrument_id", "inner")
+    valued = materialize(priced.select(*POSITION, worth(F.col("quantity"), F.col("price")).alias("value")))
 
-    # Ranges keep an ordinary customer in one task, where their sums combine, and spread a huge one over several.
-    losses = F.array(*(0 - F.sum(F.col("value") * F.col(name)) for name in slots.values()))
+    def worst(losses: Column) -> Column:
+        return F.slice(F.sort_array(losses, asc=False), 1, rank)
+
+    losses = [0 - F.sum(F.col("value") * F.col(name)) for name in slots.values()]
+    days_with_change = sum(loss.isNotNull().cast("int") for loss in losses)
     customer_losses = (
+        # Ranges keep an ordinary customer in one task, where their sums combine, and spread a huge one over several.
         valued.repartitionByRange(shuffle_partitions(trades.sparkSession), *POSITION)
         .withColumn("value", F.col("value").cast("double"))
-        .join(broadcast_if_small(return_blocks), "instrument_id")
+        .join(broadcast_if_small(blocks.drop("price")), "instrument_id")
         .groupBy("customer_id", "block")
-        .agg(F.array_compact(losses).alias("losses"))
+        .agg(worst(F.array(*losses)).alias("losses"), days_with_change.alias("days"))
         .groupBy("customer_id")
-        .agg(F.flatten(F.collect_list("losses")).alias("losses"))
+        .agg(F.flatten(F.collect_list("losses")).alias("losses"), F.sum("days").cast("int").alias("days"))
     )
-    moved = F.coalesce("losses", F.array().cast("array<double>"))
-    ranked = F.sort_array(F.concat(moved, F.array_repeat(F.lit(0.0), scenarios - F.size(moved))), asc=False)
+    days_without_change = F.array_repeat(F.lit(0.0), scenarios - F.col("days"))
     return (
         valued.groupBy("customer_id")
         .agg(F.sum("value").alias("portfolio_value"))
-        .join(customer_losses, "customer_id", "left")
-        .withColumn("losses", ranked)
+        .join(customer_losses.withColumn("losses", worst(F.concat("losses", days_without_change))), "customer_id")
         .withColumns({"worst_loss": F.get("losses", 0), "value_at_risk": F.get("losses", rank - 1)})
-        .drop("losses")
+        .drop("losses", "days")
     )
 
 

@@ -61,4 +61,5 @@ losses AS (
 ),
 ranked AS (SELECT customer_id, list(loss ORDER BY loss DESC) AS losses FROM losses GROUP BY ALL)
 SELECT customer_id, portfolio_value, losses[1] AS worst_loss, losses[(len(losses) + 19) // 20] AS value_at_risk
-FROM (SELECT customer_id, sum(value) AS portfolio_value FROM valued GROUP BY ALL) LEFT JOIN ranked USING (customer_id)"""
+FROM (SELECT customer_id, sum(value) AS portfolio_value FROM valued GROUP BY ALL)
+LEFT JOIN ranked USING (customer_id)"""

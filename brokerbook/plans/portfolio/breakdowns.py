@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerbook.functions.money import ratio, worth
+from brokerbook.functions.money import convert, ratio, worth
+from brokerbook.operators.joins import look_up
 from brokerbook.operators.keyed import top_per_key
 from brokerbook.plans.basics import holdings, with_labels
-from brokerbook.plans.portfolio.currency import with_converted_value
+from brokerbook.plans.portfolio.currency import latest_rates, with_converted_value, with_preferred_currency
 from brokerbook.plans.portfolio.positions import TOTALS, latest_prices, valued_positions
 from brokerbook.plans.portfolio.report import portfolio_report, summarize, with_return
 from brokerbook.sources.store import read_tables
@@ -30,6 +31,22 @@ def account_summary(trades: DataFrame, prices: DataFrame, prefixes: DataFrame, c
     return with_converted_value(with_return(accounts), prefixes, currencies).drop("currency_usd_price")
 
 
+def book_by_currency(trades: DataFrame, prices: DataFrame, prefixes: DataFrame, currencies: DataFrame) -> DataFrame:
+    """How many accounts, and how much value, are reported in each currency, and how old the rate is that converts them.
+
+    The rows without a currency or a rate are the part of the book that the converted report leaves empty.
+    """
+    accounts = valued_positions(trades, prices).groupBy("customer_id").agg(F.sum("current_value").alias("value"))
+    totals = (
+        with_preferred_currency(accounts, prefixes.distinct())
+        .groupBy("fav_currency")
+        .agg(F.count("*").alias("n_customers"), F.sum("value").alias("current_value"))
+    )
+    rates = latest_rates(currencies).toDF("fav_currency", "rate_date", "rate")
+    converted = convert(F.col("current_value"), F.col("rate"))
+    return totals.join(rates, "fav_currency", "left").withColumn("current_value_fav_currency", converted)
+
+
 def portfolio_by_segment(
     trades: DataFrame, prices: DataFrame, instruments: DataFrame, labels: Sequence[str] = SEGMENT_LABELS
 ) -> DataFrame:
@@ -67,7 +84,7 @@ def top_accounts(report: DataFrame, places: int = 10) -> DataFrame:
 
 def portfolio_concentration(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Each customer's largest holding, its share of their value, and the sum of all squared shares."""
-    priced = holdings(trades).join(latest_prices(prices).filter(F.col("latest_price") > 0), "instrument_id")
+    priced = look_up(holdings(trades), latest_prices(prices), "instrument_id").filter(F.col("latest_price") > 0)
     valued = priced.withColumn("value", worth(F.col("quantity"), F.col("latest_price")))
     lower_id_first = F.bitwise_not("instrument_id")
     customers = valued.groupBy("customer_id").agg(
@@ -91,6 +108,11 @@ def run_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_summary(*read_tables(spark, data_dir, TRADES, PRICES, PREFIXES, CURRENCIES))
 
 
+def run_book_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the accounts and their value by preferred currency."""
+    return book_by_currency(*read_tables(spark, data_dir, TRADES, PRICES, PREFIXES, CURRENCIES))
+
+
 def run_portfolio_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each customer's results down by sector, country and index."""
     return portfolio_by_segment(*read_tables(spark, data_dir, TRADES, PRICES, INSTRUMENTS))

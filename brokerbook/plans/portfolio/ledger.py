@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.functions.money import AMOUNT, QUANTITY, minus, sum_where, worth
 from brokerbook.functions.trades import cash_paid, is_buy, is_buy_or_sell, is_sell, signed_size
+from brokerbook.operators.joins import look_up
 from brokerbook.operators.ordered import OrderedGroups, overall, so_far
 from brokerbook.plans.portfolio.positions import latest_prices
 from brokerbook.sources.store import read_tables
@@ -71,7 +72,7 @@ def fifo_gains(trades: DataFrame, prices: DataFrame) -> DataFrame:
         sum_where(is_buy(), unsold * price).alias("open_cost"),
     )
     unrealized = minus(worth(F.col("open_qty"), F.col("latest_price")), F.col("open_cost"))
-    priced = positions.join(latest_prices(prices), "instrument_id", "left")
+    priced = look_up(positions, latest_prices(prices), "instrument_id")
     return priced.select(*positions.columns, unrealized.alias("unrealized_gain"))
 
 

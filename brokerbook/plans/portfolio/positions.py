@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.functions.money import QUANTITY, sum_where, worth
 from brokerbook.functions.trades import is_buy, is_sell, notional
+from brokerbook.operators.joins import look_up
 from brokerbook.operators.keyed import latest_per_key
 from brokerbook.plans.basics import with_labels
 from brokerbook.sources.store import read_tables
@@ -44,10 +45,9 @@ def position_totals(trades: DataFrame) -> DataFrame:
     return trades.groupBy(*POSITION).agg(*trade_totals())
 
 
-def net_positions(totals: DataFrame) -> DataFrame:
-    """The positions that are not oversold, closed ones included, with their `current_qty`."""
-    current_qty = (F.col("qty_buys") - F.col("qty_sells")).cast(QUANTITY)
-    return totals.filter(~is_oversold()).withColumn("current_qty", current_qty)
+def drop_oversold(totals: DataFrame) -> DataFrame:
+    """The positions that the reports count, judged on lifetime totals. Closed positions stay."""
+    return totals.filter(~is_oversold())
 
 
 def oversold_positions(trades: DataFrame) -> DataFrame:
@@ -62,15 +62,18 @@ def latest_prices(prices: DataFrame) -> DataFrame:
     return latest.select("instrument_id", "date", F.col("price").alias("latest_price"))
 
 
-def value_positions(totals: DataFrame, latest: DataFrame) -> DataFrame:
-    """The net positions with their `latest_price` and `current_value`; both are null for an unpriced instrument."""
-    priced = net_positions(totals).join(latest.select("instrument_id", "latest_price"), "instrument_id", "left")
-    return priced.withColumn("current_value", worth(F.col("current_qty"), F.col("latest_price")))
+def with_market_value(totals: DataFrame, latest: DataFrame) -> DataFrame:
+    """Add `current_qty`, `latest_price` and `current_value`; the last two are null for an unpriced instrument."""
+    return (
+        look_up(totals, latest.select("instrument_id", "latest_price"), "instrument_id")
+        .withColumn("current_qty", (F.col("qty_buys") - F.col("qty_sells")).cast(QUANTITY))
+        .withColumn("current_value", worth(F.col("current_qty"), F.col("latest_price")))
+    )
 
 
 def valued_positions(trades: DataFrame, prices: DataFrame) -> DataFrame:
-    """`value_positions` from the stored tables. Trades shrink to positions before anything is joined to them."""
-    return value_positions(position_totals(trades), latest_prices(prices))
+    """The counted positions with their market value. Trades shrink to positions before anything is joined to them."""
+    return with_market_value(drop_oversold(position_totals(trades)), latest_prices(prices))
 
 
 def mark_to_market(trades: DataFrame, prices: DataFrame, instruments: DataFrame) -> DataFrame:

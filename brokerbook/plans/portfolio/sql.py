@@ -24,7 +24,9 @@ _RESULTS = """
     100 * ("return"::DOUBLE / nullif(sum(total_buys), 0)::DOUBLE) AS roi"""
 
 _LATEST_RATES = """
-latest_rates AS (SELECT currency, max(date) AS date, arg_max(price, date) AS latest_price FROM currencies GROUP BY ALL)"""
+latest_rates AS (
+    SELECT currency, max(date) AS date, arg_max(price, date) AS latest_price FROM currencies GROUP BY ALL
+)"""
 _PREFERRED_RATE = """
 LEFT JOIN prefixes ON last_digit = abs(customer_id % 10)::VARCHAR LEFT JOIN latest_rates USING (currency)"""
 
@@ -74,6 +76,12 @@ accounts AS (SELECT customer_id, count(*) FILTER (current_qty > 0) AS n_open, {_
 SELECT accounts.*, currency AS fav_currency, current_value::DOUBLE * latest_price::DOUBLE AS current_value_fav_currency
 FROM accounts {_PREFERRED_RATE}"""
 
+BOOK_BY_CURRENCY_SQL = f"""
+WITH {_LATEST_RATES}
+SELECT fav_currency, count(*) AS n_customers, sum(current_value) AS current_value, date AS rate_date,
+       latest_price AS rate, sum(current_value_fav_currency) AS current_value_fav_currency
+FROM (SELECT DISTINCT * FROM ({ACCOUNT_SUMMARY_SQL})) LEFT JOIN latest_rates ON currency = fav_currency GROUP BY ALL"""
+
 PORTFOLIO_BY_SEGMENT_SQL = f"""
 WITH {POSITIONS}
 SELECT customer_id, dimension, segment, {_QUANTITIES}, {_RESULTS}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from brokerbook.functions.dates import compact_date
 from brokerbook.functions.money import QUANTITY
 from brokerbook.functions.trades import is_buy_or_sell, notional, signed_size
+from brokerbook.operators.joins import look_up
 from brokerbook.plans.basics import holdings, with_labels
 from brokerbook.plans.portfolio.positions import latest_prices
 from brokerbook.sources.store import read_tables
@@ -46,7 +47,7 @@ def reconcile_report(trades: DataFrame, prices: DataFrame, instruments: DataFram
         .otherwise("unpriced")
     )
     return (
-        with_labels(positions.join(priced, "instrument_id", "left"), instruments, "instrument_type")
+        with_labels(look_up(positions, priced, "instrument_id"), instruments, "instrument_type")
         .groupBy("instrument_type", bucket.alias("bucket"))
         .agg(
             F.sum("n_trades").alias("n_trades"),

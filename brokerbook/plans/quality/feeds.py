@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.operators.constraints import accepted, count_failures, judge, repeated_keys
+from brokerbook.operators.joins import look_up, matching_rows
 from brokerbook.operators.keyed import first_per_key
 from brokerbook.sources.store import read_tables
 from brokerbook.sources.workspace import materialize
@@ -45,10 +46,9 @@ def orphan_instruments(
     trades = trade_feed.select("instrument_id", "delivered_on", "customer_id", F.lit(True).alias("is_trade"))
     prices = price_feed.select("instrument_id", "delivered_on", F.lit(False).alias("is_trade"))
     announcements = accepted(judge(instrument_feed, INSTRUMENTS)).groupBy("instrument_id")
+    mentions = trades.unionByName(prices, allowMissingColumns=True).filter(F.isnotnull("instrument_id"))
     return (
-        trades.unionByName(prices, allowMissingColumns=True)
-        .filter(F.isnotnull("instrument_id"))
-        .join(instruments, "instrument_id", "left_anti")
+        look_up(mentions, instruments, "instrument_id", "left_anti")
         .groupBy("instrument_id")
         .agg(
             F.count_if("is_trade").alias("n_trades"),
@@ -68,18 +68,14 @@ def lost_trades(trade_feed: DataFrame, trades: DataFrame, instruments: DataFrame
     """
     key = list(TRADES.key)
     valid = accepted(judge(trade_feed, TRADES, instruments)).dropna(subset=key).select("row_id", *TRADES.columns)
-    stored = materialize(trades.join(valid.select(*key).distinct(), key, "left_semi").distinct())
+    stored = materialize(matching_rows(trades, valid.select(*key)).distinct())
     inserted = first_per_key(valid, key, ["row_id"]).join(stored.select(*key).distinct(), key, "left_anti")
-    kept = stored.withColumn("lost_to", F.lit("store")).unionByName(
-        inserted.drop("row_id").withColumn("lost_to", F.lit("feed"))
-    )
+    from_feed = inserted.drop("row_id").withColumn("lost_to", F.lit("feed"))
+    kept = materialize(stored.withColumn("lost_to", F.lit("store")).unionByName(from_feed))
     kept_instruments = kept.select(*key, "instrument_id", F.lit("changed_values").alias("kind")).distinct()
-    return (
-        valid.join(kept, TRADES.columns, "left_anti")
-        .join(kept.select(*key, "lost_to").distinct(), key)
-        .join(kept_instruments, [*key, "instrument_id"], "left")
-        .select(*valid.columns, "lost_to", F.coalesce("kind", F.lit("other_instrument")).alias("kind"))
-    )
+    lost = look_up(valid.join(kept, TRADES.columns, "left_anti"), kept.select(*key, "lost_to").distinct(), key)
+    kind = F.coalesce("kind", F.lit("other_instrument")).alias("kind")
+    return look_up(lost, kept_instruments, [*key, "instrument_id"]).select(*valid.columns, "lost_to", kind)
 
 
 def run_feed_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,7 @@ def csv_file_audit(lines: DataFrame) -> DataFrame:
     headers = read_headers(lines, MARKET_TABLES)
     records = read_records(lines, MARKET_TABLES, headers).groupBy("file_name")
     counts = records.agg(F.count("*").alias("n_records"), F.count_if("malformed").alias("n_malformed"))
-    expected = F.coalesce(*(F.when(F.col("table_name") == table.name, F.lit(table.columns)) for table in MARKET_TABLES))
-    found = F.coalesce("names", F.array())
+    expected, found = F.col("expected"), F.coalesce("names", F.array())
 
     def only_in(names: Column, others: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(names, others)), ",")

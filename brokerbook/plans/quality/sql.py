@@ -10,6 +10,7 @@ from brokerbook.plans.sql import (
     TRADE_COLUMNS,
     VALID_FEEDS,
 )
+from brokerbook.tables import STORED_TABLES, Table
 
 READ_INSTRUMENT_FILES_SQL = f"""
 WITH {CSV_RECORDS}
@@ -50,7 +51,8 @@ bases AS (
     FROM document_members m, json_each(m.value) q WHERE m.key = 'query' AND q.key = 'base_currency' GROUP BY ALL
 ),
 coverage AS (
-    SELECT response_id, count(*) AS dates, min(date) AS first_date, max(date) AS last_date FROM response_days GROUP BY ALL
+    SELECT response_id, count(*) AS dates, min(date) AS first_date, max(date) AS last_date
+    FROM response_days GROUP BY ALL
 ),
 ok AS (
     SELECT * FROM (SELECT response_id, count(*) AS rates FROM response_rates GROUP BY ALL)
@@ -158,7 +160,8 @@ pauses AS (
     FROM priced_trades WHERE executed_at IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 1 SECOND) OVER (PARTITION BY {_SAME_ORDER} ORDER BY executed_at) AS burst
+    SELECT *,
+           count(*) FILTER (pause > INTERVAL 1 SECOND) OVER (PARTITION BY {_SAME_ORDER} ORDER BY executed_at) AS burst
     FROM pauses
 )
 SELECT {_SAME_ORDER}, min(executed_at) AS first_time, max(executed_at) AS last_time, count(*) AS n_trades
@@ -191,3 +194,39 @@ SELECT instrument_type,
 FROM priced_trades JOIN positions USING (customer_id, instrument_id)
 LEFT JOIN latest_prices USING (instrument_id) LEFT JOIN instruments USING (instrument_id)
 GROUP BY ALL"""
+
+
+def _stored_checks(table: Table) -> list[tuple[str, str, str]]:
+    """Each check's column and rule, and the clauses that select the rows which fail it."""
+    checks = [(name, "required", f"WHERE {name} IS NULL") for name in table.required]
+    checks += [(name, "max_length", f"WHERE length({name}) > {limit}") for name, limit in table.max_lengths.items()]
+    if table.needs_known_instrument:
+        checks.append(("instrument_id", "reference", "NATURAL ANTI JOIN instruments WHERE instrument_id IS NOT NULL"))
+    if key := ",".join(table.key):
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in table.key)
+        checks.append((key, "unique", f"WHERE {complete} QUALIFY row_number() OVER (PARTITION BY {key}) > 1"))
+    return checks
+
+
+STORE_CONSTRAINT_REPORT_SQL = "\nUNION ALL".join(
+    f"""
+SELECT '{table.name}' AS table_name, '{column}' AS column_name, '{rule}' AS rule,
+       (SELECT count(*) FROM {table.name}) AS n_rows, (SELECT count(*) FROM (FROM {table.name} {fails})) AS n_failed"""
+    for table in STORED_TABLES
+    for column, rule, fails in _stored_checks(table)
+)
+
+PRICE_SPIKES_SQL = f"""
+WITH {QUOTES}
+SELECT instrument_id, quote_date, price, lag(price) OVER series AS previous_price, lead(price) OVER series AS next_price
+FROM quotes WINDOW series AS (PARTITION BY instrument_id ORDER BY quote_date)
+QUALIFY (price > 5 * previous_price AND coalesce(price > 5 * next_price, true))
+     OR (5 * price < previous_price AND coalesce(5 * price < next_price, true))"""
+
+RATE_REVISIONS_SQL = f"""
+WITH {RESPONSE_RATES}
+SELECT date, currency, stored.price AS stored_price, count(offered.price) AS n_responses,
+       count(*) FILTER (offered.price <> stored.price) AS n_differing, max(response_id) AS last_response_id,
+       arg_max(offered.price, response_id) AS last_price
+FROM currencies stored JOIN response_rates offered USING (date, currency)
+WHERE offered.price IS NOT NULL GROUP BY ALL HAVING n_differing > 0"""

@@ -30,9 +30,9 @@ def near_duplicate_trades(trades: DataFrame, gap: timedelta = timedelta(seconds=
     order = [*POSITION, "direction", "execution_size", "execution_price"]
     return (
         with_burst_start(timed_trades(trades), order, "executed_at", gap, "first_time")
+        .filter(~F.col("opens_burst"))
         .groupBy(*order, "first_time")
-        .agg(F.max("executed_at").alias("last_time"), F.count("*").alias("n_trades"))
-        .filter(F.col("n_trades") > 1)
+        .agg(F.max("executed_at").alias("last_time"), (F.count("*") + 1).alias("n_trades"))
     )
 
 

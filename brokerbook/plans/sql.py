@@ -35,7 +35,9 @@ quotes AS (
 )"""
 
 LATEST_PRICES = """
-latest_prices AS (SELECT instrument_id, max(date) AS date, arg_max(price, date) AS latest_price FROM prices GROUP BY ALL)"""
+latest_prices AS (
+    SELECT instrument_id, max(date) AS date, arg_max(price, date) AS latest_price FROM prices GROUP BY ALL
+)"""
 
 TRADE_COLUMNS = "customer_id, execution_time, direction, execution_size, execution_price, instrument_id"
 

@@ -1,60 +1,78 @@
-"""A table whose rows are inserted, updated and deleted by key, at a cost that follows the size of the change."""
+"""Tables that change by key in numbered steps, at a cost that follows the size of the change."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.operators.keyed import join_null_safe, latest_per_key
+from brokerbook.operators.joins import matching_rows
+from brokerbook.operators.keyed import latest_per_key
 from brokerbook.sources.location import Location
 from brokerbook.sources.parquet_table import ParquetTable
 
 _STEP = "_step"
-_PRESENT = "_present"
+_DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """Each numbered step appends only the rows that it changes, and a reader takes every key's latest.
+class KeyedTable(ABC):
+    """Each step appends only its changes, once however often it is run, and a reader combines them by key.
 
-    After `compact_after` steps the current rows are written out afresh, so reading does not slow down for ever.
+    After `compact_after` steps the combined rows are written out afresh, so reading does not slow down for ever.
     """
 
     location: Location
     key: Sequence[str]
     compact_after: int = 32
 
-    @property
-    def _changes(self) -> ParquetTable:
-        return ParquetTable(self.location)
-
     def read(self) -> DataFrame:
-        return self._current(self._changes.read()).drop(_STEP, _PRESENT)
+        return self._combine(self._changes.read()).drop(_STEP, _DELETED)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match `keys`, which holds some or all of the key columns."""
-        matching = join_null_safe(self._changes.read(), keys.distinct(), keys.columns, "left_semi")
-        return self._current(matching).drop(_STEP, _PRESENT)
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match `keys`, which holds some or all of the key columns."""
+        return self._combine(matching_rows(self._changes.read(), keys)).drop(_STEP, _DELETED)
 
     def has_step(self, step: int) -> bool:
         return self._changes.has_batch(_batch_name(step))
 
-    def merge(self, step: int, rows: DataFrame, covering: DataFrame | None = None) -> DataFrame:
-        """Insert or update these rows, once per step, and return them as written.
+    @property
+    def _changes(self) -> ParquetTable:
+        return ParquetTable(self.location)
 
-        If `covering` lists the keys that the rows were recomputed for, those that have no row now are deleted.
-        """
+    def _append(self, step: int, changes: DataFrame) -> DataFrame:
         if self._changes.batch_count() >= self.compact_after:
-            self._changes.replace(self._current(self._changes.read()))
-        changes = rows.withColumn(_PRESENT, F.lit(True))
-        if covering is not None:
-            changes = join_null_safe(covering.select(*self.key).distinct(), changes, self.key, "left")
-        written = self._changes.append(changes.withColumn(_STEP, F.lit(step).cast("bigint")), _batch_name(step))
-        return written.filter(_PRESENT).drop(_STEP, _PRESENT)
-
-    def _current(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.key, _STEP).filter(_PRESENT)
+            self._changes.replace(self._combine(self._changes.read()))
+        return self._changes.append(changes, _batch_name(step))
+
+    @abstractmethod
+    def _combine(self, changes: DataFrame) -> DataFrame:
+        """One row per key that stands for all its changes."""
+
+
+class MergedTable(KeyedTable):
+    """A key's row is the one from its latest step."""
+
+    def merge(self, step: int, rows: DataFrame, delete: Column | bool = False) -> DataFrame:
+        """Delete the keys of the rows that meet `delete`; insert or update the others, and return them as written."""
+        changes = rows.withColumns({_STEP: F.lit(step).cast("bigint"), _DELETED: F.lit(delete)})
+        return self._append(step, changes).filter(~F.col(_DELETED)).drop(_STEP, _DELETED)
+
+    def _combine(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.key, _STEP).filter(~F.col(_DELETED))
+
+
+class SummedTable(KeyedTable):
+    """A key's row holds the sums over all steps, so a step needs to read nothing before it writes."""
+
+    def add(self, step: int, amounts: DataFrame) -> DataFrame:
+        """Add these amounts to their keys, and return them as written."""
+        return self._append(step, amounts)
+
+    def _combine(self, changes: DataFrame) -> DataFrame:
+        amounts = [field for field in changes.schema if field.name not in self.key]
+        return changes.groupBy(*self.key).agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in amounts))
 
 
 def _batch_name(step: int) -> str:

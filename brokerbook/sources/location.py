@@ -71,8 +71,15 @@ class Location:
         finally:
             stream.close()
 
-    def temporary_folder(self) -> Location:
-        """Make a new folder inside this one, which is removed again when the application ends."""
-        folder = (self / f"temporary-{uuid4().hex}").make_folder()
-        self._file_system.deleteOnExit(folder._hadoop_path)
-        return folder
+
+class TemporaryFolder:
+    """A folder that this object makes under a new name, and the only kind that the library ever removes."""
+
+    def __init__(self, parent: Location):
+        self.location = (parent / f"temporary-{uuid4().hex}").make_folder()
+        self.location._file_system.deleteOnExit(self.location._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self.location._file_system.delete(self.location._hadoop_path, True)
+        self.location._file_system.cancelDeleteOnExit(self.location._hadoop_path)

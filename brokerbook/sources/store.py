@@ -68,6 +68,11 @@ class Store:
                 raise ValueError(f"{folder.path} was created with another schema than {table.schema.simpleString()}")
         return self
 
+    def create_views(self, *tables: Table) -> None:
+        """Make the tables, as they are now, available to this session's SQL under their names."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
     def copy_to(self, root: Location, *tables: Table) -> Store:
         """Seed another store with every row of these tables. Seeding it again changes nothing."""
         copy = Store(root).create(*tables)

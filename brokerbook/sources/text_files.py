@@ -10,16 +10,17 @@ from brokerbook.sources.location import Location
 from brokerbook.sources.workspace import materialize
 
 _PARTS_FOLDER = "file"
+_COMPRESSED = r"\.(gz|bz2)"
 
 
 def read_lines(folder: Location, names: Iterable[str]) -> DataFrame:
     """The numbered lines of the files under `folder` whose last name is one of `names`.
 
-    `file_name` is the path from the folder. Lines may end in LF or CRLF. Spark splits large files freely, so a line's
-    number is its place in its split plus the lengths of the file's earlier splits.
+    `file_name` is the path from the folder, without the ending of a compressed file. Lines may end in LF or CRLF.
+    Spark splits large files freely, so a line's number is its place in its split plus the earlier splits' lengths.
     """
     path = F.col("_metadata.file_path")
-    wanted = rf"({'|'.join(map(re.escape, names))})(/part-[^/]+)?\z"
+    wanted = rf"({'|'.join(map(re.escape, names))})({_COMPRESSED}|/part-[^/]+)?\z"
     text = F.col("value")
     scan = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True).filter(path.rlike(wanted))
     lines = materialize(
@@ -56,8 +57,8 @@ def write_lines(lines: DataFrame, folder: Location) -> Location:
 
 
 def _file_name(url: Column, folder: Location) -> Column:
-    without_host = F.regexp_replace(url, r"^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(without_host, F.lit("+"), F.lit("%2B")))
+    plain = F.regexp_replace(url, rf"^[^:/]+:(//[^/]*)?|{_COMPRESSED}\z", "")
+    path = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
     relative = F.substr(path, F.lit(len(folder.absolute_path().rstrip("/")) + 2))
     # The name of a file in parts was escaped twice: by write_lines, and by Spark as a partition value.
     escaped = F.regexp_extract(relative, rf"^{_PARTS_FOLDER}=([^/]+)/part-[^/]+\z", 1)

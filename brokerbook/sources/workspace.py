@@ -3,14 +3,19 @@
 import logging
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerbook.sources.location import Location
+from brokerbook.sources.location import Location, TemporaryFolder
 
 log = logging.getLogger(__name__)
 
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process, as they do under a `local` master."""
@@ -37,8 +42,23 @@ def output_folder(spark: SparkSession, output: str | None, purpose: str) -> Loca
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new shared folder for intermediate files, which lasts as long as the application."""
-    return shared_folder(spark).temporary_folder()
+    """A new shared folder for intermediate files. It lasts as long as the application, or its `scratch_scope`."""
+    folder = TemporaryFolder(shared_folder(spark))
+    _scope.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that a long-lived application leaves no trail."""
+    folders: list[TemporaryFolder] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brokerbook.operators.batches import id_ranges
 from brokerbook.sources.location import Location
-from brokerbook.sources.parquet_table import ParquetTable
+from brokerbook.sources.workspace import scratch_scope
 from brokerbook.tables import Table
 
 DELIVERIES = 3
@@ -33,20 +33,36 @@ def start_steps(
     and ends. After a crash Spark repeats the last step with the same rows. Handlers name what they write after the
     step, which makes that harmless, so a checkpoint must be kept for as long as the tables that it fed.
     """
+
+    def take_step(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(rows, batch_id + 1)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint.path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1)).start()
+    return writer.foreachBatch(take_step).start()
 
 
 def replay(rows: DataFrame, inbox: Location, order: str | None, deliveries: int = DELIVERIES) -> Iterator[int]:
     """Hand all rows of a table to an inbox, pausing after each delivery, which appears as a whole.
 
-    Deliveries follow the column `order`. Without one, rows are dealt out by their hash.
+    Deliveries follow the column `order`. Without one, rows are dealt out by their hash. They are all prepared once,
+    out of the stream's sight, so an interrupted replay goes on with the very same ones.
     """
-    if order:
-        parts = [ids.of(rows, order) for ids in id_ranges(rows, deliveries, order)]
-    else:
-        parts = [rows.filter(F.pmod(F.xxhash64(*rows.columns), deliveries) == part) for part in range(deliveries)]
-    for number, part in enumerate(parts or [rows], start=1):
-        ParquetTable(inbox).append(part, f"delivery-{number:06d}")
+    prepared = inbox / "_prepared"
+    if not prepared.exists():
+        if order:
+            ranges_passed = ((F.col(order) > ids.last).cast("int") for ids in id_ranges(rows, deliveries, order))
+            delivery = sum(ranges_passed, F.lit(0))
+        else:
+            delivery = F.pmod(F.xxhash64(*rows.columns), deliveries)
+        draft = inbox.draft()
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft.path)
+        draft.move_to(prepared)
+    for number in range(deliveries):
+        name = f"delivery={number}"
+        if (prepared / name).exists():
+            (prepared / name).move_to(inbox / name)
+        elif not (inbox / name).exists():
+            rows.filter(F.lit(False)).write.parquet((inbox / name).path)
         yield number

@@ -13,7 +13,7 @@ from brokerbook.ingest.saved_report import newer_prices
 from brokerbook.operators.constraints import accepted
 from brokerbook.operators.keyed import absent_rows, first_per_key
 from brokerbook.plans.portfolio.positions import latest_prices
-from brokerbook.sources.keyed_table import KeyedTable
+from brokerbook.sources.keyed_table import MergedTable
 from brokerbook.sources.location import Location
 from brokerbook.sources.parquet_table import ParquetTable
 from brokerbook.sources.store import Store
@@ -24,9 +24,9 @@ from brokerbook.tables import ID, PRICE_FEED, PRICES, TRADE_FEED
 _INSTRUMENT_DAY = ["instrument_id", "trade_date"]
 
 
-def latest_price_table(output: Location) -> KeyedTable:
+def latest_price_table(output: Location) -> MergedTable:
     """Each instrument's latest price, with the `source_row_id` that set it; null if it was already stored."""
-    return KeyedTable(output / "latest_prices", ["instrument_id"])
+    return MergedTable(output / "latest_prices", ["instrument_id"])
 
 
 def start_latest_prices(inbox: Location, store: Store, output: Location, every: str | None = None) -> StreamingQuery:

@@ -22,7 +22,8 @@ STREAM_HOURLY_VOLUME_SQL = f"""
 WITH {PRICED_TRADES}
 SELECT date_trunc('hour', executed_at) AS hour_start, instrument_type, count(*) AS n_trades,
        coalesce(sum(amount) FILTER (side = 1), 0) AS bought, coalesce(sum(amount) FILTER (side = -1), 0) AS sold
-FROM priced_trades LEFT JOIN instruments USING (instrument_id) WHERE side <> 0 AND executed_at IS NOT NULL GROUP BY ALL"""
+FROM priced_trades LEFT JOIN instruments USING (instrument_id)
+WHERE side <> 0 AND executed_at IS NOT NULL GROUP BY ALL"""
 
 STREAM_OVERSELL_ALERTS_SQL = f"""
 WITH {VALID_FEEDS}

@@ -9,9 +9,10 @@ from brokerbook.functions.money import QUANTITY, or_zero, sum_where
 from brokerbook.functions.trades import is_buy, is_buy_or_sell, is_sell, notional, signed_size
 from brokerbook.ingest.loading import load_feed
 from brokerbook.ingest.saved_report import SavedReport
+from brokerbook.operators.joins import look_up
 from brokerbook.operators.ordered import OrderedGroups, so_far
 from brokerbook.plans.basics import balances, timed_trades, with_labels
-from brokerbook.sources.keyed_table import KeyedTable
+from brokerbook.sources.keyed_table import MergedTable, SummedTable
 from brokerbook.sources.location import Location
 from brokerbook.sources.parquet_table import ParquetTable
 from brokerbook.sources.store import Store
@@ -31,9 +32,9 @@ def start_live_report(inbox: Location, store: Store, output: Location, every: st
     return start_steps(read_inbox(inbox, TRADES), output / "checkpoint", update, every)
 
 
-def hourly_volume_table(output: Location) -> KeyedTable:
+def hourly_volume_table(output: Location) -> MergedTable:
     """The number of trades and the cash on each side, per UTC hour of execution and instrument type."""
-    return KeyedTable(output / "hourly_volume", ["hour_start", "instrument_type"])
+    return MergedTable(output / "hourly_volume", ["hour_start", "instrument_type"])
 
 
 def start_hourly_volume(inbox: Location, store: Store, output: Location, every: str | None = None) -> StreamingQuery:
@@ -71,25 +72,21 @@ def start_oversell_alerts(inbox: Location, store: Store, output: Location, every
     Rows count only if a load would insert them. They are loaded on top of the store, under `output`, so that the seen
     keys outlast a restart just as the balances do.
     """
-    book, held = store.overlay(output), KeyedTable(output / "balances", POSITION)
-    held.merge(0, balances(store.read(TRADES)))
+    book, held = store.overlay(output), SummedTable(output / "balances", POSITION)
+    held.add(0, balances(store.read(TRADES)))
 
     def check(feed: DataFrame, step: int) -> None:
         batch = f"stream-{step:06d}"
         trades = load_feed(book, TRADES, feed, batch).inserted.filter(is_buy_or_sell())
-        opening = held.lookup(trades.select(*POSITION))
+        in_arrival_order = OrderedGroups.of(trades, POSITION, ["row_id"]).scan(moved=so_far(F.sum, signed_size()))
         alerts = (
-            OrderedGroups.of(trades, POSITION, ["row_id"])
-            .scan(moved=so_far(F.sum, signed_size()))
-            .rows()
-            .join(opening, list(POSITION), "left")
+            look_up(in_arrival_order.rows(), held.matching(trades.select(*POSITION)), POSITION)
             .withColumn("balance_after", (or_zero(F.col("quantity")) + F.col("moved")).cast(QUANTITY))
             .filter(is_sell() & (F.col("balance_after") < 0))
         )
         alert_table(output).append(alerts.select("row_id", *POSITION, "execution_size", "balance_after"), batch)
         # Last, so that a repeated step still finds the balances from before it.
-        closing = opening.unionByName(balances(trades)).groupBy(*POSITION)
-        held.merge(step, closing.agg(F.sum("quantity").cast(QUANTITY).alias("quantity")))
+        held.add(step, balances(trades))
 
     return start_steps(read_inbox(inbox, TRADE_FEED), output / "checkpoint", check, every)
 

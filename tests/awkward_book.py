@@ -157,7 +157,8 @@ def _responses() -> list[tuple]:
     values = [1.5, 2, -3, 1.2345678949, 1e-7, 1e10, "1.25", "1e2", " 1", "+1", "n/a", None, True, [1], {"rate": 1}]
 
     def body() -> str:
-        data = {day: {name: random.choice(values) for name in random.sample(names, 4)} for day in random.sample(days, 3)}
+        covered = random.sample(days, 3)
+        data = {day: {name: random.choice(values) for name in random.sample(names, 4)} for day in covered}
         query = {"base_currency": random.choice(["EUR", "EUR", "USD", "eur", "", 5, None])}
         return json.dumps({"query": query, "data": data}, indent=random.choice([None, 2]))
 
