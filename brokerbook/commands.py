@@ -21,6 +21,11 @@ def create(spark: SparkSession, store: str | None = None) -> None:
     Store.at(spark, store).create(*STORED_TABLES)
 
 
+def compact(spark: SparkSession, store: str | None = None) -> None:
+    """Merge the files of many loads, and file prices and trades by month so that later loads read less."""
+    Store.at(spark, store).compact(*STORED_TABLES)
+
+
 def load_csv(spark: SparkSession, folder: str, store: str | None = None, strict: bool = False) -> None:
     """Load the CSV files under a folder. Bad records are set aside, or with --strict end the load at their file."""
     export, target = Location(spark, folder), Store.at(spark, store)
@@ -111,6 +116,7 @@ def watch_rates(spark: SparkSession, inbox: str, store: str | None = None, every
 
 COMMANDS = (
     create,
+    compact,
     load_csv,
     load_rates,
     set_preferences,

@@ -35,6 +35,11 @@ def compact_date(text: Column) -> Column:
     return F.when(text.rlike(rf"^{_YEAR}\d{{4}}\z"), dashed.try_cast("date"))
 
 
+def month_label(text: Column) -> Column:
+    """The yyyyMM or yyyy-MM that the text starts with, and "other" for any text that does not."""
+    return F.coalesce(F.regexp_substr(text, F.lit(rf"^{_YEAR}-?(?:0[1-9]|1[0-2])")), F.lit("other"))
+
+
 def standard_instant(text: Column) -> Column:
     """The UTC instant written as exactly yyyy-MM-dd HH:mm:ss, with or without milliseconds."""
     return F.when(text.rlike(rf"^{_DATE} {_TIME}(?:\.\d{{3}})?\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))

@@ -10,6 +10,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType
 
 from brokerbook.ingest.loading import Load, load_judged_feed, working_copy
 from brokerbook.operators.constraints import UNKNOWN_INSTRUMENT, add_reason, judge
@@ -18,18 +19,16 @@ from brokerbook.operators.series import running
 from brokerbook.session import concurrently
 from brokerbook.sources.parquet_table import ParquetTable
 from brokerbook.sources.store import Store
-from brokerbook.tables import FEED_OF, INSTRUMENTS, MARKET_TABLES, PRICES, TRADES, Table
+from brokerbook.tables import FEED_OF, INSTRUMENTS, MARKET_TABLES, PRICES, TEXT, TRADES, Table
 
 _ARRIVAL = ("delivered_on", "row_id")
-_LOG_SCHEMA = (
-    "delivered_on date, table_name string, n_read bigint, n_rejected bigint, n_skipped bigint, n_inserted bigint, "
-    "n_stored bigint"
-)
+_COUNTS = ("n_read", "n_rejected", "n_skipped", "n_inserted", "n_stored")
+_LOG = Table("delivery_log", {"delivered_on": DateType(), "table_name": TEXT, **dict.fromkeys(_COUNTS, LongType())})
 
 
 def delivery_log(store: Store) -> ParquetTable:
     """One row per finished delivery day and table, with its counts and the table's size after it."""
-    return ParquetTable(store.root / "delivery_log", _LOG_SCHEMA)
+    return store.table(_LOG)
 
 
 def load_deliveries(store: Store, feeds: Store) -> DataFrame:
@@ -38,8 +37,7 @@ def load_deliveries(store: Store, feeds: Store) -> DataFrame:
     A run notes its deliveries before it writes, and logs them last. One that was interrupted is completed first,
     with exactly the deliveries that it noted, whatever has arrived since.
     """
-    log, plans = delivery_log(store), store.root / "progress" / "deliveries"
-    log.location.make_folder()
+    log, plans = delivery_log(store).create(), store.root / "progress" / "deliveries"
     runs = plans.names("run-*")
     if runs and not log.has_batch(runs[-1]):
         _load_run(store, feeds, runs[-1], json.loads(plans.read_note(runs[-1])))

@@ -17,20 +17,23 @@ PERCENTILES = (25, 50, 75, 95, 99)
 HEAVY_SHARE = 0.01
 TRAILING_DAYS = 30
 
-# 2 ** 14 registers give a standard error of 0.8%.
+# A summary is exact up to 2 ** 14 customers, and has a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most the group's size divided by this.
 _RANK_ACCURACY = 4000
 
 
 def customer_sketch() -> Column:
-    """Aggregate over trades: a HyperLogLog summary of their distinct customers."""
-    return F.hll_sketch_agg("customer_id", _SKETCH_BITS)
+    """Aggregate over trades: a summary of their distinct customers.
+
+    It is a theta sketch, whose estimates, unlike HyperLogLog's, do not depend on the order of the rows.
+    """
+    return F.theta_sketch_agg("customer_id", _SKETCH_BITS)
 
 
 def distinct_customers(sketch: Column) -> Column:
     """Aggregate over summaries: the estimated number of customers in any of them."""
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+    return F.theta_sketch_estimate(F.theta_union_agg(sketch, _SKETCH_BITS))
 
 
 def daily_customer_sketches(trades: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -73,6 +73,6 @@ def run_monthly_statements(
     """Write customer statements in one folder per month, replacing only the months asked for."""
     statements = monthly_statements(*read_tables(spark, data_dir, TRADES, PRICES), first_month, last_month)
     months = (date(year, month, 1) for year in range(first_month.year, last_month.year + 1) for month in range(1, 13))
-    table = PartitionedTable(output_folder(spark, output, "monthly-statements"), "month_start")
+    table = PartitionedTable(output_folder(spark, output, "monthly-statements"), "month_start", statements.schema)
     table.replace(statements, [month for month in months if first_month.replace(day=1) <= month <= last_month])
     return table.read()

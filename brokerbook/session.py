@@ -19,12 +19,18 @@ BROADCAST_BYTES = "spark.brokerbook.broadcastBytes"
 
 _DEFAULTS = {SLICE_ROWS: 100_000, TILE_ROWS: 500, BROADCAST_BYTES: 128 * 1024 * 1024}
 
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Loads and streams run the same few plans many times: keep their generated code, and build them cheaply.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs also run on any other session, whatever its time zone."""
-    builder = SparkSession.builder.appName("brokerbook").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("brokerbook").config(map={**_SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brokerbook.operators.joins import matching_rows
 from brokerbook.operators.keyed import latest_per_key
 from brokerbook.sources.location import Location
-from brokerbook.sources.parquet_table import ParquetTable
+from brokerbook.sources.parquet_table import ParquetTable, noted_schema
 
 _STEP = "_step"
 _DELETED = "_deleted"
@@ -39,12 +39,13 @@ class KeyedTable(ABC):
 
     @property
     def _changes(self) -> ParquetTable:
-        return ParquetTable(self.location)
+        return ParquetTable(self.location, noted_schema(self.location))
 
     def _append(self, step: int, changes: DataFrame) -> DataFrame:
-        if self._changes.batch_count() >= self.compact_after:
-            self._changes.replace(self._combine(self._changes.read()))
-        return self._changes.append(changes, _batch_name(step))
+        table = ParquetTable(self.location, changes.schema).create()
+        if table.batch_count() >= self.compact_after:
+            table.replace(self._combine(table.read()))
+        return table.append(changes, _batch_name(step))
 
     @abstractmethod
     def _combine(self, changes: DataFrame) -> DataFrame:

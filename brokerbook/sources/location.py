@@ -34,14 +34,20 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_empty_folder(self) -> bool:
+        """Whether this is a folder in which Spark's readers would see nothing."""
+        return self._file_system.isDirectory(self._hadoop_path) and not self._matches("[!_.]*")
+
     def make_folder(self) -> Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries of this folder that match a glob pattern."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return sorted(match.getPath().getName() for match in self._matches(pattern))
+
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or []
 
     def draft(self) -> Location:
         """A new place inside this folder that Spark's readers do not see until it is moved."""

@@ -4,6 +4,9 @@ Spark writes into a hidden draft folder, and one rename makes the rows visible.
 table as it was, and a DataFrame that was read earlier keeps its files. Each table may have one writer at a time.
 """
 
+from __future__ import annotations
+
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +21,7 @@ from brokerbook.sources.location import Location
 
 _VERSION = "version="
 _BATCH = "batch="
+_SCHEMA_NOTE = "_schema.json"
 
 
 @dataclass(frozen=True)
@@ -29,7 +33,16 @@ class ParquetTable:
     """
 
     location: Location
-    schema: StructType | str | None = None
+    schema: StructType | None = None
+
+    def create(self) -> ParquetTable:
+        """Make the folder, if it is absent, and note the schema in it. An existing note must agree."""
+        noted = noted_schema(self.location)
+        if noted is None:
+            self.location.write_note(_SCHEMA_NOTE, self.schema.json())
+        elif noted.simpleString() != self.schema.simpleString():
+            raise ValueError(f"{self.location.path} was created with another schema: {noted.simpleString()}")
+        return self
 
     def exists(self) -> bool:
         return self.location.exists()
@@ -44,7 +57,23 @@ class ParquetTable:
         return self._version_folder(version) if version else self.location
 
     def read(self) -> DataFrame:
-        return _scan([self.folder()], self.schema)
+        folder = self.folder()
+        rows = _scan([folder], self.schema)
+        # Knowing that there are no rows lets the optimizer drop whatever would be joined to them.
+        return rows.filter(F.lit(False)) if folder.is_empty_folder() else rows
+
+    def read_partitions(self, wanted: DataFrame) -> DataFrame:
+        """The table without the partitions that the only column of `wanted` does not name.
+
+        Rows that lie in no partition, such as the batches since the last replacement, are always read.
+        """
+        [column], folder = wanted.columns, self.folder()
+        partitions = set(folder.names(f"{column}=*"))
+        if not partitions:
+            return self.read()
+        partitions &= {f"{column}={value}" for [value] in wanted.distinct().collect()}
+        places = [folder / name for name in (*sorted(partitions), *folder.names(f"{_BATCH}*"))]
+        return _scan(places, self.schema) if places else self.read().filter(F.lit(False))
 
     def batch_count(self) -> int:
         """How many batches were appended since the table was last replaced."""
@@ -61,12 +90,12 @@ class ParquetTable:
             self._write(rows, written)
         return _scan([written], rows.schema)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, version: int | None = None, partition_by: str | None = None) -> DataFrame:
         """Make these rows the whole table and return them as written. A numbered version is written once."""
         written = self._version_folder(version or self.version() + 1)
         if not written.exists():
-            self._write(rows, written)
-        return _scan([written], rows.schema)
+            self._write(rows, written, partition_by)
+        return _scan([written], (rows.drop(partition_by) if partition_by else rows).schema)
 
     def replace_with_folder(self, draft: Location) -> Location:
         """Make a folder of finished files the next version, and return where it now lies."""
@@ -83,9 +112,9 @@ class ParquetTable:
         places = (folder / f"{_BATCH}{batch}" for folder in reversed(folders))
         return next((place for place in places if place.exists()), None)
 
-    def _write(self, rows: DataFrame, target: Location) -> None:
+    def _write(self, rows: DataFrame, target: Location, partition_by: str | None = None) -> None:
         draft = self.location.draft()
-        rows.write.parquet(draft.path)
+        rows.write.parquet(draft.path, partitionBy=partition_by)
         draft.move_to(target)
 
 
@@ -95,6 +124,7 @@ class PartitionedTable:
 
     location: Location
     column: str
+    schema: StructType | None = None
 
     def replace(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Replace the partitions of these values, in one pass over the rows. A value without rows is emptied."""
@@ -105,7 +135,8 @@ class PartitionedTable:
             ParquetTable(self.location / f"{self.column}={value}").replace_with_folder(files)
 
     def read(self) -> DataFrame:
-        return _scan([ParquetTable(self.location / name).folder() for name in self.location.names(f"{self.column}=*")])
+        names = self.location.names(f"{self.column}=*")
+        return _scan([ParquetTable(self.location / name).folder() for name in names], self.schema)
 
 
 @dataclass(frozen=True)
@@ -127,6 +158,13 @@ class TableSet:
         return [_scan([folder / name]) for name in names]
 
 
-def _scan(folders: list[Location], schema: StructType | str | None = None) -> DataFrame:
+def noted_schema(location: Location) -> StructType | None:
+    """The schema with which the table in this folder was created, if it was."""
+    if not (location / _SCHEMA_NOTE).exists():
+        return None
+    return StructType.fromJson(json.loads(location.read_note(_SCHEMA_NOTE)))
+
+
+def _scan(folders: list[Location], schema: StructType | None = None) -> DataFrame:
     reader = folders[0].spark.read.option("recursiveFileLookup", True)
     return (reader.schema(schema) if schema else reader).parquet(*(folder.path for folder in folders))

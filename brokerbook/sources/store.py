@@ -6,9 +6,11 @@ import os
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brokerbook.functions.dates import month_label
 from brokerbook.session import concurrently
 from brokerbook.sources.location import Location
 from brokerbook.sources.parquet_table import ParquetTable
@@ -17,7 +19,7 @@ from brokerbook.tables import Table
 
 STORE_VARIABLE = "BROKERBOOK_STORE"
 
-_SCHEMA_NOTE = "_schema.json"
+_MONTH = "month"
 
 
 @dataclass(frozen=True)
@@ -51,21 +53,27 @@ class Store:
         """The rejected rows of one source, such as a feed, with their reasons."""
         return ParquetTable(self.root / "quarantine" / source, schema)
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows. Given the rows `near`, compacted months that cannot hold any of their keys are skipped."""
         own = self.table(table)
-        if self.base is None:
-            return own.read()
-        inherited = self.base.read(table)
-        return inherited.unionByName(own.read()) if own.exists() else inherited
+        if self.base and not own.exists():
+            return self.base.read(table, near)
+        rows = own.read_partitions(near.select(_month(table))) if near is not None and table.dated_by else own.read()
+        return self.base.read(table, near).unionByName(rows) if self.base else rows
+
+    def compact(self, *tables: Table) -> None:
+        """Rewrite tables in few large files, dated ones by month, so that later loads read less of them."""
+        for table in tables:
+            own = self.table(table)
+            if table.dated_by:
+                own.replace(own.read().select("*", _month(table)).hint("rebalance", _MONTH), partition_by=_MONTH)
+            else:
+                own.replace(own.read().hint("rebalance"))
 
     def create(self, *tables: Table) -> Store:
         """Create the tables that are absent. Existing ones keep their rows, and must have the declared schema."""
         for table in tables:
-            folder = self.table(table).location
-            if not (folder / _SCHEMA_NOTE).exists():
-                folder.write_note(_SCHEMA_NOTE, table.schema.json())
-            elif folder.read_note(_SCHEMA_NOTE) != table.schema.json():
-                raise ValueError(f"{folder.path} was created with another schema than {table.schema.simpleString()}")
+            self.table(table).create()
         return self
 
     def create_views(self, *tables: Table) -> None:
@@ -84,6 +92,10 @@ class Store:
         return Store(root, base=self)
 
 
+def _month(table: Table) -> Column:
+    return month_label(F.col(table.dated_by)).alias(_MONTH)
+
+
 def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFrame]:
     """Several tables of the store at `path`, in the order asked for."""
     store = Store.at(spark, path)

@@ -65,8 +65,8 @@ def start_price_matching(
         .select("row_id", "instrument_id", compact_date(F.col("date")).alias("trade_date"), "price")
         .filter(F.col("price") > 0)
     )
-    waiting = ParquetTable((output / "waiting_trades").make_folder(), trades.schema)
-    closes = ParquetTable((output / "closes").make_folder(), prices.schema)
+    waiting = ParquetTable(output / "waiting_trades", trades.schema).create()
+    closes = ParquetTable(output / "closes", prices.schema).create()
 
     def match(arrivals: DataFrame, step: int) -> None:
         batch = f"stream-{step:06d}"

@@ -19,7 +19,10 @@ LAST_DAY = date(2020, 12, 30)
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's declaration. Parquet enforces none of it; the loaders do."""
+    """A table's declaration. Parquet enforces none of it; the loaders do.
+
+    A large table is `dated_by` the part of its key that normally starts with a year and month.
+    """
 
     name: str
     types: Mapping[str, DataType]
@@ -27,6 +30,7 @@ class Table:
     optional: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     needs_known_instrument: bool = False
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -56,6 +60,7 @@ PRICES = Table(
     key=("date", "instrument_id"),
     max_lengths={"date": 8},
     needs_known_instrument=True,
+    dated_by="date",
 )
 
 TRADES = Table(
@@ -71,6 +76,7 @@ TRADES = Table(
     key=("customer_id", "execution_time"),
     optional=("execution_time",),
     needs_known_instrument=True,
+    dated_by="execution_time",
 )
 
 CURRENCIES = Table(

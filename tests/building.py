@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from brokerbook.session import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS
 from brokerbook.tables import Table
 
+# Limits so low that a few rows take the routes meant for huge groups, in a time zone far from UTC.
+TIGHT_LIMITS = {SLICE_ROWS: 25, TILE_ROWS: 4, BROADCAST_BYTES: 0, "spark.sql.session.timeZone": "+05:45"}
+
 
 def frame(spark: SparkSession, shape: Table | str, rows: Iterable[tuple]) -> DataFrame:
     """Rows of a declared table or a DDL schema. Decimals may be given as any number or as text."""

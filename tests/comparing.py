@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,13 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; once the result has been collected, the plan that ran."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows in a fixed order, with instants as naive UTC times."""
     in_utc = {

@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from brokerbook.session import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS, build_session
+from brokerbook.session import build_session
 from brokerbook.sources.location import Location
 from tests.awkward_book import AWKWARD_BOOK
-from tests.building import settings, write_book
+from tests.building import TIGHT_LIMITS, settings, write_book
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -22,8 +22,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     yield session
@@ -57,6 +55,5 @@ def folder(spark, tmp_path) -> Location:
 
 @pytest.fixture
 def tight_limits(spark) -> Iterator[None]:
-    """Limits so low that a few rows take the routes meant for huge groups, in a time zone far from UTC."""
-    with settings(spark, {SLICE_ROWS: 25, TILE_ROWS: 4, BROADCAST_BYTES: 0, "spark.sql.session.timeZone": "+05:45"}):
+    with settings(spark, TIGHT_LIMITS):
         yield

@@ -4,11 +4,14 @@ import math
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.plans.activity.customers import run_sample_accounts, sample_accounts
 from brokerbook.plans.activity.dashboard import Dashboard, run_dashboard_refresh
 from brokerbook.plans.activity.sketches import (
+    active_customers,
+    daily_customer_sketches,
     heavy_hitters,
     run_approx_active_customers,
     run_approx_heavy_hitters,
@@ -16,7 +19,8 @@ from brokerbook.plans.activity.sketches import (
 )
 from brokerbook.plans.portfolio.sql import BOOK_SUBTOTALS_SQL, PORTFOLIO_REPORT_SQL
 from brokerbook.plans.sql import PRICED_TRADES
-from tests.comparing import assert_rows, run_sql
+from brokerbook.tables import INSTRUMENTS, TRADES
+from tests.comparing import assert_rows, rows_of, run_sql
 
 
 @pytest.fixture(params=["medium_book", "awkward_book"])
@@ -44,6 +48,21 @@ def test_active_customers_are_within_five_percent(spark, book):
         assert estimates[row[:3]] == pytest.approx(row[3:], rel=0.05, abs=2)
 
 
+def test_estimates_of_many_customers_are_close_and_ignore_repeats_and_row_order(spark):
+    def estimates(rows: DataFrame) -> list[tuple]:
+        day = F.date_add(F.lit("2020-03-01"), (F.col("id") % 3).cast("int")).cast("string")
+        trades = rows.select("id", day, F.lit("BUY")).toDF("customer_id", "execution_time", "direction")
+        sketches = daily_customer_sketches(trades.to(TRADES.schema), INSTRUMENTS.empty(spark))
+        return rows_of(active_customers(sketches).select("trade_date", "active_1d", "active_30d"))
+
+    once = spark.range(150_000, numPartitions=1)
+    result = estimates(once)
+
+    assert result == estimates(once.union(once).repartition(5))
+    for days, (_, *counts) in enumerate(result, start=1):
+        assert counts == pytest.approx([50_000, 50_000 * days], rel=0.03)
+
+
 def test_quantiles_are_values_of_trades_with_nearly_the_right_rank(spark, book):
     select = """SELECT instrument_type, direction, list(amount ORDER BY amount)
                 FROM priced_trades LEFT JOIN instruments USING (instrument_id) WHERE side <> 0 GROUP BY ALL"""

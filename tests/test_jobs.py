@@ -1,11 +1,17 @@
-"""Every job against its SQL statement, on a realistic book and on one full of odd rows."""
+"""Every job on a realistic book, on one full of odd rows and on an empty one, against its SQL where it has any."""
 
 import importlib
+import importlib.util
+import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from brokerbook.jobs import all_jobs
-from tests.comparing import assert_matches_sql
+from tests.building import TIGHT_LIMITS, settings
+from tests.comparing import assert_matches_sql, plan_of
 
 JOBS = all_jobs()
 
@@ -17,14 +23,26 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(f"{package}.sql"), f"{name.upper()}_SQL", None)
 
 
-STATED = [name for name in JOBS if statement_of(name)]
+def check_job(spark: SparkSession, book: str, name: str) -> None:
+    result = JOBS[name](spark, book)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    if statement := statement_of(name):
+        assert_matches_sql(result, book, statement)
+    else:
+        result.collect()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_sql_on_a_realistic_book(spark, small_book, name):
-    assert_matches_sql(JOBS[name](spark, small_book), small_book, statement_of(name))
+@pytest.fixture(scope="module", params=["small_book", "awkward_book", "empty_book"])
+def checks(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected jobs' checks on one book. On so few rows a job mostly waits for planning, so several run at once."""
+    book = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in selected if case["checks"] == request.param]
+    with settings(spark, TIGHT_LIMITS if request.param == "awkward_book" else {}), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check_job, spark, book, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_sql_on_an_awkward_book(spark, awkward_book, tight_limits, name):
-    assert_matches_sql(JOBS[name](spark, awkward_book), awkward_book, statement_of(name))
+@pytest.mark.parametrize("name", JOBS)
+def test_job(checks, name):
+    checks[name].result()

@@ -61,6 +61,19 @@ def test_with_the_whole_row_as_key_a_second_load_adds_nothing_at_all(source, sto
     assert second.inserted.isEmpty()
 
 
+def test_after_compaction_a_load_reads_only_its_own_months_and_gives_the_same_table(awkward_book, source, store):
+    store.compact(*MARKET_TABLES)
+    feed = source.read(TRADE_FEED)
+    in_may = F.coalesce(F.col("execution_time").startswith("2020-05"), F.lit(False))
+
+    files = store.read(TRADES, near=feed.filter(in_may)).inputFiles()
+    for part in (in_may, in_may, ~in_may):
+        load_feed(store, TRADES, feed.filter(part))
+
+    assert files and all("/month=2020-05/" in file for file in files)
+    assert_matches_sql(store.read(TRADES), awkward_book, sql.LOAD_TRADES_SQL)
+
+
 def test_accepted_and_quarantined_rows_are_the_feed_after_any_number_of_runs(spark, awkward_book, source, folder):
     for _ in range(2):
         quarantined = run_quarantine_trades(spark, awkward_book, folder.path)

@@ -6,10 +6,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from brokerbook.plans.performance.statements import run_monthly_statements
+from brokerbook.session import concurrently
 from brokerbook.sources.keyed_table import MergedTable, SummedTable
 from brokerbook.sources.parquet_table import ParquetTable
 from brokerbook.sources.store import STORE_VARIABLE, Store
-from brokerbook.sources.workspace import materialize, shared_folder
+from brokerbook.sources.workspace import materialize, scratch_folder, scratch_scope, shared_folder
 from brokerbook.tables import PRICES, TEXT, TRADES, Table
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
@@ -91,6 +92,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).absolute_path() in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    earlier = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *concurrently(spark, lambda: scratch_folder(spark))]
+        assert all(folder.exists() for folder in inside)
+    assert earlier.exists() and not any(folder.exists() for folder in inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
