@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brokerbook.ingest.loading import judge_feed, load_feed, set_aside, working_copy
-from brokerbook.operators.constraints import UNKNOWN_INSTRUMENT, accepted, judge, rejected
+from brokerbook.ingest.loading import load_feed, set_aside, validate_feed, working_copy
+from brokerbook.operators.constraints import UNKNOWN_INSTRUMENT, accepted, rejected, validate
 from brokerbook.operators.keyed import absent_rows, latest_per_key
 from brokerbook.session import concurrently
 from brokerbook.sources.parquet_table import ParquetTable
@@ -19,14 +19,14 @@ def upsert_prices(store: Store, price_feed: DataFrame) -> DataFrame:
     The merged table becomes visible only when it is complete; until then readers see the old one.
     """
     key = list(PRICES.key)
-    judged = judge_feed(store, PRICES, price_feed)
-    delivered = latest_per_key(accepted(judged), key, "row_id").select(*key, "price")
+    checked = validate_feed(store, PRICES, price_feed)
+    delivered = latest_per_key(accepted(checked), key, "row_id").select(*key, "price")
     stored = store.read(PRICES).withColumnRenamed("price", "old_price")
     price = F.coalesce("price", "old_price").alias("price")
     merged = stored.join(delivered, key, "full").select(*key, price, "old_price")
     _, written = concurrently(
         store.spark,
-        lambda: set_aside(store, PRICE_FEED.name, rejected(judged)),
+        lambda: set_aside(store, PRICE_FEED.name, rejected(checked)),
         lambda: store.table(PRICES).replace(merged),
     )
     outcome = (
@@ -50,7 +50,8 @@ def extend_history(history: DataFrame, instrument_feed: DataFrame) -> DataFrame:
 
     Deliveries up to the day of an instrument's current version are already accounted for and change nothing.
     """
-    daily = latest_per_key(accepted(judge(instrument_feed, INSTRUMENTS)), ["instrument_id", "delivered_on"], "row_id")
+    valid = accepted(validate(instrument_feed, INSTRUMENTS))
+    daily = latest_per_key(valid, ["instrument_id", "delivered_on"], "row_id")
     offers = daily.select("instrument_id", *LABELS, F.col("delivered_on").alias("valid_from"))
     instrument = Window.partitionBy("instrument_id")
     in_date_order = instrument.orderBy("valid_from")
@@ -84,10 +85,10 @@ def replay_quarantined_trades(store: Store) -> DataFrame:
     batch = f"replay-{quarantine.version() + 1:06d}"
 
     waiting = held.filter(F.col("reasons") == UNKNOWN_INSTRUMENT).select("row_id", *TRADES.columns)
-    judged = judge_feed(store, TRADES, waiting)
-    released = absent_rows(accepted(judged), store.read(TRADES), TRADES.key, ["row_id"])
+    checked = validate_feed(store, TRADES, waiting)
+    released = absent_rows(accepted(checked), store.read(TRADES), TRADES.key, ["row_id"])
     outcome = F.when(F.col("reasons") != "", "still_unknown").when(F.col("released"), "inserted").otherwise("skipped")
-    decided = judged.join(released.select("row_id", F.lit(True).alias("released")), "row_id", "left")
+    decided = checked.join(released.select("row_id", F.lit(True).alias("released")), "row_id", "left")
     outcomes = ParquetTable(store.root / "replay_log").append(
         decided.select(*waiting.columns, outcome.alias("outcome")), batch
     )

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
-from brokerbook.ingest.loading import Load, load_judged_feed, working_copy
-from brokerbook.operators.constraints import UNKNOWN_INSTRUMENT, add_reason, judge
+from brokerbook.ingest.loading import Load, load_checked_feed, working_copy
+from brokerbook.operators.constraints import UNKNOWN_INSTRUMENT, add_reason, validate
 from brokerbook.operators.joins import look_up
 from brokerbook.operators.series import running
 from brokerbook.session import concurrently
@@ -62,24 +62,27 @@ def _load_run(store: Store, feeds: Store, run: str, days: dict[str, list[str]])
         wanted = [date.fromisoformat(day) for day in days.get(table.name, [])]
         return feeds.read(FEED_OF[table]).filter(F.col("delivered_on").isin(wanted))
 
-    instruments = load_judged_feed(store, INSTRUMENTS, judge(delivered(INSTRUMENTS), INSTRUMENTS), run, _ARRIVAL)
+    instruments = load_checked_feed(store, INSTRUMENTS, validate(delivered(INSTRUMENTS), INSTRUMENTS), run, _ARRIVAL)
     arrivals = instruments.inserted.select("instrument_id", F.col("delivered_on").alias("known_from"))
 
     def load_dependent(table: Table) -> Load:
-        judged = judge(delivered(table), table, store.read(INSTRUMENTS))
+        checked = validate(delivered(table), table, store.read(INSTRUMENTS))
         too_early = F.col("delivered_on") < F.col("known_from")
-        dated = add_reason(look_up(judged, arrivals, "instrument_id"), too_early, UNKNOWN_INSTRUMENT)
-        return load_judged_feed(store, table, dated.select(*judged.columns), run, _ARRIVAL)
+        dated = add_reason(look_up(checked, arrivals, "instrument_id"), too_early, UNKNOWN_INSTRUMENT)
+        return load_checked_feed(store, table, dated.select(*checked.columns), run, _ARRIVAL)
 
     dependents = concurrently(store.spark, partial(load_dependent, PRICES), partial(load_dependent, TRADES))
-    entries = (_log_entries(store, load) for load in (instruments, *dependents))
-    delivery_log(store).append(reduce(DataFrame.unionByName, entries), run)
+    delivery_log(store).append(_log_entries(store, [instruments, *dependents]), run)
 
 
-def _log_entries(store: Store, load: Load) -> DataFrame:
-    size_before_run = store.read(load.table).agg(F.count("*")).scalar() - load.inserted.agg(F.count("*")).scalar()
+def _log_entries(store: Store, loads: list[Load]) -> DataFrame:
+    def daily_counts(load: Load) -> DataFrame:
+        size_before_run = store.read(load.table).count() - load.inserted.count()
+        return load.counts("delivered_on").withColumn("n_stored", F.lit(size_before_run))
+
+    counts = concurrently(store.spark, *(partial(daily_counts, load) for load in loads))
     inserted_to_date = F.sum("n_inserted").over(running(["table_name"], "delivered_on"))
-    return load.counts("delivered_on").withColumn("n_stored", size_before_run + inserted_to_date)
+    return reduce(DataFrame.union, counts).withColumn("n_stored", F.col("n_stored") + inserted_to_date)
 
 
 def run_load_daily_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerbook.ingest.loading import load_feed, working_copy
-from brokerbook.operators.constraints import accepted, judge, rejected
+from brokerbook.operators.constraints import accepted, rejected, validate
 from brokerbook.session import concurrently
 from brokerbook.sources.location import Location
 from brokerbook.sources.parquet_table import ParquetTable
@@ -14,11 +14,11 @@ from brokerbook.tables import INSTRUMENT_FEED, INSTRUMENTS, PRICE_FEED, PRICES,
 
 def quarantine_trades(trade_feed: DataFrame, instruments: DataFrame, output: Location) -> DataFrame:
     """Write the feed as the tables `accepted` and `quarantined`, in place of earlier ones, and return the latter."""
-    judged = judge(trade_feed.select("row_id", *TRADES.columns), TRADES, instruments)
+    checked = validate(trade_feed.select("row_id", *TRADES.columns), TRADES, instruments)
     _, quarantined = concurrently(
         output.spark,
-        lambda: ParquetTable(output / "accepted").replace(accepted(judged)),
-        lambda: ParquetTable(output / "quarantined").replace(rejected(judged)),
+        lambda: ParquetTable(output / "accepted").replace(accepted(checked)),
+        lambda: ParquetTable(output / "quarantined").replace(rejected(checked)),
     )
     return quarantined
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerbook.operators.constraints import accepted, judge, rejected
+from brokerbook.operators.constraints import accepted, rejected, validate
 from brokerbook.operators.joins import join_null_safe
 from brokerbook.operators.keyed import absent_rows
 from brokerbook.session import concurrently
@@ -23,12 +23,12 @@ class Load:
     """What one load read, with each row's `reasons`, and what it inserted, with the columns that locate each row."""
 
     table: Table
-    judged: DataFrame
+    checked: DataFrame
     inserted: DataFrame
 
     def counts(self, *by: str) -> DataFrame:
         """The numbers of rows read, rejected, skipped for their key, and inserted."""
-        read = self.judged.select(*by, F.when(F.col("reasons") == "", "valid").otherwise("rejected").alias("kind"))
+        read = self.checked.select(*by, F.when(F.col("reasons") == "", "valid").otherwise("rejected").alias("kind"))
         valid, refused, inserted = (F.count_if(F.col("kind") == kind) for kind in ("valid", "rejected", "inserted"))
         return (
             read.union(self.inserted.select(*by, F.lit("inserted")))
@@ -69,15 +69,15 @@ def insert_new(
     return store.table(table).append(new, batch)
 
 
-def judge_feed(store: Store, table: Table, feed: DataFrame) -> DataFrame:
+def validate_feed(store: Store, table: Table, feed: DataFrame) -> DataFrame:
     """The feed with each row's `reasons`, given the instruments that the store knows now."""
-    return judge(feed, table, store.read(INSTRUMENTS) if table.needs_known_instrument else None)
+    return validate(feed, table, store.read(INSTRUMENTS) if table.needs_known_instrument else None)
 
 
-def load_judged_feed(
+def load_checked_feed(
     store: Store,
     table: Table,
-    judged: DataFrame,
+    checked: DataFrame,
     batch: str | None = None,
     order: Sequence[str] = ("row_id",),
     whole_row: bool = False,
@@ -85,10 +85,10 @@ def load_judged_feed(
     """Load feed rows that already carry their `reasons`. A named batch takes effect once, however often it is run."""
     _, inserted = concurrently(
         store.spark,
-        lambda: set_aside(store, FEED_OF[table].name, rejected(judged), batch),
-        lambda: insert_new(store, table, accepted(judged), order, batch, whole_row),
+        lambda: set_aside(store, FEED_OF[table].name, rejected(checked), batch),
+        lambda: insert_new(store, table, accepted(checked), order, batch, whole_row),
     )
-    return Load(table, judged, inserted)
+    return Load(table, checked, inserted)
 
 
 def load_feed(store: Store, table: Table, feed: DataFrame, batch: str | None = None, whole_row: bool = False) -> Load:
@@ -96,7 +96,7 @@ def load_feed(store: Store, table: Table, feed: DataFrame, batch: str | None = N
 
     A trade without a time conflicts with nothing, so only a batch name keeps a second run from adding it again.
     """
-    return load_judged_feed(store, table, judge_feed(store, table, feed), batch, whole_row=whole_row)
+    return load_checked_feed(store, table, validate_feed(store, table, feed), batch, whole_row=whole_row)
 
 
 def working_copy(spark: SparkSession, data_dir: str, output: str | None, *tables: Table) -> tuple[Store, Store]:

@@ -10,13 +10,13 @@ _LABELS = "sector_name, country_name, index_name, instrument_type"
 _KEY = "table_name, if(table_name = 'trades', customer_id, instrument_id), coalesce(date, execution_time)"
 
 _LOADED_CSV = f"""{CSV_RECORDS},
-judged_records AS (
+checked_records AS (
     SELECT *, faulty OR instrument_id NOT IN (
         SELECT instrument_id FROM csv_records WHERE table_name = 'instruments' AND NOT faulty) AS rejected
     FROM csv_records
 ),
 loaded AS (
-    SELECT * FROM judged_records WHERE NOT rejected
+    SELECT * FROM checked_records WHERE NOT rejected
     QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY file_name, line_no) = 1
 )"""
 
@@ -25,7 +25,8 @@ WITH {_LOADED_CSV}
 SELECT table_name, count(j.line_no) AS n_read, count(*) FILTER (j.rejected) AS n_rejected,
        n_read - n_rejected - count(l.rejected) AS n_skipped, count(l.rejected) AS n_inserted, n_inserted AS n_stored,
        sum(coalesce(l.price, l.execution_size::DECIMAL(38,6) * l.execution_price)) AS control_total
-FROM csv_layouts LEFT JOIN judged_records j USING (table_name) LEFT JOIN loaded l USING (table_name, file_name, line_no)
+FROM csv_layouts LEFT JOIN checked_records j USING (table_name)
+LEFT JOIN loaded l USING (table_name, file_name, line_no)
 GROUP BY table_name"""
 
 LOAD_MARKET_DATA_STRICT_SQL = f"""
@@ -116,7 +117,7 @@ everything AS (
     UNION ALL BY NAME SELECT 'prices' AS table_name, * FROM prices
     UNION ALL BY NAME SELECT 'trades' AS table_name, * FROM trades
 ),
-judged AS (
+checked AS (
     SELECT *, row_id IS NOT NULL AND (incomplete OR coalesce(delivered_on < known_from, true)) AS rejected
     FROM everything LEFT JOIN arrivals USING (instrument_id)
 ),
@@ -124,7 +125,7 @@ decided AS (
     SELECT *, NOT rejected AND (
         row_id IS NULL OR (table_name = 'trades' AND execution_time IS NULL)
         OR row_number() OVER (PARTITION BY rejected, {_KEY} ORDER BY delivered_on NULLS FIRST, row_id) = 1) AS kept
-    FROM judged
+    FROM checked
 )
 SELECT delivered_on, table_name, count(*) AS n_read, count(*) FILTER (rejected) AS n_rejected,
        count(*) FILTER (NOT rejected AND NOT kept) AS n_skipped, count(*) FILTER (kept) AS n_inserted,

@@ -1,8 +1,8 @@
 """How unusual each trade is for its customer, for its instrument and for the book.
 
 What is usual is learned as a median and a spread between quartiles, which the very errors being sought cannot
-distort. A customer or instrument with few trades leans on its peers. Every finding is expressed in standard deviations,
-and a trade's score is its largest.
+distort. A customer or instrument with few trades leans on its instrument type. Every finding is expressed in standard
+deviations, and a trade's score is its largest.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ ALERT_SCORE = 6.0
 
 _CUSTOMER_MEASURES = ("value",)
 _INSTRUMENT_MEASURES = ("size", "price", "market_gap")
-# Peers count for as much as this many trades of one's own.
+_PEERS = "instrument_type"
+# All trades in an instrument type together count for as much as this many of one's own.
 _PEER_TRADES = 10
 # The least spread of each logarithm, so that a very regular history does not make every small change an alarm.
 _LEAST_SPREAD = {"value": 0.5, "size": 0.5, "price": 0.05, "market_gap": 0.02}
@@ -37,7 +38,7 @@ _RANK_ACCURACY = 500
 
 
 def describe_trades(trades: DataFrame, prices: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Add the logarithms that are judged, and each trade's `form`: its direction and the pattern of its time.
+    """Add the logarithms that are checked, and each trade's `form`: its direction and the pattern of its time.
 
     Amounts of 0 or below count as the smallest positive one, which puts them far from any usual trade.
     """
@@ -70,8 +71,8 @@ class UsualTrading:
     def fit(cls, described: DataFrame) -> UsualTrading:
         share = F.count("*") / described.count()
         return cls(
-            _profiles(described.withColumn("book", F.lit(0)), "customer_id", "book", _CUSTOMER_MEASURES),
-            _profiles(described, "instrument_id", "instrument_type", _INSTRUMENT_MEASURES),
+            _profiles(described, "customer_id", _CUSTOMER_MEASURES),
+            _profiles(described, "instrument_id", _INSTRUMENT_MEASURES),
             # A normal density falls to this share of its peak at this many deviations.
             described.groupBy("form").agg(F.sqrt(2 * F.log(1 / share)).alias("rarity")),
         )
@@ -99,8 +100,8 @@ class UsualTrading:
         }
         worst = F.greatest(*(F.struct(z.alias("score"), F.lit(name).alias("reason")) for name, z in findings.items()))
         return (
-            described.join(self.customers, "customer_id", "left")
-            .join(self.instruments, "instrument_id", "left")
+            join_null_safe(described, self.customers, ["customer_id", _PEERS], "left")
+            .join(self.instruments.drop(_PEERS), "instrument_id", "left")
             .join(self.forms, "form", "left")
             .withColumn("worst", worst)
             .select(*TRADES.columns, "market_price", "worst.*")
@@ -108,8 +109,8 @@ class UsualTrading:
         )
 
 
-def _profiles(described: DataFrame, subject: str, peers: str, measures: Sequence[str]) -> DataFrame:
-    """Each subject's centre and spread of the measures, drawn towards those of its peers."""
+def _profiles(described: DataFrame, subject: str, measures: Sequence[str]) -> DataFrame:
+    """The centre and spread of the measures per subject and instrument type, drawn towards those of the whole type."""
 
     def quartiles(prefix: str) -> list[Column]:
         return [F.percentile_approx(name, [0.25, 0.5, 0.75], _RANK_ACCURACY).alias(prefix + name) for name in measures]
@@ -119,14 +120,14 @@ def _profiles(described: DataFrame, subject: str, peers: str, measures: Sequence
         return (count * own + _PEER_TRADES * peer) / (count + _PEER_TRADES)
 
     counts = (F.count(name).alias(f"n_{name}") for name in measures)
-    subjects = described.groupBy(subject, peers).agg(*quartiles("own_"), *counts)
-    peer_groups = described.groupBy(peers).agg(*quartiles("peer_"))
+    subjects = described.groupBy(subject, _PEERS).agg(*quartiles("own_"), *counts)
+    peer_groups = described.groupBy(_PEERS).agg(*quartiles("peer_"))
     columns = []
     for name in measures:
         spread = (blended(name, 2) - blended(name, 0)) / _QUARTILES_IN_DEVIATIONS
         columns.append(blended(name, 1).alias(f"{name}_centre"))
         columns.append(F.greatest(spread, F.lit(_LEAST_SPREAD[name])).alias(f"{name}_spread"))
-    return join_null_safe(subjects, peer_groups, [peers]).select(subject, *columns)
+    return join_null_safe(subjects, peer_groups, [_PEERS]).select(subject, _PEERS, *columns)
 
 
 def run_trade_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

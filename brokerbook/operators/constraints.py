@@ -34,31 +34,31 @@ def value_checks(table: Table) -> list[Check]:
     return required + lengths
 
 
-def judge(rows: DataFrame, table: Table, instruments: DataFrame | None = None) -> DataFrame:
+def validate(rows: DataFrame, table: Table, instruments: DataFrame | None = None) -> DataFrame:
     """Add `reasons`: every constraint of the table that the row breaks, joined by commas; '' for a valid row."""
     reasons = F.concat_ws(",", *(F.when(check.fails, check.reason) for check in value_checks(table)))
-    return judge_references(rows.withColumn("reasons", reasons), table, instruments)
+    return validate_instruments(rows.withColumn("reasons", reasons), table, instruments)
 
 
-def judge_references(judged: DataFrame, table: Table, instruments: DataFrame | None) -> DataFrame:
+def validate_instruments(checked: DataFrame, table: Table, instruments: DataFrame | None) -> DataFrame:
     """Extend the `reasons` of rows that name an unknown instrument, if the table forbids that."""
     if not table.needs_known_instrument:
-        return judged
-    looked_up, check = _look_up_instruments(judged, instruments)
-    return add_reason(looked_up, check.fails, check.reason).select(*judged.columns)
+        return checked
+    looked_up, check = _look_up_instruments(checked, instruments)
+    return add_reason(looked_up, check.fails, check.reason).select(*checked.columns)
 
 
-def add_reason(judged: DataFrame, fails: Column, reason: str) -> DataFrame:
+def add_reason(checked: DataFrame, fails: Column, reason: str) -> DataFrame:
     """Extend the `reasons` of the rows that fail one more check."""
-    return judged.withColumn("reasons", F.concat_ws(",", F.nullif("reasons", F.lit("")), F.when(fails, reason)))
+    return checked.withColumn("reasons", F.concat_ws(",", F.nullif("reasons", F.lit("")), F.when(fails, reason)))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.filter(F.col("reasons") == "").drop("reasons")
+def accepted(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reasons") == "").drop("reasons")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.filter(F.col("reasons") != "")
+def rejected(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reasons") != "")
 
 
 def count_failures(rows: DataFrame, table: Table, instruments: DataFrame, locator: str | None = None) -> DataFrame:

@@ -51,10 +51,12 @@ def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_null_safe(possibly_matching_rows(rows, keys), keys.distinct(), keys.columns, "left_semi")
 
 
-def broadcast_if_small(numbers: DataFrame) -> DataFrame:
-    """Count a table of fixed-width columns, and mark it for broadcast only if it is within the configured size."""
-    size = numbers.count() * (len(numbers.columns) * _BYTES_PER_COLUMN + _BYTES_PER_ENTRY)
-    return F.broadcast(numbers) if size <= setting(numbers.sparkSession, BROADCAST_BYTES) else numbers
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table of numbers and text, and mark it for broadcast only if it is within the configured size."""
+    fixed = _BYTES_PER_ENTRY + _BYTES_PER_COLUMN * len(table.columns)
+    text = F.concat_ws("", *(name for name, kind in table.dtypes if kind == "string"))
+    [size] = table.agg(F.sum(fixed + F.octet_length(text))).first()
+    return F.broadcast(table) if (size or 0) <= setting(table.sparkSession, BROADCAST_BYTES) else table
 
 
 def single_bit(number: Column) -> Column:

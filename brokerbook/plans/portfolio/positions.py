@@ -46,7 +46,7 @@ def position_totals(trades: DataFrame) -> DataFrame:
 
 
 def drop_oversold(totals: DataFrame) -> DataFrame:
-    """The positions that the reports count, judged on lifetime totals. Closed positions stay."""
+    """The positions that the reports count, going by their lifetime totals. Closed positions stay."""
     return totals.filter(~is_oversold())
 
 

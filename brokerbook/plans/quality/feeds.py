@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerbook.operators.constraints import accepted, count_failures, judge, repeated_keys
+from brokerbook.operators.constraints import accepted, count_failures, repeated_keys, validate
 from brokerbook.operators.joins import look_up, matching_rows
 from brokerbook.operators.keyed import first_per_key
 from brokerbook.sources.store import read_tables
@@ -45,7 +45,7 @@ def orphan_instruments(
     """The unknown instruments that delivered trades and prices name, and when a valid row announced each, if ever."""
     trades = trade_feed.select("instrument_id", "delivered_on", "customer_id", F.lit(True).alias("is_trade"))
     prices = price_feed.select("instrument_id", "delivered_on", F.lit(False).alias("is_trade"))
-    announcements = accepted(judge(instrument_feed, INSTRUMENTS)).groupBy("instrument_id")
+    announcements = accepted(validate(instrument_feed, INSTRUMENTS)).groupBy("instrument_id")
     mentions = trades.unionByName(prices, allowMissingColumns=True).filter(F.isnotnull("instrument_id"))
     return (
         look_up(mentions, instruments, "instrument_id", "left_anti")
@@ -67,7 +67,7 @@ def lost_trades(trade_feed: DataFrame, trades: DataFrame, instruments: DataFrame
     instrument from what is probably a correction.
     """
     key = list(TRADES.key)
-    valid = accepted(judge(trade_feed, TRADES, instruments)).dropna(subset=key).select("row_id", *TRADES.columns)
+    valid = accepted(validate(trade_feed, TRADES, instruments)).dropna(subset=key).select("row_id", *TRADES.columns)
     stored = materialize(matching_rows(trades, valid.select(*key)).distinct())
     inserted = first_per_key(valid, key, ["row_id"]).join(stored.select(*key).distinct(), key, "left_anti")
     from_feed = inserted.drop("row_id").withColumn("lost_to", F.lit("feed"))

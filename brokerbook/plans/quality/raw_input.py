@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.functions.money import or_zero
 from brokerbook.sources.csv_records import LINE, read_headers, read_records, read_table_files
-from brokerbook.sources.rate_responses import BASE_CURRENCY, RateScope, decode_responses, judge_rates
+from brokerbook.sources.rate_responses import BASE_CURRENCY, RateScope, decode_responses, flatten_rates
 from brokerbook.sources.store import read_tables
 from brokerbook.tables import CSV_LINES, FX_RESPONSES, INSTRUMENTS, MARKET_TABLES, PRICES, TRADES
 
@@ -37,7 +37,7 @@ def csv_parse_errors(lines: DataFrame) -> DataFrame:
 
 def flatten_fx_responses(responses: DataFrame, scope: RateScope = RateScope()) -> DataFrame:
     """Every rate of every usable response, with its status."""
-    return judge_rates(responses, scope).filter(F.isnotnull("currency"))
+    return flatten_rates(responses, scope).filter(F.isnotnull("currency"))
 
 
 def fx_response_audit(responses: DataFrame, base_currency: str = BASE_CURRENCY) -> DataFrame:

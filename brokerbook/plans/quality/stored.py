@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brokerbook.operators.constraints import count_failures, count_repeats
 from brokerbook.operators.joins import look_up
 from brokerbook.plans.basics import quotes
-from brokerbook.sources.rate_responses import judge_rates
+from brokerbook.sources.rate_responses import flatten_rates
 from brokerbook.sources.store import Store, read_tables
 from brokerbook.tables import CURRENCIES, FX_RESPONSES, INSTRUMENTS, PRICES, STORED_TABLES
 
@@ -30,8 +30,8 @@ def store_constraint_report(store: Store) -> DataFrame:
 def price_spikes(prices: DataFrame, factor: int = SPIKE_FACTOR) -> DataFrame:
     """The quotes that are over `factor` times higher, or lower, than both their neighbours: probably misplaced points.
 
-    A lasting jump, such as a split, is no spike. A latest quote is judged by the one before it alone; those matter
-    most, because holdings are valued at them.
+    A lasting jump, such as a split, is no spike. A latest quote is compared with the one before it alone; those
+    matter most, because holdings are valued at them.
     """
     series = Window.partitionBy("instrument_id").orderBy("quote_date")
     neighbours = {"previous_price": F.lag("price").over(series), "next_price": F.lead("price").over(series)}
@@ -46,7 +46,7 @@ def price_spikes(prices: DataFrame, factor: int = SPIKE_FACTOR) -> DataFrame:
 def rate_revisions(responses: DataFrame, currencies: DataFrame) -> DataFrame:
     """The stored rates that some response contradicts. A load keeps the stored rate and says nothing."""
     key = list(CURRENCIES.key)
-    offered = judge_rates(responses).filter(F.isnotnull("price"))
+    offered = flatten_rates(responses).filter(F.isnotnull("price"))
     stored = currencies.select(*key, F.col("price").alias("stored_price"))
     return (
         look_up(offered, stored, key, "inner")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +21,7 @@ from brokerbook.tables import Table
 STORE_VARIABLE = "BROKERBOOK_STORE"
 
 _MONTH = "month"
+_SEED = "seed"
 
 
 @dataclass(frozen=True)
@@ -81,14 +83,23 @@ class Store:
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
 
+    def seed(self, rows_of: Callable[[Table], DataFrame], *tables: Table) -> Store:
+        """Fill new tables with all rows of a source, unchecked. Seeding them again changes nothing."""
+        self.create(*tables)
+        for own in map(self.table, tables):
+            if not (own.location.is_empty_folder() or own.has_batch(_SEED)):
+                raise ValueError(f"{own.location.path} already holds other rows")
+        concurrently(self.spark, *(partial(self.table(table).append, rows_of(table), _SEED) for table in tables))
+        return self
+
     def copy_to(self, root: Location, *tables: Table) -> Store:
-        """Seed another store with every row of these tables. Seeding it again changes nothing."""
-        copy = Store(root).create(*tables)
-        concurrently(self.spark, *(partial(copy.table(table).append, self.read(table), "seed") for table in tables))
-        return copy
+        """Another store, seeded with these tables."""
+        return Store(root).seed(self.read, *tables)
 
     def overlay(self, root: Location) -> Store:
         """A store that starts with this one's rows and keeps what is added to it under `root`."""
+        if root.absolute_path() == self.root.absolute_path():
+            raise ValueError(f"an overlay needs another folder than its base, {root.path}")
         return Store(root, base=self)
 
 

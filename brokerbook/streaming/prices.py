@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brokerbook.functions.dates import compact_date, leading_date
 from brokerbook.functions.money import QUANTITY
-from brokerbook.ingest.loading import judge_feed
+from brokerbook.ingest.loading import validate_feed
 from brokerbook.ingest.saved_report import newer_prices
 from brokerbook.operators.constraints import accepted
 from brokerbook.operators.keyed import absent_rows, first_per_key
@@ -35,7 +35,8 @@ def start_latest_prices(inbox: Location, store: Store, output: Location, every:
     table.merge(0, latest_prices(store.read(PRICES)).withColumn("source_row_id", F.lit(None).cast(ID)))
 
     def upsert(feed: DataFrame, step: int) -> None:
-        newest = first_per_key(accepted(judge_feed(store, PRICES, feed)), ["instrument_id"], [F.desc("date"), "row_id"])
+        valid = accepted(validate_feed(store, PRICES, feed))
+        newest = first_per_key(valid, ["instrument_id"], [F.desc("date"), "row_id"])
         entries = newest.select(
             "instrument_id", "date", F.col("price").alias("latest_price"), F.col("row_id").alias("source_row_id")
         )

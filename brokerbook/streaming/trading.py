@@ -9,7 +9,7 @@ from brokerbook.functions.money import QUANTITY, or_zero, sum_where
 from brokerbook.functions.trades import is_buy, is_buy_or_sell, is_sell, notional, signed_size
 from brokerbook.ingest.loading import load_feed
 from brokerbook.ingest.saved_report import SavedReport
-from brokerbook.operators.joins import look_up
+from brokerbook.operators.joins import broadcast_if_small, look_up
 from brokerbook.operators.ordered import OrderedGroups, so_far
 from brokerbook.plans.basics import balances, timed_trades, with_labels
 from brokerbook.sources.keyed_table import MergedTable, SummedTable
@@ -40,8 +40,10 @@ def hourly_volume_table(output: Location) -> MergedTable:
 def start_hourly_volume(inbox: Location, store: Store, output: Location, every: str | None = None) -> StreamingQuery:
     """Keep `hourly_volume_table` current. A late trade revises its own hour; the state is a row per hour and type."""
     trades = timed_trades(read_inbox(inbox, TRADES).filter(is_buy_or_sell()))
+    # A stateful query is not replanned from measured sizes, so the lookup table is measured beforehand.
+    types = broadcast_if_small(store.read(INSTRUMENTS).select("instrument_id", "instrument_type"))
     hours = (
-        with_labels(trades, store.read(INSTRUMENTS), "instrument_type")
+        with_labels(trades, types, "instrument_type")
         .groupBy(utc_hour(F.col("executed_at")).alias("hour_start"), "instrument_type")
         .agg(
             F.count("*").alias("n_trades"),

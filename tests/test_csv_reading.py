@@ -53,7 +53,7 @@ def strictly_parsed(line: str) -> list[str] | None:
     return cells if line in map(",".join, product(*spellings)) else None
 
 
-def test_quoting_is_judged_like_a_strict_parser_on_every_short_line(spark):
+def test_quoting_is_checked_like_a_strict_parser_on_every_short_line(spark):
     records = ["".join(symbols) for length in range(1, 8) for symbols in product('a",', repeat=length)]
     lines = [("prefixes.csv", *line) for line in enumerate(["currency,last_digit", *records])]
 

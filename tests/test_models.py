@@ -1,4 +1,4 @@
-"""The models are judged on data that they did not learn from, and must cope with odd and empty books."""
+"""The models are checked on data that they did not learn from, and must cope with odd and empty books."""
 
 from collections import Counter, defaultdict
 

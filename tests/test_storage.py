@@ -69,6 +69,15 @@ def test_creating_a_table_again_keeps_its_rows_and_checks_its_schema(spark, fold
         store.create(Table("prices", {"date": TEXT}))
 
 
+def test_a_store_cannot_be_doubled_by_copying_or_overlaying_it_onto_itself(spark, folder):
+    store = Store(folder).create(PRICES)
+    store.table(PRICES).append(frame(spark, PRICES, [("", 1, 2)]))
+    with pytest.raises(ValueError, match="already holds other rows"):
+        store.copy_to(folder, PRICES)
+    with pytest.raises(ValueError, match="another folder"):
+        store.overlay(folder / ".")
+
+
 def test_a_missing_store_or_table_is_an_error(spark, folder, monkeypatch):
     monkeypatch.delenv(STORE_VARIABLE, raising=False)
     with pytest.raises(ValueError, match=STORE_VARIABLE):
