@@ -1,5 +1,6 @@
 """The commands that work on a store in place. Each takes the store from `store`, or else from the environment."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from brokerbook.sources.store import Store
 from brokerbook.streaming.loads import start_feed_load, start_rate_load
 from brokerbook.tables import FEED_OF, FIRST_DAY, LAST_DAY, MARKET_TABLES, PRICES, STORED_TABLES, Table
 
+log = logging.getLogger(__name__)
+
 
 def create(spark: SparkSession, store: str | None = None) -> None:
     """Create the five tables where they are absent."""
@@ -96,6 +99,12 @@ def import_database(spark: SparkSession, store: str | None = None) -> DataFrame:
     return migration.profile_store(target)
 
 
+def export_database(spark: SparkSession, store: str | None = None) -> None:
+    """Add the store's rows to the database that the environment names, as far as it lacks them."""
+    inserted = migration.export_to_database(Store.at(spark, store), Database.from_environment(spark))
+    log.info("inserted into the database: %s", inserted)
+
+
 def sql(spark: SparkSession, query: str, store: str | None = None) -> DataFrame:
     """Answer a question in Spark SQL over the five tables."""
     Store.at(spark, store).create_views(*STORED_TABLES)
@@ -126,6 +135,7 @@ COMMANDS = (
     correct_prices,
     replay_quarantine,
     import_database,
+    export_database,
     sql,
     watch_feed,
     watch_rates,

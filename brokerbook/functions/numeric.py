@@ -66,8 +66,8 @@ def lowest_linked(linked: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarra
     unlinked = np.iinfo(np.int64).max
     left, right = left_ids, right_ids
     while True:
-        right = np.minimum(right, np.where(linked, left[:, None], unlinked).min(axis=0))
-        lowered = np.minimum(left, np.where(linked, right, unlinked).min(axis=1))
+        right = np.minimum(right, np.where(linked, left[:, None], unlinked).min(axis=0, initial=unlinked))
+        lowered = np.minimum(left, np.where(linked, right, unlinked).min(axis=1, initial=unlinked))
         if np.array_equal(lowered, left):
             return np.concatenate([left, right])
         left = lowered

@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerbook.functions.money import or_zero
 from brokerbook.functions.trades import is_buy
 from brokerbook.operators.joins import look_up
 from brokerbook.operators.keyed import top_per_key
@@ -45,13 +44,12 @@ class TasteModel:
     @classmethod
     def fit(cls, purchases: DataFrame) -> TasteModel:
         """Learn from distinct (customer_id, instrument_id) pairs."""
-        widths = purchases.groupBy("customer_id").agg(
-            F.least(_FULL_WEIGHT_INSTRUMENTS / F.count("*"), F.lit(1.0)).alias("weight"),
-            # Customers with overlapping purchases tend to share their least hash, which makes it a good first guess.
-            F.pmod(F.min(F.xxhash64("instrument_id")), len(_TASTES)).alias("guess"),
-        )
-        weighted = materialize(look_up(purchases, widths, "customer_id"))
-        shares = _instrument_shares(_with_sole_taste(weighted, F.lit(_TASTES)[F.col("guess").cast("int")]))
+        # Customers with overlapping purchases tend to share their least hash, which makes it a good first guess.
+        guess = F.lit(_TASTES)[F.pmod(F.min(F.xxhash64("instrument_id")), len(_TASTES)).cast("int")]
+        weight = F.least(_FULL_WEIGHT_INSTRUMENTS / F.count("*"), F.lit(1.0))
+        buyers = purchases.groupBy("customer_id").agg(weight.alias("weight"), guess.alias("taste"))
+        weighted = materialize(look_up(purchases, buyers, "customer_id"))
+        shares = _instrument_shares(_with_sole_taste(weighted))
         for _ in range(_ITERATIONS - 1):
             shares = _instrument_shares(look_up(weighted, _memberships(weighted, shares), "customer_id"))
 
@@ -59,7 +57,7 @@ class TasteModel:
         customers = materialize(_memberships(weighted, shares).select("customer_id", likeliest["name"].alias("taste")))
         # The final scores come from whole counts, so they do not depend on the order in which doubles were added.
         counted = purchases.join(customers, "customer_id").withColumn("weight", F.lit(1.0))
-        scores = _instrument_shares(_with_sole_taste(counted, F.col("taste")))
+        scores = _instrument_shares(_with_sole_taste(counted))
         return cls(customers, scores.unpivot("instrument_id", _TASTES, "taste", "score"))
 
     @classmethod
@@ -76,7 +74,7 @@ class TasteModel:
         A customer who bought n instruments must find them among their taste's best n + `places`, so the result is
         exact although nothing further down is scored.
         """
-        by_score = OrderedGroups.of(self.scores, ["taste"], [F.desc("score"), "instrument_id"])
+        by_score = OrderedGroups(self.scores, ["taste"], [F.desc("score"), "instrument_id"])
         ranking = by_score.scan(rank=so_far(F.sum, F.lit(1))).rows()
         candidates = (
             self.customers.join(purchases.groupBy("customer_id").count(), "customer_id")
@@ -93,31 +91,37 @@ def purchases_before(trades: DataFrame, cutoff: date) -> DataFrame:
     return dated_trades(trades).filter(is_buy() & (F.col("trade_date") < cutoff)).select(*POSITION).distinct()
 
 
-def _with_sole_taste(purchases: DataFrame, taste: Column) -> DataFrame:
-    return purchases.withColumns({name: (taste == name).cast("double") for name in _TASTES})
+def _for_each_taste(formula: str) -> list[Column]:
+    """One column per taste, from a SQL formula in which {taste} stands for that taste's name."""
+    return [F.expr(f"{formula.format(taste=name)} AS {name}") for name in _TASTES]
+
+
+def _with_sole_taste(purchases: DataFrame) -> DataFrame:
+    return purchases.select("instrument_id", "weight", *_for_each_taste("double(taste = '{taste}')"))
 
 
 def _instrument_shares(purchases: DataFrame) -> DataFrame:
     """From purchases with their buyer's membership of each taste: each instrument's share of each taste."""
-    sums = (F.sum(F.col("weight") * F.col(name)).alias(name) for name in _TASTES)
-    counts = materialize(purchases.groupBy("instrument_id").agg(F.sum("weight").alias("everyone"), *sums))
-    totals = counts.agg(*(or_zero(F.sum(name)).alias(name) for name in ("everyone", *_TASTES))).first()
-    prior = _PRIOR_PURCHASES * F.col("everyone") / totals["everyone"]
-    shares = (((F.col(name) + prior) / (totals[name] + _PRIOR_PURCHASES)).alias(name) for name in _TASTES)
-    return counts.select("instrument_id", *shares)
+    instruments = purchases.groupBy("instrument_id")
+    counts = materialize(instruments.agg(F.sum("weight").alias("everyone"), *_for_each_taste("sum(weight * {taste})")))
+    totals = counts.agg(F.struct(F.sum("everyone").alias("everyone"), *_for_each_taste("sum({taste})"))).scalar()
+    return (
+        counts.withColumns({"total": totals, "prior": F.lit(_PRIOR_PURCHASES)})
+        .withColumn("in_book", F.col("everyone") / F.col("total.everyone"))
+        .select("instrument_id", *_for_each_taste("({taste} + prior * in_book) / (total.{taste} + prior)"))
+    )
 
 
 def _memberships(purchases: DataFrame, shares: DataFrame) -> DataFrame:
     """The probability of each taste, given a customer's purchases."""
-    log_likelihoods = (F.sum(F.col("weight") * F.log(name)).alias(name) for name in _TASTES)
     return (
         purchases.join(shares, "instrument_id")
         .groupBy("customer_id")
-        .agg(*log_likelihoods)
+        .agg(*_for_each_taste("sum(weight * ln({taste}))"))
         .withColumn("best", F.greatest(*_TASTES))
-        .withColumns({name: F.exp(F.col(name) - F.col("best")) for name in _TASTES})
-        .withColumn("total", sum(map(F.col, _TASTES)))
-        .select("customer_id", *((F.col(name) / F.col("total")).alias(name) for name in _TASTES))
+        .select("customer_id", *_for_each_taste("exp({taste} - best)"))
+        .withColumn("total", F.expr(" + ".join(_TASTES)))
+        .select("customer_id", *_for_each_taste("{taste} / total"))
     )
 
 

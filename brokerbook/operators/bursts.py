@@ -18,7 +18,7 @@ def with_burst_start(events: DataFrame, key: Sequence[str], time: str, gap: time
     silence = F.unix_micros(time) - F.unix_micros("_previous")
     opens_burst = F.isnull("_previous") | (silence > gap // timedelta(microseconds=1))
     return (
-        OrderedGroups.of(events, key, [time])
+        OrderedGroups(events, key, [time])
         .scan(_previous=before(F.max, F.col(time)))
         .scan(**{name: so_far(F.max, F.when(opens_burst, F.col(time)))})
         .rows()

@@ -37,10 +37,10 @@ def value_checks(table: Table) -> list[Check]:
 def validate(rows: DataFrame, table: Table, instruments: DataFrame | None = None) -> DataFrame:
     """Add `reasons`: every constraint of the table that the row breaks, joined by commas; '' for a valid row."""
     reasons = F.concat_ws(",", *(F.when(check.fails, check.reason) for check in value_checks(table)))
-    return validate_instruments(rows.withColumn("reasons", reasons), table, instruments)
+    return validate_references(rows.withColumn("reasons", reasons), table, instruments)
 
 
-def validate_instruments(checked: DataFrame, table: Table, instruments: DataFrame | None) -> DataFrame:
+def validate_references(checked: DataFrame, table: Table, instruments: DataFrame | None) -> DataFrame:
     """Extend the `reasons` of rows that name an unknown instrument, if the table forbids that."""
     if not table.needs_known_instrument:
         return checked

@@ -25,8 +25,9 @@ _GROUP = "_group"
 _TIE = "_tie"
 _SLICE = "_slice"
 # Group sizes are estimated; a group right at the limit is expected to show this many rows.
-_PROBES_PER_SLICE = 200
-_MAX_SLICES_PER_TASK = 4
+_PROBES_AT_LIMIT = 200
+# Slices are this much smaller than the limit, or than a shuffle partition, so that none holds up its stage.
+_SLICE_MARGIN = 4
 
 
 @dataclass(frozen=True)
@@ -55,41 +56,46 @@ def overall(aggregate: Aggregate, value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `key` and sorted by `order`. Rows that tie keep one order through all scans."""
+    """Rows grouped by `key` and sorted by `order`, and the scans asked of them so far."""
 
+    source: DataFrame
     key: Sequence[str]
     order: Sequence[Column | str]
-    ordinary: DataFrame
-    sliced: DataFrame | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-        """Find the oversized groups, which takes one pass over the key columns, and slice them."""
-        rows, order = rows.withColumn(_GROUP, F.xxhash64(*key)), [*order, _TIE]
-        oversized = _oversized_groups(rows)
-        if not oversized:
-            return cls(key, order, _numbered(rows.repartition(*key)), None)
-
-        is_oversized = F.col(_GROUP).isin(list(oversized))
-        slices = min(math.ceil(sum(oversized.values())), _MAX_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
-        # Tie numbers and range bounds could differ on a retry, so each is written down before anything relies on it.
-        ranges = materialize(_numbered(rows.filter(is_oversized))).repartitionByRange(slices, *key, *order)
-        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(key, order, _numbered(rows.filter(~is_oversized).repartition(*key)), sliced)
+    scans: tuple[dict[str, Fold], ...] = ()
 
     def scan(self, **folds: Fold) -> OrderedGroups:
-        """Add one column per fold. A later scan may use the columns of an earlier one."""
-        # Sorting is fastest when its first column already tells most rows apart, as the hash of the whole key does.
-        ordinary = self._windowed(self.ordinary, [_GROUP, *self.key], folds)
-        return replace(self, ordinary=ordinary, sliced=None if self.sliced is None else self._scan_slices(folds))
+        """Add one column per fold. A later scan may use earlier ones' columns, and sees tied rows in the same order."""
+        return replace(self, scans=(*self.scans, folds))
 
     def rows(self) -> DataFrame:
-        """All rows, with the columns that the scans added."""
-        rows = self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE))
+        """All rows, with the columns of the scans. Finding the oversized groups takes a pass over the key columns."""
+        source = self.source.withColumn(_GROUP, F.xxhash64(*self.key))
+        oversized = _oversized_groups(source)
+        if not oversized:
+            return self._scan_whole(source)
+        is_oversized = F.col(_GROUP).isin(list(oversized))
+        slices = _SLICE_MARGIN * min(math.ceil(sum(oversized.values())), shuffle_partitions(source.sparkSession))
+        in_slices = self._scan_in_slices(source.filter(is_oversized), slices)
+        return self._scan_whole(source.filter(~is_oversized)).unionByName(in_slices)
+
+    def _scan_whole(self, rows: DataFrame) -> DataFrame:
+        rows = _numbered(rows.repartition(*self.key))
+        for folds in self.scans:
+            # Sorting is fastest when its first column already tells most rows apart, as the key's hash does.
+            rows = self._windowed(rows, [_GROUP, *self.key], folds)
         return rows.drop(_GROUP, _TIE)
 
+    def _scan_in_slices(self, rows: DataFrame, slices: int) -> DataFrame:
+        # Tie numbers and range bounds could differ on a retry, so each is written down before anything relies on it.
+        ranges = materialize(_numbered(rows.drop(_GROUP))).repartitionByRange(slices, *self.key, *self.order, _TIE)
+        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        rows = sliced.repartitionById(slices, _SLICE)
+        for folds in self.scans:
+            sliced = rows = self._corrected(self._windowed(rows, [*self.key, _SLICE], folds), sliced, folds)
+        return rows.drop(_SLICE, _TIE)
+
     def _windowed(self, rows: DataFrame, partition: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*self.order)
+        window = Window.partitionBy(*partition).orderBy(*self.order, _TIE)
         return rows.withColumns(
             {
                 name: fold.aggregate(fold.value).over(window.rowsBetween(Window.unboundedPreceding, fold.end))
@@ -97,9 +103,9 @@ class OrderedGroups:
             }
         )
 
-    def _scan_slices(self, folds: dict[str, Fold]) -> DataFrame:
+    def _corrected(self, local: DataFrame, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        """Turn the results within each slice into results within the group, by carrying in the other slices' totals."""
         slice_key = [*self.key, _SLICE]
-        local = self._windowed(self.sliced, slice_key, folds)
         across_slices = Window.partitionBy(*self.key).orderBy(_SLICE)
         totals, carries, results = [], [], {}
         for name, fold in folds.items():
@@ -109,7 +115,7 @@ class OrderedGroups:
             totals.append(fold.aggregate(fold.value).alias(name))
             carries.append(fold.aggregate(F.col(name)).over(frame).cast(kind).alias(carry))
             results[name] = F.col(carry) if whole_group else _combine(fold.aggregate, F.col(carry), F.col(name), kind)
-        carried = materialize(self.sliced.groupBy(*slice_key).agg(*totals).select(*slice_key, *carries))
+        carried = materialize(sliced.groupBy(*slice_key).agg(*totals).select(*slice_key, *carries))
         return join_null_safe(local, carried, slice_key).withColumns(results).select(*local.columns)
 
 
@@ -118,16 +124,16 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 
 def _oversized_groups(rows: DataFrame) -> dict[int, float]:
-    """The estimated size, in slices, of each group that needs more than one.
+    """The estimated size of each group that is over the limit, as a multiple of the limit.
 
     The estimate only picks a route; both routes give the same result. At most one group per shuffle partition is
     returned, since any further group holds less than one partition's fair share of the rows.
     """
-    slice_rows = setting(rows.sparkSession, SLICE_ROWS)
-    fraction = min(1.0, _PROBES_PER_SLICE / slice_rows)
+    limit = setting(rows.sparkSession, SLICE_ROWS)
+    fraction = min(1.0, _PROBES_AT_LIMIT / limit)
     probes = rows.sample(fraction, seed=0).groupBy(_GROUP)
-    sizes = probes.agg((F.count("*") / (fraction * slice_rows)).alias("slices")).filter(F.col("slices") > 1)
-    return dict(sizes.orderBy(F.desc("slices")).take(shuffle_partitions(rows.sparkSession)))
+    sizes = probes.agg((F.count("*") / (fraction * limit)).alias("size")).filter(F.col("size") > 1)
+    return dict(sizes.orderBy(F.desc("size")).take(shuffle_partitions(rows.sparkSession)))
 
 
 def _combine(aggregate: Aggregate, earlier: Column, later: Column, kind: DataType) -> Column:

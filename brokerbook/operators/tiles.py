@@ -17,22 +17,25 @@ RIGHT_BLOCK = "_right_block"
 def cut_into_tiles(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Both sides, partitioned by `key`, `LEFT_BLOCK` and `RIGHT_BLOCK`. Two rows of a key meet in exactly one tile."""
     spark = left.sparkSession
-    sides = left.select(key, F.lit(LEFT_BLOCK).alias("side")).union(right.select(key, F.lit(RIGHT_BLOCK)))
-    blocks = [
-        F.ceil(F.count_if(F.col("side") == side) / setting(spark, TILE_ROWS)).alias(side)
-        for side in (LEFT_BLOCK, RIGHT_BLOCK)
-    ]
-    large_keys = materialize(sides.groupBy(key).agg(*blocks).filter(F.greatest(LEFT_BLOCK, RIGHT_BLOCK) > 1))
-
-    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    block_counts = sides.groupBy(key).agg(
+        F.ceil(F.count_if("is_left") / setting(spark, TILE_ROWS)).alias("_n_left"),
+        F.ceil(F.count_if(~F.col("is_left")) / setting(spark, TILE_ROWS)).alias("_n_right"),
+    )
+    large_keys = materialize(block_counts.filter(F.greatest("_n_left", "_n_right") > 1))
+    n_left, n_right = F.greatest("_n_left", F.lit(1)), F.greatest("_n_right", F.lit(1))
+
+    def deal(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
+        """Put each row in one block of its own side, and repeat it for every block of the other."""
         return (
             rows.join(large_keys, key, "left")
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.greatest(own, F.lit(1))) + 1)
-            .withColumn(other, F.explode(F.sequence(F.lit(1), F.greatest(other, F.lit(1)))))
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), n_own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .drop("_n_left", "_n_right")
             .repartition(shuffle_partitions(spark), key, LEFT_BLOCK, RIGHT_BLOCK)
         )
 
-    return deal(left, LEFT_BLOCK, RIGHT_BLOCK), deal(right, RIGHT_BLOCK, LEFT_BLOCK)
+    return deal(left, LEFT_BLOCK, n_left, RIGHT_BLOCK, n_right), deal(right, RIGHT_BLOCK, n_right, LEFT_BLOCK, n_left)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -> DataFrame:

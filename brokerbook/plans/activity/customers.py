@@ -43,7 +43,7 @@ def customer_segments(trades: DataFrame) -> DataFrame:
         .groupBy("measure", "value")
         .count()
     )
-    ranked = OrderedGroups.of(values, ["measure"], ["value"]).scan(
+    ranked = OrderedGroups(values, ["measure"], ["value"]).scan(
         worse=before(F.sum, F.col("count")), everyone=overall(F.sum, F.col("count"))
     )
     score = 1 + F.floor(TOP_SCORE * or_zero(F.col("worse")) / F.col("everyone"))

@@ -130,7 +130,7 @@ def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     """
     frequencies = items.groupBy("instrument_id").agg(F.count("*").alias("frequency"))
     counted = look_up(items, frequencies, "instrument_id")
-    by_rarity = OrderedGroups.of(counted, ["portfolio"], ["frequency", "instrument_id"])
+    by_rarity = OrderedGroups(counted, ["portfolio"], ["frequency", "instrument_id"])
 
     def rare_enough(share_needed: Fraction) -> Column:
         return F.col("rank") <= F.col("size") - _at_least(share_needed, F.col("size")) + 1

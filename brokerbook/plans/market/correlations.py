@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.functions.dates import day_number
@@ -93,14 +93,13 @@ def _map_tiles(
         same_block = left_block == right_block
         return pa.table(compare(left, left if same_block else right, same_block))
 
-    # Both sides stem from one table; toDF gives each its own columns, which cogroup requires.
-    left, right = (
-        side.toDF(*side.columns)
-        .filter(F.col(LEFT_BLOCK) <= F.col(RIGHT_BLOCK))
-        .groupBy("index_name", LEFT_BLOCK, RIGHT_BLOCK)
-        for side in cut_into_tiles(series, series, "index_name")
-    )
-    return left.cogroup(right).applyInArrow(on_tile, schema)
+    def tiles_of(side: DataFrame, needed: Column) -> GroupedData:
+        # Both sides stem from one table; toDF gives each its own columns, which cogroup requires.
+        return side.filter(needed).toDF(*side.columns).groupBy("index_name", LEFT_BLOCK, RIGHT_BLOCK)
+
+    left, right = cut_into_tiles(series, series, "index_name")
+    distance = F.col(RIGHT_BLOCK) - F.col(LEFT_BLOCK)
+    return tiles_of(left, distance >= 0).cogroup(tiles_of(right, distance > 0)).applyInArrow(on_tile, schema)
 
 
 def run_instrument_correlations(spark: SparkSession, data_dir: str, min_days: int = MIN_SHARED_DAYS) -> DataFrame:

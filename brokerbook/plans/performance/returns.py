@@ -4,11 +4,11 @@ from datetime import date
 from math import prod
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.functions.dates import day_number
-from brokerbook.functions.money import minus, sum_where, worth
+from brokerbook.functions.money import minus, or_zero, worth
 from brokerbook.functions.numeric import solve_growth
 from brokerbook.functions.trades import cash_paid, signed_size
 from brokerbook.operators.day_blocks import BLOCK_DAYS, day_at, in_blocks
@@ -80,36 +80,35 @@ def money_weighted_return(trades: DataFrame, prices: DataFrame, last_day: date)
     Oversold and unpriced positions are left out. Flows are netted per customer and day first, so the solver sees at
     most one number per calendar day, however often the customer trades.
     """
-    position_days = (
-        dated_trades(trades)
-        .filter(F.col("trade_date") <= last_day)
-        .groupBy(*POSITION, "trade_date")
-        .agg(F.count("*").alias("n_trades"), F.sum(signed_size()).alias("change"), F.sum(cash_paid()).alias("paid"))
-        .withColumn("final_quantity", F.sum("change").over(Window.partitionBy(*POSITION)))
+    dated = dated_trades(trades).filter(F.col("trade_date") <= last_day)
+    totals = dated.groupBy(*POSITION).agg(F.count("*").alias("n_trades"), F.sum(signed_size()).alias("quantity"))
+    value = F.when(F.col("quantity") >= 0, worth(F.col("quantity"), F.col("latest_price")))
+    positions = materialize(
+        look_up(totals, latest_prices(prices), "instrument_id").select(*POSITION, "n_trades", value.alias("value"))
     )
-    customer_days = (
-        look_up(position_days.filter(F.col("final_quantity") >= 0), latest_prices(prices), "instrument_id", "inner")
-        .groupBy("customer_id", (F.datediff(F.lit(last_day), "trade_date") / DAYS_PER_YEAR).alias("years"))
+
+    payments = dated.join(positions.filter(F.isnull("value")), list(POSITION), "left_anti").select(
+        "customer_id", F.datediff(F.lit(last_day), "trade_date").alias("days"), cash_paid().alias("paid")
+    )
+    final_values = positions.filter(F.isnotnull("value")).withColumn("days", F.lit(0))
+    net_flow = minus(or_zero(F.sum("value")), or_zero(F.sum("paid"))).cast("double")
+    customers = (
+        payments.unionByName(final_values, allowMissingColumns=True)
+        .groupBy("customer_id", (F.col("days") / DAYS_PER_YEAR).alias("years"))
+        .agg(net_flow.alias("amount"), F.sum("n_trades").alias("n_trades"), F.sum("value").alias("value"))
+        .groupBy("customer_id")
         .agg(
             F.sum("n_trades").alias("n_trades"),
-            F.sum("paid").alias("paid"),
-            F.sum(worth(F.col("change"), F.col("latest_price"))).alias("value"),
+            F.sum("value").alias("final_value"),
+            F.sort_array(F.collect_list(F.struct("years", "amount"))).alias("flows"),
         )
     )
-    earlier_flow = F.when(F.col("years") > 0, F.struct("years", (-F.col("paid").cast("double")).alias("amount")))
-    customers = customer_days.groupBy("customer_id").agg(
-        F.sum("n_trades").alias("n_trades"),
-        F.sum("value").alias("final_value"),
-        minus(F.sum("value"), sum_where(F.col("years") == 0, F.col("paid"))).cast("double").alias("last_amount"),
-        F.sort_array(F.collect_list(earlier_flow)).alias("flows"),
-    )
 
     @F.arrow_udf("double")
     def yearly_growth(years: pa.Array, amounts: pa.Array) -> pa.Array:
         return solve_growth(years, amounts, *GROWTH_RANGE)
 
-    growth = yearly_growth(F.array_append("flows.years", 0.0), F.array_append("flows.amount", F.col("last_amount")))
-    return customers.select("customer_id", "n_trades", "final_value", growth.alias("yearly_growth"))
+    return customers.withColumn("yearly_growth", yearly_growth("flows.years", "flows.amount")).drop("flows")
 
 
 def run_time_weighted_return(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brokerbook.functions.money import AMOUNT, QUANTITY, minus, sum_where, worth
 from brokerbook.functions.trades import cash_paid, is_buy, is_buy_or_sell, is_sell, signed_size
 from brokerbook.operators.joins import look_up
-from brokerbook.operators.ordered import OrderedGroups, overall, so_far
+from brokerbook.operators.ordered import Fold, OrderedGroups, overall, so_far
 from brokerbook.plans.portfolio.positions import latest_prices
 from brokerbook.sources.store import read_tables
 from brokerbook.tables import POSITION, PRICES, TRADES
@@ -18,14 +18,14 @@ from brokerbook.tables import POSITION, PRICES, TRADES
 
 def running_positions(trades: DataFrame) -> DataFrame:
     """Every purchase and sale with its number in the position, and the holding and net cash paid after it."""
-    ledger = _ledger(trades).scan(trade_no=so_far(F.sum, F.lit(1)), net_paid_after=so_far(F.sum, cash_paid()))
+    ledger = _ledger(trades, trade_no=so_far(F.sum, F.lit(1)), net_paid_after=so_far(F.sum, cash_paid()))
     details = ["execution_time", "direction", "execution_size", "execution_price"]
     return ledger.rows().select(*POSITION, "trade_no", *details, F.col("balance").alias("qty_after"), "net_paid_after")
 
 
 def implied_opening_holdings(trades: DataFrame) -> DataFrame:
     """For each position that is ever short, the least it must have held before the recorded history began."""
-    short = _ledger(trades).rows().filter(F.col("balance") < 0)
+    short = _ledger(trades, final_balance=overall(F.sum, signed_size())).rows().filter(F.col("balance") < 0)
     positions = short.groupBy(*POSITION).agg(
         (-F.min("balance")).alias("opening_qty"),
         # Inside a struct a null time sorts first, as it does in the ledger, instead of being skipped.
@@ -45,22 +45,19 @@ def fifo_gains(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Each position's realised and unrealised gain when sales use up the oldest purchases first.
 
     No sale is paired with a lot. A sale is matched as far as units are held before it, and the rest is uncovered for
-    good. The units still open at the end are the last ones bought, so every other unit bought was sold.
+    good; in all, that is as much as the balance ever falls below 0. The matched units are the first ones bought.
     """
     size, price = F.col("execution_size"), F.col("execution_price")
-    bought = F.when(is_buy(), size).otherwise(0)
-    ledger = _ledger(trades.filter(size > 0)).scan(
-        low_before=so_far(F.min, _balance_before()),
-        lowest=overall(F.min, F.least("balance", F.lit(0))),
-        bought_so_far=so_far(F.sum, bought),
-        bought_in_all=overall(F.sum, bought),
+    ledger = _ledger_with_lows(
+        trades,
+        bought_so_far=so_far(F.sum, F.when(is_buy(), size)),
+        sold_in_all=overall(F.sum, F.when(is_sell(), size).otherwise(0)),
     )
-    held_at_end = F.col("final_balance") - F.col("lowest")
-    bought_later = F.col("bought_in_all") - F.col("bought_so_far")
+    beyond_all_sales = F.col("bought_so_far") - (F.col("sold_in_all") + F.col("lowest"))
     lots = ledger.rows().withColumns(
         {
             "matched": F.when(is_sell(), F.least(size, _held_before())).cast(AMOUNT),
-            "unsold": F.when(is_buy(), F.least(size, F.greatest(held_at_end - bought_later, F.lit(0)))).cast(AMOUNT),
+            "unsold": F.when(is_buy(), F.least(size, F.greatest(beyond_all_sales, F.lit(0)))).cast(AMOUNT),
         }
     )
     matched, unsold = F.col("matched"), F.col("unsold")
@@ -87,15 +84,11 @@ def average_cost_basis(trades: DataFrame) -> DataFrame:
     held = _held_before().cast("double")
     fresh_start = (is_buy() & (held == 0)).cast("int")
     dilution = F.when(is_buy() & (held > 0), F.log1p(size / held)).otherwise(0.0)
-    ledger = (
-        _ledger(trades.filter(F.col("execution_size") > 0))
-        .scan(low_before=so_far(F.min, _balance_before()), lowest=overall(F.min, F.least("balance", F.lit(0))))
-        .scan(
-            start_no=so_far(F.sum, fresh_start),
-            last_start_no=overall(F.sum, fresh_start),
-            diluted_so_far=so_far(F.sum, dilution),
-            diluted_in_all=overall(F.sum, dilution),
-        )
+    ledger = _ledger_with_lows(trades, final_balance=overall(F.sum, signed_size())).scan(
+        start_no=so_far(F.sum, fresh_start),
+        last_start_no=overall(F.sum, fresh_start),
+        diluted_so_far=so_far(F.sum, dilution),
+        diluted_in_all=overall(F.sum, dilution),
     )
     purchases = ledger.rows().filter(is_buy() & (F.col("start_no") == F.col("last_start_no")))
     weighted = purchases.withColumns(
@@ -113,14 +106,20 @@ def average_cost_basis(trades: DataFrame) -> DataFrame:
     )
 
 
-def _ledger(trades: DataFrame) -> OrderedGroups:
-    """Each position's purchases and sales in ledger order, with the `balance` after each and the `final_balance`.
+def _ledger(trades: DataFrame, **folds: Fold) -> OrderedGroups:
+    """Each position's purchases and sales in ledger order, with the `balance` after each, and any further folds.
 
     The order is by execution time as text with nulls first, then BUY before SELL, then price and size.
     """
     order = ["execution_time", "direction", "execution_price", "execution_size"]
-    positions = OrderedGroups.of(trades.filter(is_buy_or_sell()), POSITION, order)
-    return positions.scan(balance=so_far(F.sum, signed_size()), final_balance=overall(F.sum, signed_size()))
+    positions = OrderedGroups(trades.filter(is_buy_or_sell()), POSITION, order)
+    return positions.scan(balance=so_far(F.sum, signed_size()), **folds)
+
+
+def _ledger_with_lows(trades: DataFrame, **folds: Fold) -> OrderedGroups:
+    """The ledger of sizes above 0, with the least balance before each trade and the `lowest` ever; both at most 0."""
+    ledger = _ledger(trades.filter(F.col("execution_size") > 0), **folds)
+    return ledger.scan(low_before=so_far(F.min, _balance_before()), lowest=overall(F.min, F.least("balance", F.lit(0))))
 
 
 def _balance_before() -> Column:

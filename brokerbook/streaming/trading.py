@@ -80,7 +80,7 @@ def start_oversell_alerts(inbox: Location, store: Store, output: Location, every
     def check(feed: DataFrame, step: int) -> None:
         batch = f"stream-{step:06d}"
         trades = load_feed(book, TRADES, feed, batch).inserted.filter(is_buy_or_sell())
-        in_arrival_order = OrderedGroups.of(trades, POSITION, ["row_id"]).scan(moved=so_far(F.sum, signed_size()))
+        in_arrival_order = OrderedGroups(trades, POSITION, ["row_id"]).scan(moved=so_far(F.sum, signed_size()))
         alerts = (
             look_up(in_arrival_order.rows(), held.matching(trades.select(*POSITION)), POSITION)
             .withColumn("balance_after", (or_zero(F.col("quantity")) + F.col("moved")).cast(QUANTITY))

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 from itertools import accumulate
 from random import Random
@@ -61,13 +62,14 @@ def test_running_aggregates_are_exact_across_the_slices_of_large_groups(spark, t
         lows = [None, *accumulate(totals, min)]
         expected += [(key, *row, total, low, max(totals)) for row, total, low in zip(members, totals, lows)]
 
-    ordered = OrderedGroups.of(frame(spark, "key string, step int, value decimal(37,12)", rows), ["key"], ["step"])
+    ordered = OrderedGroups(frame(spark, "key string, step int, value decimal(37,12)", rows), ["key"], ["step"])
     scanned = ordered.scan(total=so_far(F.sum, F.col("value")))
     scanned = scanned.scan(low=before(F.min, F.col("total")), peak=overall(F.max, F.col("total")))
+    result = scanned.rows()
 
-    assert_rows(scanned.rows(), expected)
-    assert ordered.ordinary.count() == 2
-    assert max(row["count"] for row in ordered.sliced.groupBy("_slice").count().collect()) <= 50
+    assert_rows(result, expected)
+    tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) <= 50
 
 
 def test_a_tiled_join_is_the_plain_join_in_small_tiles(spark, tight_limits):
