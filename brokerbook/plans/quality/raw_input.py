@@ -37,7 +37,7 @@ def csv_parse_errors(lines: DataFrame) -> DataFrame:
 
 def flatten_fx_responses(responses: DataFrame, scope: RateScope = RateScope()) -> DataFrame:
     """Every rate of every usable response, with its status."""
-    return flatten_rates(responses, scope).filter(F.isnotnull("currency"))
+    return flatten_rates(responses, scope).filter(F.isnotnull("currency")).drop("as_sent")
 
 
 def fx_response_audit(responses: DataFrame, base_currency: str = BASE_CURRENCY) -> DataFrame:

@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -22,9 +20,7 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; once the result has been collected, the plan that ran."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
