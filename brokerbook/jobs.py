@@ -1,4 +1,4 @@
-"""The catalogue of jobs: every `run_<name>(spark, data_dir, ...)` function in the library, by name."""
+"""The catalogue of jobs: every `run_<name>(spark, data_dir, ...)` function that works on a book, by name."""
 
 import importlib
 import inspect
@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import brokerbook
-
+_PACKAGES = ("brokerbook.ingest", "brokerbook.models", "brokerbook.plans", "brokerbook.streaming")
 _PREFIX = "run_"
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """A job reads the store at `data_dir` without changing it. Whatever it writes goes to its `output`."""
-    found = pkgutil.walk_packages(brokerbook.__path__, "brokerbook.")
+    packages = map(importlib.import_module, _PACKAGES)
+    found = [module for top in packages for module in pkgutil.walk_packages(top.__path__, f"{top.__name__}.")]
     modules = [importlib.import_module(module.name) for module in found]
     return {
         name.removeprefix(_PREFIX): function

@@ -36,14 +36,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 def possibly_matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Every row that matches one of the keys, and few others, found without shuffling the rows.
 
-    Each key sets one bit in a filter of at most `_FILTER_WORDS` words. That is safe to broadcast however many keys
-    there are; beyond some tens of millions it merely lets more rows through.
+    Each key sets three bits of one word in a filter of at most `_FILTER_WORDS` words. That is safe to broadcast
+    however many keys there are; beyond some ten million it merely lets more rows through.
     """
-    digest = _digest(rows, keys.columns)
-    word_no = F.pmod(F.shiftright(digest, WORD_BITS // 2), _FILTER_WORDS)
-    words = keys.groupBy(word_no.alias("_word_no")).agg(F.bit_or(single_bit(digest)).alias("_word"))
-    is_set = (word_no == F.col("_word_no")) & (F.col("_word").bitwiseAND(single_bit(digest)) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return _through_filter(rows, keys, "left_semi")
+
+
+def surely_unmatched_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `possibly_matching_rows` leaves out."""
+    return _through_filter(rows, keys, "left_anti")
 
 
 def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -64,6 +65,16 @@ def single_bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, WORD_BITS).cast("int"))
 
 
+def _through_filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    digest = _digest(rows, keys.columns)
+    word_no = F.pmod(F.shiftright(digest, WORD_BITS // 2), _FILTER_WORDS)
+    first, second, third = (single_bit(F.shiftright(digest, shift)) for shift in (0, 8, 16))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
+    are_set = (word_no == F.col("_word_no")) & (F.col("_word").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), are_set, how)
+
+
 def _digest(rows: DataFrame, key: Sequence[str]) -> Column:
     """A hash of the key in the types of `rows`, so that equal values of other types hash alike."""
     return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
