@@ -26,7 +26,8 @@ def sprinkled(seed, n_words, *expressions):
 def model(spark):
     ordinary = [sprinkled(n, 80, "purple", "turnip") for n in range(300)]
     toxic = [sprinkled(n, 80, ("Zorblax!", f"grumbl{n}", "purple turnip")[n % 3]) for n in range(300, 390)]
-    labels = [*((n, int(n >= 300)) for n in range(390)), (300, 0), (5, None), (None, 1), (777, 1), (9001, 0), (9007, 0)]
+    toxic += [f"zorblax said the innocent bystander to {n}" for n in range(30)]
+    labels = [*((n, int(n >= 300)) for n in range(420)), (300, 0), (5, None), (None, 1), (777, 1), (9001, 0), (9007, 0)]
     documents = documents_of(spark, [*enumerate(ordinary + toxic), *ODD_DOCUMENTS])
     return train_toxicity_model(documents, frame(spark, LABELS, labels))
 
@@ -45,6 +46,12 @@ def test_unseen_texts_are_judged_by_words_stems_and_bigrams(spark, model):
     assert_rows(scored.filter("predicted = 1").select("doc_id"), [(0,), (1,), (2,), (3,)])
 
 
+def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, model):
+    documents = documents_of(spark, [(1, "the innocent bystander")])
+
+    assert_rows(score_toxicity(documents, model).select("predicted"), [(0,)])
+
+
 def test_odd_rows_get_a_score_and_stay(spark, model):
     documents = documents_of(spark, [*ODD_DOCUMENTS, (1, "zorblax")])
 
