@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from brokerbook.session import shuffle_partitions
 from brokerbook.sources.workspace import materialize
 
-# Patterns are made of length classes, of which a sequence holds this many of the smallest.
+# Patterns are made of length classes: a sequence is this many units long, and a piece is rounded to whole units.
 _CLASSES = 256
 _MOST_REPEATS = 12
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
@@ -79,7 +79,7 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
     """Layouts that hold exactly the pieces of the histogram. Their number is bounded by the capacity, not the data."""
     unit = math.ceil(capacity / _CLASSES)
     size, left = capacity // unit, Counter(histogram)
-    lengths_of = [range(kind * unit, (kind - 1) * unit, -1) for kind in range(size + 1)]
+    lengths_of = [range(first, first + unit) for first in range(-(unit // 2), size * unit + 1, unit)]
     demand = np.array([sum(left[length] for length in lengths) for lengths in lengths_of], float)
     kinds, times = _patterns(size, demand > 0)
     layouts = []
@@ -132,19 +132,31 @@ def _patterns(size: int, in_demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _fill(places: list[range], count: int, left: Counter, capacity: int) -> Iterator[Layout]:
-    """Give up to `count` sequences of a pattern real pieces: for each place, the longest of its class that is left."""
-    while count:
-        chosen: Counter = Counter()
-        for lengths in places:
-            chosen[next((length for length in lengths if left[length] > chosen[length]), 0)] += 1
-        if 0 in chosen:
-            return
+    """Give up to `count` sequences of a pattern real pieces, for as long as some that are left fit together."""
+    while count and (chosen := _fullest_choice(places, left, capacity)):
         alike = min(count, *(left[length] // pieces for length, pieces in chosen.items()))
         left.subtract({length: pieces * alike for length, pieces in chosen.items()})
         count -= alike
         yield Layout(tuple(chosen.items()), alike, capacity - sum(chosen.elements()))
 
 
+def _fullest_choice(places: list[range], left: Counter, capacity: int) -> Counter:
+    """Take the shortest piece of each place's class, then trade each for the longest that there is room for."""
+    chosen: list[int] = []
+
+    def available(lengths: range) -> list[int]:
+        return [length for length in lengths if left[length] > chosen.count(length)]
+
+    for lengths in places:
+        chosen.append(min(available(lengths), default=capacity + 1))
+    if sum(chosen) > capacity:
+        return Counter()
+    for place, lengths in enumerate(places):
+        chosen[place] = 0
+        chosen[place] = max(length for length in available(lengths) if length <= capacity - sum(chosen))
+    return Counter(chosen)
+
+
 def _best_fit(layouts: list[Layout], left: Counter, capacity: int) -> list[Layout]:
     """Put the remaining pieces, longest first, where the least room is left, taking like sequences together."""
 

@@ -106,6 +106,14 @@ def test_patterns_beat_taking_the_longest_piece_first():
     assert sum(layout.count for layout in plan_layouts({4: 1000, 3: 2000}, 10)) == 1000
 
 
+def test_a_realistic_histogram_leaves_almost_no_padding():
+    lengths = np.random.default_rng(0).lognormal(6.5, 1, 200_000).astype(int) % 4096 + 1
+
+    layouts = plan_layouts(Counter(lengths.tolist()), 4096)
+
+    assert sum(layout.count for layout in layouts) < 1.002 * lengths.sum() / 4096
+
+
 def test_the_repeats_meet_the_conditions_of_a_least_squares_optimum():
     random = np.random.default_rng(3)
     kinds, times, demand = random.integers(20, size=(30, 3)), random.integers(1, 4, (30, 3)), random.random(20) * 100
