@@ -18,17 +18,22 @@ _ILL_CONDITIONED = 1e-4
 def solve_growth(years: pa.Array, amounts: pa.Array, lowest: float, highest: float) -> pa.Array:
     """For each pair of lists, the g at which the sum of amount * g ** years is 0, found by halving the interval.
 
-    The result is null unless the sum has opposite signs at the two ends of the interval.
+    The result is null unless the sum has opposite signs at the two ends of the interval. Only that sign matters, so
+    each sum is scaled by its largest term, and centuries of growth can neither overflow nor vanish.
     """
     owner = pc.list_parent_indices(amounts).to_numpy()
     exponent, amount = pc.list_flatten(years).to_numpy(), pc.list_flatten(amounts).to_numpy()
+    owner, exponent, amount = (column[amount != 0] for column in (owner, exponent, amount))
+    sign, log_amount = np.sign(amount), np.log(np.abs(amount))
 
     def sign_at(growth: np.ndarray) -> np.ndarray:
-        return np.sign(np.bincount(owner, amount * np.exp(exponent * np.log(growth)[owner]), len(amounts)))
+        log_terms, largest = log_amount + exponent * np.log(growth)[owner], np.full(len(amounts), -np.inf)
+        np.fmax.at(largest, owner, log_terms)
+        return np.sign(np.bincount(owner, sign * np.exp(log_terms - largest[owner]), len(amounts)))
 
     low, high = np.full(len(amounts), lowest), np.full(len(amounts), highest)
     low_sign = sign_at(low)
-    unsolvable = low_sign * sign_at(high) >= 0
+    unsolvable = ~(low_sign * sign_at(high) < 0)
     for _ in range(_HALVINGS):
         middle = (low + high) / 2
         side = sign_at(middle) * low_sign

@@ -38,3 +38,9 @@ def test_of_several_roots_the_one_reached_by_halving_is_taken():
     polynomials = [np.poly(roots).tolist() for roots in ([1, 2, 60], [1, 60, 70], [1, 2, 200])]
     growth = solve_growth(pa.array([[3.0, 2.0, 1.0, 0.0]] * 3), pa.array(polynomials), 0.01, 100.0)
     assert growth.to_pylist() == [pytest.approx(60), pytest.approx(1), None]
+
+
+def test_a_sum_that_is_no_number_gives_no_rate():
+    years = pa.array([[2000.0, 1999.0, 0.0]] * 3 + [[0.0]])
+    growth = solve_growth(years, pa.array([[-2.0, 3.0, 0.0], [-2.0, np.nan, 1.0], [0.0] * 3, [5.0]]), 0.01, 100.0)
+    assert growth.to_pylist() == [pytest.approx(1.5), None, None, None]
