@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerbook.ingest import corrections, csv_export, deliveries, end_to_end, migration, rates
+from brokerbook.ingest import corrections, csv_export, deliveries, end_to_end, migration, publishing, rates
 from brokerbook.ingest.batched import BatchedLoad
 from brokerbook.sources.csv_records import read_csv_lines
 from brokerbook.sources.database import Database
@@ -25,10 +25,15 @@ def create(spark: SparkSession, store: str | None = None) -> None:
 
 
 def compact(spark: SparkSession, store: str | None = None) -> None:
-    """Merge the files of many loads, and file prices and trades by month so that later loads read less."""
+    """Merge the small files of many loads, month by month."""
     Store.at(spark, store).compact(*STORED_TABLES)
 
 
+def publish(spark: SparkSession, namespace: str, store: str | None = None) -> None:
+    """Renew both reports, and name them and the five tables in the catalog for other tools to query."""
+    publishing.publish_store(Store.at(spark, store), namespace)
+
+
 def load_csv(spark: SparkSession, folder: str, store: str | None = None, strict: bool = False) -> None:
     """Load the CSV files under a folder. Bad records are set aside, or with --strict end the load at their file."""
     export, target = Location(spark, folder), Store.at(spark, store)
@@ -71,7 +76,7 @@ def load_and_report(
 
 
 def load_feed(spark: SparkSession, table: Table, feed: str, store: str | None = None, batches: int = 1) -> None:
-    """Load the rows of a Parquet feed beyond those already loaded, continuing an interrupted run."""
+    """Load the rows of a Parquet feed that were not received before, continuing an interrupted run."""
     for load in BatchedLoad(Store.at(spark, store), table, _read_feed(spark, feed, table)).finish(batches):
         load.report()
 
@@ -99,9 +104,9 @@ def import_database(spark: SparkSession, store: str | None = None) -> DataFrame:
     return migration.profile_store(target)
 
 
-def export_database(spark: SparkSession, store: str | None = None) -> None:
-    """Add the store's rows to the database that the environment names, as far as it lacks them."""
-    inserted = migration.export_to_database(Store.at(spark, store), Database.from_environment(spark))
+def export_database(spark: SparkSession, store: str | None = None, unconstrained: bool = False) -> None:
+    """Add the rows that the environment's database lacks. With --unconstrained, new tables there accept any row."""
+    inserted = migration.export_to_database(Store.at(spark, store), Database.from_environment(spark), not unconstrained)
     log.info("inserted into the database: %s", inserted)
 
 
@@ -126,6 +131,7 @@ def watch_rates(spark: SparkSession, inbox: str, store: str | None = None, every
 COMMANDS = (
     create,
     compact,
+    publish,
     load_csv,
     load_rates,
     set_preferences,

@@ -35,9 +35,14 @@ def compact_date(text: Column) -> Column:
     return F.when(text.rlike(rf"^{_YEAR}\d{{4}}\z"), dashed.try_cast("date"))
 
 
-def month_label(text: Column) -> Column:
-    """The yyyyMM or yyyy-MM that the text starts with, and "other" for any text that does not."""
-    return F.coalesce(F.regexp_substr(text, F.lit(rf"^{_YEAR}-?(?:0[1-9]|1[0-2])")), F.lit("other"))
+def starts_by(text: Column, last: str) -> Column:
+    """Whether the text starts with `last` or with something lower. Unlike a parsed date, this reaches the scan."""
+    return text < last[:-1] + chr(ord(last[-1]) + 1)
+
+
+def month_label(day: Column) -> Column:
+    """A date's month as yyyy-MM, and "none" for no date."""
+    return F.coalesce(F.left(day.cast("string"), F.lit(len("yyyy-MM"))), F.lit("none"))
 
 
 def standard_instant(text: Column) -> Column:

@@ -1,23 +1,34 @@
 """A long load as separately committed batches, which can stop anywhere and be taken up again."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.ingest.loading import Load, load_feed, working_copy
-from brokerbook.operators.batches import IdRange, id_ranges
+from brokerbook.operators.batches import id_ranges
+from brokerbook.operators.joins import join_null_safe
 from brokerbook.sources.location import Location
+from brokerbook.sources.parquet_table import ParquetTable, Partitioning
 from brokerbook.sources.store import Store
-from brokerbook.tables import INSTRUMENTS, TRADE_FEED, TRADES, Table
+from brokerbook.sources.workspace import materialize
+from brokerbook.tables import FEED_OF, INSTRUMENTS, TRADE_FEED, TRADES, Table
+
+log = logging.getLogger(__name__)
+
+_DONE = "done_"
 
 
 @dataclass(frozen=True)
 class BatchedLoad:
     """Loads a feed in `row_id` order. All progress is kept in the store, so any later process can continue.
 
-    A batch's range is noted before its rows are written, and names the files that it writes. A batch that was written
-    but not yet noted as done therefore finds its files in place and adds nothing, not even trades without a time.
+    Feed rows are first filed as received, in numbered batches. Only a row that was received before, with the same
+    `row_id`, day of delivery and values, is left out. So feeds may reuse row ids, and may gain rows anywhere.
+
+    A batch's number names the files that it writes. A batch that was written but not yet noted as done therefore finds
+    its files in place and adds nothing, not even trades without a time.
     """
 
     store: Store
@@ -32,33 +43,31 @@ class BatchedLoad:
             self.note_done(batch)
         return loads
 
-    def pending(self, batches: int = 1) -> list[IdRange]:
-        """Plan batches for the rows beyond those already planned, and list all that are not done, in order."""
-        planned = self._noted("planned")
-        unplanned = self.feed.filter(F.col("row_id") > planned[-1].last) if planned else self.feed
-        for batch in id_ranges(unplanned, batches):
-            self._progress.write_note(f"planned_{_name(batch)}", "")
-            planned.append(batch)
-        done = set(self._noted("done"))
-        return [batch for batch in planned if batch not in done]
+    def pending(self, batches: int = 1) -> list[str]:
+        """File the feed's new rows in batches, and list all batches that are not done, in order."""
+        received, columns = self._received.create(), FEED_OF[self.table].columns
+        feed = self.feed.select(*columns)
+        new = materialize(join_null_safe(feed, received.read_near(feed), columns, "left_anti"))
+        log.info("%s: %d of %d feed rows were not received before", self.table.name, new.count(), feed.count())
+        for number, ids in enumerate(id_ranges(new, batches), start=len(received.batches()) + 1):
+            received.append(ids.of(new), f"feed-{number:06d}")
+        done = {name.removeprefix(_DONE) for name in self._progress.names(f"{_DONE}*")}
+        return sorted(received.batches() - done)
 
-    def write(self, batch: IdRange) -> Load:
-        return load_feed(self.store, self.table, batch.of(self.feed), f"rows_{_name(batch)}")
+    def write(self, batch: str) -> Load:
+        return load_feed(self.store, self.table, self._received.read_batch(batch, FEED_OF[self.table].schema), batch)
 
-    def note_done(self, batch: IdRange) -> None:
-        self._progress.write_note(f"done_{_name(batch)}", "")
+    def note_done(self, batch: str) -> None:
+        self._progress.write_note(f"{_DONE}{batch}", "")
 
     @property
     def _progress(self) -> Location:
         return self.store.root / "progress" / self.table.name
 
-    def _noted(self, state: str) -> list[IdRange]:
-        ranges = (IdRange(*map(int, name.split("_")[1:])) for name in self._progress.names(f"{state}_*"))
-        return sorted(ranges, key=lambda batch: batch.first)
-
-
-def _name(batch: IdRange) -> str:
-    return f"{batch.first}_{batch.last}"
+    @property
+    def _received(self) -> ParquetTable:
+        by_delivery = Partitioning.by_month(F.col("delivered_on"))
+        return ParquetTable(self._progress / "received", FEED_OF[self.table].schema, by_delivery)
 
 
 def run_resume_trade_load(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:

@@ -5,30 +5,44 @@ from pyspark.sql import functions as F
 
 from brokerbook.ingest.loading import load_feed, set_aside, validate_feed, working_copy
 from brokerbook.operators.constraints import UNKNOWN_INSTRUMENT, accepted, rejected, validate
+from brokerbook.operators.joins import possibly_matching_rows, surely_unmatched_rows
 from brokerbook.operators.keyed import absent_rows, latest_per_key
 from brokerbook.session import concurrently
 from brokerbook.sources.parquet_table import ParquetTable
 from brokerbook.sources.store import Store, read_tables
-from brokerbook.sources.workspace import output_folder
+from brokerbook.sources.workspace import materialize, output_folder
 from brokerbook.tables import INSTRUMENT_FEED, INSTRUMENTS, LABELS, PRICE_FEED, PRICES, TRADE_FEED, TRADES
 
 
 def upsert_prices(store: Store, price_feed: DataFrame) -> DataFrame:
     """Merge a feed into the prices so that each key's last valid row wins, and return them with what changed.
 
-    The merged table becomes visible only when it is complete; until then readers see the old one.
+    Only the months in which a price changes are rewritten, and only the stored rows that the feed may name are
+    shuffled. The new months become visible only when all are complete; until then readers see the old ones.
     """
-    key = list(PRICES.key)
+    key, table = list(PRICES.key), store.table(PRICES)
     checked = validate_feed(store, PRICES, price_feed)
-    delivered = latest_per_key(accepted(checked), key, "row_id").select(*key, "price")
-    stored = store.read(PRICES).withColumnRenamed("price", "old_price")
-    price = F.coalesce("price", "old_price").alias("price")
-    merged = stored.join(delivered, key, "full").select(*key, price, "old_price")
-    _, written = concurrently(
+    _, delivered = concurrently(
         store.spark,
         lambda: set_aside(store, PRICE_FEED.name, rejected(checked)),
-        lambda: store.table(PRICES).replace(merged),
+        lambda: materialize(latest_per_key(accepted(checked), key, "row_id").select(*PRICES.columns)),
     )
+    stored = possibly_matching_rows(table.read_near(delivered), delivered.select(*key))
+    compared = delivered.join(stored.withColumnRenamed("price", "old_price"), key, "left")
+    changes = materialize(compared.filter(~F.col("price").eqNullSafe(F.col("old_price"))))
+    changed_keys = changes.select(*key)
+
+    def unchanged(prices: DataFrame) -> DataFrame:
+        near_misses = possibly_matching_rows(prices, changed_keys).join(changed_keys, key, "left_anti")
+        return surely_unmatched_rows(prices, changed_keys).unionByName(near_misses)
+
+    if months := table.partitioning.values_in(changes):
+        parts = table.parts(months)
+        table.replace(unchanged(table.read(parts)).unionByName(changes.drop("old_price")), parts)
+
+    merged = table.read()
+    changed = possibly_matching_rows(merged, changed_keys).join(changes.drop("price"), key)
+    written = changed.unionByName(unchanged(merged).withColumn("old_price", F.col("price")))
     outcome = (
         F.when(F.isnull("old_price"), "inserted")
         .when(F.col("price") != F.col("old_price"), "updated")
@@ -70,7 +84,7 @@ def extend_history(history: DataFrame, instrument_feed: DataFrame) -> DataFrame:
 
 def record_instrument_history(history: ParquetTable, instruments: DataFrame, instrument_feed: DataFrame) -> DataFrame:
     """Merge a feed into the saved history, which starts from the stored instruments, and return it as written."""
-    history.replace(first_versions(instruments), version=1)
+    history.append(first_versions(instruments), "start")
     return history.replace(extend_history(history.read(), instrument_feed))
 
 
@@ -86,7 +100,7 @@ def replay_quarantined_trades(store: Store) -> DataFrame:
 
     waiting = held.filter(F.col("reasons") == UNKNOWN_INSTRUMENT).select("row_id", *TRADES.columns)
     checked = validate_feed(store, TRADES, waiting)
-    released = absent_rows(accepted(checked), store.read(TRADES), TRADES.key, ["row_id"])
+    released = absent_rows(accepted(checked), store.read_keys(TRADES, waiting), TRADES.key, ["row_id"])
     outcome = F.when(F.col("reasons") != "", "still_unknown").when(F.col("released"), "inserted").otherwise("skipped")
     decided = checked.join(released.select("row_id", F.lit(True).alias("released")), "row_id", "left")
     outcomes = ParquetTable(store.root / "replay_log").append(

@@ -6,7 +6,7 @@ from brokerbook.ingest.loading import load_feed, working_copy
 from brokerbook.operators.constraints import accepted, rejected, validate
 from brokerbook.session import concurrently
 from brokerbook.sources.location import Location
-from brokerbook.sources.parquet_table import ParquetTable
+from brokerbook.sources.outputs import replace_rows
 from brokerbook.sources.store import read_tables
 from brokerbook.sources.workspace import output_folder
 from brokerbook.tables import INSTRUMENT_FEED, INSTRUMENTS, PRICE_FEED, PRICES, TRADE_FEED, TRADES
@@ -17,8 +17,8 @@ def quarantine_trades(trade_feed: DataFrame, instruments: DataFrame, output: Loc
     checked = validate(trade_feed.select("row_id", *TRADES.columns), TRADES, instruments)
     _, quarantined = concurrently(
         output.spark,
-        lambda: ParquetTable(output / "accepted").replace(accepted(checked)),
-        lambda: ParquetTable(output / "quarantined").replace(rejected(checked)),
+        lambda: replace_rows(output / "accepted", accepted(checked)),
+        lambda: replace_rows(output / "quarantined", rejected(checked)),
     )
     return quarantined
 

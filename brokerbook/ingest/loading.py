@@ -64,7 +64,7 @@ def insert_new(
     out. With `whole_row`, all columns together are the key, and null equals null.
     """
     key = table.columns if whole_row else table.key
-    stored = store.read(table, near=rows)
+    stored = store.read_keys(table, rows, key)
     new = absent_rows(rows.select(*order, *table.columns), stored, key, order, nulls_conflict=whole_row)
     return store.table(table).append(new, batch)
 

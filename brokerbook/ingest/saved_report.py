@@ -12,7 +12,7 @@ from brokerbook.plans.basics import with_labels
 from brokerbook.plans.portfolio.positions import TOTALS, is_oversold, latest_prices, position_totals, with_market_value
 from brokerbook.plans.portfolio.report import REPORT_KEY, summarize
 from brokerbook.session import concurrently
-from brokerbook.sources.keyed_table import MergedTable, SummedTable
+from brokerbook.sources.keyed_table import STATE_BUCKETS, MergedTable, SummedTable
 from brokerbook.sources.location import Location
 from brokerbook.sources.store import Store
 from brokerbook.sources.workspace import materialize, output_folder
@@ -69,7 +69,7 @@ class SavedReport:
 
     @property
     def _positions(self) -> SummedTable:
-        return SummedTable(self.location / "positions", POSITION)
+        return SummedTable(self.location / "positions", POSITION, buckets=STATE_BUCKETS)
 
     @property
     def _prices(self) -> MergedTable:

@@ -1,5 +1,6 @@
 """What each load leaves behind, as plain SQL."""
 
+from brokerbook.ingest.publishing import PUBLISHED
 from brokerbook.plans.portfolio.sql import PORTFOLIO_REPORT_FX_SQL, PORTFOLIO_REPORT_SQL
 from brokerbook.plans.sql import CSV_RECORDS, RESPONSE_RATES, TRADE_COLUMNS, VALID_FEEDS
 from brokerbook.tables import STORED_TABLES, TEXT
@@ -178,3 +179,28 @@ SELECT row_id, customer_id, execution_time, instrument_id,
             WHEN is_taken OR row_id > min(row_id) OVER (PARTITION BY known, customer_id, execution_time) THEN 'skipped'
             ELSE 'inserted' END AS outcome
 FROM waiting LEFT JOIN taken USING (customer_id, execution_time)"""
+
+_PUBLISHED_FIGURES = f"""
+SELECT table_name, count(is_row) AS n_rows, n_rows AS n_file_rows, sum(amount) AS control_total
+FROM unnest({list(PUBLISHED)}) names(table_name) LEFT JOIN (
+    SELECT 'instruments' AS table_name, true AS is_row, NULL::DECIMAL(38,12) AS amount FROM instruments
+    UNION ALL SELECT 'prefixes', true, NULL FROM prefixes
+    UNION ALL SELECT 'prices', true, price FROM prices
+    UNION ALL SELECT 'currencies', true, price FROM currencies
+    UNION ALL SELECT 'trades', true, execution_size::DECIMAL(38,6) * execution_price FROM trades
+    UNION ALL SELECT 'portfolio_report', true, "return" FROM ({PORTFOLIO_REPORT_SQL})
+    UNION ALL SELECT 'portfolio_report_fx', true, currency_usd_price FROM ({PORTFOLIO_REPORT_FX_SQL})
+) USING (table_name) GROUP BY table_name"""
+
+PUBLISH_STORE_SQL = f"""
+WITH all_instruments AS ({LOAD_INSTRUMENTS_SQL}),
+all_prices AS (WITH instruments AS (FROM all_instruments) FROM ({LOAD_PRICES_SQL})),
+all_trades AS (WITH instruments AS (FROM all_instruments) FROM ({LOAD_TRADES_SQL})),
+all_rates AS ({LOAD_FX_RATES_SQL})
+SELECT 1 AS stage, * FROM ({_PUBLISHED_FIGURES})
+UNION ALL
+SELECT unnest([2, 3]), * FROM (
+    WITH instruments AS (FROM all_instruments), prices AS (FROM all_prices), trades AS (FROM all_trades),
+         currencies AS (FROM all_rates)
+    FROM ({_PUBLISHED_FIGURES})
+)"""

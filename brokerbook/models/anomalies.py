@@ -19,7 +19,7 @@ from brokerbook.operators.joins import join_null_safe
 from brokerbook.plans.basics import with_labels
 from brokerbook.plans.quality.trades import with_market_price
 from brokerbook.sources.location import Location
-from brokerbook.sources.parquet_table import TableSet
+from brokerbook.sources.outputs import TableSet
 from brokerbook.sources.store import read_tables
 from brokerbook.sources.workspace import materialize, output_folder
 from brokerbook.tables import INSTRUMENTS, PRICES, TRADES

@@ -19,19 +19,18 @@ from brokerbook.operators.keyed import top_per_key
 from brokerbook.operators.ordered import OrderedGroups, so_far
 from brokerbook.plans.basics import dated_trades
 from brokerbook.sources.location import Location
-from brokerbook.sources.parquet_table import TableSet
+from brokerbook.sources.outputs import TableSet
 from brokerbook.sources.store import read_tables
 from brokerbook.sources.workspace import materialize, output_folder
 from brokerbook.tables import POSITION, TRADES
 
 CUTOFF = date(2020, 10, 1)
+MAX_WEIGHT = 20
 
 _TASTES = [f"taste_{number:02d}" for number in range(16)]
 _ITERATIONS = 8
 # Each taste starts from this many purchases in the proportions of the whole book, so a small one stays near those.
 _PRIOR_PURCHASES = 100
-# A customer with more instruments than this counts for no more, so that no omnibus account defines a taste.
-_FULL_WEIGHT_INSTRUMENTS = 20
 
 
 @dataclass(frozen=True)
@@ -42,11 +41,14 @@ class TasteModel:
     scores: DataFrame
 
     @classmethod
-    def fit(cls, purchases: DataFrame) -> TasteModel:
-        """Learn from distinct (customer_id, instrument_id) pairs."""
+    def fit(cls, purchases: DataFrame, max_weight: int = MAX_WEIGHT) -> TasteModel:
+        """Learn from all distinct (customer_id, instrument_id) pairs.
+
+        Each weighs 1, but one customer's together weigh `max_weight` at most, so no omnibus account defines a taste.
+        """
         # Customers with overlapping purchases tend to share their least hash, which makes it a good first guess.
         guess = F.lit(_TASTES)[F.pmod(F.min(F.xxhash64("instrument_id")), len(_TASTES)).cast("int")]
-        weight = F.least(_FULL_WEIGHT_INSTRUMENTS / F.count("*"), F.lit(1.0))
+        weight = F.least(max_weight / F.count("*"), F.lit(1.0))
         buyers = purchases.groupBy("customer_id").agg(weight.alias("weight"), guess.alias("taste"))
         weighted = materialize(look_up(purchases, buyers, "customer_id"))
         shares = _instrument_shares(_with_sole_taste(weighted))
@@ -88,7 +90,8 @@ class TasteModel:
 
 def purchases_before(trades: DataFrame, cutoff: date) -> DataFrame:
     """Which customer bought which instrument before the cutoff day."""
-    return dated_trades(trades).filter(is_buy() & (F.col("trade_date") < cutoff)).select(*POSITION).distinct()
+    earlier = trades.filter(is_buy() & (F.col("execution_time") < cutoff.isoformat()))
+    return dated_trades(earlier).select(*POSITION).distinct()
 
 
 def _for_each_taste(formula: str) -> list[Column]:
@@ -126,8 +129,14 @@ def _memberships(purchases: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def run_instrument_recommendations(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = CUTOFF, places: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: date = CUTOFF,
+    places: int = 10,
+    max_weight: int = MAX_WEIGHT,
 ) -> DataFrame:
     """Learn customers' tastes from the purchases before the cutoff, save the model, and recommend instruments."""
     purchases = materialize(purchases_before(*read_tables(spark, data_dir, TRADES), cutoff))
-    return TasteModel.fit(purchases).save(output_folder(spark, output, "taste-model")).recommend(purchases, places)
+    model = TasteModel.fit(purchases, max_weight).save(output_folder(spark, output, "taste-model"))
+    return model.recommend(purchases, places)

@@ -1,17 +1,17 @@
-"""Fitted models, kept as numbered versions of a folder so that a scorer never meets half of one."""
+"""Fitted models, swapped into their folder as a whole so that a scorer never meets half of one."""
 
 from pyspark.ml import PipelineModel
 
 from brokerbook.sources.location import Location
-from brokerbook.sources.parquet_table import ParquetTable
+from brokerbook.sources.outputs import settled, swap_in
 
 
 def save_model(model: PipelineModel, location: Location) -> None:
     draft = location.draft()
     model.save(draft.path)
-    ParquetTable(location).replace_with_folder(draft)
+    swap_in(draft, location)
 
 
 def load_model(location: Location) -> PipelineModel:
     """The model that was saved last."""
-    return PipelineModel.load(ParquetTable(location).folder().path)
+    return PipelineModel.load(settled(location).path)

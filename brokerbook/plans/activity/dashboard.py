@@ -16,7 +16,7 @@ from brokerbook.plans.basics import dated_trades, with_labels
 from brokerbook.plans.portfolio.positions import summed_totals, valued_positions
 from brokerbook.plans.portfolio.report import summarize, with_return
 from brokerbook.sources.location import Location
-from brokerbook.sources.parquet_table import TableSet
+from brokerbook.sources.outputs import TableSet
 from brokerbook.sources.store import read_tables
 from brokerbook.sources.workspace import materialize, output_folder
 from brokerbook.tables import INSTRUMENTS, PRICES, TRADES
@@ -26,7 +26,7 @@ FILTERS = ("instrument_type", "sector_name", "country_name")
 
 @dataclass(frozen=True)
 class Dashboard:
-    """Three saved datasets: `activity` per day, `instruments` and `accounts`. Panels take filters as label=value."""
+    """Three saved datasets: `activity` per month, `instruments` and `accounts`. Panels filter by label=value."""
 
     location: Location
 
@@ -38,9 +38,11 @@ class Dashboard:
             *summed_totals(),
             F.sum("current_value").alias("current_value"),
         ]
-        days = with_labels(dated_trades(trades), instruments, *FILTERS).groupBy("trade_date", *FILTERS)
+        month_start = F.trunc("trade_date", "month").alias("month_start")
+        months = with_labels(dated_trades(trades), instruments, *FILTERS).groupBy(month_start, *FILTERS)
         TableSet(self.location).replace(
-            activity=days.agg(
+            activity=months.agg(
+                F.max("trade_date").alias("last_trade_date"),
                 F.count("*").alias("n_trades"),
                 sum_where(is_buy(), notional()).alias("bought"),
                 sum_where(is_sell(), notional()).alias("sold"),
@@ -67,7 +69,7 @@ class Dashboard:
                 or_zero(F.sum("n_trades")).alias("n_trades"),
                 distinct_customers(F.col("customers")).alias("active_customers"),
                 or_zero(F.sum(plus(F.col("bought"), F.col("sold")))).alias("turnover"),
-                F.max("trade_date").alias("last_trade_date"),
+                F.max("last_trade_date").alias("last_trade_date"),
                 F.count("instrument_id").alias("n_instruments"),
                 *(or_zero(F.sum(name)).alias(name) for name in ("n_open", "total_buys", "total_sells")),
                 F.sum("current_value").alias("current_value"),
@@ -77,7 +79,7 @@ class Dashboard:
     def monthly_activity(self, **filters: str | None) -> DataFrame:
         """Trades, estimated active customers and the cash on each side, per month."""
         [activity] = self.datasets("activity", **filters)
-        return activity.groupBy(F.trunc("trade_date", "month").alias("month_start")).agg(
+        return activity.groupBy("month_start").agg(
             distinct_customers(F.col("customers")).alias("active_customers"),
             *(F.sum(name).alias(name) for name in ("n_trades", "bought", "sold")),
         )

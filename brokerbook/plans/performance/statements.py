@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brokerbook.functions.dates import month_number, month_start
+from brokerbook.functions.dates import month_number, month_start, starts_by
 from brokerbook.functions.money import minus, or_zero, plus, sum_where, worth
 from brokerbook.functions.trades import is_buy, is_sell, notional, signed_size
 from brokerbook.operators.series import each_step, fill_forward, running, with_last_step
 from brokerbook.plans.basics import dated_trades, quotes
-from brokerbook.sources.parquet_table import PartitionedTable
+from brokerbook.sources.outputs import replace_partitions
 from brokerbook.sources.store import read_tables
 from brokerbook.sources.workspace import output_folder
 from brokerbook.tables import FIRST_DAY, LAST_DAY, POSITION, PRICES, TRADES
@@ -23,6 +23,8 @@ def monthly_statements(trades: DataFrame, prices: DataFrame, first_month: date,
     into one opening month, so a month gives the same rows whether it is computed alone or with others.
     """
     opening, closing = month_number(first_month) - 1, month_number(last_month)
+    trades = trades.filter(starts_by(F.col("execution_time"), f"{last_month.year:04d}-{last_month.month:02d}"))
+    prices = prices.filter(starts_by(F.col("date"), f"{last_month.year:04d}{last_month.month:02d}"))
 
     def by_month(rows: DataFrame, day: str) -> DataFrame:
         month = F.greatest(month_number(F.col(day)), opening)
@@ -73,6 +75,5 @@ def run_monthly_statements(
     """Write customer statements in one folder per month, replacing only the months asked for."""
     statements = monthly_statements(*read_tables(spark, data_dir, TRADES, PRICES), first_month, last_month)
     months = (date(year, month, 1) for year in range(first_month.year, last_month.year + 1) for month in range(1, 13))
-    table = PartitionedTable(output_folder(spark, output, "monthly-statements"), "month_start", statements.schema)
-    table.replace(statements, [month for month in months if first_month.replace(day=1) <= month <= last_month])
-    return table.read()
+    wanted = [month for month in months if first_month.replace(day=1) <= month <= last_month]
+    return replace_partitions(output_folder(spark, output, "monthly-statements"), statements, "month_start", wanted)

@@ -63,11 +63,13 @@ def book_subtotals(trades: DataFrame, prices: DataFrame, instruments: DataFrame)
     from that of an unknown instrument.
     """
     labelled = with_labels(valued_positions(trades, prices), instruments, *SUBTOTAL_LABELS)
-    subtotals = labelled.cube(*SUBTOTAL_LABELS).agg(
+    sums = [F.sum(name).alias(name) for name in _MONEY_COLUMNS]
+    accounts = labelled.groupBy("customer_id", *SUBTOTAL_LABELS).agg(F.count("*").alias("n_positions"), *sums)
+    subtotals = accounts.cube(*SUBTOTAL_LABELS).agg(
         F.grouping_id().cast("int").alias("total_level"),
         F.count_distinct("customer_id").alias("n_customers"),
-        F.count("*").alias("n_positions"),
-        *(F.sum(name).alias(name) for name in _MONEY_COLUMNS),
+        F.sum("n_positions").alias("n_positions"),
+        *sums,
     )
     return with_return(subtotals.select("total_level", *SUBTOTAL_LABELS, "n_customers", "n_positions", *_MONEY_COLUMNS))
 

@@ -6,11 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brokerbook.operators.joins import matching_rows
 from brokerbook.operators.keyed import latest_per_key
 from brokerbook.sources.location import Location
-from brokerbook.sources.parquet_table import ParquetTable, noted_schema
+from brokerbook.sources.parquet_table import ParquetTable, Partitioning, noted_schema
+
+STATE_BUCKETS = 16
 
 _STEP = "_step"
 _DELETED = "_deleted"
@@ -21,31 +24,38 @@ class KeyedTable(ABC):
     """Each step appends only its changes, once however often it is run, and a reader combines them by key.
 
     After `compact_after` steps the combined rows are written out afresh, so reading does not slow down for ever.
+    With `buckets`, which must never change, rows are filed by a hash of the first key column.
     """
 
     location: Location
     key: Sequence[str]
     compact_after: int = 32
+    buckets: int | None = None
 
     def read(self) -> DataFrame:
-        return self._combine(self._changes.read()).drop(_STEP, _DELETED)
+        return self._combine(self._changes().read()).drop(_STEP, _DELETED)
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that match `keys`, which holds some or all of the key columns."""
-        return self._combine(matching_rows(self._changes.read(), keys)).drop(_STEP, _DELETED)
+        """The rows that match `keys`, which holds some or all of the key columns. Only their buckets are opened."""
+        table = self._changes()
+        changes = table.read_near(keys) if self.buckets and self.key[0] in keys.columns else table.read()
+        return self._combine(matching_rows(changes, keys)).drop(_STEP, _DELETED)
 
     def has_step(self, step: int) -> bool:
-        return self._changes.has_batch(_batch_name(step))
+        return self._changes().has_batch(_batch_name(step))
 
-    @property
-    def _changes(self) -> ParquetTable:
-        return ParquetTable(self.location, noted_schema(self.location))
+    def _changes(self, schema: StructType | None = None) -> ParquetTable:
+        by_key = Partitioning("bucket", F.pmod(F.xxhash64(self.key[0]), self.buckets)) if self.buckets else None
+        return ParquetTable(self.location, schema or noted_schema(self.location), by_key)
 
     def _append(self, step: int, changes: DataFrame) -> DataFrame:
-        table = ParquetTable(self.location, changes.schema).create()
-        if table.batch_count() >= self.compact_after:
-            table.replace(self._combine(table.read()))
-        return table.append(changes, _batch_name(step))
+        table = self._changes(changes.schema).create()
+        earlier = [] if self.has_step(step) else table.parts()
+        written = table.append(changes, _batch_name(step))
+        # Afterwards, because the changes may have been computed from the files that this moves.
+        if len(earlier) >= self.compact_after:
+            table.replace(self._combine(table.read(earlier)), earlier)
+        return written
 
     @abstractmethod
     def _combine(self, changes: DataFrame) -> DataFrame:

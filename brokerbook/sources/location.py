@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The glob pattern of the entries that Spark's readers see.
+VISIBLE = "[!_.]*"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -31,20 +34,25 @@ class Location:
         """The path from the file system's root, without scheme and host."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
 
+    def url(self) -> str:
+        """The absolute path with its scheme and host."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
     def is_empty_folder(self) -> bool:
         """Whether this is a folder in which Spark's readers would see nothing."""
-        return self._file_system.isDirectory(self._hadoop_path) and not self._matches("[!_.]*")
+        return self._file_system.isDirectory(self._hadoop_path) and not self._matches(VISIBLE)
 
     def make_folder(self) -> Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries of this folder that match a glob pattern."""
-        return sorted(match.getPath().getName() for match in self._matches(pattern))
+        """The sorted paths from this folder that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern))
 
     def _matches(self, pattern: str):
         return self._file_system.globStatus((self / pattern)._hadoop_path) or []

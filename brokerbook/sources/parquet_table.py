@@ -1,39 +1,55 @@
-"""Parquet folders that change in whole steps.
+"""Parquet folders that grow in whole batches.
 
 Spark writes into a hidden draft folder, and one rename makes the rows visible. A job that dies therefore leaves the
-table as it was, and a DataFrame that was read earlier keeps its files. Each table may have one writer at a time.
+table as it was. Each table may have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brokerbook.session import concurrently
-from brokerbook.sources.location import Location
+from brokerbook.functions.dates import month_label
+from brokerbook.sources.location import VISIBLE, Location
+from brokerbook.sources.outputs import earlier_places, settled, swap_in
 
-_VERSION = "version="
 _BATCH = "batch="
+_VERSION = "version-"
 _SCHEMA_NOTE = "_schema.json"
+_APPLIED_NOTE = "_applied.json"
+
+
+@dataclass(frozen=True, eq=False)
+class Partitioning:
+    """Rows are filed in folders `<name>=<value>`, by a value that follows from their own columns."""
+
+    name: str
+    value: Column
+
+    @classmethod
+    def by_month(cls, day: Column) -> Partitioning:
+        return cls("month", month_label(day))
+
+    def values_in(self, rows: DataFrame) -> set[object]:
+        return {value for [value] in rows.select(self.value).distinct().collect()}
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder in which appended rows lie under `batch=<name>` and a replacement lies under `version=<n>`.
+    """A folder whose rows all lie under `batch=<name>`, and within that in the folders of its partitioning, if any.
 
-    The table is its highest version, or the folder itself if it was never replaced, so any plain Parquet file or
-    folder can be read as one. Earlier versions are left for the owner's retention policy.
+    So any Parquet reader finds exactly the current rows there. Any plain Parquet file or folder can be read as a table.
     """
 
     location: Location
     schema: StructType | None = None
+    partitioning: Partitioning | None = None
 
     def create(self) -> ParquetTable:
         """Make the folder, if it is absent, and note the schema in it. An existing note must agree."""
@@ -47,115 +63,78 @@ class ParquetTable:
     def exists(self) -> bool:
         return self.location.exists()
 
-    def version(self) -> int:
-        """The number of the current version; 0 until the table is first replaced."""
-        return max((int(name.removeprefix(_VERSION)) for name in self.location.names(f"{_VERSION}*")), default=0)
-
-    def folder(self) -> Location:
-        """The folder that holds the current rows."""
-        version = self.version()
-        return self._version_folder(version) if version else self.location
-
-    def read(self) -> DataFrame:
-        folder = self.folder()
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those in some of the `parts`."""
+        folder = settled(self.location)
+        if parts:
+            return _scan([folder / part for part in parts], self.schema)
         rows = _scan([folder], self.schema)
         # Knowing that there are no rows lets the optimizer drop whatever would be joined to them.
-        return rows.filter(F.lit(False)) if folder.is_empty_folder() else rows
-
-    def read_partitions(self, wanted: DataFrame) -> DataFrame:
-        """The table without the partitions that the only column of `wanted` does not name.
-
-        Rows that lie in no partition, such as the batches since the last replacement, are always read.
-        """
-        [column], folder = wanted.columns, self.folder()
-        partitions = set(folder.names(f"{column}=*"))
-        if not partitions:
-            return self.read()
-        partitions &= {f"{column}={value}" for [value] in wanted.distinct().collect()}
-        places = [folder / name for name in (*sorted(partitions), *folder.names(f"{_BATCH}*"))]
-        return _scan(places, self.schema) if places else self.read().filter(F.lit(False))
-
-    def batch_count(self) -> int:
-        """How many batches were appended since the table was last replaced."""
-        return len(self.folder().names(f"{_BATCH}*"))
+        return rows if parts is None and not folder.is_empty_folder() else rows.filter(F.lit(False))
+
+    def parts(self, values: Collection[object] | None = None) -> list[str]:
+        """The entries that hold the rows: all, or those that can hold rows with these partition values."""
+        entries = settled(self.location).names(VISIBLE)
+        if values is None:
+            return entries
+        filed, wanted = self.partitions(), set(map(str, values))
+        unfiled = set(entries) - {part.partition("/")[0] for part in filed}
+        return [*sorted(unfiled), *(part for part in filed if part.rpartition("=")[2] in wanted)]
+
+    def partitions(self) -> list[str]:
+        return settled(self.location).names(f"{_BATCH}*/{self.partitioning.name}=*")
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The partitions in which these rows would be filed. No file of any other is opened."""
+        return self.read(self.parts(self.partitioning.values_in(rows)) if self.partitions() else None)
+
+    def batches(self) -> set[str]:
+        """The names of all batches that were ever added. The newest replacement lists those before it."""
+        names = {name.removeprefix(_BATCH) for name in settled(self.location).names(f"{_BATCH}*")}
+        if newest := max((name for name in names if name.startswith(_VERSION)), default=None):
+            names.update(json.loads((self.location / f"{_BATCH}{newest}").read_note(_APPLIED_NOTE)))
+        return names
 
     def has_batch(self, batch: str) -> bool:
-        return self._find_batch(batch) is not None
+        return batch in self.batches()
+
+    def version(self) -> int:
+        """How often rows were replaced."""
+        return sum(name.startswith(_VERSION) for name in self.batches())
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add rows and return them as written. A named batch is added once, however often it is offered."""
-        written = self._find_batch(batch) if batch else None
-        if written is None:
-            written = self.folder() / f"{_BATCH}{batch or uuid4().hex}"
-            self._write(rows, written)
-        return _scan([written], rows.schema)
-
-    def replace(self, rows: DataFrame, version: int | None = None, partition_by: str | None = None) -> DataFrame:
-        """Make these rows the whole table and return them as written. A numbered version is written once."""
-        written = self._version_folder(version or self.version() + 1)
-        if not written.exists():
-            self._write(rows, written, partition_by)
-        return _scan([written], (rows.drop(partition_by) if partition_by else rows).schema)
-
-    def replace_with_folder(self, draft: Location) -> Location:
-        """Make a folder of finished files the next version, and return where it now lies."""
-        self.location.make_folder()
-        written = self._version_folder(self.version() + 1)
-        draft.move_to(written)
-        return written
-
-    def _version_folder(self, version: int) -> Location:
-        return self.location / f"{_VERSION}{version:06d}"
-
-    def _find_batch(self, batch: str) -> Location | None:
-        folders = [self.location, *(self.location / name for name in self.location.names(f"{_VERSION}*"))]
-        places = (folder / f"{_BATCH}{batch}" for folder in reversed(folders))
-        return next((place for place in places if place.exists()), None)
-
-    def _write(self, rows: DataFrame, target: Location, partition_by: str | None = None) -> None:
-        draft = self.location.draft()
-        rows.write.parquet(draft.path, partitionBy=partition_by)
-        draft.move_to(target)
-
-
-@dataclass(frozen=True)
-class PartitionedTable:
-    """One `ParquetTable` per value of a column, in folders named `<column>=<value>`, each replaced on its own."""
-
-    location: Location
-    column: str
-    schema: StructType | None = None
-
-    def replace(self, rows: DataFrame, values: Iterable[object]) -> None:
-        """Replace the partitions of these values, in one pass over the rows. A value without rows is emptied."""
-        draft = self.location.draft()
-        rows.withColumn("partition", F.col(self.column)).write.partitionBy("partition").parquet(draft.path)
-        for value in values:
-            files = (draft / f"partition={value}").make_folder()
-            ParquetTable(self.location / f"{self.column}={value}").replace_with_folder(files)
-
-    def read(self) -> DataFrame:
-        names = self.location.names(f"{self.column}=*")
-        return _scan([ParquetTable(self.location / name).folder() for name in names], self.schema)
-
-
-@dataclass(frozen=True)
-class TableSet:
-    """Named tables that belong together, and are replaced together."""
-
-    location: Location
-
-    def replace(self, **tables: DataFrame) -> list[DataFrame]:
-        """Write a new version of all tables, and return them as written."""
-        draft, versions = self.location.draft(), ParquetTable(self.location)
-        concurrently(draft.spark, *(partial(rows.write.parquet, (draft / name).path) for name, rows in tables.items()))
-        folder = versions.replace_with_folder(draft)
-        return [_scan([folder / name], rows.schema) for name, rows in tables.items()]
+        batch = batch or f"rows-{uuid4().hex}"
+        if not self.has_batch(batch):
+            self._write(rows, self.location.draft()).move_to(self.location / f"{_BATCH}{batch}")
+        return self.read_batch(batch, rows.schema)
+
+    def read_batch(self, batch: str, schema: StructType) -> DataFrame:
+        """A batch as it was written. If it was replaced and its history purged, computing its rows is an error."""
+        places = [self.location / f"{_BATCH}{batch}", *earlier_places(self.location, f"{_BATCH}{batch}")]
+        if places := [place for place in places if place.exists()]:
+            return _scan(places, schema)
+        gone = F.raise_error(f"the files of batch {batch} of {self.location.path} are no longer kept")
+        return self.location.spark.range(1).select(*(gone.cast(field.dataType).alias(field.name) for field in schema))
+
+    def replace(self, rows: DataFrame, parts: Sequence[str] | None = None, same_rows: bool = False) -> DataFrame:
+        """Put these rows in place of the whole table, or of some `parts`, and return them as written.
+
+        With `same_rows`, nothing changes unless the new files turn out to hold just what the old ones do.
+        """
+        draft, name = self.location.draft(), f"{_BATCH}{_VERSION}{self.version() + 1:06d}"
+        self._write(rows, draft / name).write_note(_APPLIED_NOTE, json.dumps(sorted(self.batches())))
+        if same_rows and _checksum(_scan([draft / name], self.schema)) != _checksum(self.read(parts)):
+            raise OSError(f"the rewritten rows of {self.location.path} differ from the stored ones")
+        swap_in(draft, self.location, self.parts() if parts is None else parts)
+        return _scan([self.location / name], rows.schema)
 
-    def read(self, *names: str) -> list[DataFrame]:
-        """Tables of one and the same version, the newest."""
-        folder = ParquetTable(self.location).folder()
-        return [_scan([folder / name]) for name in names]
+    def _write(self, rows: DataFrame, target: Location) -> Location:
+        if filing := self.partitioning:
+            rows.withColumn(filing.name, filing.value).write.parquet(target.path, partitionBy=filing.name)
+        else:
+            rows.write.parquet(target.path)
+        return target
 
 
 def noted_schema(location: Location) -> StructType | None:
@@ -165,6 +144,10 @@ def noted_schema(location: Location) -> StructType | None:
     return StructType.fromJson(json.loads(location.read_note(_SCHEMA_NOTE)))
 
 
+def _checksum(rows: DataFrame) -> Row:
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
+
+
 def _scan(folders: list[Location], schema: StructType | None = None) -> DataFrame:
     reader = folders[0].spark.read.option("recursiveFileLookup", True)
     return (reader.schema(schema) if schema else reader).parquet(*(folder.path for folder in folders))

@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brokerbook.functions.dates import month_label
 from brokerbook.session import concurrently
 from brokerbook.sources.location import Location
-from brokerbook.sources.parquet_table import ParquetTable
+from brokerbook.sources.outputs import replace_rows
+from brokerbook.sources.parquet_table import ParquetTable, Partitioning
 from brokerbook.sources.workspace import output_folder
 from brokerbook.tables import Table
 
 STORE_VARIABLE = "BROKERBOOK_STORE"
 
-_MONTH = "month"
+_ROWS_PER_FILE = 16_000_000
 _SEED = "seed"
 
 
@@ -29,7 +29,7 @@ class Store:
     """The tables under `root`, each at `<name>.parquet`.
 
     A store with a `base` shows the base's rows as well as its own and writes only to itself. That lets a load run
-    against live data without changing or copying it.
+    against data that stands still, without changing it.
     """
 
     root: Location
@@ -48,29 +48,50 @@ class Store:
         return self.root.spark
 
     def table(self, table: Table) -> ParquetTable:
-        """This store's own files of a table."""
-        return ParquetTable(self.root / f"{table.name}.parquet", table.schema)
+        """This store's own files of a table. Every batch of a dated table is filed by month."""
+        by_month = Partitioning.by_month(table.day()) if table.day else None
+        return ParquetTable(self.root / f"{table.name}.parquet", table.schema, by_month)
 
     def quarantine(self, source: str, schema: StructType | None = None) -> ParquetTable:
         """The rejected rows of one source, such as a feed, with their reasons."""
         return ParquetTable(self.root / "quarantine" / source, schema)
 
-    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """The table's rows. Given the rows `near`, compacted months that cannot hold any of their keys are skipped."""
+    def read(self, table: Table) -> DataFrame:
         own = self.table(table)
-        if self.base and not own.exists():
-            return self.base.read(table, near)
-        rows = own.read_partitions(near.select(_month(table))) if near is not None and table.dated_by else own.read()
-        return self.base.read(table, near).unionByName(rows) if self.base else rows
+        if not self.base:
+            return own.read()
+        return self.base.read(table).unionByName(own.read()) if own.exists() else self.base.read(table)
+
+    def read_keys(self, table: Table, near: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+        """The stored keys that the rows `near` could repeat. Of a dated table, only those rows' months are opened.
+
+        If the base is not filed by month, its keys are copied into this store once, so that no later batch scans it.
+        """
+        key, own = key or table.key, self.table(table)
+        if not own.partitioning:
+            return self.read(table).select(*key)
+        if not self.base:
+            return own.read_near(near).select(*key)
+        inherited = self.base.table(table)
+        if self.base.base or not inherited.partitions():
+            inherited = replace(own, location=self.root / "base_keys" / table.name / "-".join(key))
+            inherited.append(self.base.read(table).select(*key), _SEED)
+        months = own.partitioning.values_in(near)
+        sources = (inherited, own) if own.exists() else (inherited,)
+        return reduce(DataFrame.union, (source.read(source.parts(months)).select(*key) for source in sources))
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite tables in few large files, dated ones by month, so that later loads read less of them."""
-        for table in tables:
-            own = self.table(table)
-            if table.dated_by:
-                own.replace(own.read().select("*", _month(table)).hint("rebalance", _MONTH), partition_by=_MONTH)
-            else:
-                own.replace(own.read().hint("rebalance"))
+        """Rewrite the months that have more files than their rows need, after checking that no row would change."""
+        for own in map(self.table, tables):
+            month = own.partitioning.value if own.partitioning else F.lit("")
+            sizes = own.read().groupBy(month).agg(F.count("*"), F.count_distinct("_metadata.file_path")).collect()
+            needed = {label: max(n_rows // _ROWS_PER_FILE, 1) for label, n_rows, _ in sizes}
+            crowded = [label for label, _, n_files in sizes if n_files > needed[label]]
+            if crowded:
+                parts = own.parts(crowded if own.partitioning else None)
+                files_of = F.map_from_arrays(F.lit(list(needed)), F.lit(list(needed.values())))
+                rows = own.read(parts).repartition(month, F.pmod(F.xxhash64(*own.schema.names), files_of[month]))
+                own.replace(rows, parts, same_rows=True)
 
     def create(self, *tables: Table) -> Store:
         """Create the tables that are absent. Existing ones keep their rows, and must have the declared schema."""
@@ -103,10 +124,6 @@ class Store:
         return Store(root, base=self)
 
 
-def _month(table: Table) -> Column:
-    return month_label(F.col(table.dated_by)).alias(_MONTH)
-
-
 def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFrame]:
     """Several tables of the store at `path`, in the order asked for."""
     store = Store.at(spark, path)
@@ -114,5 +131,5 @@ def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFram
 
 
 def publish(rows: DataFrame, output: str | None, purpose: str) -> DataFrame:
-    """Write a result as the newest version of the table at `output`, and return it as written."""
-    return ParquetTable(output_folder(rows.sparkSession, output, purpose)).replace(rows)
+    """Write a result in place of the earlier one at `output`, and return it as written."""
+    return replace_rows(output_folder(rows.sparkSession, output, purpose), rows)

@@ -1,69 +1,150 @@
 """Text files as rows of (file_name, line_no, line_text), and back. No file has to fit in one task."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brokerbook.operators.joins import look_up
+from brokerbook.operators.ordered import OrderedGroups, so_far
+from brokerbook.session import concurrently
 from brokerbook.sources.location import Location
 from brokerbook.sources.workspace import materialize
 
 _PARTS_FOLDER = "file"
+_NAMES = "_manifest/names"
+_IRREGULAR_LINES = "_manifest/irregular_lines"
+_BYTE_ORDER_MARK = "\ufeff"
 _COMPRESSED = r"\.(gz|bz2)"
+_SPLIT = ("path", "split_start")
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
-def read_lines(folder: Location, names: Iterable[str]) -> DataFrame:
-    """The numbered lines of the files under `folder` whose last name is one of `names`.
+@dataclass(frozen=True)
+class TextFiles:
+    """All `lines`, which are read anew whenever they are computed, and the `first_lines`, which are already known."""
+
+    lines: DataFrame
+    first_lines: DataFrame
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Make every scan in the block split files alike. Spark otherwise goes by the cores that it has at that moment."""
+    if spark.conf.get(_LEAST_SPLITS, None):
+        yield
+        return
+    spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LEAST_SPLITS)
+
+
+def open_files(folder: Location, names: Iterable[str]) -> TextFiles:
+    """The files under `folder` whose last name is one of `names`. Call it, and use its lines, within `steady_splits`.
 
     `file_name` is the path from the folder, without the ending of a compressed file. Lines may end in LF or CRLF.
-    Spark splits large files freely, so a line's number is its place in its split plus the earlier splits' lengths.
+    Spark splits large files freely, so a line's number is its place in its split plus the earlier splits' lengths. A
+    first pass finds those lengths and the first lines; the text itself is copied nowhere.
     """
-    path = F.col("_metadata.file_path")
+    path, text = F.col("_metadata.file_path"), F.col("value")
     wanted = rf"({'|'.join(map(re.escape, names))})({_COMPRESSED}|/part-[^/]+)?\z"
-    text = F.col("value")
     scan = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True).filter(path.rlike(wanted))
-    lines = materialize(
-        scan.select(
-            path.alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("place"),
-            F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
-        )
+    lines = scan.select(
+        path.alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_bytes"),
+        F.monotonically_increasing_id().alias("place"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
     )
-    in_file_order = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "split_start")
-    splits = materialize(
-        lines.groupBy("path", "split_start")
-        .agg(F.max("place").alias("last_place"), F.count("*").alias("n_lines"))
-        .withColumn("file_name", _file_name(F.col("path"), folder))
-        .withColumn("shift", F.sum("n_lines").over(in_file_order) - F.col("last_place"))
+    measured = lines.groupBy(*_SPLIT).agg(
+        F.min("split_bytes").alias("measured_bytes"),
+        F.min("place").alias("first_place"),
+        F.count("*").alias("n_lines"),
+        F.min_by("line_text", "place").alias("line_text"),
     )
-    line_no = F.col("place") + F.col("shift")
-    return lines.join(splits, ["path", "split_start"]).select("file_name", line_no.alias("line_no"), "line_text")
+    in_file_order = Window.partitionBy("file_name").orderBy(F.length("path"), *_SPLIT)
+    first_no = F.sum("n_lines").over(in_file_order) - F.col("n_lines") + 1
+    splits = materialize(_with_file_names(measured, folder).withColumn("line_no", first_no))
+
+    step = F.col("place") - F.col("first_place")
+    moved = F.raise_error(F.concat("path", F.lit(" changed, or was split differently, while it was read")))
+    is_as_measured = (F.col("split_bytes") == F.col("measured_bytes")) & step.between(0, F.col("n_lines") - 1)
+    line_no = F.when(is_as_measured, F.col("line_no") + step).otherwise(moved)
+    numbered = lines.join(splits.drop("line_text"), list(_SPLIT)).withColumn("line_no", line_no)
+    return TextFiles(_as_archived(numbered, folder), _as_archived(splits.filter(F.col("line_no") == 1), folder))
+
+
+def read_lines(folder: Location, names: Iterable[str]) -> DataFrame:
+    """The lines of `open_files`, written down for any later use."""
+    with steady_splits(folder.spark):
+        return materialize(open_files(folder, names).lines)
 
 
 def write_lines(lines: DataFrame, folder: Location) -> Location:
-    """Unpack archived lines into a new folder that `read_lines` can read.
+    """Unpack archived lines into a new folder, from which `open_files` gives back the very same rows.
 
-    Each file becomes a folder `file=<escaped name>` of consecutive parts. So many tasks can write one long file, and
-    no name in the data can point outside the folder.
+    Each file becomes a folder of consecutive parts, named by a digest. So many tasks can write one long file, and no
+    name in the data can be too long or point outside the folder. A manifest keeps what text files cannot: the true
+    names, line numbers that do not count from 1, and byte-order marks, which a reader would strip.
     """
     broken = F.raise_error(F.format_string("%s, line %d: a line cannot contain a line end", "file_name", "line_no"))
     text = F.when(F.col("line_text").contains("\n"), broken).otherwise(F.col("line_text"))
-    named = lines.select(F.url_encode("file_name").alias(_PARTS_FOLDER), "line_no", text.alias("line_text"))
+    named = lines.select(_parts_folder(), "line_no", text.alias("line_text"))
     in_order = named.repartitionByRange(_PARTS_FOLDER, "line_no").sortWithinPartitions(_PARTS_FOLDER, "line_no")
-    in_order.select(_PARTS_FOLDER, "line_text").write.partitionBy(_PARTS_FOLDER).text(folder.path, lineSep="\r\n")
+    writer = in_order.select(_PARTS_FOLDER, "line_text").write.partitionBy(_PARTS_FOLDER)
+    concurrently(
+        folder.spark,
+        lambda: writer.text((folder / "parts").path, lineSep="\r\n"),
+        lambda: _write_manifest(lines, folder),
+    )
     return folder
 
 
-def _file_name(url: Column, folder: Location) -> Column:
-    plain = F.regexp_replace(url, rf"^[^:/]+:(//[^/]*)?|{_COMPRESSED}\z", "")
+def _parts_folder() -> Column:
+    """A digest of the file's name, and the end of that name, by which a reader skips the files that it does not want."""
+    ending = F.regexp_extract(F.right("file_name", F.lit(40)), r"[\w.]*\z", 0)
+    return F.concat_ws("-", F.md5("file_name"), ending).alias(_PARTS_FOLDER)
+
+
+def _write_manifest(lines: DataFrame, folder: Location) -> None:
+    has_mark = F.col("line_text").startswith(_BYTE_ORDER_MARK)
+    is_irregular = (F.min("line_no") != 1) | (F.max("line_no") != F.count("*")) | F.bool_or(has_mark)
+    files = lines.groupBy("file_name").agg(_parts_folder(), is_irregular.alias("is_irregular"))
+    files.write.parquet((folder / _NAMES).path)
+    irregular = _names(folder).filter("is_irregular").select("file_name")
+    if not irregular.isEmpty():
+        in_order = OrderedGroups(look_up(lines, irregular, "file_name", "left_semi"), ["file_name"], ["line_no"])
+        counted = in_order.scan(position=so_far(F.sum, F.lit(1))).rows()
+        altered = counted.filter(has_mark | (F.col("position") != F.col("line_no")))
+        originals = altered.withColumn("line_text", F.when(has_mark, F.col("line_text")))
+        originals.write.parquet((folder / _IRREGULAR_LINES).path)
+
+
+def _names(folder: Location) -> DataFrame:
+    columns = f"file_name string, {_PARTS_FOLDER} string, is_irregular boolean"
+    return folder.spark.read.schema(columns).parquet((folder / _NAMES).path)
+
+
+def _with_file_names(splits: DataFrame, folder: Location) -> DataFrame:
+    if (folder / _NAMES).exists():
+        parts_folder = F.regexp_extract("path", rf"/{_PARTS_FOLDER}=([^/]+)/part-[^/]+\z", 1)
+        return splits.withColumn(_PARTS_FOLDER, parts_folder).join(_names(folder), _PARTS_FOLDER)
+    plain = F.regexp_replace("path", rf"^[^:/]+:(//[^/]*)?|{_COMPRESSED}\z", "")
     path = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
     relative = F.substr(path, F.lit(len(folder.absolute_path().rstrip("/")) + 2))
-    # The name of a file in parts was escaped twice: by write_lines, and by Spark as a partition value.
-    escaped = F.regexp_extract(relative, rf"^{_PARTS_FOLDER}=([^/]+)/part-[^/]+\z", 1)
-    return (
-        F.when(escaped != "", F.url_decode(F.url_decode(escaped)))
-        .when(relative != "", relative)
-        .otherwise(F.substring_index(path, "/", -1))
-    )
+    return splits.withColumn("file_name", F.when(relative != "", relative).otherwise(F.substring_index(path, "/", -1)))
+
+
+def _as_archived(lines: DataFrame, folder: Location) -> DataFrame:
+    if (folder / _IRREGULAR_LINES).exists():
+        archived = folder.spark.read.parquet((folder / _IRREGULAR_LINES).path).select(
+            "file_name", F.col("position").alias("line_no"), F.struct("line_no", "line_text").alias("archived")
+        )
+        restored = {name: F.coalesce(f"archived.{name}", name) for name in ("line_no", "line_text")}
+        lines = lines.join(archived, ["file_name", "line_no"], "left").withColumns(restored)
+    return lines.select("file_name", "line_no", "line_text")

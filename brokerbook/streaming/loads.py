@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brokerbook.ingest.loading import load_feed, working_copy
 from brokerbook.ingest.rates import load_rates
 from brokerbook.sources.location import Location
+from brokerbook.sources.outputs import replace_rows
 from brokerbook.sources.parquet_table import ParquetTable
 from brokerbook.sources.rate_responses import RateScope
 from brokerbook.sources.store import Store
@@ -43,7 +44,7 @@ def start_rate_load(
         latest = currencies.agg(
             F.max("date").alias("date"), F.max_by("price", "date").alias("latest_price"), F.count("*").alias("n_dates")
         )
-        current_rates(store).replace(latest, version=step)
+        replace_rows(current_rates(store).location, latest)
 
     return start_steps(read_inbox(inbox, FX_RESPONSES), store.root / "checkpoints" / CURRENCIES.name, load, every)
 

@@ -11,13 +11,14 @@ from brokerbook.functions.money import QUANTITY
 from brokerbook.ingest.loading import validate_feed
 from brokerbook.ingest.saved_report import newer_prices
 from brokerbook.operators.constraints import accepted
+from brokerbook.operators.joins import possibly_matching_rows
 from brokerbook.operators.keyed import absent_rows, first_per_key
 from brokerbook.plans.portfolio.positions import latest_prices
 from brokerbook.sources.keyed_table import MergedTable
 from brokerbook.sources.location import Location
-from brokerbook.sources.parquet_table import ParquetTable
+from brokerbook.sources.parquet_table import ParquetTable, Partitioning
 from brokerbook.sources.store import Store
-from brokerbook.sources.workspace import output_folder
+from brokerbook.sources.workspace import materialize, output_folder
 from brokerbook.streaming.inbox import DELIVERIES, read_inbox, replay, start_steps
 from brokerbook.tables import ID, PRICE_FEED, PRICES, TRADE_FEED
 
@@ -56,7 +57,8 @@ def start_price_matching(
     """Append each trade to `match_table` once its day's close is known; the first close to arrive stands.
 
     A stream-to-stream join without a watermark would hold every trade for ever, and a busy instrument's day in one
-    task. This keeps only the closes and the trades that still wait, in tables that ordinary joins can spread out.
+    task. This keeps the closes, and the trades that came before theirs, in tables by month that only grow. A batch
+    joins its new trades to the closes of their months, and its new closes to the trades that wait in theirs.
     """
     trades = read_inbox(trade_inbox, TRADE_FEED).select(
         "row_id", "instrument_id", leading_date(F.col("execution_time")).alias("trade_date"), "execution_price"
@@ -66,20 +68,28 @@ def start_price_matching(
         .select("row_id", "instrument_id", compact_date(F.col("date")).alias("trade_date"), "price")
         .filter(F.col("price") > 0)
     )
-    waiting = ParquetTable(output / "waiting_trades", trades.schema).create()
-    closes = ParquetTable(output / "closes", prices.schema).create()
+    by_month = Partitioning.by_month(F.col("trade_date"))
+    waiting = ParquetTable(output / "waiting_trades", trades.schema, by_month).create()
+    closes = ParquetTable(output / "closes", prices.schema, by_month).create()
+
+    def with_close(rows: DataFrame, known: DataFrame, how: str) -> DataFrame:
+        return rows.join(known.select(*_INSTRUMENT_DAY, F.col("price").alias("close_price")), _INSTRUMENT_DAY, how)
+
+    def near(table: ParquetTable, rows: DataFrame) -> DataFrame:
+        return possibly_matching_rows(table.read_near(rows), rows.select(*_INSTRUMENT_DAY))
 
     def match(arrivals: DataFrame, step: int) -> None:
-        batch = f"stream-{step:06d}"
+        batch, arrivals = f"stream-{step:06d}", materialize(arrivals)
         new_trades, new_prices = (arrivals.select(*side.columns).dropna() for side in (trades, prices))
-        closes.append(absent_rows(new_prices, closes.read(), _INSTRUMENT_DAY, ["row_id"]), batch)
-        known = closes.read().select(*_INSTRUMENT_DAY, F.col("price").alias("close_price"))
-        unmatched = waiting.read().unionByName(new_trades)
+        firsts = absent_rows(new_prices, closes.read_near(new_prices), _INSTRUMENT_DAY, ["row_id"])
+        new_closes = closes.append(firsts, batch)
+        looked_up = materialize(with_close(new_trades, near(closes, new_trades), "left"))
+        # A day's close is new only once, so a waiting trade is released only once and need never be removed.
+        released = with_close(near(waiting, new_closes), new_closes, "inner")
+        matches = looked_up.filter(F.isnotnull("close_price")).unionByName(released)
         difference = (F.col("execution_price") - F.col("close_price")).cast(QUANTITY).alias("difference")
-        matches = unmatched.join(known, _INSTRUMENT_DAY).select(*trades.columns, "close_price", difference)
-        match_table(output).append(matches, batch)
-        # Last, so that a repeated step still finds the trades that were waiting before it.
-        waiting.replace(unmatched.join(known, _INSTRUMENT_DAY, "left_anti"), version=step)
+        match_table(output).append(matches.select(*trades.columns, "close_price", difference), batch)
+        waiting.append(looked_up.filter(F.isnull("close_price")).select(*trades.columns), batch)
 
     return start_steps(trades.unionByName(prices, allowMissingColumns=True), output / "checkpoint", match, every)
 

@@ -9,10 +9,10 @@ from brokerbook.functions.money import QUANTITY, or_zero, sum_where
 from brokerbook.functions.trades import is_buy, is_buy_or_sell, is_sell, notional, signed_size
 from brokerbook.ingest.loading import load_feed
 from brokerbook.ingest.saved_report import SavedReport
-from brokerbook.operators.joins import broadcast_if_small, look_up
+from brokerbook.operators.joins import look_up
 from brokerbook.operators.ordered import OrderedGroups, so_far
 from brokerbook.plans.basics import balances, timed_trades, with_labels
-from brokerbook.sources.keyed_table import MergedTable, SummedTable
+from brokerbook.sources.keyed_table import STATE_BUCKETS, SummedTable
 from brokerbook.sources.location import Location
 from brokerbook.sources.parquet_table import ParquetTable
 from brokerbook.sources.store import Store
@@ -32,35 +32,33 @@ def start_live_report(inbox: Location, store: Store, output: Location, every: st
     return start_steps(read_inbox(inbox, TRADES), output / "checkpoint", update, every)
 
 
-def hourly_volume_table(output: Location) -> MergedTable:
+def hourly_volume_table(output: Location) -> SummedTable:
     """The number of trades and the cash on each side, per UTC hour of execution and instrument type."""
-    return MergedTable(output / "hourly_volume", ["hour_start", "instrument_type"])
+    return SummedTable(output / "hourly_volume", ["hour_start", "instrument_type"])
 
 
-def start_hourly_volume(inbox: Location, store: Store, output: Location, every: str | None = None) -> StreamingQuery:
-    """Keep `hourly_volume_table` current. A late trade revises its own hour; the state is a row per hour and type."""
-    trades = timed_trades(read_inbox(inbox, TRADES).filter(is_buy_or_sell()))
-    # A stateful query is not replanned from measured sizes, so the lookup table is measured beforehand.
-    types = broadcast_if_small(store.read(INSTRUMENTS).select("instrument_id", "instrument_type"))
-    hours = (
-        with_labels(trades, types, "instrument_type")
-        .groupBy(utc_hour(F.col("executed_at")).alias("hour_start"), "instrument_type")
+def hourly_volume(trades: DataFrame, instruments: DataFrame) -> DataFrame:
+    """What some trades add to `hourly_volume_table`. They are summed by hour and instrument before any join."""
+    per_instrument = (
+        timed_trades(trades.filter(is_buy_or_sell()))
+        .groupBy(utc_hour(F.col("executed_at")).alias("hour_start"), "instrument_id")
         .agg(
             F.count("*").alias("n_trades"),
             sum_where(is_buy(), notional()).alias("bought"),
             sum_where(is_sell(), notional()).alias("sold"),
         )
     )
-    table = hourly_volume_table(output)
+    hours = with_labels(per_instrument, instruments, "instrument_type").groupBy("hour_start", "instrument_type")
+    return hours.agg(*(F.sum(name).alias(name) for name in ("n_trades", "bought", "sold")))
+
+
+def start_hourly_volume(inbox: Location, store: Store, output: Location, every: str | None = None) -> StreamingQuery:
+    """Keep `hourly_volume_table` current. A late trade adds to its own hour, and a batch reads nothing earlier."""
 
-    def upsert(changed_hours: DataFrame, step: int) -> None:
-        if table.has_step(step):
-            # The hours are saved, but Spark advances its own state only if the batch is computed.
-            changed_hours.write.format("noop").mode("append").save()
-        else:
-            table.merge(step, changed_hours)
+    def add(trades: DataFrame, step: int) -> None:
+        hourly_volume_table(output).add(step, hourly_volume(trades, store.read(INSTRUMENTS)))
 
-    return start_steps(hours, output / "checkpoint", upsert, every, mode="update")
+    return start_steps(read_inbox(inbox, TRADES), output / "checkpoint", add, every)
 
 
 def alert_table(output: Location) -> ParquetTable:
@@ -74,7 +72,7 @@ def start_oversell_alerts(inbox: Location, store: Store, output: Location, every
     Rows count only if a load would insert them. They are loaded on top of the store, under `output`, so that the seen
     keys outlast a restart just as the balances do.
     """
-    book, held = store.overlay(output), SummedTable(output / "balances", POSITION)
+    book, held = store.overlay(output), SummedTable(output / "balances", POSITION, buckets=STATE_BUCKETS)
     held.add(0, balances(store.read(TRADES)))
 
     def check(feed: DataFrame, step: int) -> None:

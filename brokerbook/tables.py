@@ -1,12 +1,14 @@
 """The book's tables, each declared once: columns, key and constraints."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, StringType, StructField, StructType, TimestampType
 
+from brokerbook.functions.dates import compact_date, leading_date
 from brokerbook.functions.money import AMOUNT, RATE
 
 ID = LongType()
@@ -21,7 +23,7 @@ LAST_DAY = date(2020, 12, 30)
 class Table:
     """A table's declaration. Parquet enforces none of it; the loaders do.
 
-    A large table is `dated_by` the part of its key that normally starts with a year and month.
+    A large table is filed by the month of each row's `day`, which follows from its key and is null if unreadable.
     """
 
     name: str
@@ -30,7 +32,7 @@ class Table:
     optional: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     needs_known_instrument: bool = False
-    dated_by: str | None = None
+    day: Callable[[], Column] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -60,7 +62,7 @@ PRICES = Table(
     key=("date", "instrument_id"),
     max_lengths={"date": 8},
     needs_known_instrument=True,
-    dated_by="date",
+    day=lambda: compact_date(F.col("date")),
 )
 
 TRADES = Table(
@@ -76,7 +78,7 @@ TRADES = Table(
     key=("customer_id", "execution_time"),
     optional=("execution_time",),
     needs_known_instrument=True,
-    dated_by="execution_time",
+    day=lambda: leading_date(F.col("execution_time")),
 )
 
 CURRENCIES = Table(

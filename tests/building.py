@@ -1,5 +1,6 @@
 """Building small inputs for tests."""
 
+import shutil
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from brokerbook.session import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS
+from brokerbook.sources.location import Location
 from brokerbook.tables import Table
 
 # Limits so low that a few rows take the routes meant for huge groups, in a time zone far from UTC.
@@ -39,6 +41,12 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def copy_without_history(source: Location, target: Location) -> Location:
+    """What a retention policy leaves of a folder."""
+    shutil.copytree(source.path, target.path, ignore=shutil.ignore_patterns("_history", "_draft-*"))
+    return target
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name, None) for name in values}

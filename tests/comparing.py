@@ -1,11 +1,13 @@
 """Comparing results as bags of rows: exactly, except that doubles may differ by rounding."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -23,6 +25,21 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counting_shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each of its stages wrote to a shuffle."""
+    context, tag, counts = spark.sparkContext._jsc.sc(), uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows in a fixed order, with instants as naive UTC times."""
     in_utc = {

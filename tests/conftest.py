@@ -9,16 +9,24 @@ from brokerbook.session import build_session
 from brokerbook.sources.location import Location
 from tests.awkward_book import AWKWARD_BOOK
 from tests.building import TIGHT_LIMITS, settings, write_book
+from tests.tiny_book import TINY_BOOK
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
@@ -30,12 +38,12 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_book() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_book() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +51,11 @@ def awkward_book(tmp_path_factory) -> str:
     return write_book(tmp_path_factory.mktemp("awkward"), AWKWARD_BOOK)
 
 
+@pytest.fixture(scope="session")
+def tiny_book(tmp_path_factory) -> str:
+    return write_book(tmp_path_factory.mktemp("tiny"), TINY_BOOK)
+
+
 @pytest.fixture(scope="session")
 def empty_book(tmp_path_factory) -> str:
     return write_book(tmp_path_factory.mktemp("empty"), dict.fromkeys(AWKWARD_BOOK, ()))

@@ -5,10 +5,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from brokerbook.sources.csv_records import read_table_files
-from brokerbook.sources.text_files import read_lines, write_lines
+from brokerbook.ingest.csv_export import CSV_QUARANTINE, run_load_market_data, unpack_export
+from brokerbook.plans.quality.raw_input import run_csv_parse_errors
+from brokerbook.sources.csv_records import LINE, parse_headers, read_records, read_table_files
+from brokerbook.sources.store import Store
+from brokerbook.sources.text_files import open_files, read_lines, write_lines
 from brokerbook.tables import CSV_LINES, PREFIXES, PRICES
-from tests.building import frame, settings, write_files
+from tests.building import frame, settings, write_book, write_files
 from tests.comparing import assert_rows
 
 
@@ -36,10 +39,44 @@ def test_archived_lines_survive_a_round_trip_through_files(spark, folder):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         export = write_lines(frame(spark, CSV_LINES, lines), folder / "export")
 
-    assert len(export.names("*long*/part-*")) > 1
+    assert len(export.names("parts/*/part-*")) > len(export.names("parts/file=*")) == 3
     assert_rows(read_lines(export, ["trades.csv"]), lines)
 
 
+def test_the_loader_sees_long_names_byte_order_marks_and_line_numbers_as_archived(spark, tmp_path, folder):
+    # The faulty records are made up for this test.
+    long_name = f"2020-03/{'Московский_торговый_отдел_акций' * 9}/instruments.csv"
+    lines = [
+        (long_name, -5, "instrument_id"),
+        (long_name, 10, "1"),
+        (long_name, 20, "n/a"),
+        (long_name, 21, "\ufeff2"),
+        ("marked/instruments.csv", 1, "\ufeffinstrument_id"),
+        ("marked/instruments.csv", 2, "3"),
+    ]
+    book = write_book(tmp_path / "book", {CSV_LINES: lines})
+
+    counts = run_load_market_data(spark, book, (folder / "store").path).filter("table_name = 'instruments'")
+
+    assert_rows(counts, [("instruments", 4, 3, 0, 1, 1, None)])
+    quarantined = Store(folder / "store").quarantine(CSV_QUARANTINE).read()
+    assert_rows(quarantined.drop("reasons"), [lines[2], lines[3], lines[5]])
+    assert_rows(quarantined.select(*LINE), run_csv_parse_errors(spark, book).select(*LINE))
+    assert_rows(read_lines(unpack_export(spark, book), ["instruments.csv"]), lines)
+
+
+def test_lines_that_are_split_differently_the_second_time_are_refused(spark, tmp_path, folder):
+    write_files(tmp_path, {"prices.csv": "a line\n" * 400})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        in_small_splits = open_files(folder, ["prices.csv"])
+    in_one_split = open_files(folder, ["prices.csv"])
+
+    with pytest.raises(Exception, match="split differently"):
+        in_small_splits.lines.collect()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}), pytest.raises(Exception, match="differently"):
+        read_records(in_one_split.lines, [PRICES], parse_headers(in_one_split.first_lines, [PRICES])).collect()
+
+
 def test_a_line_end_inside_a_line_is_refused(spark, folder):
     with pytest.raises(Exception, match="trades.csv, line 4"):
         write_lines(frame(spark, CSV_LINES, [("trades.csv", 4, "a\nb")]), folder / "export")

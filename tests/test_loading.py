@@ -1,11 +1,12 @@
 """Loads that are run twice, or die half way, must leave what one clean run leaves."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from brokerbook.ingest import sql
+from brokerbook.ingest import loading, sql
 from brokerbook.ingest.batched import BatchedLoad
 from brokerbook.ingest.corrections import record_instrument_history, replay_quarantined_trades, upsert_prices
 from brokerbook.ingest.deliveries import load_deliveries
@@ -26,8 +27,8 @@ from brokerbook.tables import (
     TRADES,
 )
 from tests.awkward_book import AWKWARD_BOOK
-from tests.building import frame, write_book
-from tests.comparing import assert_matches_sql, assert_rows, run_sql
+from tests.building import frame, settings, write_book
+from tests.comparing import assert_matches_sql, assert_rows, counting_shuffled_rows, rows_of, run_sql
 from tests.crashing import Crash, crash_before_commit
 
 
@@ -61,23 +62,71 @@ def test_with_the_whole_row_as_key_a_second_load_adds_nothing_at_all(source, sto
     assert second.inserted.isEmpty()
 
 
-def test_after_compaction_a_load_reads_only_its_own_months_and_gives_the_same_table(awkward_book, source, store):
-    store.compact(*MARKET_TABLES)
+@pytest.mark.parametrize("kind", ["copy", "compacted", "overlay of a copy", "overlay of plain files"])
+def test_a_december_batch_opens_no_other_month_and_gives_the_same_table(awkward_book, source, store, folder, kind):
+    if kind.startswith("overlay"):
+        store = (store if kind.endswith("copy") else source).overlay(folder / "overlay")
     feed = source.read(TRADE_FEED)
-    in_may = F.coalesce(F.col("execution_time").startswith("2020-05"), F.lit(False))
+    in_december = F.coalesce(F.col("execution_time").startswith("2020-12"), F.lit(False))
+    load_feed(store, TRADES, feed.filter(~in_december))
+    load_feed(store, TRADES, feed.filter(in_december))
+    if kind == "compacted":
+        store.compact(*MARKET_TABLES)
 
-    files = store.read(TRADES, near=feed.filter(in_may)).inputFiles()
-    for part in (in_may, in_may, ~in_may):
-        load_feed(store, TRADES, feed.filter(part))
+    with patch.object(loading, "absent_rows", wraps=loading.absent_rows) as key_check:
+        load_feed(store, TRADES, feed.filter(in_december))
 
-    assert files and all("/month=2020-05/" in file for file in files)
+    files = key_check.call_args.args[1].inputFiles()
+    assert files and all("/month=2020-12/" in file for file in files)
     assert_matches_sql(store.read(TRADES), awkward_book, sql.LOAD_TRADES_SQL)
 
 
+def test_compaction_leaves_one_file_a_month_and_then_has_nothing_to_do(source, store):
+    load_feed(store, TRADES, source.read(TRADE_FEED))
+    before = rows_of(store.read(TRADES))
+    with crash_before_commit("_incoming"), pytest.raises(Crash):
+        store.compact(TRADES)
+    assert_rows(store.read(TRADES), before)
+
+    for _ in range(2):
+        store.compact(TRADES)
+
+    months = [file.split("/")[-2] for file in store.read(TRADES).inputFiles()]
+    assert len(months) == len(set(months)) and store.table(TRADES).version() == 1
+    assert_rows(store.read(TRADES), before)
+
+
+def test_feeds_may_reuse_row_ids_and_gain_low_ones(spark, source, folder):
+    store = source.copy_to(folder, INSTRUMENTS).create(TRADES)
+
+    def load(customer: int, row_ids: list[int]) -> list[int]:
+        feed = frame(spark, TRADE_FEED, [(n, date(2020, 12, 1), customer, None, "BUY", n, 1, 1) for n in row_ids])
+        counts = [batch.counts().first() for batch in BatchedLoad(store, TRADES, feed).finish()]
+        assert all(count.n_read == count.n_inserted for count in counts)
+        return [count.n_inserted for count in counts]
+
+    assert [load(1, [1, 2, 4]), load(2, [1, 2, 3, 4]), load(1, [0, 1, 2, 3, 4]), load(2, [1, 2])] == [[3], [4], [2], []]
+    assert_rows(store.read(TRADES).groupBy("customer_id").count(), [(1, 5), (2, 4)])
+
+
+def test_a_price_merge_neither_rewrites_nor_shuffles_what_it_does_not_change(spark, small_book, folder):
+    store = Store.at(spark, small_book).copy_to(folder, INSTRUMENTS, PRICES)
+    before = set(store.read(PRICES).inputFiles())
+    march, may = (store.read(PRICES).filter(F.col("date") == day).first() for day in ("20200316", "20200515"))
+    delivered = [(1, date(2020, 12, 1), march.date, march.price + 1, march.instrument_id), (2, date(2020, 12, 1), *may)]
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), counting_shuffled_rows(spark) as shuffled:
+        outcomes = upsert_prices(store, frame(spark, PRICE_FEED, delivered)).groupBy("outcome").count().collect()
+
+    assert dict(outcomes) == {"updated": 1, "unchanged": store.read(PRICES).count() - 1}
+    assert {file.split("/")[-2] for file in before ^ set(store.read(PRICES).inputFiles())} == {"month=2020-03"}
+    assert 0 < sum(shuffled) < store.read(PRICES).count() / 12
+
+
 def test_accepted_and_quarantined_rows_are_the_feed_after_any_number_of_runs(spark, awkward_book, source, folder):
     for _ in range(2):
         quarantined = run_quarantine_trades(spark, awkward_book, folder.path)
-    both = ParquetTable(folder / "accepted").read().union(quarantined.drop("reasons"))
+    both = spark.read.parquet((folder / "accepted").path).union(quarantined.drop("reasons"))
     assert_rows(both, source.read(TRADE_FEED).drop("delivered_on"))
 
 
@@ -112,7 +161,7 @@ def test_deliveries_that_arrive_after_a_crash_are_loaded_after_the_interrupted_o
 
 def test_a_price_merge_is_all_or_nothing_and_can_be_repeated(awkward_book, source, store):
     feed = source.read(PRICE_FEED)
-    with crash_before_commit("prices.parquet/version="), pytest.raises(Crash):
+    with crash_before_commit("prices.parquet/_incoming"), pytest.raises(Crash):
         upsert_prices(store, feed)
     assert_rows(store.read(PRICES), source.read(PRICES))
 
@@ -133,7 +182,7 @@ def test_the_history_is_the_same_when_the_feed_comes_in_parts_and_again(awkward_
 def test_a_replay_releases_each_trade_once_and_keeps_only_the_unresolved(awkward_book, source, store):
     first = load_feed(store, TRADES, source.read(TRADE_FEED)).counts().first()
     load_feed(store, INSTRUMENTS, source.read(INSTRUMENT_FEED))
-    with crash_before_commit("trade_feed/version="), pytest.raises(Crash):
+    with crash_before_commit("trade_feed/_incoming"), pytest.raises(Crash):
         replay_quarantined_trades(store)
 
     assert_matches_sql(replay_quarantined_trades(store), awkward_book, sql.REPLAY_QUARANTINED_TRADES_SQL)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from brokerbook.operators.keyed import absent_rows
 from brokerbook.plans.portfolio.positions import latest_prices, mark_to_market
-from brokerbook.plans.portfolio.report import portfolio_report_fx
+from brokerbook.plans.portfolio.report import portfolio_report_fx, run_portfolio_report_as_of
 from brokerbook.plans.quality.coverage import valuation_gaps
 from brokerbook.sources.store import read_tables
+from brokerbook.streaming.trading import hourly_volume
 from brokerbook.tables import CURRENCIES, INSTRUMENTS, PREFIXES, PRICES, TRADES
 from tests.building import settings
 from tests.comparing import plan_of
@@ -47,6 +48,22 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_book):
     assert "execution_time" not in scan and "execution_price" not in scan
 
 
+def test_the_day_of_a_past_report_bounds_every_dated_scan(spark, small_book):
+    with settings(spark, FULL_TEXT):
+        pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", plan_of(run_portfolio_report_as_of(spark, small_book))))
+
+    for bound in ("execution_time,2020-06-31", "date,20200631", "date,2020-06-31"):
+        assert f"LessThan({bound})" in pushed
+
+
+def test_hourly_volume_sums_trades_before_any_shuffle_even_without_broadcasts(spark, small_book):
+    with settings(spark, AS_IF_HUGE | FULL_TEXT):
+        plan = plan_of(hourly_volume(*read_tables(spark, small_book, TRADES, INSTRUMENTS)))
+
+    first_shuffle = plan.split("trades.parquet")[0].rpartition("Exchange")[2]
+    assert "partial_sum" in first_shuffle and "Join" not in first_shuffle
+
+
 def test_an_instrument_that_most_customers_hold_is_split_in_both_joins(spark, small_book):
     instrument = F.when(F.col("id") % 2 == 0, 1001).otherwise(F.col("id") % 1000 + 1000)
     trades = spark.range(40_000, numPartitions=8).select("id", F.lit(""), F.lit("BUY"), "id", "id", instrument)

@@ -12,7 +12,7 @@ from brokerbook.sources.parquet_table import ParquetTable
 from brokerbook.sources.store import STORE_VARIABLE, Store
 from brokerbook.sources.workspace import materialize, scratch_folder, scratch_scope, shared_folder
 from brokerbook.tables import PRICES, TEXT, TRADES, Table
-from tests.building import frame
+from tests.building import copy_without_history, frame
 from tests.comparing import assert_rows, rows_of
 from tests.crashing import Crash, crash_before_commit
 
@@ -28,17 +28,64 @@ def test_a_named_batch_is_added_once_even_after_a_replacement(spark, folder):
     assert_rows(table.read(), [(5,), (6,)])
 
 
-def test_an_unfinished_write_is_invisible_and_earlier_readers_are_undisturbed(spark, folder):
+def test_an_unfinished_write_is_invisible_and_an_append_does_not_disturb_readers(spark, folder):
     table = ParquetTable(folder / "table")
-    earlier = table.append(spark.range(2))
-    for write in (table.append, table.replace):
-        with crash_before_commit("table"), pytest.raises(Crash):
+    earlier = table.append(spark.range(2), "first")
+    for write, commit in ((table.append, "table/batch="), (table.replace, "table/_incoming")):
+        with crash_before_commit(commit), pytest.raises(Crash):
             write(spark.range(9))
-    assert_rows(table.read(), [(0,), (1,)])
+    assert_rows(spark.read.parquet(table.location.path), [(0, "first"), (1, "first")])
 
+    table.append(spark.range(3))
+    assert_rows(earlier, [(0,), (1,)])
     table.replace(spark.range(0))
     assert_rows(table.read(), [])
-    assert_rows(earlier, [(0,), (1,)])
+    assert_rows(table.read_batch("first", earlier.schema), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("point", ["_replaced/batch=a", "_replaced/batch=b", "table/batch=version", "_history/0"])
+def test_a_committed_replacement_is_finished_by_the_next_reader(spark, folder, point):
+    table = ParquetTable(folder / "table")
+    for batch in "ab":
+        table.append(spark.range(2), batch)
+    with crash_before_commit(point), pytest.raises(Crash):
+        table.replace(spark.range(7, 8))
+
+    assert_rows(table.read(), [(7,)])
+    assert_rows(spark.read.parquet(table.location.path).select("id"), [(7,)])
+
+
+def test_a_rewrite_that_would_change_a_row_is_refused(spark, folder):
+    table = ParquetTable(folder)
+    table.append(spark.range(2))
+    with pytest.raises(OSError, match="differ"):
+        table.replace(spark.range(1, 3), same_rows=True)
+    assert_rows(table.read(), [(0,), (1,)])
+
+
+def test_steps_count_once_without_the_history(spark, folder, tmp_path):
+    amounts = frame(spark, "key int, amount long", [(1, 100)])
+    for step in range(3):
+        SummedTable(folder / "whole", ["key"], compact_after=2).add(step, amounts)
+    purged = SummedTable(copy_without_history(folder / "whole", folder / "purged"), ["key"])
+
+    offered_again = purged.add(0, amounts)
+
+    assert not list(tmp_path.glob("purged/**/batch=step-000000"))
+    assert_rows(purged.read(), [(1, 300)])
+    with pytest.raises(Exception, match="no longer kept"):
+        offered_again.collect()
+
+
+def test_a_few_keys_open_only_their_own_buckets(spark, folder):
+    table = SummedTable(folder / "state", ["key", "part"], compact_after=2, buckets=8)
+    for step in range(3):
+        table.add(step, spark.range(100, numPartitions=1).selectExpr("id AS key", "0 AS part", "id AS amount"))
+
+    found = table.matching(frame(spark, "key long", [(42,)]))
+
+    assert_rows(found, [(42, 0, 126)])
+    assert len({file.split("/")[-2] for file in found.inputFiles()}) == 1
 
 
 def test_merged_rows_are_inserted_updated_and_deleted_across_compactions(spark, folder):
@@ -49,7 +96,7 @@ def test_merged_rows_are_inserted_updated_and_deleted_across_compactions(spark,
 
     assert_rows(table.read(), [(None, 3), ("c", 4)])
     assert_rows(table.matching(frame(spark, "key string", [(None,), ("a",)])), [(None, 3)])
-    assert ParquetTable(folder).batch_count() <= 2
+    assert len(ParquetTable(folder).parts()) <= 2
 
 
 def test_summed_steps_count_once_across_compactions(spark, folder):

@@ -1,11 +1,14 @@
 """Streams that die in the middle of a batch, or have to repeat a finished one, must still count every row once."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from brokerbook.sources.keyed_table import SummedTable
 from brokerbook.sources.store import Store
-from brokerbook.streaming import sql
+from brokerbook.streaming import sql, trading
 from brokerbook.streaming.inbox import replay
 from brokerbook.streaming.loads import run_stream_load_fx_rates, run_stream_load_trades
 from brokerbook.streaming.prices import (
@@ -19,16 +22,17 @@ from brokerbook.streaming.trading import (
     run_stream_oversell_alerts,
     run_stream_portfolio_report,
 )
-from brokerbook.tables import PRICE_FEED, TRADE_FEED
-from tests.comparing import assert_matches_sql
+from brokerbook.tables import POSITION, PRICE_FEED, TRADE_FEED
+from tests.building import copy_without_history
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.crashing import Crash, crash_before_commit
 
-# Each stream, its result, and the last table that its second step writes.
+# Each stream, its result, and the last table that one of its steps writes.
 STREAMS = [
     (run_stream_load_trades, sql.STREAM_LOAD_TRADES_SQL, "trade_feed/batch=stream-000002"),
-    (run_stream_load_fx_rates, sql.STREAM_LOAD_FX_RATES_SQL, "current_rates/version=000002"),
+    (run_stream_load_fx_rates, sql.STREAM_LOAD_FX_RATES_SQL, "current_rates/_incoming"),
     (run_stream_latest_prices, sql.STREAM_LATEST_PRICES_SQL, "latest_prices/batch=step-000002"),
-    (run_stream_trade_price_match, sql.STREAM_TRADE_PRICE_MATCH_SQL, "waiting_trades/version=000002"),
+    (run_stream_trade_price_match, sql.STREAM_TRADE_PRICE_MATCH_SQL, "waiting_trades/batch=stream-000002"),
     (run_stream_portfolio_report, sql.STREAM_PORTFOLIO_REPORT_SQL, "report/batch=step-000002"),
     (run_stream_hourly_volume, sql.STREAM_HOURLY_VOLUME_SQL, "hourly_volume/batch=step-000002"),
     (run_stream_oversell_alerts, sql.STREAM_OVERSELL_ALERTS_SQL, "balances/batch=step-000002"),
@@ -65,3 +69,18 @@ def test_trades_meet_their_prices_whichever_arrive_first(spark, awkward_book, fo
             start_price_matching(folder / TRADE_FEED.name, folder / PRICE_FEED.name, folder).awaitTermination()
 
     assert_matches_sql(match_table(folder).read(), awkward_book, sql.STREAM_TRADE_PRICE_MATCH_SQL)
+    waited = spark.read.parquet((folder / "waiting_trades").path).select("row_id")
+    assert waited.count() == waited.distinct().count() and not folder.names("*/_history")
+
+
+def test_alerts_restart_alike_from_a_copy_without_history(spark, awkward_book, folder, monkeypatch):
+    monkeypatch.setattr(trading, "SummedTable", partial(SummedTable, compact_after=1))
+    first = folder / "first"
+    run_stream_oversell_alerts(spark, awkward_book, first.path, deliveries=1)
+    copy = copy_without_history(first, folder / "copy")
+
+    trading.start_oversell_alerts(first / "inbox", Store.at(spark, awkward_book), copy).awaitTermination()
+
+    assert not copy.names("balances/batch=step-000000")
+    assert_rows(*(SummedTable(place / "balances", POSITION).read() for place in (copy, first)))
+    assert_matches_sql(trading.alert_table(copy).read(), awkward_book, sql.STREAM_OVERSELL_ALERTS_SQL)

@@ -10,7 +10,6 @@ from brokerbook.cli import main
 from brokerbook.ingest.csv_export import CSV_QUARANTINE, load_export
 from brokerbook.plans.portfolio.report import run_portfolio_report
 from brokerbook.sources.location import Location
-from brokerbook.sources.parquet_table import ParquetTable
 from brokerbook.sources.store import STORE_VARIABLE, Store
 from brokerbook.tables import MARKET_TABLES, STORED_TABLES
 from tests.building import settings, write_files
@@ -85,7 +84,7 @@ def test_a_run_that_stops_between_stages_is_finished_by_the_next(spark, raw, fol
         main(command)
     assert main(command) == 0
 
-    assert_rows(ParquetTable(folder / "report").read(), REPORT)
+    assert_rows(spark.read.parquet((folder / "report").path), REPORT)
     assert [Store.at(spark).read(table).count() for table in STORED_TABLES] == [5, 4, 12, 3, 4]
 
 
@@ -119,7 +118,7 @@ def test_the_report_files_are_sorted_by_numeric_customer_id(spark, awkward_book,
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         run_portfolio_report(spark, awkward_book, str(tmp_path))
 
-    files = sorted(tmp_path.glob("version=*/part-*"))
+    files = sorted(tmp_path.glob("part-*"))
     customers = [customer for file in files for customer in pq.read_table(file)["customer_id"].to_pylist()]
     assert len(files) > 1
     assert customers == sorted(customers)
