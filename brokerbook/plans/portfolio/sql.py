@@ -145,3 +145,24 @@ SELECT customer_id, instrument_id, -min(qty_after) AS opening_qty,
        (arg_max(qty_after, trade_no) - min(qty_after))::DECIMAL(28,6) AS closing_qty,
        arg_max(qty_after, trade_no) < 0 AS dropped_by_report
 FROM ({RUNNING_POSITIONS_SQL}) GROUP BY ALL HAVING opening_qty > 0"""
+
+RETURN_ATTRIBUTION_SQL = f"""
+WITH {PRICED_TRADES}, {QUOTES},
+states AS (
+    SELECT customer_id, instrument_id, day,
+           coalesce(sum(side * execution_size::DECIMAL(28,6)) FILTER (trade_date <= day), 0) AS quantity,
+           coalesce(sum(side * amount) FILTER (trade_date <= day), 0) AS paid
+    FROM priced_trades, unnest([DATE '2020-06-30', DATE '2020-12-30']) days(day)
+    WHERE trade_date <= '2020-12-30' GROUP BY ALL
+),
+valued AS (
+    SELECT states.*, coalesce(dated_prices.price, 0) AS latest, quantity < 0 AS oversold,
+           if(oversold, 0, quantity * latest - paid) AS gain
+    FROM states ASOF LEFT JOIN dated_prices ON states.instrument_id = dated_prices.instrument_id AND day >= quote_date
+)
+SELECT customer_id, sum(s.gain) AS start_return, sum(e.gain) AS end_return,
+       sum(if(s.oversold OR e.oversold, 0, s.quantity * e.latest - s.quantity * s.latest)) AS price_effect,
+       sum(if(s.oversold OR e.oversold, 0, e.gain - s.gain)) - price_effect AS trade_effect,
+       sum(if(e.oversold, -s.gain, 0)) AS oversold_effect, sum(if(s.oversold, e.gain, 0)) AS restored_effect,
+       count(*) FILTER (e.oversold AND NOT s.oversold) AS n_became_oversold
+FROM valued s JOIN valued e USING (customer_id, instrument_id) WHERE s.day < e.day GROUP BY customer_id"""

@@ -230,3 +230,38 @@ SELECT date, currency, stored.price AS stored_price, count(offered.price) AS n_r
        arg_max(offered.price, response_id) AS last_price
 FROM currencies stored JOIN response_rates offered USING (date, currency)
 WHERE offered.price IS NOT NULL GROUP BY ALL HAVING n_differing > 0"""
+
+DELIVERY_HEALTH_SQL = f"""
+WITH delivered AS (
+    SELECT 'instrument_feed' AS feed, delivered_on, NULL::DATE AS day,
+           instrument_id || sector_name || country_name || index_name || instrument_type IS NULL AS incomplete
+    FROM instrument_feed
+    UNION ALL (
+        WITH prices AS (FROM price_feed), {QUOTES}
+        SELECT 'price_feed', delivered_on, quote_date, date || price || instrument_id IS NULL FROM dated_prices)
+    UNION ALL (
+        WITH trades AS (FROM trade_feed), {PRICED_TRADES}
+        SELECT 'trade_feed', delivered_on, trade_date, direction || customer_id || amount || instrument_id IS NULL
+        FROM priced_trades)
+),
+calendar AS (
+    SELECT unnest(generate_series(min(delivered_on), max(delivered_on), INTERVAL 1 DAY))::DATE AS delivered_on
+    FROM delivered
+),
+counts AS (
+    SELECT feed, delivered_on, count(incomplete) AS n_rows, count(*) FILTER (incomplete) AS n_incomplete,
+           count(*) FILTER (delivered_on - day > 7) AS n_late
+    FROM (SELECT *, unnest(['instrument_feed', 'price_feed', 'trade_feed']) AS feed FROM calendar
+          WHERE isodow(delivered_on) <= 5 OR delivered_on IN (SELECT delivered_on FROM delivered))
+    LEFT JOIN delivered USING (feed, delivered_on) GROUP BY ALL
+),
+sized AS (
+    SELECT *, (SELECT avg(n_rows) FROM (
+        FROM counts earlier WHERE earlier.feed = c.feed AND earlier.delivered_on < c.delivered_on AND earlier.n_rows > 0
+        ORDER BY earlier.delivered_on DESC LIMIT 5)) AS usual_rows
+    FROM counts c
+)
+SELECT *, CASE WHEN n_rows = 0 THEN 'fatal' WHEN 20 * n_incomplete > n_rows THEN 'error'
+               WHEN round(4 * abs(n_rows - usual_rows) - usual_rows, 6) > 0 THEN 'warn'
+               WHEN 10 * n_late > n_rows THEN 'alert' ELSE 'ok' END AS level
+FROM sized"""
