@@ -106,7 +106,7 @@ def write_lines(lines: DataFrame, folder: Location) -> Location:
 
 
 def _parts_folder() -> Column:
-    """A digest of the file's name, and the end of that name, by which a reader skips the files that it does not want."""
+    """A digest of the file's name, and the end of that name, by which a reader skips unwanted files."""
     ending = F.regexp_extract(F.right("file_name", F.lit(40)), r"[\w.]*\z", 0)
     return F.concat_ws("-", F.md5("file_name"), ending).alias(_PARTS_FOLDER)
 

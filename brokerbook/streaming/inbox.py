@@ -21,11 +21,7 @@ def read_inbox(inbox: Location, table: Table) -> DataFrame:
 
 
 def start_steps(
-    stream: DataFrame,
-    checkpoint: Location,
-    handle: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    mode: str = "append",
+    stream: DataFrame, checkpoint: Location, handle: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
     """Call `handle` with each batch and its step number, which counts from 1.
 
@@ -38,7 +34,7 @@ def start_steps(
         with scratch_scope():
             handle(rows, batch_id + 1)
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint.path)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint.path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(take_step).start()
 
