@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerbook.llm.corpus import text_or_empty
 from brokerbook.llm.decontamination import find_leaks
 from brokerbook.llm.exact_dedup import find_duplicates
 from brokerbook.llm.jaccard_join import similarity_classes
@@ -68,7 +69,7 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     """Write all documents as shards into a new folder, and list from the written files where each one went."""
     shards = write_shards(read_table(spark, data_dir, "documents"), output_folder(spark, output, "shards"))
     prefix = hash_prefix(F.col("shard_id")).alias("hash_prefix")
-    return shards.select("document.doc_id", "n_bytes", "shard_id", prefix, "shard_bytes")
+    return shards.select("doc_id", F.octet_length(text_or_empty()).alias("n_bytes"), "shard_id", prefix)
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:

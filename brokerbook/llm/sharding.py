@@ -26,7 +26,7 @@ _LEVEL_BITS = 16
 
 
 def assign_shards(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Each row as the struct `document`, with its `n_bytes` of text, its `shard_id` and that shard's `shard_bytes`.
+    """Add each row's `shard_id` and that shard's `shard_bytes` of text, in place of any columns of those names.
 
     The hash covers `doc_id` and text. A shard exceeds the limit only if no bit can split it: it is one document that
     is too long by itself, or repeats of one row.
@@ -34,7 +34,7 @@ def assign_shards(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataF
     if shard_bytes < 1:
         raise ValueError("a shard must be allowed at least one byte")
     bits = F.shiftrightunsigned(F.xxhash64("doc_id", text_or_empty()), 64 - _HASH_BITS)
-    rows = documents.select(
+    rows = documents.drop("shard_id", "shard_bytes").select(
         F.struct("*").alias("document"),
         F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
         bits.bitwiseOR(1 << _HASH_BITS).alias("address"),
@@ -45,14 +45,14 @@ def assign_shards(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataF
         found = look_up(placed.withColumn("prefix", _prefix(depth)), levels[depth], "prefix")
         return found.withColumn("shard", F.coalesce("shard", "entry")).drop("entry")
 
-    return reduce(descend, levels, rows.withColumn("shard", F.lit(None))).select("document", "n_bytes", "shard.*")
+    return reduce(descend, levels, rows.withColumn("shard", F.lit(None))).select("document.*", "shard.*")
 
 
 def write_shards(documents: DataFrame, folder: Location, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write one Parquet file per shard into a new folder, under `shard_id=<n>`, and return the rows as written."""
-    placed = assign_shards(documents, shard_bytes)
+    placed = assign_shards(documents, shard_bytes).drop("shard_bytes")
     placed.repartition("shard_id").write.parquet(folder.path, partitionBy="shard_id")
-    return folder.spark.read.schema(placed.schema).parquet(folder.path).select(*placed.columns)
+    return folder.spark.read.schema(placed.schema).parquet(folder.path)
 
 
 def hash_prefix(shard_id: Column) -> Column:

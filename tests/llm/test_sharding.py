@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brokerbook.llm.queries import document_shards, read_table
 from brokerbook.llm.sharding import assign_shards, hash_prefix, write_shards
 from tests.comparing import assert_rows, plan_of
-from tests.llm.corpora import ODD_DOCUMENTS, documents_of, prose, with_extras
+from tests.llm.corpora import ODD_DOCUMENTS, documents_of, prose
 
 DOCUMENTS = [*ODD_DOCUMENTS, *((number, prose(number, number)) for number in range(60)), *[(77, prose(77, 40))] * 35]
 
@@ -27,15 +27,17 @@ def test_only_oversized_buckets_are_split(spark, limit):
 
     placed = assign_shards(documents, limit)
 
-    found = placed.select("document.doc_id", "n_bytes", hash_prefix(F.col("shard_id")), "shard_bytes")
+    found = placed.select("doc_id", F.octet_length(text), hash_prefix(F.col("shard_id")), "shard_bytes")
     assert_rows(found, by_splitting(hashed.collect(), limit))
     assert not re.search("Python|Arrow|Pandas", plan_of(placed))
 
 
 def test_each_shard_is_one_file_and_all_rows_come_back(spark, folder, tmp_path):
-    written = write_shards(documents_of(spark, DOCUMENTS), folder / "shards", 8000)
+    documents = documents_of(spark, DOCUMENTS)
 
-    assert_rows(written.select("document.*"), with_extras(DOCUMENTS))
+    written = write_shards(documents, folder / "shards", 8000)
+
+    assert_rows(written.drop("shard_id"), documents.drop("shard_id"))
     assert len(list(tmp_path.glob("shards/shard_id=*/*.parquet"))) == written.select("shard_id").distinct().count() > 3
 
 
