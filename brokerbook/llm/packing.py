@@ -39,13 +39,14 @@ class Layout:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add a `sequence_id` and an `offset` to rows that have a `length`, in place of any columns of those names.
+    """Give rows of `doc_id`, `piece` and `length` a `sequence_id` and an `offset`, in place of any such columns.
 
     Sequences are numbered from 0, and their pieces lie without gaps from offset 0. Repeated rows are packed once each.
     A row with a null length, or one below 1, takes no room and gets nulls. A length over the capacity is an error.
     """
     spark, kept = pieces.sparkSession, pieces.drop("sequence_id", "offset")
-    tagged = kept.select(F.struct("*").alias("row"), F.col("length").cast("bigint"), F.xxhash64("*").alias("tag"))
+    tag = F.coalesce(F.when(F.isnotnull("doc_id"), F.xxhash64("doc_id", "piece")), F.monotonically_increasing_id())
+    tagged = kept.select(F.struct("*").alias("row"), F.col("length").cast("bigint"), tag.alias("tag"))
     rows = materialize(tagged.withColumn("lane", F.pmod("tag", shuffle_partitions(spark))))
     takes_room = F.coalesce(F.col("length") > 0, F.lit(False))
     lanes = materialize(rows.filter(takes_room).groupBy("length", "lane").count())

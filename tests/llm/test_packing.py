@@ -72,8 +72,9 @@ def test_sequences_give_their_pieces_back(spark):
 
 
 def test_repeated_rows_missing_lengths_and_clashing_names(spark):
-    extras = dict.fromkeys(("row", "tag", "lane", "rank", "count", "offset"), F.lit("extra"))
-    pieces = frame(spark, "length int", [*[(3,)] * 30, *[(4,)] * 15, (None,), (0,)]).withColumns(extras)
+    extras = dict.fromkeys(("row", "tag", "lane", "rank", "count", "offset"), F.create_map(F.lit("extra"), F.lit(1)))
+    rows = [*[(1, 0, 3)] * 30, *[(None, None, 4)] * 15, (2, 0, None), (3, 0, 0)]
+    pieces = frame(spark, "doc_id long, piece int, length int", rows).withColumns(extras)
 
     placed = pack_pieces(pieces, 10).collect()
 
