@@ -14,7 +14,7 @@ from brokerbook.llm.jaccard_join import drop_near_duplicates
 from brokerbook.llm.queries import packing_manifest, read_table, toxicity_model
 from brokerbook.llm.toxicity import drop_toxic
 from brokerbook.session import build_session
-from brokerbook.sources.workspace import materialize
+from brokerbook.sources.workspace import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents, and return where each piece of those that are left was packed."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        output = scratch_folder(spark).path
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.mode("append").parquet(output)
+        docs = spark.read.parquet(output)
     return docs
 
 
