@@ -6,11 +6,11 @@ If those are interrupted, whoever next opens the folder through this library fin
 """
 
 import json
+import time
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from brokerbook.session import concurrently
@@ -20,28 +20,31 @@ _INCOMING = "_incoming"
 _HISTORY = "_history"
 _REPLACED = "_replaced"
 _OUTGOING_NOTE = "_outgoing.json"
+_PATIENCE_SECONDS = 2
 
 
-def swap_in(draft: Location, folder: Location, outgoing: Iterable[str] | None = None) -> Location:
+def swap_in(draft: Location, folder: Location, outgoing: Iterable[str] | None = None) -> None:
     """Put a draft's entries in place of the folder's `outgoing` ones, by default those with the same names."""
     settled(folder)
     outgoing = draft.names(VISIBLE) if outgoing is None else outgoing
-    draft.write_note(_OUTGOING_NOTE, json.dumps([name for name in outgoing if (folder / name).exists()]))
+    outgoing = [name for name in outgoing if (folder / name).exists()]
+    for parent in {name.rpartition("/")[0] for name in outgoing}:
+        (draft / _REPLACED / parent).make_folder()
+    draft.write_note(_OUTGOING_NOTE, json.dumps(outgoing))
     draft.move_to(folder / _INCOMING)
-    return settled(folder)
+    _finish_swap(folder)
 
 
 def settled(folder: Location) -> Location:
-    """The folder, after finishing any replacement that was committed."""
-    incoming = folder / _INCOMING
-    if incoming.exists():
-        for name in json.loads(incoming.read_note(_OUTGOING_NOTE)):
-            (incoming / _REPLACED / name.rpartition("/")[0]).make_folder()
-            _move_once(folder / name, incoming / _REPLACED / name)
-        for name in incoming.names(VISIBLE):
-            _move_once(incoming / name, folder / name)
-        history = (folder / _HISTORY).make_folder()
-        _move_once(incoming, history / f"{max(map(int, history.names('[0-9]*')), default=0) + 1:06d}")
+    """The folder, once no replacement is under way. One that has stopped making progress is finished here."""
+    incoming, earlier = folder / _INCOMING, None
+    while incoming.exists():
+        progress = [incoming.names(pattern) for pattern in ("*", f"{_REPLACED}/*", f"{_REPLACED}/*/*=*")]
+        if progress == earlier:
+            _finish_swap(folder)
+        else:
+            time.sleep(_PATIENCE_SECONDS)
+        earlier = progress
     return folder
 
 
@@ -84,10 +87,11 @@ class TableSet:
         return [folder.spark.read.parquet((folder / name).path) for name in names]
 
 
-def _move_once(source: Location, target: Location) -> None:
-    """Move, unless an earlier attempt or another process already has."""
-    try:
-        source.move_to(target)
-    except (OSError, Py4JJavaError):
-        if not target.exists():
-            raise
+def _finish_swap(folder: Location) -> None:
+    incoming, history = folder / _INCOMING, (folder / _HISTORY).make_folder()
+    for name in json.loads(incoming.read_note(_OUTGOING_NOTE)):
+        if not (incoming / _REPLACED / name).exists():
+            (folder / name).move_to(incoming / _REPLACED / name)
+    for name in incoming.names(VISIBLE):
+        (incoming / name).move_to(folder / name)
+    incoming.move_to(history / f"{max(map(int, history.names('[0-9]*')), default=0) + 1:06d}")
