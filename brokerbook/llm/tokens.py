@@ -41,12 +41,14 @@ def tokenize_into_pieces(
     `max_tokens` are cut. Set `by_word` for a tokenizer that drops white space and never joins across it: each distinct
     word is then encoded once, which gives the same ids several times faster.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(tokenizer.read_text(encoding="utf-8"))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": tokenizer.read_text(encoding="utf-8")})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if by_word else _Encoder)(Tokenizer.from_str(definition.value))
+        # A worker keeps a broadcast value between tasks, and with it its one tokenizer and the words that it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = (_WordEncoder if by_word else _Encoder)(shared.value["definition"])
         for batch in row_slices(batches, "text", _TOKENIZING_BYTES):
-            ids, counts = encoder.encode(batch["text"])
+            ids, counts = shared.value["encoder"].encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, max_tokens)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
@@ -54,8 +56,10 @@ def tokenize_into_pieces(
 
 
 class _Encoder:
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, definition: str):
+        # Spark already runs a task on every core; more threads would only contend, each with a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after the other, and how many each text has."""
@@ -71,8 +75,8 @@ class _Encoder:
 class _WordEncoder(_Encoder):
     """Remembers the ids of the first `_REMEMBERED_WORDS` distinct words, among which the frequent ones soon are."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__(tokenizer)
+    def __init__(self, definition: str):
+        super().__init__(definition)
         self.words = pa.array([], pa.string())
         self.ids = self._id_lists(self.words)
 
