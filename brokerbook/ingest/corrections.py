@@ -32,23 +32,19 @@ def upsert_prices(store: Store, price_feed: DataFrame) -> DataFrame:
     changes = materialize(compared.filter(~F.col("price").eqNullSafe(F.col("old_price"))))
     changed_keys = changes.select(*key)
 
-    def unchanged(prices: DataFrame) -> DataFrame:
-        near_misses = possibly_matching_rows(prices, changed_keys).join(changed_keys, key, "left_anti")
-        return surely_unmatched_rows(prices, changed_keys).unionByName(near_misses)
-
-    if months := table.partitioning.values_in(changes):
-        parts = table.parts(months)
-        table.replace(unchanged(table.read(parts)).unionByName(changes.drop("old_price")), parts)
-
-    merged = table.read()
-    changed = possibly_matching_rows(merged, changed_keys).join(changes.drop("price"), key)
-    written = changed.unionByName(unchanged(merged).withColumn("old_price", F.col("price")))
-    outcome = (
-        F.when(F.isnull("old_price"), "inserted")
-        .when(F.col("price") != F.col("old_price"), "updated")
-        .otherwise("unchanged")
-    )
-    return written.withColumn("outcome", outcome)
+    def with_changes(prices: DataFrame, columns: DataFrame, how: str) -> DataFrame:
+        joined = possibly_matching_rows(prices, changed_keys).join(columns, key, how)
+        return joined.unionByName(surely_unmatched_rows(prices, changed_keys), allowMissingColumns=True)
+
+    parts = table.parts(table.partitioning.values_in(changes))
+    untouched = table.read(sorted(set(table.partitions()) - set(parts)))
+    rewritten = with_changes(table.read(parts), changed_keys, "left_anti").unionByName(changes.drop("old_price"))
+    if not changes.isEmpty():
+        rewritten = table.replace(rewritten, parts)
+
+    outcomes = changes.drop("price").withColumn("outcome", F.nvl2("old_price", F.lit("updated"), F.lit("inserted")))
+    merged = with_changes(rewritten, outcomes, "left").unionByName(untouched, allowMissingColumns=True)
+    return merged.withColumn("old_price", F.nvl2("outcome", "old_price", "price")).fillna({"outcome": "unchanged"})
 
 
 def first_versions(instruments: DataFrame) -> DataFrame:
