@@ -27,7 +27,6 @@ from brokerbook.llm.arrays import (
     owners_of,
     ranges,
     row_slices,
-    run_lengths,
     run_starts,
     scramble,
     whole_groups,
@@ -42,8 +41,8 @@ from brokerbook.sources.workspace import materialize
 
 # A text takes one place in its block for every so many n-grams.
 _GRAMS_PER_PLACE = 512
-# An n-gram that more texts of a tile share is counted by matrix product instead of pair by pair.
-_FEW_TEXTS = 8
+# An n-gram that more pairs of a tile share is counted by matrix product instead of pair by pair.
+_FEW_PAIRS = 64
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -145,8 +144,8 @@ def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 def _visits(distinct: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each text that shares a band, with those `bands` and its own `block`, once for every block that it `meets`.
 
-    Any way to form blocks gives the same links. Grouping texts by the lowest id that they share a band with keeps
-    most partners in one block, so that few texts travel twice.
+    Any way to form blocks gives the same links. A text's home is the lowest id that it shares a band with, which
+    keeps most partners together, so that few texts travel twice. A large home is dealt into several blocks.
     """
     entries = distinct.select(DOC, "copies", "places", F.explode("bands").alias("band"))
     label = F.coalesce(F.col(DOC).doc_id, F.col(DOC).text_hash)
@@ -156,12 +155,17 @@ def _visits(distinct: DataFrame, settings: JoinSettings) -> DataFrame:
         shared.groupBy(DOC, "copies", "places").agg(F.min("home").alias("home"), F.collect_list("band").alias("bands"))
     )
     homes = candidates.groupBy("home").agg(F.ceil(F.sum("places") / settings.block_places).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64(DOC), F.coalesce("n_blocks", F.lit(1))))
-    placed = look_up(candidates, homes.filter(F.col("n_blocks") > 1), "home").withColumn("block", block)
-    members = placed.select(DOC, "copies", "block", F.explode("bands").alias("band"))
-    hosts = members.select("band", F.col("block").alias("meets")).distinct()
-    visits = look_up(members, hosts, "band", "inner").groupBy(DOC, "copies", "block", "meets")
-    return materialize(visits.agg(F.collect_list("band").alias("bands")))
+    housed = look_up(candidates, homes, "home")
+    hosts = housed.select(F.explode("bands").alias("band"), "home", "n_blocks").distinct()
+    block = F.xxhash64("home", F.pmod(F.xxhash64(DOC), "n_blocks")).alias("block")
+    guests = housed.select(DOC, "copies", block, F.explode("bands").alias("band"))
+    return materialize(
+        look_up(guests, hosts, "band", "inner")
+        .groupBy(DOC, "copies", "block", "home", "n_blocks")
+        .agg(F.collect_list("band").alias("bands"))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .select(DOC, "copies", "bands", "block", F.xxhash64("home", "number").alias("meets"))
+    )
 
 
 def _verified(texts: DataFrame, visits: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -182,41 +186,59 @@ def _verified(texts: DataFrame, visits: DataFrame, settings: JoinSettings) -> Da
 
 
 def _verify_tiles(batch: pa.RecordBatch, grams: np.ndarray, offsets: np.ndarray, threshold: float) -> pa.RecordBatch:
-    block, meets, copies = (batch[name].to_numpy() for name in ("block", "meets", "copies"))
+    """Compare each tile's `low` block with its `high` one. They are the same block if its texts meet each other."""
+    block, low, high, copies = (batch[name].to_numpy() for name in ("block", "low", "high", "copies"))
     bands, band_offsets = batch["bands"].values.to_numpy(), batch["bands"].offsets.to_numpy()
-    partners, lowest = np.zeros(len(batch), np.int64), np.arange(len(batch))
+    similar, lowest = np.zeros(len(batch), np.int64), np.arange(len(batch))
     for first, end in pairwise([*group_starts(batch, "low", "high"), len(batch)]):
-        tile = slice(first, end)
-        is_candidate = (_overlaps(bands, band_offsets[first : end + 1]) > 0) & (block[tile] == meets[tile, None])
-        common = _overlaps(grams, offsets[first : end + 1])
-        sizes = common.diagonal()
-        linked = is_candidate & (common / (sizes + sizes[:, None] - common) >= threshold)
-        np.fill_diagonal(linked, True)
-        partners[tile] = linked @ copies[tile] - copies[tile]
-        lowest[tile] = lowest_linked(linked, lowest[tile], lowest[tile])[: end - first]
+        sides = block[first:end] == low[first], block[first:end] == high[first]
+        left, right = (first + np.flatnonzero(side) for side in sides)
+        shared_bands, _ = _overlaps(bands, band_offsets[first : end + 1], *sides)
+        common, sizes = _overlaps(grams, offsets[first : end + 1], *sides)
+        linked = (shared_bands > 0) & (common / (sizes - common) >= threshold)
+        similar[left], similar[right] = linked @ copies[right], copies[left] @ linked
+        lowest[np.append(left, right)] = lowest_linked(linked, left, right)
+    partners = similar - copies * (low == high)
     findings = pa.record_batch([batch[DOC], partners, batch[DOC].take(lowest)], [DOC, "partners", "lowest"])
     return findings.filter(partners > 0)
 
 
-def _overlaps(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For consecutive lists, the matrix of how many distinct values each two have in common."""
-    size, values = len(offsets) - 1, values[offsets[0] : offsets[-1]]
-    cells = np.sort(np.unique(values, return_inverse=True)[1] * size + owners_of(np.diff(offsets)))
-    value, owner = np.divmod(cells[run_starts(cells)], size)
-    spread = run_lengths(run_starts(value), len(value))
-    is_common = spread > _FEW_TEXTS
-    overlaps = np.zeros((size, size))
-
-    few = np.flatnonzero((spread[value] > 1) & ~is_common[value])
-    later = np.searchsorted(value, value[few], "right") - few - 1
-    np.add.at(overlaps, (np.repeat(owner[few], later), owner[ranges(few + 1, later)]), 1)
-    overlaps = overlaps + overlaps.T
-
-    column, row = (np.cumsum(is_common) - 1)[value[is_common[value]]], owner[is_common[value]]
-    for part in range(math.ceil(is_common.sum() / _COLUMNS_AT_ONCE)):
-        some = slice(*np.searchsorted(column, [part * _COLUMNS_AT_ONCE, (part + 1) * _COLUMNS_AT_ONCE]))
-        holds = np.zeros((size, column[some][-1] % _COLUMNS_AT_ONCE + 1), np.float32)
-        holds[row[some], column[some] % _COLUMNS_AT_ONCE] = 1
-        overlaps += holds @ holds.T
-    np.fill_diagonal(overlaps, np.bincount(owner, minlength=size))
-    return overlaps
+def _overlaps(
+    values: np.ndarray, offsets: np.ndarray, is_left: np.ndarray, is_right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each left and each right one of consecutive lists, as sets: their intersection, and their sizes added up."""
+    distinct, codes = np.unique(values[offsets[0] : offsets[-1]], return_inverse=True)
+    cells = np.sort(codes * len(is_left) + owners_of(np.diff(offsets)))
+    value, owner = np.divmod(cells[run_starts(cells)], len(is_left))
+    left, right = (_Sets.chosen(value, owner, side, len(distinct)) for side in (is_left, is_right))
+    shape, is_frequent = (len(left.sizes), len(right.sizes)), left.holders * right.holders > _FEW_PAIRS
+
+    n_pairs = np.where(is_frequent, 0, right.holders)[left.value]
+    partner = right.owner[ranges(offsets_of(right.holders)[left.value], n_pairs)]
+    common = np.bincount(np.repeat(left.owner, n_pairs) * shape[1] + partner, minlength=math.prod(shape)).reshape(shape)
+    frequent = np.flatnonzero(is_frequent)
+    for first in range(0, len(frequent), _COLUMNS_AT_ONCE):
+        columns = frequent[first : first + _COLUMNS_AT_ONCE]
+        common += (left.matrix(columns) @ right.matrix(columns).T).astype(int)
+    return common, left.sizes[:, None] + right.sizes
+
+
+@dataclass(frozen=True)
+class _Sets:
+    """Sets of numbered values, as pairs of a `value` and its `owner`, sorted by value."""
+
+    value: np.ndarray
+    owner: np.ndarray
+    sizes: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def chosen(cls, value: np.ndarray, owner: np.ndarray, is_chosen: np.ndarray, n_values: int) -> "_Sets":
+        value, owner = value[is_chosen[owner]], (np.cumsum(is_chosen) - 1)[owner[is_chosen[owner]]]
+        return cls(value, owner, np.bincount(owner, minlength=is_chosen.sum()), np.bincount(value, minlength=n_values))
+
+    def matrix(self, values: np.ndarray) -> np.ndarray:
+        """One row per set, with a 1 in the column of each of these values that it holds."""
+        holds, holders = np.zeros((len(self.sizes), len(values)), np.float32), self.holders[values]
+        holds[self.owner[ranges(np.searchsorted(self.value, values), holders)], owners_of(holders)] = 1
+        return holds
