@@ -3,6 +3,8 @@
 Unless it says otherwise, an operator reads the columns `doc_id` and `text` and treats its input as follows. A null
 text is an empty one. A text is processed whole, however long it is. A null or repeated `doc_id` is carried along, and
 its row is judged by its own text. Other columns are never read, whatever their names. No rows in gives no rows out.
+
+Most operators scan their input more than once rather than shuffle its texts, so it is best a written table.
 """
 
 import sys

@@ -12,13 +12,23 @@ The benchmark is indexed in blocks of bounded size, and documents are searched w
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerbook.llm.arrays import lists_of, offsets_of, owners_of, ranges, slices_of, text_slices, window_hashes
+from brokerbook.llm.arrays import (
+    lists_of,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    slices_of,
+    text_slices,
+    window_hashes,
+)
 from brokerbook.llm.corpus import DOC, document_key, readable_text, with_findings
 from brokerbook.llm.words import Words, letters_and_digits
 from brokerbook.sources.workspace import materialize
@@ -26,6 +36,7 @@ from brokerbook.sources.workspace import materialize
 BLOCK_CHARS = 2**21
 
 _SIEVE_BITS = 22
+_PASSAGES_PER_SECTION = 32
 _HITS_AT_ONCE = 2**19
 _NO_CHARACTER = 0
 
@@ -48,12 +59,16 @@ class MatchSettings:
 
 
 class QGramIndex:
-    """The q-grams of one block of items, sorted by hash, behind a sieve that rules out most of a text at a glance."""
+    """The q-grams of one block of items, sorted by hash, behind a sieve that rules out most of a text at a glance.
+
+    Items are indexed as overlapping sections of a few passages, each distinct one once. So neither a very long item
+    nor one that repeats itself multiplies the work for a hit.
+    """
 
     def __init__(self, items: pa.Array, settings: MatchSettings):
-        self.settings, self.alphabet = settings, letters_and_digits()
+        self.settings, self.alphabet, self.n_items = settings, letters_and_digits(), len(items)
         self.points, sizes = Words.of(items, self.alphabet).joined()
-        self.starts, self.lengths = offsets_of(sizes)[:-1], np.maximum(sizes - 1, 0)
+        self.items, self.starts, self.lengths = self._distinct_sections(sizes)
         self.passage = np.minimum(self.lengths, settings.passage_chars)
         self.budget = settings.budget(self.passage)
         self.needed = self.passage + 1 - settings.q * (self.budget + 1)
@@ -63,7 +78,7 @@ class QGramIndex:
         n_grams = np.maximum(self.lengths - settings.q + 1, 0)
         hashes = window_hashes(self.points, settings.q)[ranges(self.starts, n_grams)]
         order = np.argsort(hashes)
-        self.hashes, self.items, self.offsets = hashes[order], owners_of(n_grams)[order], ranges(0, n_grams)[order]
+        self.hashes, self.sections, self.offsets = hashes[order], owners_of(n_grams)[order], ranges(0, n_grams)[order]
         self.shift = 64 - max(_SIEVE_BITS, len(hashes).bit_length() + 4)
         self.sieve = np.zeros(2 ** (64 - self.shift), bool)
         self.sieve[hashes >> self.shift] = True
@@ -71,17 +86,31 @@ class QGramIndex:
     def search(self, texts: pa.Array) -> np.ndarray:
         """Rows of a text's number, the number of an item that it holds, and the fewest edits of any passage."""
         points, sizes = Words.of(texts, self.alphabet).joined()
-        bounds, found = offsets_of(sizes), [np.empty((0, 3), int)]
-        for positions, items, offsets in self._shared_grams(points):
+        bounds, best = offsets_of(sizes), np.empty((0, 2), int)
+        for positions, sections, offsets in self._shared_grams(points):
             owners = np.searchsorted(bounds, positions, "right") - 1
-            owner, item, start, diagonal = self._promising_passages(owners, items, offsets, positions - offsets)
-            edits = self._align(points, bounds[owner], bounds[owner + 1] - 1, item, start, diagonal)
-            found.append(np.column_stack([owner, item, edits])[edits <= self.budget[item]])
-        matches = np.unique(np.concatenate(found), axis=0)
-        return matches[np.unique(matches[:, :2], axis=0, return_index=True)[1]]
+            can_improve = ~np.isin(owners * self.n_items + self.items[sections], best[best[:, 1] == 0, 0])
+            if can_improve.any():
+                hits = (column[can_improve] for column in (owners, sections, offsets, positions - offsets))
+                owner, section, start, diagonal = self._promising_passages(*hits)
+                edits = self._align(points, bounds[owner], bounds[owner + 1] - 1, section, start, diagonal)
+                found = np.column_stack([owner * self.n_items + self.items[section], edits])
+                matches = np.unique(np.vstack([best, found[edits <= self.budget[section]]]), axis=0)
+                best = matches[run_starts(matches[:, 0])]
+        return np.column_stack([*np.divmod(best[:, 0], self.n_items), best[:, 1]])
+
+    def _distinct_sections(self, sizes: np.ndarray) -> np.ndarray:
+        """Three rows: each section's item, start and length."""
+        step, passage, sections = _PASSAGES_PER_SECTION * self.settings.stride, self.settings.passage_chars, {}
+        for item, (first, beyond) in enumerate(pairwise(offsets_of(sizes))):
+            end = max(beyond - 1, first)
+            for start in range(first, max(end - passage, first) + 1, step):
+                section = self.points[start : min(start + step + passage, end)]
+                sections.setdefault((item, section.tobytes()), (item, start, len(section)))
+        return np.array(list(sections.values()), int).reshape(-1, 3).T
 
     def _shared_grams(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Each hit's position, item and offset in the item, in overlapping stretches with a bounded number of hits."""
+        """Each hit's position, section and offset there, in overlapping stretches with a bounded number of hits."""
         hashes = window_hashes(points, self.settings.q)
         positions = np.flatnonzero(self.sieve.take((hashes >> self.shift).view(np.int64)))
         first = np.searchsorted(self.hashes, hashes[positions])
@@ -90,48 +119,47 @@ class QGramIndex:
         for part in slices_of(counts, _HITS_AT_ONCE):
             stretch = slice(part.start, np.searchsorted(positions, positions[part.stop - 1] + reach))
             grams = ranges(first[stretch], counts[stretch])
-            if len(grams):
-                yield np.repeat(positions[stretch], counts[stretch]), self.items[grams], self.offsets[grams]
+            yield np.repeat(positions[stretch], counts[stretch]), self.sections[grams], self.offsets[grams]
 
     def _promising_passages(
-        self, owners: np.ndarray, items: np.ndarray, offsets: np.ndarray, diagonals: np.ndarray
+        self, owners: np.ndarray, sections: np.ndarray, offsets: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        """The text, item, start and first diagonal of each passage that has enough hits within one band."""
+        """The text, section, start and first diagonal of each passage that has enough hits within one band."""
         bands = diagonals // self.band_step
         lowest, longest, stride = bands.min() - 1, self.lengths.max(), self.settings.stride
         shape = owners.max() + 1, len(self.lengths), bands.max() - lowest + 1
-        cells = np.ravel_multi_index((owners, items, bands - lowest), shape)
+        cells = np.ravel_multi_index((owners, sections, bands - lowest), shape)
         regions, region_of, hits = np.unique(np.append(cells, cells - 1), return_inverse=True, return_counts=True)
-        owner, item, band = np.unravel_index(regions, shape)
-        is_dense = hits >= self.needed[item]
+        owner, section, band = np.unravel_index(regions, shape)
+        is_dense = hits >= self.needed[section]
         marks = np.sort((region_of * longest + np.tile(offsets, 2))[is_dense[region_of]])
 
-        last_start = (self.lengths - self.passage)[item]
+        last_start = (self.lengths - self.passage)[section]
         n_passages = np.where(is_dense, -(-last_start // stride) + 1, 0)
         region = owners_of(n_passages)
-        item, start = item[region], np.minimum(ranges(0, n_passages) * stride, last_start[region])
+        section, start = section[region], np.minimum(ranges(0, n_passages) * stride, last_start[region])
         first = region * longest + start
-        last = first + self.passage[item] - self.settings.q
-        kept = np.searchsorted(marks, last, "right") - np.searchsorted(marks, first) >= self.needed[item]
-        return owner[region][kept], item[kept], start[kept], (band[region][kept] + lowest) * self.band_step
+        last = first + self.passage[section] - self.settings.q
+        kept = np.searchsorted(marks, last, "right") - np.searchsorted(marks, first) >= self.needed[section]
+        return owner[region][kept], section[kept], start[kept], (band[region][kept] + lowest) * self.band_step
 
     def _align(
         self,
         points: np.ndarray,
         begin: np.ndarray,
         end: np.ndarray,
-        item: np.ndarray,
+        section: np.ndarray,
         start: np.ndarray,
         diagonal: np.ndarray,
     ) -> np.ndarray:
         """Each passage's edit distance to the text from `begin` to `end`, within its band. All are aligned at once."""
         lanes = np.arange(2 * self.band_step, dtype=np.int32)[:, None]
-        length, origin = self.passage[item], start + diagonal + lanes
+        length, origin = self.passage[section], start + diagonal + lanes
         costs = np.zeros(origin.shape, np.int32)
         for row in range(length.max(initial=0)):
             at = origin + row
             text = np.where((at >= begin) & (at < end), points.take(at, mode="clip"), _NO_CHARACTER)
-            step = costs + (text != self.points.take(self.starts[item] + start + row, mode="clip"))
+            step = costs + (text != self.points.take(self.starts[section] + start + row, mode="clip"))
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
             costs = np.where(row < length, np.minimum.accumulate(step - lanes) + lanes, costs)
         return costs.min(axis=0)

@@ -52,8 +52,9 @@ def by_aligning_everything(texts, items, settings):
                 yield [text_no, item_no, edits]
 
 
-@pytest.mark.parametrize("hits_at_once", [40, 10**6])
-def test_the_filter_loses_no_match(monkeypatch, hits_at_once):
+@pytest.mark.parametrize(("hits_at_once", "passages_per_section"), [(40, 2), (10**6, 32)])
+def test_the_filter_loses_no_match(monkeypatch, hits_at_once, passages_per_section):
+    monkeypatch.setattr(decontamination, "_PASSAGES_PER_SECTION", passages_per_section)
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
     dice, settings = random.Random(hits_at_once), MatchSettings(passage_chars=20, stride=3, error_rate=0.15, q=4)
 
@@ -72,6 +73,12 @@ def test_the_filter_loses_no_match(monkeypatch, hits_at_once):
     assert QGramIndex(pa.array(items), settings).search(pa.array(texts)).tolist() == expected
 
 
+def test_a_long_item_and_a_long_text_that_both_repeat_themselves():
+    index = QGramIndex(pa.array(["la " * 50_000, prose(1, 50_000)]), MatchSettings())
+
+    assert index.search(pa.array(["la " * 50_000, prose(1, 50_000)[-100:]])).tolist() == [[0, 0, 0], [1, 1, 0]]
+
+
 @pytest.mark.parametrize("block_chars", [BLOCK_CHARS, 400])
 def test_whole_partial_and_edited_items_are_found(spark, block_chars):
     found = find_leaks(documents_of(spark, [*LEAKING, *CLEAN]), frame(spark, ITEMS, BENCHMARK), block_chars=block_chars)
