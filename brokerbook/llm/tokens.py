@@ -1,7 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 from pathlib import Path
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from brokerbook.llm.arrays import offsets_of, owners_of, ranges, row_slices
+from brokerbook.llm.arrays import lists_of, offsets_of, owners_of, ranges, row_slices
 from brokerbook.llm.corpus import readable_text
 
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
@@ -20,7 +20,8 @@ ID_BYTES = 4
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _TOKENIZING_BYTES = 2**22
-_ENCODED_AT_ONCE = 256
+_WORDS_AT_ONCE = 256
+_DIVIDER = " \x01 "
 _REMEMBERED_WORDS = 2**20
 
 
@@ -48,8 +49,7 @@ def tokenize_into_pieces(
         if "encoder" not in shared.value:
             shared.value["encoder"] = (_WordEncoder if by_word else _Encoder)(shared.value["definition"])
         for batch in row_slices(batches, "text", _TOKENIZING_BYTES):
-            ids, counts = shared.value["encoder"].encode(batch["text"])
-            yield _pieces(batch["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, max_tokens)
+            yield _pieces(batch["doc_id"], shared.value["encoder"].encode(batch["text"]), end_id, max_tokens)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
     return texts.mapInArrow(tokenize, _PIECES)
@@ -61,15 +61,12 @@ class _Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, one text after the other, and how many each text has."""
-        ids = self._id_lists(texts)
-        return ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(int)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return self._each(texts.to_pylist())
 
-    def _id_lists(self, texts: pa.Array) -> pa.ListArray:
-        groups = batched(texts.to_pylist(), _ENCODED_AT_ONCE)
-        encodings = (self.tokenizer.encode_batch_fast(list(group), add_special_tokens=False) for group in groups)
-        return pa.array((encoding.ids for group in encodings for encoding in group), pa.list_(pa.uint32()))
+    def _each(self, texts: Sequence[str]) -> pa.ListArray:
+        encodings = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+        return pa.array((encoding.ids for [encoding] in encodings), pa.list_(pa.uint32()))
 
 
 class _WordEncoder(_Encoder):
@@ -77,25 +74,37 @@ class _WordEncoder(_Encoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self.words = pa.array([], pa.string())
-        self.ids = self._id_lists(self.words)
+        self.words, self.ids = pa.array([], pa.string()), self._each([])
+        self.divider = self._each([_DIVIDER]).flatten().to_numpy()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        remembered = pc.index_in(self.words, words.dictionary)
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        remembered = pc.index_in(self.words, words)
         old = remembered.drop_null().to_numpy()
-        new = np.setdiff1d(np.arange(len(words.dictionary)), old, assume_unique=True)
-        new_words = words.dictionary.take(new)
-        new_ids = self._id_lists(new_words)
-        table = pa.concat_arrays([self.ids.filter(remembered.is_valid()), new_ids])
+        new = np.setdiff1d(np.arange(len(words)), old, assume_unique=True)
+        old_ids, new_words = self.ids.filter(remembered.is_valid()), words.take(new)
+        new_ids = [self._together(group) for group in batched(new_words.to_pylist(), _WORDS_AT_ONCE)]
         if len(self.words) < _REMEMBERED_WORDS:
-            self.words, self.ids = pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.ids, new_ids])
-        ids = table.take(np.argsort(np.append(old, new))).take(words.indices)
-        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[split.offsets.to_numpy()]).astype(int)
+            self.words, self.ids = pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.ids, *new_ids])
+        return pa.concat_arrays([old_ids, *new_ids]).take(np.argsort(np.append(old, new)))
+
+    def _together(self, words: Sequence[str]) -> pa.ListArray:
+        """Encode words as one text with a divider after each, which costs half as much, unless one holds a divider."""
+        ids = self._each([_DIVIDER.join([*words, ""])]).flatten().to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self.divider))
+        if len(self.divider) != 1 or len(ends) != len(words):
+            return self._each(words)
+        return lists_of(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_tokens: int) -> pa.RecordBatch:
+def _pieces(doc_ids: pa.Array, tokens: pa.ListArray, end_id: int, max_tokens: int) -> pa.RecordBatch:
+    counts = tokens.value_lengths().to_numpy().astype(np.int64) + 1
+    ids = np.insert(tokens.flatten().to_numpy(), np.cumsum(counts - 1), end_id)
     n_pieces = -(-counts // max_tokens)
     owners, piece = owners_of(n_pieces), ranges(0, n_pieces)
     length = np.minimum(counts[owners] - piece * max_tokens, max_tokens)

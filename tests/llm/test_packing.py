@@ -22,6 +22,7 @@ DOCUMENTS = [
     *((number, prose(number, 7 * number)) for number in range(40)),
     (50, "it's  e\u0301 \u0301e ΟΔΟΣ a\u00a0b\x1cc\x85d <|endoftext|>x 'll\v!?"),
     (51, "a " * 4095),
+    (53, "control \x01 characters x\x01 \x01\x01 \x01y"),
     (52, "a " * 4096),
 ]
 
