@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.operators.joins import look_up
 from brokerbook.operators.ordered import OrderedGroups, so_far
-from brokerbook.session import concurrently
+from brokerbook.session import concurrently, shuffle_partitions
 from brokerbook.sources.location import Location
 from brokerbook.sources.workspace import materialize
 
@@ -44,7 +44,12 @@ def steady_splits(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_LEAST_SPLITS)
 
 
-def open_files(folder: Location, names: Iterable[str]) -> TextFiles:
+def list_files(folder: Location) -> DataFrame:
+    """The raw text under a folder. Several calls of `open_files` can share it, so that the folder is listed once."""
+    return folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
+
+
+def open_files(folder: Location, names: Iterable[str], listing: DataFrame | None = None) -> TextFiles:
     """The files under `folder` whose last name is one of `names`. Call it, and use its lines, within `steady_splits`.
 
     `file_name` is the path from the folder, without the ending of a compressed file. Lines may end in LF or CRLF.
@@ -53,7 +58,7 @@ def open_files(folder: Location, names: Iterable[str]) -> TextFiles:
     """
     path, text = F.col("_metadata.file_path"), F.col("value")
     wanted = rf"({'|'.join(map(re.escape, names))})({_COMPRESSED}|/part-[^/]+)?\z"
-    scan = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True).filter(path.rlike(wanted))
+    scan = (list_files(folder) if listing is None else listing).filter(path.rlike(wanted))
     lines = scan.select(
         path.alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -95,7 +100,8 @@ def write_lines(lines: DataFrame, folder: Location) -> Location:
     broken = F.raise_error(F.format_string("%s, line %d: a line cannot contain a line end", "file_name", "line_no"))
     text = F.when(F.col("line_text").contains("\n"), broken).otherwise(F.col("line_text"))
     named = lines.select(_parts_folder(), "line_no", text.alias("line_text"))
-    in_order = named.repartitionByRange(_PARTS_FOLDER, "line_no").sortWithinPartitions(_PARTS_FOLDER, "line_no")
+    ranges = named.repartitionByRange(shuffle_partitions(folder.spark), _PARTS_FOLDER, "line_no")
+    in_order = ranges.sortWithinPartitions(_PARTS_FOLDER, "line_no")
     writer = in_order.select(_PARTS_FOLDER, "line_text").write.partitionBy(_PARTS_FOLDER)
     concurrently(
         folder.spark,

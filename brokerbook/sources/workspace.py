@@ -61,12 +61,12 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a written table.
 
     This cuts the lineage in a way that survives lost executors. Later steps read only the columns they need, and the
-    planner sees the true size of the rows when it decides whether to broadcast them.
+    planner sees the true size of the rows when it decides whether to broadcast them. A partition column comes last.
     """
     path = scratch_folder(rows.sparkSession).path
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
