@@ -6,17 +6,20 @@ MinHash signatures are candidates, and are linked if the Jaccard similarity of t
 Candidate pairs are never written out, since a large group of near copies has too many. Instead each text lives in one
 block of bounded size, mostly with its partners, and visits the other blocks in which it has any. Two blocks meet in a
 tile, where one task verifies all their candidates and reports only counts and a forest that spans the links.
+
+The blocks of a very large group would still all have to meet. So one linear pass first finds its crowd, the texts that
+are proven to belong together, and those are then compared only with texts outside it.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerbook.functions.numeric import lowest_linked
@@ -44,6 +47,8 @@ _GRAMS_PER_PLACE = 512
 # An n-gram that more pairs of a tile share is counted by matrix product instead of pair by pair.
 _FEW_PAIRS = 64
 _COLUMNS_AT_ONCE = 2048
+# Up to this many blocks in one home, letting them all meet costs less than another pass over the texts.
+_FEW_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -70,24 +75,28 @@ class JoinSettings:
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall} at {self.threshold}")
 
 
+# From the texts and the candidates in large homes: some of those candidates, each with the label of its `crowd`.
+_CrowdSearch = Callable[[DataFrame, DataFrame, JoinSettings], DataFrame]
+
+
 def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Per row: `doc_id`, its `class_id` and `n_links`, the number of other rows that are similar to it.
 
     A class is whatever links connect, and is named by its lowest `doc_id`. Copies and repeated rows are linked to each
     other, and so are all texts without a word.
     """
-    rows = _classified(documents, settings)
+    rows = _classified(documents, settings, _cliques)
     return rows.select(F.col(DOC).doc_id.alias("doc_id"), F.col("root").doc_id.alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each class, that with the lowest `doc_id`, with all its columns."""
-    linked = _classified(documents, settings).filter(F.col("n_links") > 0)
+    linked = _classified(documents, settings, _connected_crowds).filter(F.col("n_links") > 0)
     verdicts = linked.select(DOC, (F.col(DOC) == F.col("root")).alias("kept")).distinct()
     return apply_verdicts(documents, materialize(verdicts))
 
 
-def _classified(documents: DataFrame, settings: JoinSettings) -> DataFrame:
+def _classified(documents: DataFrame, settings: JoinSettings, find_crowds: _CrowdSearch) -> DataFrame:
     texts = documents.select(document_key(), readable_text().alias("text"))
     sketches = materialize(_sketches(texts, settings))
     distinct = materialize(
@@ -97,7 +106,7 @@ def _classified(documents: DataFrame, settings: JoinSettings) -> DataFrame:
             *(F.first(name).alias(name) for name in ("places", "bands")),
         )
     )
-    findings = materialize(_verified(texts, _visits(distinct, settings), settings))
+    findings = _findings(texts, distinct, settings, find_crowds)
     roots = component_roots(findings.select(DOC, "lowest")).withColumnRenamed("node", DOC)
     partners = findings.groupBy(DOC).agg(F.sum("partners").alias("partners"))
     classes = look_up(look_up(distinct.select("digest", DOC, "copies"), partners, DOC), roots, DOC).select(
@@ -141,35 +150,92 @@ def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     return texts.mapInArrow(sketch, f"{DOC} {DOC_TYPE}, digest binary, places long, bands array<long>")
 
 
-def _visits(distinct: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each text that shares a band, with those `bands` and its own `block`, once for every block that it `meets`.
+def _findings(texts: DataFrame, distinct: DataFrame, settings: JoinSettings, find_crowds: _CrowdSearch) -> DataFrame:
+    """The results of all tiles, and for each member of a crowd that fills a block, the other members as `partners`."""
+    candidates = _candidates(distinct.withColumn("crowd", F.lit(None).cast("bigint")), settings)
+    crowded = candidates.filter(F.col("n_blocks") > _FEW_BLOCKS).drop("crowd")
+    if crowded.isEmpty():
+        return _verified(texts, _visits(candidates), settings)
+    members = find_crowds(texts, materialize(crowded), settings)
+    crowds = members.groupBy("crowd").agg(
+        F.sum("copies").alias("rows"), F.sum("places").alias("size"), F.min(DOC).alias("lowest")
+    )
+    settled = look_up(members, crowds.filter(F.col("size") > settings.block_places), "crowd", "inner")
+    settled = materialize(settled.select(DOC, "crowd", (F.col("rows") - F.col("copies")).alias("partners"), "lowest"))
+    undecided = _candidates(look_up(candidates.drop("crowd"), settled.select(DOC, "crowd"), DOC), settings)
+    return _verified(texts, _visits(undecided), settings).unionByName(settled.drop("crowd"))
+
+
+def _candidates(sketches: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each text that shares a band beyond its own crowd, with those `bands`, its `home` and that home's `n_blocks`.
 
-    Any way to form blocks gives the same links. A text's home is the lowest id that it shares a band with, which
-    keeps most partners together, so that few texts travel twice. A large home is dealt into several blocks.
+    Any way to form blocks gives the same links. A text's home is its crowd, or else the lowest id that it shares a band
+    with, which keeps most partners together, so that few texts travel twice. A large home is dealt into several blocks.
     """
-    entries = distinct.select(DOC, "copies", "places", F.explode("bands").alias("band"))
-    label = F.coalesce(F.col(DOC).doc_id, F.col(DOC).text_hash)
-    buckets = entries.groupBy("band").agg(F.min(label).alias("home"), F.count("*").alias("texts"))
-    shared = look_up(entries, buckets.filter(F.col("texts") > 1).drop("texts"), "band", "inner")
-    candidates = materialize(
-        shared.groupBy(DOC, "copies", "places").agg(F.min("home").alias("home"), F.collect_list("band").alias("bands"))
-    )
+    carried = DOC, "copies", "places", "crowd"
+    entries = sketches.select(*carried, F.explode("bands").alias("band"))
+    label, party = F.coalesce(F.col(DOC).doc_id, F.col(DOC).text_hash), F.coalesce("crowd", F.xxhash64(DOC))
+    buckets = entries.groupBy("band").agg(F.min(label).alias("home"), (F.min(party) < F.max(party)).alias("is_mixed"))
+    shared = look_up(entries, buckets.filter("is_mixed").drop("is_mixed"), "band", "inner")
+    home = F.min(F.coalesce("crowd", "home")).alias("home")
+    candidates = materialize(shared.groupBy(*carried).agg(home, F.collect_list("band").alias("bands")))
     homes = candidates.groupBy("home").agg(F.ceil(F.sum("places") / settings.block_places).alias("n_blocks"))
-    housed = look_up(candidates, homes, "home")
-    hosts = housed.select(F.explode("bands").alias("band"), "home", "n_blocks").distinct()
-    block = F.xxhash64("home", F.pmod(F.xxhash64(DOC), "n_blocks")).alias("block")
-    guests = housed.select(DOC, "copies", block, F.explode("bands").alias("band"))
-    return materialize(
+    return look_up(candidates, homes, "home")
+
+
+def _visits(candidates: DataFrame) -> DataFrame:
+    """Each candidate with its own `block`, once for every block that it `meets`, and the `bands` that lead there."""
+    hosts = candidates.select(F.explode("bands").alias("band"), "home", "n_blocks").distinct()
+    guests = candidates.select(DOC, "copies", "crowd", _own_block().alias("block"), F.explode("bands").alias("band"))
+    return (
         look_up(guests, hosts, "band", "inner")
+        .filter(~F.col("crowd").eqNullSafe(F.col("home")))
         .groupBy(DOC, "copies", "block", "home", "n_blocks")
         .agg(F.collect_list("band").alias("bands"))
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(DOC, "copies", "bands", "block", F.xxhash64("home", "number").alias("meets"))
+        .transform(_to_every_block)
     )
 
 
+def _own_block(*salt: str) -> Column:
+    return F.xxhash64("home", F.pmod(F.xxhash64(DOC, *salt), "n_blocks"), *salt)
+
+
+def _to_every_block(guests: DataFrame) -> DataFrame:
+    numbered = guests.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return numbered.select(DOC, "copies", "bands", "block", F.xxhash64("home", "number").alias("meets"))
+
+
+def _cliques(texts: DataFrame, crowded: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Crowds in which every two texts are linked, so that their links can be counted without comparing them.
+
+    Jaccard distance obeys the triangle inequality: texts within half the allowed distance of one pivot are all within
+    that distance of each other. A home's pivot is its most typical text, the one whose bands are the most common.
+    """
+    entries = crowded.select(DOC, "home", F.explode("bands").alias("band"))
+    votes = look_up(entries, entries.groupBy("band").count(), "band").groupBy("home", DOC).sum("count")
+    typical = votes.groupBy("home").agg(F.max(F.struct("sum(count)", DOC))[DOC].alias(DOC))
+    pivots = look_up(crowded, typical.select(DOC), DOC, "left_semi").withColumn("block", F.xxhash64("home"))
+    others = crowded.select(DOC, "copies", "bands", _own_block().alias("block"), F.xxhash64("home").alias("meets"))
+    halfway = replace(settings, threshold=(1 + settings.threshold) / 2)
+    near = _verified(texts, others.unionByName(_to_every_block(pivots)), halfway)
+    return look_up(crowded, near.select(DOC), DOC, "left_semi").withColumn("crowd", F.xxhash64("home"))
+
+
+def _connected_crowds(texts: DataFrame, crowded: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Crowds that chains of links connect. They are larger than cliques and give the classes, but overcount links.
+
+    Each home is dealt into blocks in two different ways, and each block meets only itself. The blocks of one deal cut
+    across those of the other, which ties a large class together.
+    """
+    dealt = crowded.withColumn("deal", F.explode(F.lit([0, 1]))).withColumn("block", _own_block("deal"))
+    links = _verified(texts, dealt.select(DOC, "copies", "bands", "block", F.col("block").alias("meets")), settings)
+    roots = component_roots(links.select(DOC, "lowest")).withColumnRenamed("node", DOC)
+    return look_up(crowded, roots, DOC).withColumn("crowd", F.xxhash64(F.coalesce("root", DOC)))
+
+
 def _verified(texts: DataFrame, visits: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per tile and text with links there: the rows among its `partners`, and the `lowest` text that it reaches."""
+    visits = materialize(visits)
     wanted = possibly_matching_rows(texts, visits.select(DOC)).dropDuplicates([DOC])
     tiles = look_up(visits, wanted, DOC, "inner").withColumns(
         {"low": F.least("block", "meets"), "high": F.greatest("block", "meets")}
@@ -182,7 +248,7 @@ def _verified(texts: DataFrame, visits: DataFrame, settings: JoinSettings) -> Da
 
     spread = tiles.repartition(shuffle_partitions(texts.sparkSession), "low", "high")
     in_order = spread.sortWithinPartitions("low", "high", DOC)
-    return in_order.mapInArrow(verify, f"{DOC} {DOC_TYPE}, partners long, lowest {DOC_TYPE}")
+    return materialize(in_order.mapInArrow(verify, f"{DOC} {DOC_TYPE}, partners long, lowest {DOC_TYPE}"))
 
 
 def _verify_tiles(batch: pa.RecordBatch, grams: np.ndarray, offsets: np.ndarray, threshold: float) -> pa.RecordBatch:

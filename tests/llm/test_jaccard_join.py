@@ -1,5 +1,6 @@
 import pytest
 
+from brokerbook.llm import jaccard_join
 from brokerbook.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_classes
 from brokerbook.llm.queries import near_duplicate_classes, read_table
 from tests.comparing import assert_rows
@@ -18,6 +19,9 @@ DOCUMENTS = [
     (204, "la " * 9),
     (205, "la " * 90),
 ]
+TIGHT_GROUP = [(1000 + number, f"{prose(800, 200)} ending{number}") for number in range(600)]
+# From all but equal to just too far apart, with copies, repeated ids and missing ones.
+LOOSE_GROUP = [(number % 350 or None, edited(prose(800, 200), number, number % 8)) for number in range(400)]
 
 
 def by_comparing_all(rows):
@@ -53,6 +57,35 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert_rows(drop_near_duplicates(documents_of(spark, DOCUMENTS)), with_extras(firsts))
 
 
+def test_a_large_group_keeps_every_link_and_class_of_its_fringe(spark):
+    rows, settings = TIGHT_GROUP[:100] + LOOSE_GROUP, JoinSettings(block_places=24)
+    documents, compared = documents_of(spark, rows), list(by_comparing_all(rows))
+
+    assert_rows(similarity_classes(documents, settings), expected_classes(rows))
+    kept_ids = [(rows[first][0],) for first in {first for _, first, _ in compared}]
+    assert_rows(drop_near_duplicates(documents, settings).select("doc_id"), kept_ids)
+
+
+@pytest.mark.parametrize(
+    ("operator", "expected"),
+    [
+        (similarity_classes, [(doc_id, 1000, len(TIGHT_GROUP) - 1) for doc_id, _ in TIGHT_GROUP]),
+        (drop_near_duplicates, with_extras(TIGHT_GROUP[:1])),
+    ],
+)
+def test_the_texts_of_a_large_group_travel_at_most_twice(spark, monkeypatch, operator, expected):
+    journeys, verified = [], jaccard_join._verified
+
+    def counting(texts, visits, settings):
+        journeys.append(visits.count())
+        return verified(texts, visits, settings)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+
+    assert_rows(operator(documents_of(spark, TIGHT_GROUP), JoinSettings(block_places=20)), expected)
+    assert sum(journeys) <= 2 * len(TIGHT_GROUP)
+
+
 def test_pairs_right_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     def text(pair, first, last):
         return " ".join(f"{pair}-{word}" for word in range(first, last))
