@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.llm.corpus import text_or_empty
 from brokerbook.operators.joins import look_up
+from brokerbook.operators.ordered import OrderedGroups, so_far
 from brokerbook.sources.location import Location
 from brokerbook.sources.workspace import materialize
 
@@ -28,18 +29,16 @@ _LEVEL_BITS = 16
 def assign_shards(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add each row's `shard_id` and that shard's `shard_bytes` of text, in place of any columns of those names.
 
-    The hash covers `doc_id` and text. A shard exceeds the limit only if no bit can split it: it is one document that
-    is too long by itself, or repeats of one row.
+    The hash covers `doc_id` and text, and for a row whose repeats would overfill a shard, also the repeat's number. So
+    a shard exceeds the limit only if it is one document that is too long by itself.
     """
     if shard_bytes < 1:
         raise ValueError("a shard must be allowed at least one byte")
-    bits = F.shiftrightunsigned(F.xxhash64("doc_id", text_or_empty()), 64 - _HASH_BITS)
     rows = documents.drop("shard_id", "shard_bytes").select(
-        F.struct("*").alias("document"),
-        F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
-        bits.bitwiseOR(1 << _HASH_BITS).alias("address"),
+        F.struct("*").alias("document"), F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes")
     )
-    levels = _directory(materialize(rows.select("address", "n_bytes")), shard_bytes)
+    rows, sizes = _with_repeats_scattered(rows.withColumn("address", _address()), shard_bytes)
+    levels = _directory(sizes, shard_bytes)
 
     def descend(placed: DataFrame, depth: int) -> DataFrame:
         found = look_up(placed.withColumn("prefix", _prefix(depth)), levels[depth], "prefix")
@@ -60,6 +59,29 @@ def hash_prefix(shard_id: Column) -> Column:
     return F.substr(F.bin(shard_id), F.lit(2))
 
 
+def _address(*salt: str) -> Column:
+    digest = F.xxhash64("document.doc_id", text_or_empty("document.text"), *salt)
+    return F.shiftrightunsigned(digest, 64 - _HASH_BITS).bitwiseOR(1 << _HASH_BITS)
+
+
+def _with_repeats_scattered(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows and their written sizes, with an address for each repeat of a row that no bit could split otherwise."""
+    sizes = materialize(rows.select("address", "n_bytes"))
+    totals = sizes.groupBy("address").agg(((F.sum("n_bytes") > limit) & (F.count("*") > 1)).alias("is_pile"))
+    piles = totals.filter("is_pile").select("address")
+    if piles.isEmpty():
+        return rows, sizes
+    piles = materialize(piles)
+    piled = materialize(look_up(rows, piles, "address", "left_semi").withColumn("tie", F.monotonically_increasing_id()))
+    numbered = OrderedGroups(piled, ["address"], ["tie"]).scan(repeat=so_far(F.sum, F.lit(1))).rows()
+    scattered = materialize(numbered.withColumn("address", _address("repeat")))
+
+    def readdressed(table: DataFrame) -> DataFrame:
+        return look_up(table, piles, "address", "left_anti").unionByName(scattered.select(*table.columns))
+
+    return readdressed(rows), readdressed(sizes)
+
+
 def _directory(sizes: DataFrame, limit: int) -> dict[int, DataFrame]:
     """By depth, tables from each `prefix` of that many bits to its `entry`, which is null if a deeper level has it."""
     levels, depth = {}, 0

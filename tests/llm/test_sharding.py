@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from brokerbook.llm.queries import document_shards, read_table
@@ -14,7 +15,7 @@ DOCUMENTS = [*ODD_DOCUMENTS, *((number, prose(number, number)) for number in ran
 def by_splitting(rows, limit, prefix=""):
     """Rows of hash bits, id and size, each with the prefix and the size of its shard."""
     size = sum(n_bytes for _, _, n_bytes in rows)
-    if size <= limit or len({bits for bits, _, _ in rows}) == 1:
+    if size <= limit or len(rows) == 1:
         return [(doc_id, n_bytes, prefix, size) for _, doc_id, n_bytes in rows]
     halves = {half: [row for row in rows if row[0].startswith(half)] for half in (f"{prefix}0", f"{prefix}1")}
     return [placed for half, inside in halves.items() for placed in by_splitting(inside, limit, half)]
@@ -23,7 +24,10 @@ def by_splitting(rows, limit, prefix=""):
 @pytest.mark.parametrize("limit", [700, 20_000, 10**9])
 def test_only_oversized_buckets_are_split(spark, limit):
     documents, text = documents_of(spark, DOCUMENTS), F.coalesce("text", F.lit(""))
-    hashed = documents.select(F.lpad(F.bin(F.xxhash64("doc_id", text)), 64, "0"), "doc_id", F.octet_length(text))
+    repeats = Window.partitionBy("doc_id", text)
+    overfill = (F.sum(F.octet_length(text)).over(repeats) > limit) & (F.count("*").over(repeats) > 1)
+    digest = F.xxhash64("doc_id", text, F.when(overfill, F.row_number().over(repeats.orderBy(text))).cast("bigint"))
+    hashed = documents.select(F.lpad(F.bin(digest), 64, "0"), "doc_id", F.octet_length(text))
 
     placed = assign_shards(documents, limit)
 
@@ -32,6 +36,17 @@ def test_only_oversized_buckets_are_split(spark, limit):
     assert not re.search("Python|Arrow|Pandas", plan_of(placed))
 
 
+def test_a_row_that_makes_up_most_of_the_table_is_spread_over_shards_that_fit(spark, tight_limits):
+    others = [(number, prose(number, 20)) for number in range(50)]
+    documents = documents_of(spark, others + [(None, "ten bytes.")] * 900)
+
+    placed = assign_shards(documents, 1000)
+
+    assert_rows(placed.drop("shard_id", "shard_bytes"), documents.drop("shard_id"))
+    shards = placed.groupBy("shard_id", "shard_bytes").agg(F.sum(F.octet_length("text"))).collect()
+    assert all(stated == measured <= 1000 for _, stated, measured in shards)
+
+
 def test_each_shard_is_one_file_and_all_rows_come_back(spark, folder, tmp_path):
     documents = documents_of(spark, DOCUMENTS)
 
