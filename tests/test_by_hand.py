@@ -354,6 +354,59 @@ EXPECTED = {
         [(7, 66, 1, 2, -1)],
         options={"deliveries": 1},
     ),
+    "stream_latest_prices": Expected(
+        f"instrument_id long, date string, latest_price {AMOUNT}, source_row_id long",
+        [(1, "20201127", 17, 2), (2, "20200701", 4, None)],
+    ),
+    "stream_hourly_volume": Expected(
+        f"hour_start timestamp, instrument_type string, n_trades long, bought {MONEY}, sold {MONEY}",
+        [
+            (at("05-29 10:00:00"), "STOCK", 1, 100, 0),
+            (at("06-26 12:00:00"), None, 1, 10, 0),
+            (at("06-30 09:00:00"), "STOCK", 1, 0, 12),
+            (at("06-30 23:00:00"), "STOCK", 1, 50, 0),
+            (at("07-01 00:00:00"), "STOCK", 1, 0, 12),
+            (at("07-01 09:00:00"), "STOCK", 2, 30, 0),
+            (at("07-01 10:00:00"), "BOND", 1, 100, 0),
+            (at("07-01 10:00:00"), "STOCK", 1, 0, 72),
+        ],
+    ),
+    # The worst of the three days is the fall from 100 to 12.
+    "portfolio_value_at_risk": Expected(
+        f"customer_id long, portfolio_value {MONEY}, worst_loss double, value_at_risk double",
+        [(11, 90, 79.2, 79.2), (33, 15, 13.2, 13.2)],
+    ),
+    "csv_file_audit": Expected(
+        "file_name string, table_name string, n_records long, n_malformed long, "
+        "missing_columns string, extra_columns string",
+        [("a/instruments.csv", "instruments", 2, 1, "country_name", "remark"), ("prices.csv", "prices", 2, 0, "", "")],
+    ),
+    "csv_parse_errors": Expected(
+        "file_name string, line_no long, column_name string, fault string, cell string",
+        [
+            ("a/instruments.csv", 6, "", "malformed", "ETF,8"),
+            ("prices.csv", 4, "instrument_id", "unreadable", "1.0"),
+            ("prices.csv", 4, "price", "unreadable", "1e12"),
+        ],
+    ),
+    "flatten_fx_responses": Expected(
+        f"response_id long, date string, currency string, base_currency string, price {RATE}, status string",
+        [
+            (1, "2020-06-30", "USD", "EUR", 1.15, "ok"),
+            (1, "2020-07-01", "GBP", "EUR", 0.8, "ok"),
+            (1, "2020-07-01", "USD", "EUR", 1.2, "ok"),
+            (2, "2020-06-01", "GBP", "EUR", None, "missing"),
+            (2, "2020-06-30", "USD", "EUR", 1.1, "ok"),
+        ],
+    ),
+    "fx_response_audit": Expected(
+        "response_id long, status string, n_dates long, n_rates long, first_date string, last_date string, "
+        "stated_base string, wrong_base boolean",
+        [
+            (1, "ok", 2, 3, "2020-06-30", "2020-07-01", None, False),
+            (2, "ok", 2, 2, "2020-06-01", "2020-06-30", None, False),
+        ],
+    ),
     "compact_store": Expected(
         f"table_name string, month_start date, n_rows long, n_instruments long, control_total {MONEY}, n_files long",
         [
