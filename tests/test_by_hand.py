@@ -9,19 +9,11 @@ import pytest
 from brokerbook.jobs import all_jobs
 from brokerbook.plans.performance.returns import money_weighted_return
 from brokerbook.tables import LAST_DAY, PRICES, TRADES
-from tests.building import frame
+from tests.building import frame, write_book
+from tests.columns import AMOUNT, CASH, EXECUTION, LABELS, MONEY, POSITION, QUANTITY, RATE, RESULTS, TOTALS, TRADE
 from tests.comparing import assert_rows
 from tests.tiny_book import FRIDAY, MONDAY, TUESDAY
 
-AMOUNT, RATE, QUANTITY, MONEY = "decimal(18,6)", "decimal(18,8)", "decimal(28,6)", "decimal(38,12)"
-POSITION = "customer_id long, instrument_id long"
-CASH = f"total_buys {MONEY}, total_sells {MONEY}"
-TOTALS = f"qty_buys {QUANTITY}, qty_sells {QUANTITY}, {CASH}"
-RESULTS = f"current_value {MONEY}, return {MONEY}, roi double"
-EXECUTION = f"direction string, execution_size {AMOUNT}, execution_price {AMOUNT}"
-TRADE = f"customer_id long, execution_time string, {EXECUTION}, instrument_id long"
-LABELS = "sector_name string, country_name string, index_name string, instrument_type string"
-
 MAY, JUNE, JULY, NOVEMBER = (date(2020, month, 1) for month in (5, 6, 7, 11))
 MAY_29, JUNE_26, JUNE_29, JUNE_30 = date(2020, 5, 29), date(2020, 6, 26), date(2020, 6, 29), date(2020, 6, 30)
 
@@ -442,3 +434,47 @@ def test_a_placeholder_date_centuries_ago_does_not_overflow_the_yearly_growth(sp
     growth = money_weighted_return(trades, frame(spark, PRICES, [("20201230", 10, 1)]), LAST_DAY)
 
     assert_rows(growth, [(1, 2, 10, 1.5)])
+
+
+def test_the_ledger_orders_by_time_then_side_then_price_then_size(spark, tmp_path):
+    ledger = [
+        (None, "SELL", 1, 10, -1, -10),
+        ("noon", "BUY", 5, 2, 4, 0),
+        ("noon", "BUY", 1, 3, 5, 3),
+        ("noon", "BUY", 2, 3, 7, 9),
+        ("noon", "BUY", 2, 3, 9, 15),
+        ("noon", "SELL", 0.5, 1, 8.5, 14.5),
+    ]
+    trades = [(7, *entry[:4], 1) for entry in reversed(ledger)] + [(7, "noon", "buy", 1, 1, 1)]
+    expected = frame(
+        spark,
+        f"{POSITION}, trade_no long, execution_time string, {EXECUTION}, qty_after {QUANTITY}, net_paid_after {MONEY}",
+        [(7, 1, number, *entry) for number, entry in enumerate(ledger, 1)],
+    )
+
+    result = all_jobs()["running_positions"](spark, write_book(tmp_path, {TRADES: trades}))
+
+    assert result.dtypes == expected.dtypes
+    assert_rows(result, expected)
+
+
+def test_execution_times_are_read_whole_and_never_rolled_over(spark, tmp_path):
+    readings = {
+        "2020-02-29 23:59:59.123456": (at("02-29T23:59:59.123456"), "ok"),
+        "2020-07-01T00:30:00+01:00": (at("06-30T23:30:00"), "ok"),
+        "2020-06-30T20:00:00.5-05:30": (at("07-01T01:30:00.5"), "ok"),
+        "2020-06-30 20:00:00Z": (at("06-30T20:00:00"), "ok"),
+        "01.07.2020 09:00:00": (at("07-01T09:00:00"), "ok"),
+        **dict.fromkeys((None, ""), (None, "missing")),
+        **dict.fromkeys(("2020-02-30 10:00:00", "2020-06-30 24:00:00", "2020-06-30"), (None, "unreadable")),
+        **dict.fromkeys((" 2020-06-30 10:00:00", "2020-06-30 10:00:00\n"), (None, "unreadable")),
+        **dict.fromkeys(("2020-06-30 10:00:00.1234567", "01.07.2020 09:00:00Z"), (None, "unreadable")),
+    }
+    trades = [(7, text, "BUY", 1, 1, 1) for text in readings]
+    rows = [(*trade, *reading) for trade, reading in zip(trades, readings.values())]
+    expected = frame(spark, f"{TRADE}, executed_at timestamp, time_status string", rows)
+
+    result = all_jobs()["normalize_execution_times"](spark, write_book(tmp_path, {TRADES: trades}))
+
+    assert result.dtypes == expected.dtypes
+    assert_rows(result, expected)
