@@ -1,13 +1,89 @@
-"""Daily values side by side: one row per block of consecutive days, with one column per day.
+"""Valuing every holding on every day, without a row or a shuffled number for each holding and day.
 
-Valuing every holding on every day is a matrix product. With a row per holding and day, the join and the shuffle would
-cost far more than the arithmetic. In blocks, one joined row does the work of `BLOCK_DAYS` and stays in generated code.
+That is a matrix product, and it is cut into tiles: one block of consecutive days for one lane of customers. A holding
+travels once per block and a series once per lane. A tile has all that its customers hold on its days, so their daily
+sums are complete there, and only a summary leaves it. The number of lanes follows the cluster and not the data.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from brokerbook.functions.daily_sums import Summary, Terms, summarize_tiles
+from brokerbook.session import BLOCK_BYTES, setting, shuffle_partitions
+
+BLOCK_DAYS = 64
+
+_BYTES_PER_LEVEL = 8
+_LEAST_LANES = 4
+_YEAR_DAYS = 366
+
+
+@dataclass(frozen=True)
+class DayBlocks:
+    """The calendar in blocks of `days` days. A day's place within its block is its slot."""
+
+    days: int
+
+    @classmethod
+    def fitting(cls, prices: DataFrame) -> DayBlocks:
+        """Blocks so short that a task can hold one for all instruments. Their length does not change any result."""
+        [instruments] = prices.agg(F.approx_count_distinct("instrument_id")).first()
+        days = setting(prices.sparkSession, BLOCK_BYTES) // (_BYTES_PER_LEVEL * max(instruments, 1))
+        return cls(min(max(days, 1), BLOCK_DAYS))
+
+    def cut(self, spans: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+        """Repeat each row for every `block` that its span of day numbers touches."""
+        blocks = F.sequence(F.floor(first_day / self.days), F.floor(last_day / self.days))
+        return spans.filter(first_day <= last_day).withColumn("block", F.explode(blocks))
+
+    def slot(self, day: Column) -> Column:
+        """The day's slot in the row's block: 0 for any earlier day, and `days` for any later one."""
+        return F.least(F.greatest(day - F.col("block") * self.days, F.lit(0)), F.lit(self.days)).cast("tinyint")
+
+    def series(self, rows: DataFrame, day: Column, level: Column, *others: Column) -> DataFrame:
+        """Per instrument and block: its non-null `levels`, their `slots`, and any other aggregates."""
+        point = F.when(level.isNotNull(), F.struct(self.slot(day).alias("slot"), level.alias("level")))
+        blocks = rows.groupBy("instrument_id", "block").agg(F.collect_list(point).alias("points"), *others)
+        return blocks.withColumns({"slots": F.col("points.slot"), "levels": F.col("points.level")}).drop("points")
+
+    def summarize(
+        self, held: DataFrame, series: DataFrame, terms: Terms, summary: Summary, columns: str, *, carry_forward: bool
+    ) -> DataFrame:
+        """Per customer and block in `held`: the `columns` that `summary` makes of the summed `terms` of the holdings.
 
-BLOCK_DAYS = 16
+        `terms` gets some holdings and, for each, its instrument's levels in the slots from 0 through `days`. A missing
+        level is 0 or, with `carry_forward`, the one before it. A task keeps one block of the series in memory, and the
+        holdings stream past it, however many of them one customer has.
+        """
+        spark = held.sparkSession
+        lanes = max(spark.sparkContext.defaultParallelism // 2, _LEAST_LANES)
+        tasks = max(lanes * (_YEAR_DAYS // self.days + 2), shuffle_partitions(spark))
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
+        copies = series.filter(F.size("levels") > 0).select("instrument_id", "block", "slots", "levels", every_lane)
+        # Holdings get empty lists, since a long run of null lists is very slow to convert to Arrow.
+        tiles = (
+            held.withColumn("lane", F.pmod(F.xxhash64("customer_id"), lanes))
+            .withColumns({"slots": F.array(), "levels": F.array()})
+            .unionByName(copies, allowMissingColumns=True)
+            .filter(F.isnotnull("instrument_id"))
+            .withColumn("tile", F.col("block") * lanes + F.col("lane"))
+            .drop("block", "lane")
+        )
+        # Sorting is fastest when its first column already tells most rows apart.
+        in_tile = F.when(F.size("levels") > 0, -1).otherwise(F.pmod(F.hash("customer_id"), 2**31))
+        schema = StructType([tiles.schema["customer_id"], *StructType.fromDDL(columns)])
+        arguments = {"carry_forward": carry_forward, "terms": terms, "summary": summary, "names": schema.names}
+        return (
+            tiles.repartitionById(tasks, F.pmod("tile", tasks).cast("int"))
+            .sortWithinPartitions(F.col("tile") * 2**32 + in_tile, "customer_id")
+            .mapInArrow(partial(summarize_tiles, width=self.days + 1, **arguments), schema)
+        )
 
 
 def in_blocks(spans: DataFrame, first_day: Column, last_day: Column) -> DataFrame:

@@ -2,15 +2,16 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.functions.dates import day_number
 from brokerbook.functions.money import or_zero, worth
-from brokerbook.operators.day_blocks import BLOCK_DAYS, day_at, in_blocks
-from brokerbook.operators.joins import broadcast_if_small, look_up
+from brokerbook.operators.day_blocks import DayBlocks
+from brokerbook.operators.joins import look_up
 from brokerbook.plans.basics import holdings, quote_returns
-from brokerbook.session import shuffle_partitions
 from brokerbook.sources.store import read_tables
 from brokerbook.sources.workspace import materialize
 from brokerbook.tables import POSITION, PRICES, TRADES
@@ -23,42 +24,41 @@ def portfolio_value_at_risk(trades: DataFrame, prices: DataFrame, confidence: in
     """
     if not 0 <= confidence < 100:
         raise ValueError("confidence must be a percentage from 0 to 99")
-    slots = {slot: f"return_{slot}" for slot in range(BLOCK_DAYS)}
-    day = day_number(F.col("quote_date"))
-    returns = (F.max(F.when(day == day_at(slot), F.col("daily_return"))).alias(name) for slot, name in slots.items())
-    blocks = materialize(
-        in_blocks(quote_returns(prices), day, day)
-        .groupBy("instrument_id", "block")
-        .agg(F.max_by("price", "quote_date").alias("price"), *returns)
-    )
-    days_in_block = sum((F.count(name) > 0).cast("int") for name in slots.values())
-    [scenarios] = blocks.groupBy("block").agg(days_in_block.alias("days")).agg(or_zero(F.sum("days"))).first()
+    calendar, day = DayBlocks.fitting(prices), day_number(F.col("quote_date"))
+    returns, last_price = calendar.cut(quote_returns(prices), day, day), F.max_by("price", "quote_date").alias("price")
+    blocks = materialize(calendar.series(returns, day, F.col("daily_return"), last_price))
+    scenarios = blocks.select("block", F.explode("slots")).distinct().count()
     rank = math.ceil(scenarios * (100 - confidence) / 100)
 
-    latest = blocks.groupBy("instrument_id").agg(F.max_by("price", "block").alias("price"))
+    latest = blocks.groupBy("instrument_id").agg(
+        F.max_by("price", "block").alias("price"), F.collect_list("block").alias("blocks")
+    )
     priced = look_up(holdings(trades), latest, "instrument_id", "inner")
-    valued = materialize(priced.select(*POSITION, worth(F.col("quantity"), F.col("price")).alias("value")))
+    valued = materialize(priced.select(*POSITION, worth(F.col("quantity"), F.col("price")).alias("value"), "blocks"))
+
+    def gains(held: pa.RecordBatch, daily_returns: np.ndarray) -> np.ndarray:
+        return held["value"].to_numpy()[:, None] * daily_returns
 
-    def worst(losses: Column) -> Column:
-        return F.slice(F.sort_array(losses, asc=False), 1, rank)
+    def worst_changes(daily_gains: np.ndarray) -> list:
+        """The greatest losses among the days on which the value changed, and the number of those days."""
+        losses = -np.sort(np.where(daily_gains == 0, np.inf, daily_gains))[:, :rank]
+        days = np.count_nonzero(daily_gains, axis=1)
+        offsets = np.cumulative_sum(np.minimum(days, rank), dtype=np.int32, include_initial=True)
+        return [pa.ListArray.from_arrays(offsets, losses[np.isfinite(losses)]), days]
 
-    losses = [0 - F.sum(F.col("value") * F.col(name)) for name in slots.values()]
-    days_with_change = sum(loss.isNotNull().cast("int") for loss in losses)
+    exposures = valued.select(*POSITION, F.col("value").cast("double"), F.explode("blocks").alias("block"))
+    columns = "losses array<double>, days long"
     customer_losses = (
-        # Ranges keep an ordinary customer in one task, where their sums combine, and spread a huge one over several.
-        valued.repartitionByRange(shuffle_partitions(trades.sparkSession), *POSITION)
-        .withColumn("value", F.col("value").cast("double"))
-        .join(broadcast_if_small(blocks.drop("price")), "instrument_id")
-        .groupBy("customer_id", "block")
-        .agg(worst(F.array(*losses)).alias("losses"), days_with_change.alias("days"))
+        calendar.summarize(exposures, blocks, gains, worst_changes, columns, carry_forward=False)
         .groupBy("customer_id")
         .agg(F.flatten(F.collect_list("losses")).alias("losses"), F.sum("days").cast("int").alias("days"))
     )
-    days_without_change = F.array_repeat(F.lit(0.0), scenarios - F.col("days"))
+    days_without_change = F.array_repeat(F.lit(0.0), F.least(scenarios - F.col("days"), F.lit(rank)))
+    worst = F.slice(F.sort_array(F.concat("losses", days_without_change), asc=False), 1, rank)
     return (
         valued.groupBy("customer_id")
         .agg(F.sum("value").alias("portfolio_value"))
-        .join(customer_losses.withColumn("losses", worst(F.concat("losses", days_without_change))), "customer_id")
+        .join(customer_losses.withColumn("losses", worst), "customer_id")
         .withColumns({"worst_loss": F.get("losses", 0), "value_at_risk": F.get("losses", rank - 1)})
         .drop("losses", "days")
     )
