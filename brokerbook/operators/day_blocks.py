@@ -84,14 +84,3 @@ class DayBlocks:
             .sortWithinPartitions(F.col("tile") * 2**32 + in_tile, "customer_id")
             .mapInArrow(partial(summarize_tiles, width=self.days + 1, **arguments), schema)
         )
-
-
-def in_blocks(spans: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """Repeat each row for every `block` that its span of day numbers touches."""
-    blocks = F.sequence(F.floor(first_day / BLOCK_DAYS), F.floor(last_day / BLOCK_DAYS))
-    return spans.filter(first_day <= last_day).withColumn("block", F.explode(blocks))
-
-
-def day_at(slot: int) -> Column:
-    """The day number at a position in the row's block."""
-    return F.col("block") * BLOCK_DAYS + slot

@@ -1,23 +1,22 @@
 """Two rates of return that, unlike plain ROI, allow for when the money was invested."""
 
 from datetime import date
-from math import prod
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.functions.dates import day_number
 from brokerbook.functions.money import minus, or_zero, worth
 from brokerbook.functions.numeric import solve_growth
 from brokerbook.functions.trades import cash_paid, signed_size
-from brokerbook.operators.day_blocks import BLOCK_DAYS, day_at, in_blocks
-from brokerbook.operators.joins import broadcast_if_small, look_up
+from brokerbook.operators.day_blocks import DayBlocks
+from brokerbook.operators.joins import look_up
 from brokerbook.operators.series import with_last_step
 from brokerbook.plans.basics import dated_trades, quotes
 from brokerbook.plans.performance.valuation import daily_changes, with_quantity
 from brokerbook.plans.portfolio.positions import latest_prices
-from brokerbook.session import shuffle_partitions
 from brokerbook.sources.store import read_tables
 from brokerbook.sources.workspace import materialize
 from brokerbook.tables import FIRST_DAY, LAST_DAY, POSITION, PRICES, TRADES
@@ -34,42 +33,35 @@ def time_weighted_return(trades: DataFrame, prices: DataFrame, first_day: date,
     value at the last. Growth is the product of the `n_days` factors.
     """
     start, end = day_number(first_day), day_number(last_day)
+    calendar, since, until = DayBlocks.fitting(prices), F.col("day"), F.col("last_step")
 
-    def covers(slot: int) -> Column:
-        return day_at(slot).between(F.col("day"), F.col("last_step"))
-
-    quoted = quotes(prices).select(
-        "instrument_id", day_number(F.col("quote_date")).alias("day"), F.col("price").cast("double")
-    )
-    quote_spans = with_last_step(quoted, ["instrument_id"], "day", end)
+    quoted = quotes(prices).select("instrument_id", day_number(F.col("quote_date")).alias("day"), "price")
+    quote_spans = with_last_step(quoted, ["instrument_id"], "day", end).filter(since <= until)
     # A block of prices also carries the day after it, which closes its last night.
-    price_blocks = materialize(
-        in_blocks(quote_spans, F.greatest(F.col("day") - 1, start), F.col("last_step"))
-        .groupBy("instrument_id", "block")
-        .agg(*(F.max(F.when(covers(slot), F.col("price"))).alias(f"price_{slot}") for slot in range(BLOCK_DAYS + 1)))
-    )
-
-    # Ranges keep an ordinary customer in one task, where their sums combine, and spread a huge one over several.
-    changes = daily_changes(trades, first_day, last_day)
-    positions = with_quantity(changes.repartitionByRange(shuffle_partitions(trades.sparkSession), *POSITION))
-    held = with_last_step(positions, POSITION, "day", end - 1).filter(F.col("quantity") > 0)
-
-    sums, factors = [], []
-    for slot in range(BLOCK_DAYS):
-        tonight, tomorrow = F.col(f"price_{slot}"), F.col(f"price_{slot + 1}")
-        quantity = F.when(covers(slot) & tonight.isNotNull(), F.col("quantity"))
-        sums += [F.sum(quantity * tonight).alias(f"before_{slot}"), F.sum(quantity * tomorrow).alias(f"after_{slot}")]
-        factors.append(F.col(f"after_{slot}") / F.col(f"before_{slot}"))
+    quotes_by_block = calendar.cut(quote_spans, F.greatest(since - 1, start), until)
+    closes = calendar.series(quotes_by_block, since, F.col("price").cast("double"))
+
+    positions = with_quantity(daily_changes(trades, first_day, last_day))
+    spans = with_last_step(positions, POSITION, "day", end - 1).filter(F.col("quantity") > 0)
+    slots = calendar.slot(since).alias("first"), calendar.slot(until).alias("last")
+    nights = calendar.cut(spans, since, until).select(*POSITION, "block", F.col("quantity").cast("double"), *slots)
+
+    def before_and_after(held: pa.RecordBatch, levels: np.ndarray) -> np.ndarray:
+        first, last, quantity = (held[name].to_numpy()[:, None] for name in ("first", "last", "quantity"))
+        values, slot = np.stack([levels[:, :-1], levels[:, 1:]], axis=1), np.arange(levels.shape[1] - 1, dtype=np.int8)
+        values *= (quantity * ((first <= slot) & (slot <= last) & (values[:, 0] > 0)))[:, None]
+        return values
+
+    def compounded(values: np.ndarray) -> list:
+        before, after = values[:, 0], values[:, 1]
+        factors = np.divide(after, before, out=np.ones_like(before), where=before > 0)
+        return [np.count_nonzero(before, axis=1), factors.prod(axis=1)]
+
+    columns = "n_days long, growth double"
     return (
-        in_blocks(held.withColumn("quantity", F.col("quantity").cast("double")), F.col("day"), F.col("last_step"))
-        .join(broadcast_if_small(price_blocks), ["instrument_id", "block"])
-        .groupBy("customer_id", "block")
-        .agg(*sums)
+        calendar.summarize(nights, closes, before_and_after, compounded, columns, carry_forward=True)
         .groupBy("customer_id")
-        .agg(
-            F.sum(sum(factor.isNotNull().cast("int") for factor in factors)).alias("n_days"),
-            F.product(prod(F.coalesce(factor, F.lit(1.0)) for factor in factors)).alias("growth"),
-        )
+        .agg(F.sum("n_days").alias("n_days"), F.product("growth").alias("growth"))
         .filter(F.col("n_days") > 0)
     )
 
