@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from brokerbook.functions.dates import leading_date
 from brokerbook.functions.money import AMOUNT
-from brokerbook.operators.joins import join_null_safe
+from brokerbook.operators.joins import broadcast_if_small, join_null_safe
 from brokerbook.plans.basics import with_labels
 from brokerbook.plans.quality.trades import with_market_price
 from brokerbook.sources.location import Location
@@ -29,6 +29,7 @@ ALERT_SCORE = 6.0
 _CUSTOMER_MEASURES = ("value",)
 _INSTRUMENT_MEASURES = ("size", "price", "market_gap")
 _PEERS = "instrument_type"
+_FACTS = (*TRADES.columns, _PEERS, "market_price")
 # All trades in an instrument type together count for as much as this many of one's own.
 _PEER_TRADES = 10
 # The least spread of each logarithm, so that a very regular history does not make every small change an alarm.
@@ -42,21 +43,24 @@ def describe_trades(trades: DataFrame, prices: DataFrame, instruments: DataFrame
 
     Amounts of 0 or below count as the smallest positive one, which puts them far from any usual trade.
     """
+    dated = trades.withColumn("trade_date", leading_date(F.col("execution_time")))
+    facts = with_labels(with_market_price(dated, prices), instruments, "instrument_type").select(*_FACTS)
+    return materialize(facts).select("*", *_measures())
+
+
+def _measures() -> list[Column]:
+    """These take more room than the trade that they follow from, so they are never written or shuffled with it."""
 
     def log_of(name: str) -> Column:
         return F.log(F.greatest(F.col(name).cast("double"), F.lit(10.0**-AMOUNT.scale)))
 
-    dated = trades.withColumn("trade_date", leading_date(F.col("execution_time")))
-    return with_labels(with_market_price(dated, prices), instruments, "instrument_type").select(
-        *TRADES.columns,
-        "instrument_type",
-        "market_price",
+    return [
         (log_of("execution_size") + log_of("execution_price")).alias("value"),
         log_of("execution_size").alias("size"),
         log_of("execution_price").alias("price"),
         (log_of("execution_price") - F.log("market_price")).alias("market_gap"),
         F.concat_ws("@", "direction", F.translate("execution_time", "123456789", "0" * 9)).alias("form"),
-    )
+    ]
 
 
 @dataclass(frozen=True)
@@ -100,9 +104,10 @@ class UsualTrading:
         }
         worst = F.greatest(*(F.struct(z.alias("score"), F.lit(name).alias("reason")) for name, z in findings.items()))
         return (
-            join_null_safe(described, self.customers, ["customer_id", _PEERS], "left")
-            .join(self.instruments.drop(_PEERS), "instrument_id", "left")
-            .join(self.forms, "form", "left")
+            join_null_safe(described.select(*_FACTS), self.customers, ["customer_id", _PEERS], "left")
+            .join(broadcast_if_small(self.instruments.drop(_PEERS)), "instrument_id", "left")
+            .select("*", *_measures())
+            .join(broadcast_if_small(self.forms), "form", "left")
             .withColumn("worst", worst)
             .select(*TRADES.columns, "market_price", "worst.*")
             .withColumn("is_anomaly", F.col("score") >= ALERT_SCORE)
@@ -132,5 +137,5 @@ def _profiles(described: DataFrame, subject: str, measures: Sequence[str]) -> Da
 
 def run_trade_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and save what usual trading looks like, and score every trade against it."""
-    described = materialize(describe_trades(*read_tables(spark, data_dir, TRADES, PRICES, INSTRUMENTS)))
+    described = describe_trades(*read_tables(spark, data_dir, TRADES, PRICES, INSTRUMENTS))
     return UsualTrading.fit(described).save(output_folder(spark, output, "anomaly-model")).score(described)

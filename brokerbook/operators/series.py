@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerbook.sources.workspace import materialize
-
 
 def running(key: Sequence[str], order: Column | str):
     """The window from a key's first row up to and including the current one."""
@@ -19,10 +17,9 @@ def running(key: Sequence[str], order: Column | str):
 def join_as_of(events: DataFrame, series: DataFrame, key: str, event_day: str, series_day: str) -> DataFrame:
     """Give each event the columns of its key's latest series row on or before its day; null if there is none.
 
-    Only the distinct keys and days of the events are looked up. The events themselves are computed once, take part
-    in one equi-join and are never sorted by key.
+    Only the distinct keys and days of the events are looked up. The events themselves take part in one equi-join
+    and are never sorted by key. They are read twice, so events that are costly to compute are best written first.
     """
-    events = materialize(events)
     values = [name for name in series.columns if name != key]
     known = series.select(key, F.col(series_day).alias(event_day), F.struct(*values).alias("_known"))
     asked = events.select(key, event_day).distinct()
