@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerbook.functions.money import convert, ratio, worth
-from brokerbook.operators.joins import look_up
+from brokerbook.operators.joins import join_null_safe, look_up
 from brokerbook.operators.keyed import top_per_key
 from brokerbook.plans.basics import holdings, with_labels
 from brokerbook.plans.portfolio.currency import latest_rates, with_converted_value, with_preferred_currency
 from brokerbook.plans.portfolio.positions import TOTALS, latest_prices, valued_positions
 from brokerbook.plans.portfolio.report import portfolio_report, summarize, with_return
 from brokerbook.sources.store import read_tables
+from brokerbook.sources.workspace import materialize
 from brokerbook.tables import CURRENCIES, INSTRUMENTS, PREFIXES, PRICES, TRADES
 
 SEGMENT_LABELS = ("sector_name", "country_name", "index_name")
@@ -61,16 +62,33 @@ def book_subtotals(trades: DataFrame, prices: DataFrame, instruments: DataFrame)
 
     `total_level` adds 4, 2 and 1 for those of the three that are totalled over, which tells a subtotal's null label
     from that of an unknown instrument.
+
+    Sums are rolled up from the finest groups. Customers cannot be added up like that, so each one lists the groups
+    that it is in, and those are counted. No task keeps a table of customers times groups.
     """
     labelled = with_labels(valued_positions(trades, prices), instruments, *SUBTOTAL_LABELS)
     sums = [F.sum(name).alias(name) for name in _MONEY_COLUMNS]
-    accounts = labelled.groupBy("customer_id", *SUBTOTAL_LABELS).agg(F.count("*").alias("n_positions"), *sums)
-    subtotals = accounts.cube(*SUBTOTAL_LABELS).agg(
-        F.grouping_id().cast("int").alias("total_level"),
-        F.count_distinct("customer_id").alias("n_customers"),
-        F.sum("n_positions").alias("n_positions"),
-        *sums,
+    accounts = materialize(
+        labelled.groupBy("customer_id", *SUBTOTAL_LABELS).agg(F.count("*").alias("n_positions"), *sums)
+    )
+    sums.append(F.sum("n_positions").alias("n_positions"))
+    finest = accounts.groupBy(*SUBTOTAL_LABELS).agg(*sums)
+    totals = finest.cube(*SUBTOTAL_LABELS).agg(F.grouping_id().cast("int").alias("total_level"), *sums)
+
+    def groups_at(level: int) -> Column:
+        labels = (F.when(F.lit(not level & bit), F.col(c)).alias(c) for bit, c in zip((4, 2, 1), SUBTOTAL_LABELS))
+        return F.collect_set(F.struct(F.lit(level).alias("total_level"), *labels))
+
+    group = ["total_level", *SUBTOTAL_LABELS]
+    customers = (
+        accounts.repartition("customer_id")
+        .groupBy("customer_id")
+        .agg(F.concat(*map(groups_at, range(2 ** len(SUBTOTAL_LABELS)))).alias("groups"))
+        .select(F.inline("groups"))
+        .groupBy(*group)
+        .agg(F.count("*").alias("n_customers"))
     )
+    subtotals = join_null_safe(totals, customers, group)
     return with_return(subtotals.select("total_level", *SUBTOTAL_LABELS, "n_customers", "n_positions", *_MONEY_COLUMNS))
 
 
