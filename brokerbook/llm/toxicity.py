@@ -5,7 +5,8 @@ counted apart would differ on every rare expression by chance, and that noise dr
 both back off to shared counts: an expression has counts of its own class only where it leans toxic beyond doubt, and
 the pooled counts everywhere else. A rare word is pooled further, with the other words of its stem.
 
-Spark counts words and bigrams in all labelled documents. Only the pruned model, of bounded size, leaves the executors.
+Spark counts words and bigrams in all labelled documents, and estimates the whole model as tables. Tasks hold its most
+widespread part in memory. The rest stays in tables, which are joined to the texts that need them.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,34 +17,42 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from brokerbook.llm.arrays import offsets_of, owners_of, ranges, row_slices, run_starts, scramble, text_slices
-from brokerbook.llm.corpus import readable_text
+from brokerbook.functions.money import or_zero
+from brokerbook.llm.arrays import lists_of, offsets_of, owners_of, ranges, row_slices, run_starts, scramble, text_slices
+from brokerbook.llm.corpus import DOC, document_key, readable_text
 from brokerbook.llm.words import Words, letters_and_digits
-from brokerbook.operators.joins import look_up, possibly_matching_rows
-from brokerbook.sources.workspace import materialize
+from brokerbook.operators.joins import look_up, possibly_matching_rows, surely_unmatched_rows
+from brokerbook.sources.location import Location
+from brokerbook.sources.workspace import materialize, scratch_folder, scratch_scope
 
 THRESHOLD = 0.7
 
 # Token numbers: the start and end of a text, a word that is not known even by its stem, and then the vocabulary.
 _BOUNDARY, _UNKNOWN, _FIRST_TERM = range(3)
-_COUNTS = ("ordinary", "toxic", "ordinary_docs", "toxic_docs")
+_KINDS = ("ordinary", "toxic")
+_COUNTS = (*_KINDS, "ordinary_docs", "toxic_docs")
 _TALLY = ("key", *_COUNTS, "surroundings")
 _COUNTING_BYTES = 2**20
 _EVIDENCE_UNIT = 0.02
 _EVIDENCE_DECIMALS = 2
+# A prime number of bits, and how many of them one of Spark's bitmaps has.
+_FILTER_BITS = 2**26 - 5
+_BITMAP_BITS = 2**15
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The size of the model, and when an expression leans toxic.
+    """What the model knows, how much of it tasks keep in memory, and when an expression leans toxic.
 
-    The model holds up to `max_terms` words and stems and `max_bigrams` bigrams, each seen in `min_documents` or more.
+    The model has every word, stem and bigram that is seen in `min_documents` or more. Tasks hold up to `max_terms`
+    words and stems and `max_bigrams` bigrams, and the others are found by joins; neither limit changes a score.
     An expression leans toxic if the odds that a document with it is toxic are `min_odds_ratio` times the usual odds,
     and chance is at least `exp(min_surprise)` times less likely to have caused that.
     """
 
-    max_terms: int = 30_000
+    max_terms: int = 1_000_000
     max_bigrams: int = 200_000
     min_documents: int = 4
     stem_chars: int = 5
@@ -54,30 +63,61 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known words and stems."""
+    """The hashes of the known words and stems: the first `terms` in memory, and any `others` as `key` and `token`."""
 
     terms: pd.Index
     stem_chars: int
+    size: int
+    others: DataFrame | None = None
 
-    @property
-    def size(self) -> int:
-        return len(self.terms) + _FIRST_TERM
+    def for_tasks(self) -> "Vocabulary":
+        return replace(self, others=None)
 
-    def bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def with_other_terms(self, rows: DataFrame) -> DataFrame:
+        """If there are terms beyond those in memory, give each row the ones in its `text`, as `other_terms`."""
+        if self.others is None:
+            return rows
+        held = self.for_tasks()
+
+        @F.arrow_udf("array<long>")
+        def missing(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            alphabet = letters_and_digits()
+            for texts in text_slices(batches):
+                hashes, counts = _words_and_stems(Words.of(texts, alphabet), held.stem_chars)
+                absent = held.terms.get_indexer(hashes.ravel()).reshape(hashes.shape) < 0
+                yield _chosen_by_text(hashes, absent & absent[0], counts)
+
+        keyed = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+        wanted = keyed.select("digest", F.explode(F.array_distinct(missing("text"))).alias("key"))
+        known = look_up(possibly_matching_rows(wanted, self.others.select("key")), self.others, "key", "inner")
+        found = known.groupBy("digest").agg(F.collect_set(F.struct("key", "token")).alias("other_terms"))
+        joined = look_up(keyed, found, "digest").drop("digest")
+        return joined.withColumn("other_terms", F.coalesce("other_terms", F.array()))
+
+    def bigrams(self, words: Words, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Each two consecutive tokens as one number, and how many each text has: one more than it has words."""
         (whole, stems), counts = _words_and_stems(words, self.stem_chars)
-        terms = self.terms.get_indexer(whole)
-        terms[terms < 0] = self.terms.get_indexer(stems[terms < 0])
+        terms = self._tokens(whole, batch)
+        terms[terms == _UNKNOWN] = self._tokens(stems[terms == _UNKNOWN], batch)
         tokens = np.full(len(terms) + len(counts) + 1, _BOUNDARY)
-        tokens[ranges(offsets_of(counts + 1)[:-1] + 1, counts)] = np.where(terms < 0, _UNKNOWN, terms + _FIRST_TERM)
+        tokens[ranges(offsets_of(counts + 1)[:-1] + 1, counts)] = terms
         return tokens[:-1] * self.size + tokens[1:], counts + 1
 
+    def _tokens(self, keys: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        places = self.terms.get_indexer(keys)
+        tokens = np.where(places < 0, _UNKNOWN, places + _FIRST_TERM)
+        if "other_terms" in batch.schema.names:
+            others = pa.RecordBatch.from_struct_array(batch["other_terms"].flatten()).to_pandas().drop_duplicates()
+            tokens[places < 0] = others.set_index("key")["token"].reindex(keys[places < 0], fill_value=_UNKNOWN)
+        return tokens
+
 
 @dataclass(frozen=True)
 class KneserNey:
     """P(word | context) = `seen` of the bigram + `backoff` of the context * `continuation` of the word.
 
-    `seen` ends with a zero, which stands for every bigram that the model lacks.
+    `seen` ends with a zero, which stands for every bigram that is not in memory. The other two end with a one, which
+    stands for every such token.
     """
 
     seen: np.ndarray
@@ -88,6 +128,33 @@ class KneserNey:
         return self.seen[bigram] + self.backoff[context] * self.continuation[word]
 
 
+@dataclass(frozen=True)
+class Remainder:
+    """What the part of the model outside memory adds: a `log_ratio` per `key`, a bigram or the negative of a token.
+
+    Each key sets one of the `bits`, which spares the join most keys that would find nothing.
+    """
+
+    table: DataFrame
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Remainder | None":
+        bit = F.pmod("key", _FILTER_BITS)
+        bitmaps = table.groupBy(F.floor(bit / _BITMAP_BITS)).agg(F.bitmap_construct_agg(bit % _BITMAP_BITS)).collect()
+        bits = np.zeros((_FILTER_BITS // _BITMAP_BITS + 1, _BITMAP_BITS // 8), np.uint8)
+        for number, bitmap in bitmaps:
+            bits[number] = np.frombuffer(bitmap, np.uint8)
+        return cls(table, bits.ravel()) if bitmaps else None
+
+    def added_to(self, sums: DataFrame) -> DataFrame:
+        """Complete each row's `log_ratio` by those of its `open_keys`."""
+        sums = materialize(sums.withColumn("row", F.monotonically_increasing_id()))
+        keys = sums.select("row", F.explode("open_keys").alias("key"))
+        added = look_up(keys, self.table, "key", "inner").groupBy("row").agg(F.sum("log_ratio").alias("added"))
+        return sums.join(added, "row", "left").withColumn("log_ratio", F.col("log_ratio") + or_zero(F.col("added")))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two language models, and the logistic curve that turns their evidence into a probability."""
@@ -96,25 +163,37 @@ class ToxicityModel:
     bigrams: pd.Index
     ordinary: KneserNey
     toxic: KneserNey
+    remainder: Remainder | None = None
     slope: float = 0.0
     intercept: float = -np.inf
 
-    def evidence(self, text: Column) -> Column:
-        """The difference of the two log-likelihoods per token."""
+    def evidence(self, rows: DataFrame) -> DataFrame:
+        """The rows with, in place of their `text`, its `evidence`: the difference of the log-likelihoods per token."""
+        vocabulary, held, ordinary, toxic = self.vocabulary.for_tasks(), self.bigrams, self.ordinary, self.toxic
+        bits, carried = self.remainder.bits if self.remainder else None, rows.drop("text").columns
+        held_tokens = len(vocabulary.terms) + _FIRST_TERM
 
-        @F.arrow_udf("double")
-        def mean_log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             alphabet = letters_and_digits()
-            for texts in text_slices(batches):
-                bigrams, counts = self.vocabulary.bigrams(Words.of(texts, alphabet))
-                steps = self.bigrams.get_indexer(bigrams), *np.divmod(bigrams, self.vocabulary.size)
-                ratios = np.log(self.toxic.probabilities(*steps) / self.ordinary.probabilities(*steps))
-                yield pa.array(np.add.reduceat(ratios, offsets_of(counts)[:-1]) / counts)
-
-        return mean_log_ratio(text)
-
-    def score(self, text: Column) -> Column:
-        return 1 / (1 + F.exp(-(self.slope * _damped(self.evidence(text)) + self.intercept)))
+            for batch in row_slices(batches, "text"):
+                bigrams, counts = vocabulary.bigrams(Words.of(batch["text"], alphabet), batch)
+                places, (context, word) = held.get_indexer(bigrams), np.divmod(bigrams, vocabulary.size)
+                steps = places, np.minimum(context, held_tokens), np.minimum(word, held_tokens)
+                ratios = np.log(toxic.probabilities(*steps) / ordinary.probabilities(*steps))
+                is_open = np.stack([(places < 0) & _may_be_among(bigrams, bits), word >= held_tokens])
+                open_keys = _chosen_by_text(np.stack([bigrams, -word]), is_open, counts)
+                columns = [*batch.select(carried).columns, np.add.reduceat(ratios, offsets_of(counts)[:-1]), counts]
+                yield pa.record_batch([*columns, open_keys], [*carried, "log_ratio", "tokens", "open_keys"])
+
+        added = StructType.fromDDL("log_ratio double, tokens long, open_keys array<long>")
+        sums = self.vocabulary.with_other_terms(rows).mapInArrow(summed, StructType([*rows[carried].schema, *added]))
+        sums = self.remainder.added_to(sums) if self.remainder else sums
+        return sums.select(*carried, (F.col("log_ratio") / F.col("tokens")).alias("evidence"))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """The rows with, in place of their `text`, its `score`."""
+        score = 1 / (1 + F.exp(-(self.slope * _damped(F.col("evidence")) + self.intercept)))
+        return self.evidence(rows).withColumn("score", score).drop("evidence")
 
 
 def train_toxicity_model(
@@ -127,22 +206,42 @@ def train_toxicity_model(
     verdicts = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("is_toxic")).dropna()
     texts = possibly_matching_rows(documents.select("doc_id", "text"), verdicts.select("doc_id"))
     labelled = look_up(texts, verdicts, "doc_id", "inner")
-    examples = materialize(labelled.select(readable_text().alias("text"), "is_toxic"))
-    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("is_toxic")).first()
-    leans_toxic = _leans_toxic((n_toxic + 0.5) / (n_examples + 1), settings)
-    model = _count_model(examples, leans_toxic, settings)
-    return _calibrated(model, examples) if 0 < n_toxic < n_examples else model
+    # Only the model's own tables outlast training. The examples and their counts are far larger.
+    home = scratch_folder(documents.sparkSession)
+    with scratch_scope():
+        examples = materialize(labelled.select(readable_text().alias("text"), "is_toxic"))
+        n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("is_toxic")).first()
+        leans_toxic = _leans_toxic((n_toxic + 0.5) / (n_examples + 1), settings)
+        with scratch_scope():
+            model = _count_model(examples, leans_toxic, settings, home)
+        return _calibrated(model, examples) if 0 < n_toxic < n_examples else model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Per row: `doc_id`, its `score` from 0 to 1, and `predicted`. An empty text is scored by its end mark alone."""
-    scored = documents.select("doc_id", model.score(readable_text()).alias("score"))
+    scored = model.score(documents.select("doc_id", readable_text().alias("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    return documents.filter(model.score(readable_text()) < threshold)
+    scored = model.score(documents.select(document_key(), readable_text().alias("text")))
+    toxic = materialize(scored.filter(F.col("score") >= threshold).select(DOC).distinct())
+    rows = documents.select(document_key(), F.struct("*").alias("row"))
+    cleared = look_up(possibly_matching_rows(rows, toxic), toxic, DOC, "left_anti")
+    return cleared.unionByName(surely_unmatched_rows(rows, toxic)).select("row.*")
+
+
+def _may_be_among(keys: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
+    if bits is None:
+        return np.zeros(len(keys), bool)
+    bit = keys % _FILTER_BITS
+    return (bits[bit >> 3] >> (bit & 7) & 1).astype(bool)
+
+
+def _chosen_by_text(keys: np.ndarray, chosen: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """Each text's chosen keys, from several rows of keys in which each text has `counts` columns."""
+    return lists_of(keys.T[chosen.T], np.diff(offsets_of(chosen.sum(axis=0))[offsets_of(counts)]))
 
 
 def _words_and_stems(words: Words, stem_chars: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +252,7 @@ def _words_and_stems(words: Words, stem_chars: int) -> tuple[np.ndarray, np.ndar
     return hashes, counts
 
 
-def _count(examples: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _count(examples: DataFrame, keys_of: Callable[[Words, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Per `key`: how often and in how many documents each class has it. Tasks sum up before anything is shuffled.
 
     `surroundings` has one of 64 bits set for each pair of neighbours that the key has in toxic documents.
@@ -162,7 +261,7 @@ def _count(examples: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray, np.
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = letters_and_digits()
         for batch in row_slices(batches, "text", _COUNTING_BYTES):
-            sequences, counts = keys_of(Words.of(batch["text"], alphabet))
+            sequences, counts = keys_of(Words.of(batch["text"], alphabet), batch)
             owners = owners_of(counts)
             is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[owners]
             yield from (_tally(keys, owners, is_toxic) for keys in np.atleast_2d(sequences))
@@ -203,51 +302,131 @@ def _leans_toxic(toxic_share: float, settings: ModelSettings) -> Column:
     return is_strong & (total_surprise >= settings.min_surprise)
 
 
-def _pruned(counts: DataFrame, leans_toxic: Column, limit: int, settings: ModelSettings) -> pd.DataFrame:
-    """Up to `limit` keys: those that lean toxic, and then the most widespread."""
-    documents = F.col("ordinary_docs") + F.col("toxic_docs")
-    frequent = counts.filter(documents >= settings.min_documents).withColumn("leans", leans_toxic)
-    best = frequent.orderBy(F.desc("leans"), documents.desc(), "key").limit(limit)
-    return best.select("key", "ordinary", "toxic", "leans").toArrow().to_pandas()
+def _frequent(counts: DataFrame, leans_toxic: Column, settings: ModelSettings) -> DataFrame:
+    """All keys that are seen in enough `documents`, and whether each `leans` toxic."""
+    documents = (F.col("ordinary_docs") + F.col("toxic_docs")).alias("documents")
+    frequent = counts.filter(documents >= settings.min_documents)
+    return frequent.select("key", *_KINDS, documents, leans_toxic.alias("leans"))
+
 
+def _numbered(terms: DataFrame) -> tuple[DataFrame, int]:
+    """The terms with consecutive numbers as their `token`, the most widespread first, and the number of all tokens."""
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(terms.orderBy(F.desc("documents"), "key").select("key", "leans").withColumns(places))
+    shifts, size = {-1: 0}, _FIRST_TERM
+    for part, first, count in sorted(placed.groupBy("part").agg(F.min("place"), F.count("*")).collect()):
+        shifts[part], size = size - first, size + count
+    shift = F.map_from_arrays(F.lit([*shifts]), F.lit([*shifts.values()]))[F.col("part")]
+    return placed.select("key", "leans", (F.col("place") + shift).alias("token")), size
 
-def _count_model(examples: DataFrame, leans_toxic: Column, settings: ModelSettings) -> ToxicityModel:
-    term_counts = _count(examples, lambda words: _words_and_stems(words, settings.stem_chars))
-    terms = _pruned(term_counts, leans_toxic, settings.max_terms, settings)
-    vocabulary = Vocabulary(pd.Index(terms["key"]), settings.stem_chars)
-    counts = materialize(_count(examples, vocabulary.bigrams))
-    by_word = counts.groupBy((F.col("key") % vocabulary.size).alias("token")).agg(
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def _count_model(examples: DataFrame, leans_toxic: Column, settings: ModelSettings, home: Location) -> ToxicityModel:
+    term_counts = _count(examples, lambda words, _: _words_and_stems(words, settings.stem_chars))
+    terms, size = _numbered(_frequent(term_counts, leans_toxic, settings))
+    held_tokens = min(size, settings.max_terms + _FIRST_TERM)
+    is_held = F.col("token") < held_tokens
+    keys = terms.filter(is_held).toArrow().sort_by("token")["key"].to_numpy()
+    others = _written(terms.filter(~is_held).drop("leans"), home / "terms") if held_tokens < size else None
+    vocabulary = Vocabulary(pd.Index(keys), settings.stem_chars, size, others)
+
+    counts = materialize(_count(vocabulary.with_other_terms(examples), vocabulary.for_tasks().bigrams))
+    tokens = _continuations(counts, terms, size, settings.discount)
+    tokens, bigrams = _kneser_ney(tokens, _frequent(counts, leans_toxic, settings), size, settings.discount)
+
+    of_held_tokens = bigrams.filter(F.greatest("context", "word") < held_tokens)
+    widespread = of_held_tokens.orderBy(F.desc("documents"), "key").limit(settings.max_bigrams)
+    held = widespread.select("key", "documents", *(f"{kind}_seen" for kind in _KINDS)).toArrow()
+    if len(held):
+        documents, key = (held[name][-1].as_py() for name in ("documents", "key"))
+        is_later = (F.col("documents") < documents) | ((F.col("documents") == documents) & (F.col("key") > key))
+        bigrams = bigrams.filter(is_later | (F.greatest("context", "word") >= held_tokens))
+    ordinary, toxic = (F.col(f"{kind}_backoff") * F.col(f"{kind}_continuation") for kind in _KINDS)
+    # Each use of a token is the word of one bigram and the context of the next.
+    other_tokens = tokens.filter(~is_held).select(-F.col("token"), F.log(toxic / ordinary))
+    remainder = Remainder.of(_written(bigrams.select("key", "log_ratio").union(other_tokens), home / "remainder"))
+
+    factors = tokens.filter(is_held).toArrow().sort_by("token")
+
+    def in_memory(kind: str) -> KneserNey:
+        backoff, continuation = (np.append(factors[f"{kind}_{name}"], 1) for name in ("backoff", "continuation"))
+        return KneserNey(np.append(held[f"{kind}_seen"], 0), backoff, continuation)
+
+    return ToxicityModel(vocabulary, pd.Index(held["key"].to_numpy()), *map(in_memory, _KINDS), remainder)
+
+
+def _continuations(counts: DataFrame, terms: DataFrame, size: int, discount: float) -> DataFrame:
+    """Per `token`: whether it `leans`, its uses in each class, and each class's chance of it after a new context."""
+    by_word = counts.groupBy((F.col("key") % size).alias("token")).agg(
         F.count("*").alias("contexts"),
-        *(F.count_if(F.col(kind) > 0).alias(f"{kind}_contexts") for kind in ("ordinary", "toxic")),
-        *(F.sum(kind).alias(kind) for kind in ("ordinary", "toxic")),
+        *(F.count_if(F.col(kind) > 0).alias(f"{kind}_contexts") for kind in _KINDS),
+        *(F.sum(kind).alias(kind) for kind in _KINDS),
     )
-    tokens = by_word.toArrow().to_pandas().set_index("token").reindex(range(vocabulary.size), fill_value=0)
-    tokens["leans"] = np.pad(terms["leans"].to_numpy(bool), (_FIRST_TERM, 0))
-    bigrams = _pruned(counts, leans_toxic, settings.max_bigrams, settings)
-    models = (_kneser_ney(kind, tokens, bigrams, settings.discount) for kind in ("ordinary", "toxic"))
-    return ToxicityModel(vocabulary, pd.Index(bigrams["key"]), *models)
+    marks = counts.sparkSession.range(_FIRST_TERM, numPartitions=1).select("id", F.lit(False))
+    tokens = materialize(terms.select("token", "leans").union(marks).join(by_word, "token", "left").fillna(0))
+    pooled, *own = _totals(tokens, "contexts", *(f"{kind}_contexts" for kind in _KINDS))
+    contexts = [
+        F.when(F.col("leans"), F.col(f"{kind}_contexts") * (pooled / max(total, 1))).otherwise(F.col("contexts"))
+        for kind, total in zip(_KINDS, own)
+    ]
+    discounted = [F.greatest(count - discount, F.lit(0)) for count in contexts]
+    totals, kept = np.reshape(_totals(tokens, *contexts, *discounted), (2, -1)).tolist()
+    chances = (
+        (count / max(total, 1) + (1 - mass / max(total, 1)) / size).alias(f"{kind}_continuation")
+        for kind, count, total, mass in zip(_KINDS, discounted, totals, kept)
+    )
+    return tokens.select("token", "leans", *_KINDS, *chances)
+
 
+def _kneser_ney(tokens: DataFrame, bigrams: DataFrame, size: int, discount: float) -> tuple[DataFrame, DataFrame]:
+    """Both models: `backoff` and `continuation` per token, and `seen` per bigram with the `log_ratio` that this adds.
 
-def _kneser_ney(kind: str, tokens: pd.DataFrame, bigrams: pd.DataFrame, discount: float) -> KneserNey:
-    """One class's model. Its own counts are scaled to the size of the pool, so that the two kinds can be mixed."""
+    A class's own counts are scaled to the size of the pool, so that the two kinds can be mixed.
+    """
 
-    def own_or_shared(leans: np.ndarray, own: pd.Series, shared: pd.Series, scale: float) -> np.ndarray:
-        return np.where(leans, own * scale, shared)
+    def per_kind(name: str, value: Callable[[str], Column]) -> list[Column]:
+        return [value(kind).alias(f"{kind}_{name}") for kind in _KINDS]
 
-    leans, own_contexts = tokens["leans"].to_numpy(), tokens[f"{kind}_contexts"]
-    scale = tokens["contexts"].sum() / max(own_contexts.sum(), 1)
-    contexts = own_or_shared(leans, own_contexts, tokens["contexts"], scale)
-    discounted = np.maximum(contexts - discount, 0) / max(contexts.sum(), 1)
-    continuation = discounted + (1 - discounted.sum()) / len(tokens)
+    def discounted(kind: str) -> Column:
+        return F.greatest(F.col(f"{kind}_count") - discount, F.lit(0))
 
-    context, word = np.divmod(bigrams["key"].to_numpy(), len(tokens))
-    uses, pooled = tokens["ordinary"] + tokens["toxic"], bigrams["ordinary"] + bigrams["toxic"]
+    uses, pooled = dict(zip(_KINDS, _totals(tokens, *_KINDS))), F.col("ordinary") + F.col("toxic")
+    scales = {kind: sum(uses.values()) / max(uses[kind], 1) for kind in _KINDS}
+    totals, backoffs, continuations = ([f"{k}_{name}" for k in _KINDS] for name in ("total", "backoff", "continuation"))
+    words = tokens.select(F.col("token").alias("word"), F.col("leans").alias("word_leans"), *continuations)
+    leaning = tokens.filter("leans").select(F.col("token").alias("context"), F.col("leans").alias("context_leans"))
+    pairs = bigrams.withColumns({"context": F.expr(f"key div {size}"), "word": F.col("key") % size})
     # What follows a toxic word leans toxic only because that word does, and is no further evidence.
-    telling = leans[word] | (bigrams["leans"].to_numpy(bool) & ~leans[context])
-    counts = own_or_shared(telling, bigrams[kind], pooled, uses.sum() / max(tokens[kind].sum(), 1))
-    totals = uses.to_numpy() + np.bincount(context, counts - pooled, len(tokens))
-    seen = np.maximum(counts - discount, 0) / np.maximum(totals[context], 1)
-    return KneserNey(np.append(seen, 0), 1 - np.bincount(context, seen, len(tokens)), continuation)
+    telling = F.col("word_leans") | (F.col("leans") & F.isnull("context_leans"))
+    counts = per_kind("count", lambda kind: F.when(telling, F.col(kind) * scales[kind]).otherwise(pooled))
+    pairs = materialize(look_up(look_up(pairs, words, "word"), leaning, "context").select("*", *counts))
+
+    sums = pairs.groupBy(F.col("context").alias("token")).agg(
+        *per_kind("extra", lambda kind: F.sum(F.col(f"{kind}_count") - pooled)),
+        *per_kind("mass", lambda kind: F.sum(discounted(kind))),
+    )
+    tokens = materialize(
+        tokens.join(sums, "token", "left")
+        .fillna(0)
+        .select("*", *per_kind("total", lambda kind: F.greatest(pooled + F.col(f"{kind}_extra"), F.lit(1))))
+        .select("*", *per_kind("backoff", lambda kind: 1 - F.col(f"{kind}_mass") / F.col(f"{kind}_total")))
+        .select("token", *totals, *backoffs, *continuations)
+    )
+    contexts = tokens.select(F.col("token").alias("context"), *totals, *backoffs)
+    seen = per_kind("seen", lambda kind: discounted(kind) / F.col(f"{kind}_total"))
+    ordinary, toxic = (F.log1p(s / (F.col(b) * F.col(c))) for s, b, c in zip(seen, backoffs, continuations))
+    weighed = look_up(pairs, contexts, "context").select(
+        "key", "context", "word", "documents", *seen, (toxic - ordinary).alias("log_ratio")
+    )
+    return tokens.drop(*totals), materialize(weighed)
+
+
+def _totals(rows: DataFrame, *values: Column | str) -> tuple:
+    return tuple(rows.agg(*map(F.sum, values)).first())
 
 
 def _damped(evidence: Column) -> Column:
@@ -257,8 +436,8 @@ def _damped(evidence: Column) -> Column:
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the logistic curve by Newton's method, to a histogram of the evidence in all examples."""
-    rounded = F.round(_damped(model.evidence(F.col("text"))), _EVIDENCE_DECIMALS)
-    bins = examples.select(rounded.alias("evidence"), "is_toxic").groupBy("evidence")
+    rounded = F.round(_damped(F.col("evidence")), _EVIDENCE_DECIMALS)
+    bins = model.evidence(examples).select(rounded.alias("evidence"), "is_toxic").groupBy("evidence")
     evidence, size, toxic = np.array(sorted(bins.agg(F.count("*"), F.count_if("is_toxic")).collect())).T
     features = np.column_stack([evidence, np.ones(len(evidence))])
     # A weak pull towards zero keeps the curve finite when the classes do not overlap.

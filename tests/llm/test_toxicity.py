@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brokerbook.llm.queries import read_table, toxicity_scores
-from brokerbook.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from brokerbook.llm.toxicity import ModelSettings, drop_toxic, score_toxicity, train_toxicity_model
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of, prose, with_extras
@@ -70,6 +70,23 @@ def test_both_models_are_distributions_after_every_context(model):
         assert chances.reshape(size, size).sum(axis=1) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("limits", [{"max_bigrams": 5}, {"max_terms": 3, "max_bigrams": 5}])
+def test_scores_do_not_depend_on_how_much_of_the_model_fits_in_memory(spark, limits):
+    insults = ("zorblax", "grumbl{}", "purple turnip", "snarfle", "blorp")
+    texts = [sprinkled(n, 40, "purple", "turnip") for n in range(200)]
+    texts += [sprinkled(n, 40, insults[n % 5].format(n)) for n in range(200, 280)]
+    documents = documents_of(spark, [*enumerate(texts), (None, "blorp"), (None, "blorp"), *ODD_DOCUMENTS])
+    labels = frame(spark, LABELS, [(n, int(n >= 200)) for n in range(280)])
+
+    whole, cramped = (train_toxicity_model(documents, labels, ModelSettings(**some)) for some in ({}, limits))
+
+    expected = score_toxicity(documents, whole).collect()
+    assert whole.remainder is None and sum(row.predicted for row in expected) >= 80
+    assert len(cramped.bigrams) <= 5
+    assert_rows(score_toxicity(documents, cramped), expected)
+    assert_rows(drop_toxic(documents, cramped).select("doc_id"), [row[:1] for row in expected if not row.predicted])
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)]])
 def test_without_both_classes_every_score_is_zero(spark, labels):
     documents = documents_of(spark, [(1, "zorblax"), (2, None)])
