@@ -6,14 +6,14 @@ windows mostly share their anchor, and travel together as one segment.
 
 An anchor that occurs once rules its windows out, and whole copies of a document are settled by their digest. What is
 left is highly repetitive text, which prefix-free parsing sorts cheaply. Windows are compared byte for byte, except
-across the parts of an anchor that was too frequent for one task, which are matched by 128-bit fingerprints.
+across the parts of an anchor that was too frequent for one task, which are matched by fingerprints. There a second
+anchor, nearly as long as a window, first rules out most of them, a run of windows at a time.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +38,10 @@ BUCKET_WINDOWS = 2**19
 
 _SEGMENT_WINDOWS = 2**12
 _SORTING_BYTES = 2**19
+# The long anchor leaves out one byte of a window in this many.
+_LONG_ANCHOR_SLACK = 12
 _SEGMENT = f"start long, bucket long, is_split boolean, {DOC} {DOC_TYPE}, content binary"
+_FOUND = f"{DOC} {DOC_TYPE}, start long, end long, anchor long, content binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -127,14 +130,28 @@ def _repeats(wanted: DataFrame, min_bytes: int) -> DataFrame:
             yield from _sorted_out(segments, min_bytes)
 
     buckets = wanted.mapInArrow(extract, _SEGMENT).repartition("bucket").sortWithinPartitions("bucket")
-    found = materialize(buckets.mapInArrow(search, f"{DOC} {DOC_TYPE}, start long, end long, fingerprint binary"))
-    parts_with_it = F.count("*").over(Window.partitionBy("fingerprint"))
-    across_parts = found.filter(F.col("fingerprint").isNotNull()).withColumn("parts", parts_with_it).filter("parts > 1")
-    return found.filter(F.col("fingerprint").isNull()).union(across_parts.drop("parts")).drop("fingerprint")
+    found = materialize(buckets.mapInArrow(search, _FOUND))
+    within_parts = found.filter(F.isnull("anchor")).select(DOC, "start", "end")
+    return within_parts.union(_across_parts(found.filter(F.isnotnull("anchor")), min_bytes))
+
+
+def _across_parts(runs: DataFrame, min_bytes: int) -> DataFrame:
+    """The windows that several parts of a split anchor have. Only runs that share their long anchor are unrolled."""
+    anchors = runs.groupBy("anchor").count().filter(F.col("count") > 1).select("anchor")
+    offsets = F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes))
+    start, window = F.col("start") + F.col("offset"), F.substring("content", F.col("offset") + 1, min_bytes)
+    return (
+        look_up(runs, anchors, "anchor", "inner")
+        .withColumn("offset", offsets)
+        .select(DOC, start.alias("start"), F.unhex(F.sha2(window, 256)).alias("fingerprint"))
+        .withColumn("parts", F.count("*").over(Window.partitionBy("fingerprint")))
+        .filter(F.col("parts") > 1)
+        .select(DOC, "start", (F.col("start") + min_bytes).alias("end"))
+    )
 
 
 def _sorted_out(segments: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The runs of repeated windows in whole buckets, then each distinct window of split ones with its fingerprint."""
+    """The runs of repeated windows, then the distinct windows of split buckets, in runs with one long anchor."""
     parse = PrefixFreeParse(segments["content"], min_bytes)
     positions, agrees = parse.sort(ranges(parse.bounds[:-1], np.diff(parse.bounds) - min_bytes + 1))
     like_previous, like_next = np.append(False, agrees), np.append(agrees, False)
@@ -142,20 +159,26 @@ def _sorted_out(segments: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordB
     def segment_of(places: np.ndarray) -> np.ndarray:
         return np.searchsorted(parse.bounds, places, "right") - 1
 
-    def located(places: np.ndarray, windows: np.ndarray | int, fingerprints: list) -> pa.RecordBatch:
+    def located(places: np.ndarray, windows: np.ndarray, anchors: pa.Array, contents: pa.Array) -> pa.RecordBatch:
         owners = segment_of(places)
         starts = segments["start"].to_numpy()[owners] + places - parse.bounds[owners]
-        columns = [starts, starts + windows + min_bytes - 1, pa.array(fingerprints, pa.binary())]
-        return pa.record_batch([segments[DOC].take(owners), *columns], [DOC, "start", "end", "fingerprint"])
+        columns = [starts, starts + windows + min_bytes - 1, anchors, contents]
+        return pa.record_batch([segments[DOC].take(owners), *columns], [DOC, "start", "end", "anchor", "content"])
 
     repeated = np.sort(positions[like_previous | like_next])
     runs = run_starts(repeated - np.arange(len(repeated)), segment_of(repeated))
-    yield located(repeated[runs], run_lengths(runs, len(repeated)), [None] * len(runs))
+    settled = pa.nulls(len(runs), pa.int64()), pa.nulls(len(runs), pa.binary())
+    yield located(repeated[runs], run_lengths(runs, len(repeated)), *settled)
 
     is_split = segments["is_split"].to_numpy(zero_copy_only=False)
     if is_split.any():
-        firsts, data = positions[~like_previous & is_split[segment_of(positions)]], parse.data.tobytes()
-        yield located(firsts, 1, [xxhash.xxh3_128_digest(data[at : at + min_bytes]) for at in firsts.tolist()])
+        firsts, data = np.sort(positions[~like_previous & is_split[segment_of(positions)]]), parse.data.tobytes()
+        slack = min_bytes // _LONG_ANCHOR_SLACK
+        anchors = window_minima(window_hashes(parse.data, min_bytes - slack), slack + 1)[firsts].view(np.int64)
+        runs = run_starts(firsts - np.arange(len(firsts)), segment_of(firsts), anchors)
+        places, windows = firsts[runs], run_lengths(runs, len(firsts))
+        contents = [data[at : at + count + min_bytes - 1] for at, count in zip(places.tolist(), windows.tolist())]
+        yield located(places, windows, pa.array(anchors[runs]), pa.array(contents, pa.binary()))
 
 
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:

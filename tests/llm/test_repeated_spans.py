@@ -12,7 +12,7 @@ from brokerbook.llm.arrays import ranges
 from brokerbook.llm.prefix_free import PrefixFreeParse
 from brokerbook.llm.queries import read_table, repeated_span_report
 from brokerbook.llm.repeated_spans import BUCKET_WINDOWS, remove_repeated_spans
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, counting_shuffled_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of, edited, prose
 
 PASSAGE = prose(600, 120, "ba ko mi tu re sa lo")
@@ -64,6 +64,19 @@ def test_exactly_the_repeated_bytes_are_removed(spark, min_bytes, bucket_windows
     assert_rows(found, by_counting_windows(DOCUMENTS, min_bytes))
 
 
+def test_a_very_common_passage_costs_no_row_for_each_window_around_it(spark):
+    def noise(seed, size):
+        return hashlib.shake_128(str(seed).encode()).hexdigest(size // 2)
+
+    rows = [(n, noise(n, 300) + noise("common", 340) + noise(-n, 300)) for n in range(1, 101)]
+    rows += [(200 + n, text[200:700]) for n, text in rows[:10]]
+
+    with counting_shuffled_rows(spark) as shuffled:
+        assert_rows(remove_repeated_spans(documents_of(spark, rows), 400, 2000), by_counting_windows(rows, 400))
+
+    assert max(shuffled) < 60 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_spans(documents_of(spark, [])).collect() == []
 
