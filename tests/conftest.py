@@ -30,6 +30,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
+            # Counting shuffled rows needs every stage, and a full status store forgets skipped ones at once.
+            "spark.ui.retainedStages": "1000000",
         },
     )
     yield session
