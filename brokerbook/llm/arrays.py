@@ -1,5 +1,6 @@
 """Small NumPy and Arrow helpers for the work inside tasks."""
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -87,6 +88,15 @@ def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed with their bytes of like weight together, so that unused high bytes cost nothing."""
+    return zlib.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T.ravel().view("<i8")
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit rolling hash of every `width` consecutive values. Its high bits are the well-mixed ones."""
 

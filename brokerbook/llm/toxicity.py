@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brokerbook.functions.money import or_zero
 from brokerbook.llm.arrays import lists_of, offsets_of, owners_of, ranges, row_slices, run_starts, scramble, text_slices
 from brokerbook.llm.corpus import DOC, document_key, readable_text
+from brokerbook.llm.weights import BatchMap, map_and_weigh
 from brokerbook.llm.words import Words, letters_and_digits
-from brokerbook.operators.joins import look_up, possibly_matching_rows, surely_unmatched_rows
+from brokerbook.operators.joins import broadcast_if_small, look_up, possibly_matching_rows, surely_unmatched_rows
 from brokerbook.sources.location import Location
 from brokerbook.sources.workspace import materialize, scratch_folder, scratch_scope
 
@@ -147,12 +147,10 @@ class Remainder:
             bits[number] = np.frombuffer(bitmap, np.uint8)
         return cls(table, bits.ravel()) if bitmaps else None
 
-    def added_to(self, sums: DataFrame) -> DataFrame:
-        """Complete each row's `log_ratio` by those of its `open_keys`."""
-        sums = materialize(sums.withColumn("row", F.monotonically_increasing_id()))
-        keys = sums.select("row", F.explode("open_keys").alias("key"))
-        added = look_up(keys, self.table, "key", "inner").groupBy("row").agg(F.sum("log_ratio").alias("added"))
-        return sums.join(added, "row", "left").withColumn("log_ratio", F.col("log_ratio") + or_zero(F.col("added")))
+    def added_to(self, rows: DataFrame, summed: BatchMap, schema: StructType) -> DataFrame:
+        """Map the rows to their sums, and complete each `log_ratio` by those of the `keys` that were left open."""
+        added = map_and_weigh(rows, summed, schema, self.table.withColumnRenamed("log_ratio", "weight"))
+        return added.withColumn("log_ratio", F.col("log_ratio") + F.col("weight"))
 
 
 @dataclass(frozen=True)
@@ -183,11 +181,11 @@ class ToxicityModel:
                 is_open = np.stack([(places < 0) & _may_be_among(bigrams, bits), word >= held_tokens])
                 open_keys = _chosen_by_text(np.stack([bigrams, -word]), is_open, counts)
                 columns = [*batch.select(carried).columns, np.add.reduceat(ratios, offsets_of(counts)[:-1]), counts]
-                yield pa.record_batch([*columns, open_keys], [*carried, "log_ratio", "tokens", "open_keys"])
+                yield pa.record_batch([*columns, open_keys], [*carried, "log_ratio", "tokens", "keys"])
 
-        added = StructType.fromDDL("log_ratio double, tokens long, open_keys array<long>")
-        sums = self.vocabulary.with_other_terms(rows).mapInArrow(summed, StructType([*rows[carried].schema, *added]))
-        sums = self.remainder.added_to(sums) if self.remainder else sums
+        added = StructType.fromDDL("log_ratio double, tokens long, keys array<long>")
+        texts, schema = self.vocabulary.with_other_terms(rows), StructType([*rows[carried].schema, *added])
+        sums = self.remainder.added_to(texts, summed, schema) if self.remainder else texts.mapInArrow(summed, schema)
         return sums.select(*carried, (F.col("log_ratio") / F.col("tokens")).alias("evidence"))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -205,11 +203,11 @@ def train_toxicity_model(
     """
     verdicts = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("is_toxic")).dropna()
     texts = possibly_matching_rows(documents.select("doc_id", "text"), verdicts.select("doc_id"))
-    labelled = look_up(texts, verdicts, "doc_id", "inner")
+    labelled = look_up(texts, broadcast_if_small(verdicts), "doc_id", "inner")
     # Only the model's own tables outlast training. The examples and their counts are far larger.
     home = scratch_folder(documents.sparkSession)
     with scratch_scope():
-        examples = materialize(labelled.select(readable_text().alias("text"), "is_toxic"))
+        examples = _written(labelled.select(readable_text().alias("text"), "is_toxic"))
         n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("is_toxic")).first()
         leans_toxic = _leans_toxic((n_toxic + 0.5) / (n_examples + 1), settings)
         with scratch_scope():
@@ -228,7 +226,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     scored = model.score(documents.select(document_key(), readable_text().alias("text")))
     toxic = materialize(scored.filter(F.col("score") >= threshold).select(DOC).distinct())
     rows = documents.select(document_key(), F.struct("*").alias("row"))
-    cleared = look_up(possibly_matching_rows(rows, toxic), toxic, DOC, "left_anti")
+    cleared = look_up(possibly_matching_rows(rows, toxic), broadcast_if_small(toxic), DOC, "left_anti")
     return cleared.unionByName(surely_unmatched_rows(rows, toxic)).select("row.*")
 
 
@@ -320,8 +318,10 @@ def _numbered(terms: DataFrame) -> tuple[DataFrame, int]:
     return placed.select("key", "leans", (F.col("place") + shift).alias("token")), size
 
 
-def _written(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
+def _written(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """The rows from a tightly compressed table, by default in a new scratch folder."""
+    folder = folder or scratch_folder(rows.sparkSession) / "rows"
+    rows.write.parquet(folder.path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -334,7 +334,7 @@ def _count_model(examples: DataFrame, leans_toxic: Column, settings: ModelSettin
     others = _written(terms.filter(~is_held).drop("leans"), home / "terms") if held_tokens < size else None
     vocabulary = Vocabulary(pd.Index(keys), settings.stem_chars, size, others)
 
-    counts = materialize(_count(vocabulary.with_other_terms(examples), vocabulary.for_tasks().bigrams))
+    counts = _written(_count(vocabulary.with_other_terms(examples), vocabulary.for_tasks().bigrams))
     tokens = _continuations(counts, terms, size, settings.discount)
     tokens, bigrams = _kneser_ney(tokens, _frequent(counts, leans_toxic, settings), size, settings.discount)
 

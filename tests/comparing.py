@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from uuid import uuid4
 
@@ -25,9 +25,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def counting_shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def counting_shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, after the block, holds how many rows each of its stages wrote to a shuffle."""
+    return _counting(spark, "shuffleWriteRecords")
+
+
+def counting_shuffled_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """The same in bytes."""
+    return _counting(spark, "shuffleWriteBytes")
+
+
+@contextmanager
+def _counting(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, tag, counts = spark.sparkContext._jsc.sc(), uuid4().hex, []
     context.addJobTag(tag)
     try:
@@ -37,7 +46,7 @@ def counting_shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    counts += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    counts += [getattr(context.statusStore().lastStageAttempt(stage), metric)() for stage in stages]
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from brokerbook.llm.queries import read_table, toxicity_scores
 from brokerbook.llm.toxicity import ModelSettings, drop_toxic, score_toxicity, train_toxicity_model
-from tests.building import frame
-from tests.comparing import assert_rows
+from tests.building import frame, settings
+from tests.comparing import assert_rows, counting_shuffled_bytes
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of, prose, with_extras
 
 LABELS = "doc_id long, toxic int"
@@ -87,6 +87,18 @@ def test_scores_do_not_depend_on_how_much_of_the_model_fits_in_memory(spark, lim
     assert_rows(drop_toxic(documents, cramped).select("doc_id"), [row[:1] for row in expected if not row.predicted])
 
 
+def test_scoring_beyond_memory_shuffles_far_less_than_the_texts(spark):
+    texts = [prose(n, 2000, "ba ko mi") + " zorblax" * 50 * (n >= 80) for n in range(100)]
+    documents = documents_of(spark, enumerate(texts))
+    labels = frame(spark, LABELS, [(n, int(n >= 80)) for n in range(100)])
+    cramped = train_toxicity_model(documents, labels, ModelSettings(max_bigrams=5))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), counting_shuffled_bytes(spark) as shuffled:
+        assert_rows(score_toxicity(documents, cramped).select("doc_id", "predicted"), labels)
+
+    assert sum(shuffled) < 0.6 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)]])
 def test_without_both_classes_every_score_is_zero(spark, labels):
     documents = documents_of(spark, [(1, "zorblax"), (2, None)])
