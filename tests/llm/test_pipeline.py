@@ -1,8 +1,8 @@
 """A made-up corpus in which each stage has something of its own to remove. The insult is a nonsense word."""
 
 import corpus_pipeline
-from tests.building import frame
-from tests.comparing import assert_rows
+from tests.building import frame, settings
+from tests.comparing import assert_rows, counting_shuffled_bytes
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of, edited, prose
 
 
@@ -26,5 +26,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert_rows(packed.filter("piece = 0").select("doc_id"), [(doc_id,) for doc_id in (*range(80), *odd_ones_left)])
 
 
+def test_texts_are_not_shuffled_only_to_be_dropped(spark, tmp_path):
+    copies = [(number, prose(number % 10, 20_000)) for number in range(100)]
+    documents = spark.read.parquet(f"{write_tables(spark, tmp_path, copies, [], [])}/documents.parquet")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), counting_shuffled_bytes(spark) as shuffled:
+        kept = corpus_pipeline.remove_exact_duplicates(spark, documents, str(tmp_path))
+        assert_rows(kept.select("doc_id", "text"), copies[:10])
+
+    assert sum(shuffled) < 0.2 * sum(len(text) for _, text in copies)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []
