@@ -73,13 +73,14 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how much of it is repeated text, and a digest of what remains without it."""
+    """For every document, whether and how much of it is repeated text, and a digest of what remains without it."""
     return remove_repeated_spans(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
     )
 
 

@@ -84,8 +84,18 @@ def test_an_empty_table(spark):
 def test_the_query_reports_on_every_document(spark, small_book):
     rows = read_table(spark, small_book, "documents").select("doc_id", "text").collect()
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
         for doc_id, size, spans, kept in by_counting_windows(rows, 400)
     ]
 
     assert_rows(repeated_span_report(spark, small_book), expected)
+
+
+def test_the_query_flags_documents_by_their_repeats_and_not_by_their_length(spark, tmp_path):
+    shared, short = PASSAGE[:400], PASSAGE[::-1][:399]
+    rows = [(1, f"<{shared}>"), (2, f"[{shared}]"), (3, f"<{short}>"), (4, f"[{short}]"), (5, prose(5, 900)), (6, None)]
+    documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    report = repeated_span_report(spark, str(tmp_path))
+
+    assert_rows(report.select("doc_id", "has_repeats"), [(doc_id, doc_id <= 2) for doc_id, _ in rows])
