@@ -12,12 +12,14 @@ from brokerbook.functions.trades import notional
 from brokerbook.ingest.loading import load_feed, validate_feed, working_copy
 from brokerbook.ingest.rates import load_rates
 from brokerbook.operators.constraints import accepted
-from brokerbook.operators.keyed import absent_rows
+from brokerbook.operators.joins import broadcast_if_small
+from brokerbook.operators.keyed import absent_rows, latest_per_key
 from brokerbook.plans.portfolio.currency import with_converted_value
 from brokerbook.plans.portfolio.report import portfolio_report, publish_report
 from brokerbook.session import concurrently
 from brokerbook.sources.location import Location
 from brokerbook.sources.store import Store
+from brokerbook.sources.workspace import materialize, scratch_scope
 from brokerbook.tables import (
     CURRENCIES,
     FEED_OF,
@@ -51,7 +53,11 @@ def publish_store(store: Store, namespace: str) -> None:
         return named(name, publish_report(report, _folder(store, name).path).schema)
 
     tables = {table: named(table.name, store.read(table).schema) for table in STORED_TABLES}
-    report = written(REPORT, portfolio_report(tables[TRADES], tables[PRICES], tables[INSTRUMENTS]))
+    with scratch_scope():
+        # Both lookups are tiny beside the positions, which would otherwise be shuffled and sorted to meet each.
+        latest = broadcast_if_small(materialize(latest_per_key(tables[PRICES], ["instrument_id"], "date")))
+        types = broadcast_if_small(tables[INSTRUMENTS].select("instrument_id", "instrument_type"))
+        report = written(REPORT, portfolio_report(tables[TRADES], latest, types))
     written(REPORT_FX, with_converted_value(report, tables[PREFIXES], tables[CURRENCIES]))
 
 
