@@ -25,6 +25,7 @@ URL_RULES = (
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 4096
+PASSAGE_WORDS = 51
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,14 +74,18 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether and how much of it is repeated text, and a digest of what remains without it."""
-    return remove_repeated_spans(read_table(spark, data_dir, "documents")).select(
+    """For every document, whether and how much of it is repeated text, and a digest of what remains without it.
+
+    `shares_passage` marks those that have over 50 consecutive words of another document, even if too short to remove.
+    """
+    return remove_repeated_spans(read_table(spark, data_dir, "documents"), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         (F.size("spans") > 0).alias("has_repeats"),
+        "shares_passage",
     )
 
 

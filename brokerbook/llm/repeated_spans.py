@@ -30,6 +30,7 @@ from brokerbook.llm.arrays import (
 )
 from brokerbook.llm.corpus import DOC, DOC_TYPE, document_key, having_findings, text_or_empty, with_findings
 from brokerbook.llm.prefix_free import PrefixFreeParse
+from brokerbook.llm.shared_passages import documents_sharing_passages
 from brokerbook.operators.joins import look_up
 from brokerbook.sources.workspace import materialize
 
@@ -42,11 +43,14 @@ _SORTING_BYTES = 2**19
 _LONG_ANCHOR_SLACK = 12
 _SEGMENT = f"start long, bucket long, is_split boolean, {DOC} {DOC_TYPE}, content binary"
 _FOUND = f"{DOC} {DOC_TYPE}, start long, end long, anchor long, content binary"
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, shares_passage boolean"
 
 
 def remove_repeated_spans(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_windows: int = BUCKET_WINDOWS
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    bucket_windows: int = BUCKET_WINDOWS,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_bytes` of UTF-8, the `spans` of bytes removed, and the bytes `kept`.
 
@@ -54,6 +58,9 @@ def remove_repeated_spans(
     another, and then from every such place. So a repeated row of that length loses everything, and shorter texts stay
     whole. Spans are maximal runs, from `start` up to `end`, and may cut through a character. One task sorts about
     `bucket_windows` windows of one anchor at most; that does not change the result.
+
+    A copied passage of many short words can stay under `min_bytes`. With `passage_words`, a last column
+    `shares_passage` tells whether another row has that many consecutive words of this one. It removes nothing.
     """
     texts = documents.select(document_key(), text_or_empty().cast("binary").alias("content"))
     long_enough = texts.filter(F.length("content") >= min_bytes)
@@ -62,8 +69,14 @@ def remove_repeated_spans(
     wanted = _shared_segments(distinct.select(DOC, "content"), min_bytes, bucket_windows)
     found = _repeats(having_findings(long_enough, wanted), min_bytes).union(copies.select(DOC, "start", "end"))
     spans = materialize(found.groupBy(DOC).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
-    rows = with_findings(texts, spans).select(F.col(DOC).doc_id.alias("doc_id"), "content", "spans")
-    return rows.mapInArrow(lambda batches: map(_cut, row_slices(batches, "content")), _RESULT)
+    findings = spans.withColumn("shares_passage", F.lit(False))
+    if passage_words:
+        sharing = documents_sharing_passages(documents, passage_words).withColumn("shares_passage", F.lit(True))
+        findings = materialize(spans.join(sharing, DOC, "full"))
+    rows = with_findings(texts, findings).fillna({"shares_passage": False})
+    rows = rows.select(F.col(DOC).doc_id.alias("doc_id"), "content", "spans", "shares_passage")
+    result = rows.mapInArrow(lambda batches: map(_cut, row_slices(batches, "content")), _RESULT)
+    return result if passage_words else result.drop("shares_passage")
 
 
 def _whole_copies(texts: DataFrame) -> DataFrame:
@@ -196,4 +209,6 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         kept[row] = b"".join([kept[row][start:end] for start, end in gaps])
         merged.append(runs)
     columns = [batch["doc_id"], n_bytes, pa.array(merged, batch["spans"].type), pa.array(kept, pa.binary())]
-    return pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
+    return pa.record_batch(
+        [*columns, batch["shares_passage"]], ["doc_id", "n_bytes", "spans", "kept", "shares_passage"]
+    )

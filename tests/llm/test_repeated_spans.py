@@ -43,6 +43,13 @@ def by_counting_windows(rows, size):
         yield doc_id, len(text), spans, bytes(byte for byte, gone in zip(text, removed) if not gone)
 
 
+def by_counting_passages(rows, size):
+    texts = [(text or "").lower().split() for _, text in rows]
+    passages = [{tuple(words[start : start + size]) for start in range(len(words) - size + 1)} for words in texts]
+    holders = Counter(passage for own in passages for passage in own)
+    return [any(holders[passage] > 1 for passage in own) for own in passages]
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"abaab", b"ba" * 7]), min_size=1)), st.data())
 def test_dictionary_and_parse_give_the_order_of_the_suffixes(parts, data):
@@ -84,8 +91,8 @@ def test_an_empty_table(spark):
 def test_the_query_reports_on_every_document(spark, small_book):
     rows = read_table(spark, small_book, "documents").select("doc_id", "text").collect()
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
-        for doc_id, size, spans, kept in by_counting_windows(rows, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans), shares)
+        for (doc_id, size, spans, kept), shares in zip(by_counting_windows(rows, 400), by_counting_passages(rows, 51))
     ]
 
     assert_rows(repeated_span_report(spark, small_book), expected)
@@ -99,3 +106,46 @@ def test_the_query_flags_documents_by_their_repeats_and_not_by_their_length(spar
     report = repeated_span_report(spark, str(tmp_path))
 
     assert_rows(report.select("doc_id", "has_repeats"), [(doc_id, doc_id <= 2) for doc_id, _ in rows])
+
+
+def numbered_words(prefix, n_words):
+    return " ".join(f"{prefix}{number}" for number in range(n_words))
+
+
+def test_the_query_reports_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    over, exactly, twice = numbered_words("a", 51), numbered_words("b", 50), numbered_words("c", 51)
+    passages = [over, over, over.upper().replace(" ", "\n"), exactly, exactly, f"{twice} {twice}"]
+    rows = [(n, f"{prose(n, 20 * n)} <{n} {passage} {n}> {prose(50 + n, 70)}") for n, passage in enumerate(passages)]
+    documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    report = repeated_span_report(spark, str(tmp_path))
+
+    assert_rows(report.select("doc_id", "n_removed", "shares_passage"), [(n, 0, n < 3) for n, _ in rows])
+
+
+@pytest.mark.parametrize("passage_words", [1, 4, 51])
+def test_exactly_the_rows_with_a_passage_of_another_row_are_marked(spark, passage_words):
+    words = numbered_words("w", 1800).split()
+    copies = [(100, " ".join(words)), (101, " ".join(words))]
+    excerpts = [(200 + n, " ".join(words[59 * n : 59 * n + 49 + n % 4])) for n in range(30)]
+    rows = [*DOCUMENTS, *copies, *excerpts]
+
+    found = remove_repeated_spans(documents_of(spark, rows), passage_words=passage_words)
+
+    expected = zip(by_counting_windows(rows, 400), by_counting_passages(rows, passage_words))
+    assert_rows(found, [(*row, shares) for row, shares in expected])
+
+
+def test_a_very_common_line_costs_no_row_for_each_passage_around_it(spark):
+    line = numbered_words("x", 30)
+    rows = [(n, f"{numbered_words(f'{n}<', 50)} {line} {numbered_words(f'{n}>', 50)}") for n in range(100)]
+
+    with counting_shuffled_rows(spark) as shuffled:
+        found = remove_repeated_spans(documents_of(spark, rows), passage_words=51)
+        assert_rows(found.select("doc_id", "shares_passage"), [(n, False) for n, _ in rows])
+
+    assert max(shuffled) < 25 * len(rows)
+
+
+def test_an_empty_table_has_no_passages(spark):
+    assert remove_repeated_spans(documents_of(spark, []), passage_words=51).collect() == []
